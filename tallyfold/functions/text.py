@@ -38,7 +38,7 @@ def csv_fields(line: Column, count: int, *, allow_more: bool = False) -> Column:
     """Split a CSV record into its fields, quotes still on; null if the record is malformed.
 
     A record is malformed if it has a stray quote or the wrong number of fields. Spark's own CSV
-    parser repairs both in silence, which is why it cannot judge a record.
+    parser repairs both in silence, which is why it cannot validate a record.
     """
     well_formed = f"{CSV_FIELD}(?:,{CSV_FIELD}){{{count - 1}{',' if allow_more else ''}}}+"
     fields = F.when(

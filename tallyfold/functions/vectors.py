@@ -9,18 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyfold.functions.values import quoted
+from tallyfold.functions.values import nan_to_null, quoted
 
 
 def assemble(names: Sequence[str], *, label: str | None = None) -> Column:
-    """Pack numeric columns into one array, with a null entry for each null or NaN.
-
-    Naming the ``label`` guards against training a model on the answer.
-    """
+    """Pack numeric columns into one array. Naming the ``label`` keeps it out of the features."""
     if label is not None and label.lower() in (name.lower() for name in names):
         raise ValueError(f"the label {label!r} cannot be one of the features")
-    entries = ", ".join(f"nanvl(double({quoted(name)}), null)" for name in names)
-    return F.expr(f"array({entries})")
+    return F.expr(f"array({', '.join(map(quoted, names))})").cast("array<double>")
 
 
 def is_whole(features: Column | str) -> Column:
@@ -31,6 +27,12 @@ def is_whole(features: Column | str) -> Column:
     return F.array_contains(features, float("nan")).eqNullSafe(False)
 
 
+def without_nan(features: Column) -> Column:
+    """Replace the NaN entries of an array by null; whole arrays skip the slow entry-wise walk."""
+    repaired = F.transform(features, nan_to_null)
+    return F.when(is_whole(features), features).otherwise(repaired)
+
+
 def missing_entries(features: Column | str) -> Column:
     """Count the null entries of an array."""
     missing = F.size(features) - F.size(F.array_compact(features))
@@ -38,5 +40,5 @@ def missing_entries(features: Column | str) -> Column:
 
 
 def comma_separated(features: Column) -> Column:
-    """Write an array as CSV fields, with an empty field for each null entry."""
-    return F.array_join(features.cast("array<string>"), ",", "")
+    """Write an array as CSV fields, with an empty field for each null or NaN."""
+    return F.array_join(without_nan(features).cast("array<string>"), ",", "")

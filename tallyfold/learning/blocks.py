@@ -10,7 +10,7 @@ from contextlib import ExitStack
 from typing import Any, NamedTuple, Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.learning import passes
@@ -99,6 +99,11 @@ class Blocks:
         empty = Block(np.zeros((0, width)), np.zeros(0), np.zeros((0, layouts), np.int16))
         return cls(payloads, empty, tasks)
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that holds the blocks."""
+        return self._payloads.sparkSession
+
     @property
     def width(self) -> int:
         """The number of features."""

@@ -17,11 +17,12 @@ NEGLIGIBLE = 1e-9
 
 
 class Evaluation(NamedTuple):
-    """The smooth part of an objective at a point, and a rough inverse of its curvature there."""
+    """The smooth part of an objective at a point, and an inverse of its curvature there."""
 
     value: float
     gradient: np.ndarray
     precondition: Callable[[np.ndarray], np.ndarray]
+    is_exact: bool
 
 
 def run_together(descents: Sequence[Generator], measure: Callable[[list], Sequence]) -> list:
@@ -50,8 +51,9 @@ def descend(
     """Minimise a smooth objective plus the absolute values of the coordinates in ``sparse``.
 
     This is L-BFGS with the orthant rules of Andrew and Gao (2007): a sparse coordinate stops at
-    zero instead of crossing it. It ends when both the last gain and the predicted next one are
-    below ``tolerance`` times the objective, and returns the point and the steps taken.
+    zero instead of crossing it. Given the exact curvature, it is Newton's method. It ends when both
+    the last gain and the predicted next one are below ``tolerance`` times the objective, and
+    returns the point and the steps taken.
     """
     here = yield from evaluate(point)
     value, gain = here.value + np.abs(point[sparse]).sum(), np.inf
@@ -61,7 +63,7 @@ def descend(
         direction = -_newton_like(slope, history, here.precondition)
         at_zero = sparse[point[sparse] == 0]
         direction[at_zero] *= direction[at_zero] * slope[at_zero] < 0
-        promised = -slope @ direction
+        promised = -_dot(slope, direction)
         is_flat = promised <= max(tolerance**2 * value, NEGLIGIBLE)
         if is_flat or max(promised, gain) <= tolerance * value:
             return point, steps
@@ -72,7 +74,7 @@ def descend(
             trial[sparse[trial[sparse] * point[sparse] < 0]] = 0
             there = yield from evaluate(trial)
             gain = value - there.value - np.abs(trial[sparse]).sum()
-            if gain > 0 and gain >= SUFFICIENT_DECREASE * (slope @ (point - trial)):
+            if gain > 0 and gain >= SUFFICIENT_DECREASE * _dot(slope, point - trial):
                 break
             length *= max(0.1, length * promised / (2 * (length * promised + abs(gain))))
             if length < SHORTEST_STEP:
@@ -80,7 +82,7 @@ def descend(
 
         move, change = trial - point, there.gradient - here.gradient
         change[at_zero] *= move[at_zero] != 0
-        if (bend := move @ change) > 0:
+        if (bend := _dot(move, change)) > 0 and not there.is_exact:
             history.append((move, change, bend))
         point, here, value = trial, there, value - gain
     return point, max_steps
@@ -99,10 +101,15 @@ def _newton_like(slope: np.ndarray, history: deque, precondition: Callable) -> n
         return precondition(slope)
     result, shares = slope.copy(), []
     for move, change, bend in reversed(history):
-        shares.append(move @ result / bend)
+        shares.append(_dot(move, result) / bend)
         result -= shares[-1] * change
     _, change, bend = history[-1]
-    result = precondition(result) * (bend / (change @ precondition(change)))
+    result = precondition(result) * (bend / _dot(change, precondition(change)))
     for (move, change, bend), share in zip(history, reversed(shares), strict=True):
-        result += move * (share - change @ result / bend)
+        result += move * (share - _dot(change, result) / bend)
     return result
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Multiply two vectors without BLAS, whose threads take longer to wake than this takes."""
+    return np.einsum("i,i", left, right)

@@ -1,4 +1,4 @@
-"""The six model families of the ensemble, and the ranges that a search draws their settings from."""
+"""The six model families of the ensemble, and the ranges that their settings are drawn from."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass

@@ -1,8 +1,7 @@
 """Logistic regressions and support vector machines, any number of them per pass over the rows.
 
 Each fit minimises ``c`` times its summed loss plus a penalty on the weights, on unscaled features,
-with a free intercept. A pass multiplies every block by the weights of all fits at once and returns
-their losses and gradients.
+with an unpenalised intercept. In a pass, executors sum loss and gradient for every unfinished fit.
 
 A polynomial kernel of degree 2 is fitted in its exact feature space, as weights on pairs of
 features. Its cost grows with the rows, not with their square, and no support vector is kept.
@@ -15,26 +14,34 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallyfold.learning.blocks import Block, Blocks, Split
+from tallyfold.learning.blocks import Blocks, Split
+from tallyfold.learning.curvature import FeatureShape, newton_step
 from tallyfold.learning.descent import NEGLIGIBLE, Evaluation, descend, run_together
-from tallyfold.learning.models import MarginModel, pair_terms, upper_triangle
-from tallyfold.learning.moments import Moments, split_moments
+from tallyfold.learning.losses import LOSSES, LossSums, Probe, add_sums, block_sums
+from tallyfold.learning.models import MarginModel, upper_triangle
+from tallyfold.learning.moments import split_moments
 
-LOSSES = ("logistic", "hinge", "squared_hinge")
 PENALTIES = ("l1", "l2")
 
-# The share by which an objective may exceed its minimum: for a model that is kept, and for a trial
-# that only ranks its setting. A descent stops once a step gains a hundredth of that.
-FINAL_EXCESS = 0.01
-TRIAL_EXCESS = 0.1
-LAST_GAIN = 0.01
-
-# The hinge's corner is softened over a band of margins, which narrows until it no longer matters.
-FIRST_BAND = 0.5
+# The hinge's corner is softened over a band of margins, which narrows until the softening can cost
+# no more than this share of the objective.
+FIRST_BAND = 0.4
 NARROWING = 0.4
+HINGE_GAP = 0.01
+# While the band is still narrowing, a descent stops at gains of this share of the expected gap.
+PASSING_TOLERANCE = 0.01
+
+
+class _Precision(NamedTuple):
+    """The relative gain at which a descent stops, and the band below which it stops narrowing."""
+
+    tolerance: float
+    last_band: float
 
-# Without a ridge, this share of the variance holds back steps along constant or repeated features.
-L1_DAMPING = 0.1
+
+# A model that is kept is solved closely. A trial only has to label rows to rank its setting.
+KEPT = _Precision(tolerance=1e-4, last_band=0.0)
+TRIAL = _Precision(tolerance=3e-3, last_band=0.2)
 
 
 @dataclass(frozen=True)
@@ -67,179 +74,93 @@ class MarginSetting:
         return float(width if self.degree else self.penalty == "l2"), 0.0
 
 
-class _Request(NamedTuple):
-    """A point at which a fit wants its loss: intercept, weights, then any pair weights."""
-
-    point: np.ndarray
-    loss: str
-    band: float
-    split: Split
-
-
 class MarginTrainer:
     """Fits margin models on the splits of some blocks."""
 
     def __init__(self, blocks: Blocks) -> None:
         self._blocks = blocks
-        moments = split_moments(blocks, [Split(layout) for layout in range(blocks.layouts)])
-        self._shapes = [_Shape(layout_moments) for layout_moments in moments.values()]
+        self._shapes: list[FeatureShape] = []
 
     def fit(self, trials: Sequence[tuple[MarginSetting, Split]]) -> list[MarginModel]:
         """Return one model for each setting and split."""
-        points = run_together([self._fit_one(*trial) for trial in trials], self._measure)
-        end = 1 + self._blocks.width
-        return [MarginModel(float(point[0]), point[1:end], point[end:]) for point in points]
+        fits = [_Fit(setting, split, self._blocks.width) for setting, split in trials]
+        if not self._shapes and not all(fit.uses_hessian for fit in fits):
+            layouts = [Split(layout) for layout in range(self._blocks.layouts)]
+            self._shapes = list(map(FeatureShape, split_moments(self._blocks, layouts).values()))
+        return run_together([fit.solve(self._shapes) for fit in fits], self._measure)
 
     def objectives(
         self, trials: Sequence[tuple[MarginSetting, Split]], models: Sequence[MarginModel]
     ) -> list[float]:
         """Return each trial's exact objective at its model, with the hinge left sharp."""
+        fits = [_Fit(setting, split, self._blocks.width) for setting, split in trials]
         points = [np.r_[model.intercept, model.weights, model.pair_weights] for model in models]
-        pairs = list(zip(trials, points, strict=True))
-        sums = self._measure([_Request(point, s.loss, 0.0, split) for (s, split), point in pairs])
-        values = []
-        for ((setting, _), point), (loss, *_) in zip(pairs, sums, strict=True):
-            ridge, sparse = self._penalties(setting)
-            values.append(setting.c * loss + ridge @ point**2 / 2 + np.abs(point[sparse]).sum())
-        return [float(value) for value in values]
-
-    def _penalties(self, setting: MarginSetting) -> tuple[np.ndarray, np.ndarray]:
-        """Return each coordinate's ridge factor, and the coordinates under an absolute penalty."""
-        width = self._blocks.width
-        single, pair = setting.ridges(width)
-        ridge = np.r_[0.0, np.full(width, single)]
-        if pair:
-            ridge = np.r_[ridge, (pair / 2 * (1 + np.eye(width)))[upper_triangle(width)]]
-        return ridge, np.arange(1, 1 + width if setting.penalty == "l1" else 1)
-
-    def _fit_one(self, setting: MarginSetting, split: Split) -> Generator:
+        answers = self._measure([fit.probe(p, 0.0) for fit, p in zip(fits, points, strict=True)])
+        return [
+            float(fit.smooth_value(point, sums) + np.abs(point[fit.sparse]).sum())
+            for fit, point, sums in zip(fits, points, answers, strict=True)
+        ]
+
+    def _measure(self, probes: list[Probe]) -> list[LossSums]:
+        return [LossSums(*s) for s in self._blocks.total(partial(block_sums, probes), add_sums)]
+
+
+class _Fit:
+    """One objective on one split. A point holds intercept, weights, then any pair weights."""
+
+    def __init__(self, setting: MarginSetting, split: Split, width: int) -> None:
+        self.setting, self.split, self.width = setting, split, width
+        self.precision = TRIAL if split.role else KEPT
+        self.ridges = ridge, pair_ridge = setting.ridges(width)
+        self.ridge = np.r_[0.0, np.full(width, ridge)]
+        if pair_ridge:
+            by_pair = pair_ridge / 2 * (1 + np.eye(width))
+            self.ridge = np.r_[self.ridge, by_pair[upper_triangle(width)]]
+        self.sparse = np.arange(1, 1 + width if setting.penalty == "l1" else 1)
+        # The exact curvature saves passes, but is too large to send for each of many trials.
+        self.uses_hessian = self.precision is KEPT and bool(ridge) and not pair_ridge
+        self.gap = float(setting.loss == "hinge")
+
+    def probe(self, point: np.ndarray, band: float) -> Probe:
+        """Ask for the loss at a point."""
+        weights, pairs = point[: 1 + self.width], point[1 + self.width :].astype(np.float32)
+        wants_hessian = self.uses_hessian and band > 0
+        return Probe(weights, pairs, self.setting.loss, band, self.split, wants_hessian)
+
+    def smooth_value(self, point: np.ndarray, sums: LossSums) -> float:
+        """Return the objective without its absolute values."""
+        return self.setting.c * sums.loss + np.sum(self.ridge * point**2) / 2
+
+    def solve(self, shapes: Sequence[FeatureShape]) -> Generator[Probe, LossSums, MarginModel]:
         """Descend once for a smooth loss, and once per band for the hinge."""
-        ridge, sparse = self._penalties(setting)
-        shape, excess = self._shapes[split.layout], TRIAL_EXCESS if split.role else FINAL_EXCESS
-        band, gap = FIRST_BAND, float(setting.loss == "hinge")
-
-        def evaluate(point: np.ndarray) -> Generator:
-            nonlocal gap
-            loss, slack, curvature, *slopes = yield _Request(point, setting.loss, band, split)
-            pull = ridge * point
-            value = setting.c * loss + pull @ point / 2
-            gradient = setting.c * np.concatenate(slopes) + pull
-            gradient[0] *= setting.fit_intercept
-            gap = setting.c * slack / value if value > NEGLIGIBLE else 0.0
-            return Evaluation(value, gradient, shape.inverse(setting, max(curvature, 1.0)))
-
-        start, earlier, steps_left = np.zeros(len(ridge)), None, setting.max_iterations
+        start, earlier = np.zeros(len(self.ridge)), None
+        band, steps_left = FIRST_BAND, self.setting.max_iterations
         while True:
-            aim = max(excess, min(gap * NARROWING, 1.0))
-            point, steps = yield from descend(evaluate, start, sparse, aim * LAST_GAIN, steps_left)
+            is_last = band <= self.precision.last_band
+            expected_gap = 0.0 if is_last else min(self.gap * NARROWING, 1.0)
+            tolerance = max(self.precision.tolerance, expected_gap * PASSING_TOLERANCE)
+            evaluate = partial(self._evaluate, shapes, band)
+            point, steps = yield from descend(evaluate, start, self.sparse, tolerance, steps_left)
             start, steps_left = point, steps_left - max(steps, 1)
-            if steps_left <= 0 or (gap <= excess and aim <= 2 * excess):
-                return point
-            if gap > excess:
+            if is_last or steps_left <= 0 or max(self.gap, expected_gap / 2) <= HINGE_GAP:
+                return MarginModel(float(point[0]), *np.split(point[1:], [self.width]))
+            if self.gap > HINGE_GAP:
                 # The solution moves almost linearly with the band, which predicts the next one.
                 start = point if earlier is None else point + NARROWING * (point - earlier)
                 band, earlier = band * NARROWING, point
 
-    def _measure(self, requests: list[_Request]) -> list[tuple]:
-        """Return each request's loss, softening slack, curvature, and slopes by weight and pair."""
-        end = 1 + self._blocks.width
-        weights = np.array([request.point[:end] for request in requests])
-        pairs = [request.point[end:].astype(np.float32) for request in requests]
-        fits = [request[1:] for request in requests]
-        sums, *pair_slopes = self._blocks.total(
-            partial(_block_sums, weights, pairs, fits), lambda a, b: list(map(np.add, a, b))
-        )
-        return [(*row[:3], row[3:], pair) for row, pair in zip(sums, pair_slopes, strict=True)]
-
-
-class _Shape:
-    """The mean and covariance of the features, as a stand-in for the curvature of a loss.
-
-    Steps are scaled by its inverse, so that offsets, units and correlations cost no extra passes.
-    """
-
-    def __init__(self, moments: Moments) -> None:
-        self._mean = moments.mean_x
-        self._covariance = moments.xx / max(moments.rows, 1)
-        spectrum, self._basis = np.linalg.eigh(self._covariance)
-        self._spectrum = np.maximum(spectrum, 0)
-        variances = np.diag(self._covariance)
-        self._damping = L1_DAMPING * np.where(variances > 0, variances, 1.0) @ self._basis**2
-
-    def inverse(self, setting: MarginSetting, curvature: float) -> partial:
-        """Return the function that turns a gradient into a step, given the loss's curvature."""
-        return partial(self._step, setting, setting.c * curvature)
-
-    def _step(self, setting: MarginSetting, scale: float, gradient: np.ndarray) -> np.ndarray:
-        mean, basis, width = self._mean, self._basis, len(self._mean)
-        single, pair = setting.ridges(width)
-        stiffness = scale * self._spectrum + (single or scale * self._damping)
-        by_intercept, by_weight = gradient[0], gradient[1 : 1 + width]
-
-        weights = basis @ ((by_weight - by_intercept * mean) @ basis / stiffness)
-        intercept = by_intercept / scale - weights @ mean
-        pairs = np.zeros(0)
-        if pair:
-            matrix = self._pair_step(scale, pair, gradient)
-            weights = weights - 2 * matrix @ mean
-            intercept += mean @ matrix @ mean - np.vdot(matrix, self._covariance)
-            pairs = (2 * matrix - np.diag(np.diag(matrix)))[upper_triangle(width)]
-        if not setting.fit_intercept:
-            lever = basis @ (mean @ basis / stiffness)
-            weights, intercept = weights + lever * intercept / (1 / scale + lever @ mean), 0.0
-        return np.concatenate([[intercept], weights, pairs])
-
-    def _pair_step(self, scale: float, ridge: float, gradient: np.ndarray) -> np.ndarray:
-        """Scale the step of the centred pairs by the variance they have for normal features."""
-        mean, basis, width = self._mean, self._basis, len(self._mean)
-        matrix = np.zeros((width, width))
-        matrix[upper_triangle(width)] = matrix.T[upper_triangle(width)] = gradient[1 + width :]
-        shift = np.outer(gradient[1 : 1 + width] - gradient[0] * mean / 2, mean)
-        centred = matrix - shift - shift.T - gradient[0] * self._covariance
-        stiffness = 2 * scale * np.outer(self._spectrum, self._spectrum) + ridge
-        return basis @ (basis.T @ centred @ basis / stiffness) @ basis.T
-
-
-def _block_sums(
-    weights: np.ndarray, pairs: list[np.ndarray], fits: list[tuple], block: Block
-) -> list[np.ndarray]:
-    """Sum one block for all fits: a row of figures and slopes per fit, then their pair slopes."""
-    margins = weights[:, 1:] @ block.features.T + weights[:, :1]
-    slopes, figures = np.zeros_like(margins), np.zeros((len(fits), 3))
-    pair_slopes = list(pairs)
-    training = {split: np.flatnonzero(split.trains(block)) for split in {fit[2] for fit in fits}}
-    # Pair products dominate the cost of a kernel fit, and single precision halves it.
-    narrow = block.features.astype(np.float32) if any(map(len, pairs)) else None
-
-    for index, (loss, band, split) in enumerate(fits):
-        rows, pair_weights = training[split], pairs[index]
-        signs, margin = 2 * block.labels[rows] - 1, margins[index, rows]
-        if len(pair_weights):
-            features = narrow[rows]
-            margin += pair_terms(features, pair_weights)
-        figures[index], pull = _loss(loss, band, signs * margin)
-        slopes[index, rows] = -signs * pull
-        if len(pair_weights):
-            felt = pull > np.finfo(np.float32).eps * pull.max(initial=0)
-            features = features[felt]
-            weighted = features * slopes[index, rows[felt], None].astype(np.float32)
-            pair_slopes[index] = (weighted.T @ features)[upper_triangle(features.shape[1])]
-    return [np.column_stack([figures, slopes.sum(axis=1), slopes @ block.features]), *pair_slopes]
-
-
-def _loss(loss: str, band: float, agreement: np.ndarray) -> tuple[tuple, np.ndarray]:
-    """Return the summed loss, softening slack and curvature, and how hard each row pulls.
-
-    ``agreement`` is the margin times the sign of the label. The slack bounds what softening the
-    hinge costs at the optimum, being the duality gap of the sharp problem there.
-    """
-    shortfall, band = (-agreement, 1.0) if loss == "logistic" else (1 - agreement, band)
-    hinge = np.maximum(shortfall, 0)
-    if loss == "squared_hinge":
-        return (hinge @ hinge, 0.0, 2.0 * np.count_nonzero(hinge)), 2 * hinge
-    if not band:
-        return (hinge.sum(), 0.0, 0.0), np.sign(hinge)
-    softplus = hinge / band + np.log1p(np.exp(-np.minimum(np.abs(shortfall) / band, 100)))
-    pull = -np.expm1(-softplus)
-    slack = hinge.sum() - pull @ shortfall if loss == "hinge" else 0.0
-    return (band * softplus.sum(), slack, pull @ (1 - pull) / band), pull
+    def _evaluate(
+        self, shapes: Sequence[FeatureShape], band: float, point: np.ndarray
+    ) -> Generator[Probe, LossSums, Evaluation]:
+        sums = yield self.probe(point, band)
+        c, fit_intercept = self.setting.c, self.setting.fit_intercept
+        value = self.smooth_value(point, sums)
+        gradient = c * np.concatenate([sums.slopes, sums.pair_slopes]) + self.ridge * point
+        gradient[0] *= fit_intercept
+        self.gap = c * sums.slack / value if value > NEGLIGIBLE else 0.0
+        if self.uses_hessian:
+            solver = partial(newton_step, c * sums.hessian + np.diag(self.ridge))
+        else:
+            scale = c * max(sums.curvature, 1)
+            solver = partial(shapes[self.split.layout].step, scale, self.ridges)
+        return Evaluation(value, gradient, partial(solver, fit_intercept), self.uses_hessian)

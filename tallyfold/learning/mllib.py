@@ -3,10 +3,16 @@
 from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEEPEST_TREE = 30
+TREE_BINS = 128
+# MLlib holds a tree in one process, so an unpruned one must not grow with the table for ever.
+MAX_LEAVES = 1_000_000
+
+# A table up to this size is put in id order on evenly filled tasks, whatever its files look like.
 SMALL_TABLE_ROWS = 2_000_000
 ROWS_PER_TASK = 20_000
 
@@ -24,14 +30,26 @@ def boosted_trees(steps: int, depth: int, rate: float, seed: int) -> Estimator:
     return GBTClassifier(maxIter=steps, maxDepth=depth, stepSize=rate, seed=seed)
 
 
-def gini_tree(seed: int, depth: int = DEEPEST_TREE, min_leaf_share: float = 0.0) -> Estimator:
-    """A Gini classification tree; by default unpruned, and as deep as MLlib allows."""
+def unpruned_tree(rows: int, features: int, seed: int) -> Estimator:
+    """A Gini classification tree that splits until its leaves are pure, as deep as MLlib allows.
+
+    It has no more leaves than rows, nor than combinations of bins. Beyond ``MAX_LEAVES`` rows, the
+    bins are made coarse enough for the second bound to hold.
+    """
+    bins = TREE_BINS if rows <= MAX_LEAVES else min(TREE_BINS, int(MAX_LEAVES ** (1 / features)))
     return DecisionTreeClassifier(
-        impurity="gini",
-        maxDepth=depth,
-        maxBins=64,
-        minWeightFractionPerNode=min_leaf_share,
-        seed=seed,
+        impurity="gini", maxDepth=DEEPEST_TREE, maxBins=max(bins, 2), seed=seed
+    )
+
+
+def share_tree(depth: int, min_leaf_share: float, seed: int) -> Estimator:
+    """A Gini tree whose leaves give their share of label 1.
+
+    For a 0/1 label, variance is half the Gini impurity, so the regressor makes the same cuts as the
+    classifier. But it keeps leaves apart that the classifier would merge for having one majority.
+    """
+    return DecisionTreeRegressor(
+        maxDepth=depth, minWeightFractionPerNode=min_leaf_share, maxBins=TREE_BINS, seed=seed
     )
 
 
@@ -51,10 +69,12 @@ def with_probability(
     if count == 0:
         return scored.withColumn("probability", F.lit(0.5))
     if count <= SMALL_TABLE_ROWS:
-        tasks = min(count // ROWS_PER_TASK + 1, training.sparkSession.sparkContext.defaultParallelism)
+        cores = training.sparkSession.sparkContext.defaultParallelism
+        tasks = min(count // ROWS_PER_TASK + 1, cores)
         examples = examples.repartition(tasks, row_id).sortWithinPartitions(row_id)
 
-    model = estimator.fit(examples).setFeaturesCol("_vector").setProbabilityCol("_classes")
-    model = model.setRawPredictionCol("").setPredictionCol("")
-    classified = model.transform(scored.withColumn("_vector", array_to_vector("features")))
-    return classified.select(*scored.columns, vector_to_array("_classes")[1].alias("probability"))
+    model = estimator.fit(examples).setFeaturesCol("_vector")
+    answered = model.transform(scored.withColumn("_vector", array_to_vector("features")))
+    is_classifier = model.hasParam("probabilityCol")
+    probability = vector_to_array("probability")[1] if is_classifier else F.col("prediction")
+    return answered.select(*scored.columns, probability.alias("probability"))

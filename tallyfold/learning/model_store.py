@@ -1,7 +1,7 @@
 """Models as table rows, and a folder that keeps them by family and fold.
 
-A saved model is plain Parquet in the layout of ``saved_models``, so anything can read it and loading
-one never runs code.
+A saved model is plain Parquet in the layout of ``saved_models``, so anything can read it, and
+loading one runs no code. A quadratic model's pair weights follow its others in ``weights``.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,7 @@ from tallyfold.sources.folders import child, is_complete
 from tallyfold.sources.output import write_table
 from tallyfold.sources.schemas import SAVED_MODELS, ddl
 
-STORED_SCHEMA = ddl(SAVED_MODELS.columns | {"pair_weights": "array<double>", "run": "int"})
+STORED_SCHEMA = ddl(SAVED_MODELS.columns | {"run": "int"})
 
 ModelKey = tuple[str, int]
 
@@ -27,7 +27,7 @@ def pick_models(saved: DataFrame, keys: Sequence[ModelKey], width: int) -> list[
     """Load the model of each family and fold; fail if one is missing or has other features."""
     wanted = saved.where(F.concat_ws(":", "family", "fold").isin([f"{f}:{n}" for f, n in keys]))
     rows = collect_at_most(wanted, len(keys), "models, one per family and fold")
-    found = {(row.family, row.fold): _from_row(row) for row in rows}
+    found = {(row.family, row.fold): _from_row(row, width) for row in rows}
     if missing := [model_name(*key) for key in keys if key not in found]:
         raise LookupError(f"the saved models lack {missing}")
     if unfit := [model.name for model in found.values() if not model.model.accepts(width)]:
@@ -72,14 +72,13 @@ class ModelStore:
 def _to_row(saved: FoldModel) -> tuple:
     key, model = (saved.name, saved.family, saved.fold), saved.model
     if isinstance(model, TreeModel):
-        return *key, 0.0, [], [node._asdict() for node in model.nodes], []
-    return *key, model.intercept, model.weights, [], model.pair_weights
+        return *key, 0.0, [], [node._asdict() for node in model.nodes]
+    return *key, model.intercept, np.concatenate([model.weights, model.pair_weights]), []
 
 
-def _from_row(row: Row) -> FoldModel:
+def _from_row(row: Row, width: int) -> FoldModel:
     if row.nodes:
         model = TreeModel([Node(**node.asDict()) for node in row.nodes])
     else:
-        pair_weights = np.array(row.asDict().get("pair_weights") or [], float)
-        model = MarginModel(row.intercept, np.array(row.weights, float), pair_weights)
+        model = MarginModel(row.intercept, *np.split(np.array(row.weights, float), [width]))
     return FoldModel(row.family, row.fold, model)

@@ -41,7 +41,8 @@ class MarginModel:
 
     def accepts(self, width: int) -> bool:
         """Tell whether the model can score rows of that many features."""
-        return len(self.weights) == width
+        pairs = width * (width + 1) // 2
+        return len(self.weights) == width and len(self.pair_weights) in (0, pairs)
 
 
 class Node(NamedTuple):

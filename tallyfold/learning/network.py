@@ -1,6 +1,6 @@
 """Feed-forward networks of ReLU layers and one sigmoid unit: their arithmetic and their scoring.
 
-A layer is a matrix with a row per unit. Column 0 holds the bias, and the others the incoming weights.
+A layer is a matrix with a row per unit. Column 0 holds the bias, the others the incoming weights.
 """
 
 from collections.abc import Sequence

@@ -53,7 +53,7 @@ def _load(spark: SparkSession, path: str, networks: Sequence[Adam]) -> list[Adam
     return [
         Adam(
             network.regulariser,
-            *[[np.array(matrix) for matrix in part] for part in (row.layers, row.first, row.second)],
+            *[list(map(np.array, part)) for part in (row.layers, row.first, row.second)],
             [BatchScore(*entry) for entry in row.history],
         )
         for network, row in zip(networks, rows, strict=True)

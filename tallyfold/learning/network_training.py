@@ -18,7 +18,7 @@ from tallyfold.learning import passes
 from tallyfold.learning.blocks import Blocks, task_count
 from tallyfold.learning.network import Layers, Regulariser, loss_sums
 from tallyfold.operators.sampling import shuffle_key
-from tallyfold.sources.folders import scratch_folder
+from tallyfold.sources.folders import child, temporary_folder
 from tallyfold.sources.output import write_table
 
 FIRST_DECAY, SECOND_DECAY, EPSILON = 0.9, 0.999, 1e-7
@@ -102,19 +102,21 @@ def train_on_batches(
     batch_rows = math.ceil(row_count * epochs / steps)
     leg_steps = max(1, min(MAX_LEG_STEPS, MAX_LEG_ROWS // batch_rows))
     tasks = task_count(rows, batch_rows * width) if leg_steps == 1 else 1
-    batches = _store_batches(rows, steps, epochs, leg_steps, tasks, seed)
-
-    for leg, start in enumerate(range(0, steps, leg_steps)):
-        leg_rows = batches.where(F.col("leg") == leg).select("step", "label", "features")
-        if leg_steps == 1:
-            networks = _shared_step(leg_rows, tasks, networks, rates[start])
-        else:
-            leg_rates = dict(enumerate(rates[start : start + leg_steps], start))
-            networks = _consecutive_steps(leg_rows, networks, leg_rates)
+    shuffled = _into_batches(rows, steps, epochs, leg_steps, tasks, seed)
+
+    with temporary_folder(rows.sparkSession) as folder:
+        batches = write_table(shuffled, child(folder, "batches"), ["leg"])
+        for leg, start in enumerate(range(0, steps, leg_steps)):
+            leg_rows = batches.where(F.col("leg") == leg).drop("leg")
+            if leg_steps == 1:
+                networks = _shared_step(leg_rows, tasks, networks, rates[start])
+            else:
+                leg_rates = dict(enumerate(rates[start : start + leg_steps], start))
+                networks = _consecutive_steps(leg_rows, networks, leg_rates)
     return list(networks)
 
 
-def _store_batches(
+def _into_batches(
     rows: DataFrame, steps: int, epochs: int, leg_steps: int, tasks: int, seed: int
 ) -> DataFrame:
     """Lay the shuffled epochs end to end and cut them into ``steps`` batches of similar size."""
@@ -127,8 +129,7 @@ def _store_batches(
     )
     share = F.pmod(F.shiftright("key", 32), F.lit(tasks))
     ordered = batched.repartition("leg", share).sortWithinPartitions("leg", "step", "key")
-    folder = scratch_folder(rows.sparkSession, "batches")
-    return write_table(ordered.select("leg", "step", "label", "features"), folder, ["leg"])
+    return ordered.select("leg", "step", "label", "features")
 
 
 def _shared_step(batch: DataFrame, tasks: int, networks: Sequence[Adam], rate: float) -> list[Adam]:

@@ -2,7 +2,7 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from functools import reduce
 from typing import Any
 
@@ -16,7 +16,7 @@ FAN_IN = 32
 
 PAYLOADS = StructType().add("key", LongType()).add("payload", BinaryType())
 
-Batches = Iterator[pa.RecordBatch]
+Batches = Iterable[pa.RecordBatch]
 Keyed = Iterable[tuple[int, Any]]
 
 
@@ -59,7 +59,7 @@ def reduce_batches(
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)
         partials = partials.repartition(tasks).mapInArrow(merge_only, PAYLOADS)
-    values = [pickle.loads(row.payload) for row in partials.collect()]
+    values = [value for _, value in decode(partials.toArrow().to_batches())]
     return reduce(merge, values) if values else None
 
 
@@ -83,7 +83,7 @@ def count_by_key(
 
     partials = rows.coalesce(tasks).mapInArrow(measure_and_add, PAYLOADS)
     results = partials.repartition(tasks, "key").mapInArrow(add_and_finish, PAYLOADS)
-    return {row.key: pickle.loads(row.payload) for row in results.collect()}
+    return dict(decode(results.toArrow().to_batches()))
 
 
 def _merge_by_key(values: Keyed, merge: Callable[[Any, Any], Any]) -> Keyed:

@@ -55,8 +55,8 @@ def _with_scores(
             for column, _, model in (use for use in uses if use[1] == wanted):
                 predictions[column][chosen] = model.model.predict(part)
         columns = [
-            pa.array(raw if is_continuous[column] else (raw > 0).astype("int32"), mask=np.isnan(raw))
-            for column, raw in predictions.items()
+            pa.array(raw if is_continuous[name] else (raw > 0).astype("int32"), mask=np.isnan(raw))
+            for name, raw in predictions.items()
         ]
         return pa.StructArray.from_arrays(columns, list(predictions))
 

@@ -175,7 +175,8 @@ def _to_bins(edges: np.ndarray, features: np.ndarray) -> np.ndarray:
 def _histograms(nodes: Sequence[tuple[Split, Path]], bins: int, block: Block) -> Keyed:
     """Yield, for each node that the block's rows reach, their counts by class, bin and feature."""
     width = block.features.shape[1]
-    counters = (block.labels.astype(int)[:, None] * bins + block.features) * width + np.arange(width)
+    class_and_bin = block.labels.astype(int)[:, None] * bins + block.features
+    counters = class_and_bin * width + np.arange(width)
 
     @cache
     def rows_at(split: Split, path: Path) -> np.ndarray:

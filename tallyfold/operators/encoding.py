@@ -11,8 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.functions.values import position_in, total
-from tallyfold.functions.vectors import assemble
+from tallyfold.functions.values import nan_to_null, position_in, total
 from tallyfold.small_tables import collect_at_most
 
 UNKNOWN_CODE = -1
@@ -42,7 +41,7 @@ def category_values(rows: DataFrame, columns: Sequence[str], *keep: str) -> Data
 
 
 def sorted_vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give each column's non-null values a ``code``: their position, from 0, in code point order."""
+    """Give each column's non-null values a ``code``: their place, from 0, in code point order."""
     values = category_values(rows, columns).dropna().distinct()
     position = F.row_number().over(Window.partitionBy("column_name").orderBy("category"))
     return values.withColumn("code", position - 1)
@@ -87,7 +86,7 @@ def with_one_hot(rows: DataFrame, categories: Categories, numeric: Sequence[str]
     Null is a category like any other. A value that is not listed gives a block of zeros, and
     ``unseen_columns`` counts those blocks.
     """
-    codes = {f"_code_{name}": _code_or_null_code(name, listed) for name, listed in categories.items()}
+    codes = {f"_code_{name}": _code_or_null_code(name, categories[name]) for name in categories}
     blocks = []
     for code, listed in zip(codes, categories.values(), strict=True):
         # The block is a window on a row of zeros with a single one; code -1 just misses the one.
@@ -97,7 +96,7 @@ def with_one_hot(rows: DataFrame, categories: Categories, numeric: Sequence[str]
     unseen = total([(F.col(code) == UNKNOWN_CODE).cast("int") for code in codes])
     return rows.withColumns(codes).select(
         *rows.columns,
-        F.concat(*blocks, assemble(numeric)).alias("features"),
+        F.concat(*blocks, F.array(*map(nan_to_null, numeric))).alias("features"),
         unseen.alias("unseen_columns"),
     )
 

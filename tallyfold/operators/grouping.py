@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyfold.session import shuffle_partitions
 
+# With several salts per shuffle partition, a busy key fills the partitions evenly.
+SALTS_PER_PARTITION = 4
+
 
 def summarise_levels(
     rows: DataFrame, levels: Mapping[str, Sequence[str]], **aggregates: Column
@@ -59,7 +62,7 @@ def with_group_flags(rows: DataFrame, key: str, spread_by: str, **conditions: Co
     hash of ``spread_by`` instead, and only one summary per key and salt comes together. ``rows``
     is read twice.
     """
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     per_salt = salted.groupBy(key, "_salt").agg(
         *[F.bool_or(condition).alias(name) for name, condition in conditions.items()]

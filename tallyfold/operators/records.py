@@ -1,7 +1,7 @@
-"""Raw CSV records: judge them against a declared layout, or infer a layout from them.
+"""Raw CSV records: validate them against a declared layout, or infer a layout from them.
 
 Input has one row per text line: ``file_name``, ``record_no`` (0 for the header) and ``raw_line``.
-Every record is judged on its own, so a large file spreads over as many tasks as it needs.
+Every record is validated on its own, so a large file spreads over as many tasks as it needs.
 """
 
 from collections.abc import Mapping
@@ -30,7 +30,7 @@ class RecordLayout:
     allow_more_fields: bool = False
 
 
-def judge_records(records: DataFrame, layout: RecordLayout) -> DataFrame:
+def validate_records(records: DataFrame, layout: RecordLayout) -> DataFrame:
     """Drop the file headers, and add a ``status`` and the typed fields to every other record.
 
     The status is ``malformed`` for stray quotes or a wrong number of fields, ``bad_number`` for a
@@ -49,18 +49,18 @@ def judge_records(records: DataFrame, layout: RecordLayout) -> DataFrame:
         F.when(F.col("status") == OK, _converted(F.col(name), data_type)).alias(name)
         for name, data_type in layout.columns.items()
     ]
-    judged = split.withColumn("status", status.otherwise(OK))
-    return judged.select(*records.columns, "status", *typed)
+    validated = split.withColumn("status", status.otherwise(OK))
+    return validated.select(*records.columns, "status", *typed)
 
 
-def with_outcome(judged: DataFrame) -> DataFrame:
-    """Prepare judged records for one write partitioned by ``outcome``.
+def with_outcome(validated: DataFrame) -> DataFrame:
+    """Prepare validated records for one write partitioned by ``outcome``.
 
     ``outcome=accepted`` becomes the typed table, and ``outcome=quarantined`` keeps the rejected
     records with their file, position, raw text and reason.
     """
     is_accepted = F.col("status") == OK
-    return judged.withColumns(
+    return validated.withColumns(
         {
             "raw_line": F.when(~is_accepted, F.col("raw_line")),
             "outcome": F.when(is_accepted, ACCEPTED).otherwise(QUARANTINED),

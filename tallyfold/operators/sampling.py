@@ -109,7 +109,7 @@ def part_number_by_class(
 
 
 def with_side(rows: DataFrame, row_id: str, test_share: float, seed: int) -> DataFrame:
-    """Add ``side``: ``test`` for a random ``test_share`` of the rows, rounded up, else ``train``."""
+    """Add ``side``: ``test`` for a random share of the rows, rounded up, and else ``train``."""
     if not 0 <= test_share <= 1:
         raise ValueError("the test share must lie between 0 and 1")
 
@@ -154,7 +154,8 @@ def fold_sides(rows: DataFrame, row_id: str, folds: int, seed: int, repeats: int
     return (
         rows.select("*", F.posexplode(held_out_by).alias("_repeat", "_held_out_by"))
         .withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))
-        .select((F.col("_repeat") + 1).alias("repeat_no"), "fold", *rows.columns, side.alias("side"))
+        .withColumn("repeat_no", F.col("_repeat") + 1)
+        .select("repeat_no", "fold", *rows.columns, side.alias("side"))
     )
 
 

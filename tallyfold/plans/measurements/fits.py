@@ -25,7 +25,9 @@ READABLE_TREE_BINS = 128
 
 
 @job
-def logistic_regression_weights(spark: SparkSession, inputs: Inputs, *, c: float = 1.0) -> DataFrame:
+def logistic_regression_weights(
+    spark: SparkSession, inputs: Inputs, *, c: float = 1.0
+) -> DataFrame:
     """Fit logistic regressions under the L1 and the L2 penalty, and list weights and objective."""
     settings = {penalty: MarginSetting("logistic", c, penalty) for penalty in ("l1", "l2")}
     return _classifier_weights(spark, inputs, "penalty", settings)

@@ -22,9 +22,8 @@ from tallyfold.plans.measurements.table import (
     write_feature_csv,
 )
 from tallyfold.plans.measurements.voting import model_keys, with_held_out_vote, write_submission
-from tallyfold.session import cached, concurrently
+from tallyfold.session import cached, checkpointed, concurrently
 from tallyfold.small_tables import literal_table
-from tallyfold.sources.folders import checkpointed
 from tallyfold.sources.output import Output
 from tallyfold.sources.schemas import SAVED_MODELS, WIDE_TEST
 from tallyfold.sources.tables import Inputs, read_table
@@ -41,7 +40,7 @@ def load_saved_models(
 
 @job
 def score_with_fold_models(spark: SparkSession, inputs: Inputs, *, folds: int = FOLDS) -> DataFrame:
-    """Score ``wide_test`` with every fold's voters, side by side; null where a feature is missing."""
+    """Score ``wide_test`` with every fold's voters, side by side; null if a feature is missing."""
     rows, width = read_wide(spark, inputs, WIDE_TEST)
     voters = load_saved_models(spark, inputs, VOTERS, folds, width)
     return with_model_scores(rows, voters, width).drop("features")
@@ -67,7 +66,8 @@ def stitch_fold_scores(
     CSV with its features.
     """
     out = Output(spark, output, "stitch_fold_scores")
-    return _write_scores(_stitched(spark, inputs, folds, spread=True), F.lit(True), "all_scores", out)
+    stitched = _stitched(spark, inputs, folds, spread=True)
+    return _write_scores(stitched, F.lit(True), "all_scores", out)
 
 
 @job
@@ -116,6 +116,33 @@ def fold_model_accuracy(spark: SparkSession, inputs: Inputs, *, folds: int = FOL
     return measured.select("model_name", *figures.columns).fillna(0, ["eval_rows", "correct"])
 
 
+@job
+def held_out_confusion(spark: SparkSession, inputs: Inputs, *, folds: int = FOLDS) -> DataFrame:
+    """Count each family's and the vote's held-out hits and misses by class.
+
+    With unequal classes, accuracy hides a model that neglects the smaller one; precision and recall
+    for class 1 do not.
+    """
+    scores = _stitched(spark, inputs, folds).rows.where(has_target())
+    voted = scores.withColumn("score_final", F.when(_is_scored(), F.col("score_final")))
+    models = [*(family.name for family in FAMILIES), "final"]
+    is_positive, says_positive = F.col("target") == 1, F.col("prediction") == 1
+    hits = F.count_if(is_positive & says_positive)
+    return (
+        _predictions(voted, ["target"], models)
+        .dropna()
+        .groupBy("model")
+        .agg(
+            hits.alias("true_positives"),
+            F.count_if(~is_positive & says_positive).alias("false_positives"),
+            F.count_if(is_positive & ~says_positive).alias("false_negatives"),
+            F.count_if(~is_positive & ~says_positive).alias("true_negatives"),
+            F.try_divide(hits, F.count_if(says_positive)).alias("precision"),
+            F.try_divide(hits, F.count_if(is_positive)).alias("recall"),
+        )
+    )
+
+
 def _stitched(spark: SparkSession, inputs: Inputs, folds: int, spread: bool = False) -> WideTable:
     """Choose each row's fold first, so that it meets six models and not all of them."""
     rows, width = read_wide(spark, inputs, spread=spread)

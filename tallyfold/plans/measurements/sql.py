@@ -58,14 +58,15 @@ stitched AS (
 ),
 predictions AS (
     SELECT id, target,
-        unnest(['logistic', 'svm_linear', 'svm_poly', 'lasso', 'decision_tree', 'final']) AS model,
+        unnest(['logistic', 'svm_linear', 'svm_poly', 'lasso', 'decision_tree', 'bayes', 'final'])
+            AS model,
         unnest([score_logistic, score_svm_linear, score_svm_poly, score_lasso, score_decision_tree,
-            score_final]) AS score
+            score_bayes, score_final]) AS score
     FROM stitched WHERE score_logistic IS NOT NULL
 ),
 matches AS (
     SELECT model, id, target::INT AS target, score FROM predictions
-    WHERE target = if(model = 'lasso', (score > 0.5)::INT, score)
+    WHERE model <> 'bayes' AND target = if(model = 'lasso', (score > 0.5)::INT, score)
 )"""
 
 WIDE_CSV_ASSEMBLE = f"""
@@ -83,7 +84,8 @@ named AS (
 SELECT column_name, count(x) AS value_count, avg(x) AS mean, stddev_samp(x) AS std,
     min(x) AS min_value, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50,
     quantile_cont(x, 0.75) AS q75, max(x) AS max_value
-FROM named GROUP BY column_name"""
+FROM (SELECT column_name FROM (DESCRIBE wide_train) WHERE column_name <> 'id')
+LEFT JOIN named USING (column_name) GROUP BY column_name"""
 
 # Ten bins for each ``variable`` and ``cohort`` of a table ``measured`` of values ``x``.
 RANGED_HISTOGRAMS = """
@@ -165,3 +167,13 @@ answers AS (
 SELECT model_name, family, fold, count(target) AS eval_rows, count(*) FILTER (is_right) AS correct,
     avg(is_right::INT) AS accuracy, greatest(avg(target), 1 - avg(target)) AS baseline_accuracy
 FROM saved_models LEFT JOIN answers USING (model_name) GROUP BY model_name, family, fold"""
+
+HELD_OUT_CONFUSION = f"""
+WITH RECURSIVE {STITCHED}
+SELECT model, count(*) FILTER (target = 1 AND score > 0.5) AS true_positives,
+    count(*) FILTER (target = 0 AND score > 0.5) AS false_positives,
+    count(*) FILTER (target = 1 AND score <= 0.5) AS false_negatives,
+    count(*) FILTER (target = 0 AND score <= 0.5) AS true_negatives,
+    avg(target) FILTER (score > 0.5) AS "precision",
+    avg((score > 0.5)::INT) FILTER (target = 1) AS recall
+FROM predictions WHERE target IN (0, 1) GROUP BY model"""

@@ -55,7 +55,7 @@ def with_feature_text(rows: DataFrame) -> DataFrame:
 
 
 def write_feature_csv(out: Output, name: str, rows: DataFrame, width: int) -> str:
-    """Write rows from ``with_feature_text`` as CSV, the features headed 0, 1, ...; give the path."""
+    """Write rows from ``with_feature_text`` as CSV, features headed 0, 1, ...; return the path."""
     headers = [str(number) for number in range(width)]
     rows = rows.withColumn("target", nan_to_null("target"))
     write_wide_csv(rows, out.path(name), {"features": headers})

@@ -1,4 +1,4 @@
-"""A linear model and boosted trees on one-hot passenger features, and their match with a network."""
+"""A linear model and boosted trees on one-hot passenger features, compared with a network."""
 
 from functools import partial, reduce
 
@@ -90,12 +90,14 @@ def compare_classifiers(
     majority = metrics.majority_count(F.col("survived"))
     tallies.append(usable(passengers.evaluation).agg(F.lit("baseline"), F.count("*"), majority))
     figures = reduce(DataFrame.union, tallies).toDF("model", "eval_rows", "correct")
-    return out.report("accuracy", figures.withColumn("accuracy", F.try_divide("correct", "eval_rows")))
+    accuracy = F.try_divide("correct", "eval_rows")
+    return out.report("accuracy", figures.withColumn("accuracy", accuracy))
 
 
 def _one_hot(passengers: Passengers, out: Output) -> Passengers:
     categories = learn_one_hot(passengers.train, out)
-    return Passengers(*(with_one_hot(usable(t), categories, CONTINUOUS_COLUMNS) for t in passengers))
+    tables = [with_one_hot(usable(table), categories, CONTINUOUS_COLUMNS) for table in passengers]
+    return Passengers(*tables)
 
 
 def _fit_and_score(estimator: Estimator, encoded: Passengers) -> DataFrame:

@@ -1,6 +1,7 @@
 """Model inputs from passengers. Whatever is learned here comes from the training table alone."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfold.catalog import job
 from tallyfold.operators import encoding
@@ -19,7 +20,7 @@ from tallyfold.sources.tables import Inputs, read_table
 
 
 def learn_one_hot(train: DataFrame, out: Output) -> encoding.Categories:
-    """List each one-hot column's values as first seen, and save them with their vector positions."""
+    """List each one-hot column's values as first seen, and save them with their positions."""
     vocabulary = encoding.first_seen_vocabulary(train, ONE_HOT_COLUMNS, "passenger_id")
     categories = encoding.category_lists(vocabulary, ONE_HOT_COLUMNS)
     entries = [(name, value) for name, values in categories.items() for value in values]
@@ -43,10 +44,29 @@ def category_codes(spark: SparkSession, inputs: Inputs, output: str | None = Non
 
 @job
 def category_code_mismatch(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Find the categories that one table lacks, and the codes that separate encoding would shift."""
+    """Find categories that one table lacks, and codes that encoding each alone would shift."""
     return encoding.compare_vocabularies(*read_passengers(spark, inputs), TEXT_COLUMNS)
 
 
+@job
+def survival_by_category(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Split every category of the training passengers by outcome, and give its survival rate.
+
+    The counts of relatives are categories too, and so is null. Other labels than 0 and 1 are left
+    out.
+    """
+    labelled = read_table(spark, inputs, PASSENGERS_TRAIN).where(F.col("survived").isin(0, 1))
+    return (
+        encoding.category_values(labelled, ONE_HOT_COLUMNS, "survived")
+        .groupBy("column_name", "category")
+        .agg(
+            F.count_if(F.col("survived") == 1).alias("survivors"),
+            F.count_if(F.col("survived") == 0).alias("victims"),
+            F.avg("survived").alias("survival_rate"),
+        )
+    )
+
+
 @job
 def one_hot_features(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Build every passenger's vector of one-hot columns, age and fare, and save its layout."""

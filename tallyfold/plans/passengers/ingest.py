@@ -8,7 +8,7 @@ from tallyfold.functions.text import DECIMAL_NUMBER
 from tallyfold.functions.values import position_in
 from tallyfold.operators.encoding import UNKNOWN_CODE
 from tallyfold.operators.histograms import ranged_histograms
-from tallyfold.operators.records import ACCEPTED, OK, RecordLayout, judge_records, with_outcome
+from tallyfold.operators.records import ACCEPTED, OK, RecordLayout, validate_records, with_outcome
 from tallyfold.plans.passengers.table import NUMBER_COLUMNS
 from tallyfold.sources.output import Output
 from tallyfold.sources.schemas import PASSENGER_COLUMNS, PASSENGER_CSV
@@ -29,12 +29,12 @@ LIST_LAYOUT = RecordLayout(
 
 def load_lists(spark: SparkSession, inputs: Inputs, out: Output) -> DataFrame:
     """Write the typed table and the quarantine in a single pass, and return the stored records."""
-    judged = judge_records(read_table(spark, inputs, PASSENGER_CSV), LIST_LAYOUT)
+    validated = validate_records(read_table(spark, inputs, PASSENGER_CSV), LIST_LAYOUT)
     codes = {
         name: F.when(F.col("status") == OK, position_in(F.col(name), listed))
         for name, listed in FIXED_CATEGORIES.items()
     }
-    return out.table("records", with_outcome(judged.withColumns(codes)), ["outcome"])
+    return out.table("records", with_outcome(validated.withColumns(codes)), ["outcome"])
 
 
 def passenger_histograms(passengers: DataFrame, bins: int) -> DataFrame:

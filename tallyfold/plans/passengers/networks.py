@@ -123,7 +123,7 @@ def penalised_network_weights(
 def max_norm_network_weights(
     spark: SparkSession, inputs: Inputs, *, steps: int = STEPS, seed: int = SEED
 ) -> DataFrame:
-    """List the weights, over standardised inputs, under a norm cap alone and with the L2 penalty."""
+    """List the weights, over standardised inputs, under a norm cap alone and with an L2 penalty."""
     return _weights(spark, inputs, ["max_norm", "max_norm_l2"], steps, seed)
 
 

@@ -1,4 +1,4 @@
-"""Survival networks as saved rows: score passengers with them, evaluate them, train them further."""
+"""Saved survival networks: score passengers with them, evaluate them, and train them further."""
 
 from collections import defaultdict
 from collections.abc import Sequence
@@ -67,7 +67,7 @@ def write_networks(networks: Sequence[SurvivalNetwork], out: Output) -> None:
         (
             variant,
             categories,
-            [{"weights": layer[:, 1:].tolist(), "biases": layer[:, 0].tolist()} for layer in layers],
+            [{"weights": m[:, 1:].tolist(), "biases": m[:, 0].tolist()} for m in layers],
         )
         for variant, categories, layers in networks
     ]
@@ -109,7 +109,7 @@ def score_passengers(passengers: DataFrame, networks: Sequence[SurvivalNetwork])
 
 
 def evaluate_scores(scores: DataFrame, networks: Sequence[SurvivalNetwork]) -> DataFrame:
-    """Reduce the scores of usable passengers to each network's loss, without penalties, and accuracy."""
+    """Reduce the scores of usable passengers to each network's unpenalised loss and accuracy."""
     label, probability = F.col("survived"), F.col("probability")
     figures = scores.groupBy("variant").agg(
         F.count("*").alias("eval_rows"),
@@ -137,6 +137,25 @@ def network_evaluation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return evaluate_scores(score_passengers(passengers, networks), networks)
 
 
+@job
+def network_calibration(spark: SparkSession, inputs: Inputs, *, bins: int = 10) -> DataFrame:
+    """Compare each saved network's predicted survival with the actual one, by bin of probability.
+
+    It shows whether the printed percentages can be taken at their word. Empty bins have no row.
+    """
+    passengers = usable(read_table(spark, inputs, PASSENGERS_EVAL))
+    bin_no = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    return (
+        score_passengers(passengers, read_networks(spark, inputs))
+        .groupBy("variant", bin_no.alias("bin"))
+        .agg(
+            F.count("*").alias("passengers"),
+            F.avg("probability").alias("predicted_rate"),
+            F.avg("survived").alias("actual_rate"),
+        )
+    )
+
+
 @job
 def network_resume_training(
     spark: SparkSession,
@@ -165,7 +184,8 @@ def network_resume_training(
         rows = training_rows(passengers, networks[0].categories)
         started = [Adam.start(network.layers, VARIANTS[network.variant]) for network in networks]
         progress = out.path("progress", networks[0].variant)
-        with Blocks.pack(rows, len(INPUT_COLUMNS), count, min_task_values=MIN_TASK_VALUES) as blocks:
+        blocks = Blocks.pack(rows, len(INPUT_COLUMNS), count, min_task_values=MIN_TASK_VALUES)
+        with blocks:
             trained = train_resumably(spark, blocks, started, steps, rate, progress)
             final = measure_all(blocks, trained)
         for network, adam, (rows_seen, loss, *_) in zip(networks, trained, final, strict=True):

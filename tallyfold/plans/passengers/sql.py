@@ -10,7 +10,7 @@ passengers AS (
     UNION ALL SELECT 'eval', * FROM passengers_eval
 )"""
 
-JUDGED_LISTS = f"""{CSV_FIELDS.format(table="passenger_csv")},
+VALIDATED_LISTS = f"""{CSV_FIELDS.format(table="passenger_csv")},
 statuses AS (
     SELECT record_id, CASE
         WHEN coalesce(len(fields), 0) < 10 THEN 'malformed'
@@ -21,7 +21,7 @@ statuses AS (
         CASE WHEN status = 'ok' THEN fields END AS kept
     FROM fielded WHERE record_no > 0
 ),
-judged AS (
+validated AS (
     SELECT record_id, status, kept[1]::DOUBLE AS survived,
         if(status = 'ok', coalesce(list_position(['male', 'female'], kept[2]), 0) - 1, NULL) AS sex,
         kept[3]::DOUBLE AS age, kept[4]::DOUBLE AS n_siblings_spouses, kept[5]::DOUBLE AS parch,
@@ -64,17 +64,17 @@ scores AS (
     FROM second_layer
 )"""
 
-PASSENGER_CSV_POSITIONAL = f"WITH {JUDGED_LISTS} SELECT * FROM judged"
+PASSENGER_CSV_POSITIONAL = f"WITH {VALIDATED_LISTS} SELECT * FROM validated"
 
 PASSENGER_HISTOGRAMS = f"""
-WITH {JUDGED_LISTS},
+WITH {VALIDATED_LISTS},
 cells AS (
     SELECT survived AS label,
         unnest(['sex', 'ticket_class', 'survived', 'age', 'n_siblings_spouses', 'parch', 'fare'])
             AS feature,
         unnest([nullif(sex, -1), nullif(ticket_class, -1), survived, age, n_siblings_spouses, parch,
             fare]) AS x
-    FROM judged
+    FROM validated
 ),
 measured AS (
     SELECT [feature, 'all'] AS variable, 'all' AS cohort, x FROM cells WHERE x IS NOT NULL
@@ -110,6 +110,16 @@ SELECT column_name, category,
     train_code = eval_code AS codes_agree
 FROM coded GROUP BY column_name, category"""
 
+_BY_CATEGORY = " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, {name}::VARCHAR AS category, survived FROM passengers_train"
+    for name in ONE_HOT_COLUMNS
+)
+
+SURVIVAL_BY_CATEGORY = f"""
+SELECT column_name, category, count(*) FILTER (survived = 1) AS survivors,
+    count(*) FILTER (survived = 0) AS victims, avg(survived) AS survival_rate
+FROM ({_BY_CATEGORY}) WHERE survived IN (0, 1) GROUP BY column_name, category"""
+
 _FIRST_SEEN = ", ".join(
     f"""(SELECT list({name} ORDER BY seen) FROM (
         SELECT {name}, min(passenger_id) AS seen FROM passengers_train GROUP BY {name}
@@ -146,3 +156,9 @@ SELECT variant, count(survived) AS eval_rows,
     avg(((probability > 0.5)::INT = survived)::INT) AS accuracy,
     greatest(avg(survived), 1 - avg(survived)) AS baseline_accuracy
 FROM saved_networks LEFT JOIN usable USING (variant) GROUP BY variant"""
+
+NETWORK_CALIBRATION = f"""
+WITH {NETWORK_SCORES}
+SELECT variant, least(9, floor(10 * probability))::INT AS bin, count(*) AS passengers,
+    avg(probability) AS predicted_rate, avg(survived) AS actual_rate
+FROM scores WHERE survived IN (0, 1) AND probability IS NOT NULL GROUP BY ALL"""

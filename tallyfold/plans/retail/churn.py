@@ -4,7 +4,7 @@ Lines are first reduced to invoices. An invoice takes its customer and month fro
 line, so a stray later line never moves it. Refunds are invoices too.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfold.catalog import job
@@ -20,13 +20,12 @@ from tallyfold.functions.months import (
 )
 from tallyfold.functions.values import sum_or_zero
 from tallyfold.operators.grouping import with_group_flags
-from tallyfold.session import concurrently
+from tallyfold.plans.retail.lines import read_clean_lines
+from tallyfold.session import checkpointed, concurrently
 from tallyfold.small_tables import literal_table
-from tallyfold.sources.folders import checkpointed
 from tallyfold.sources.output import Output
 from tallyfold.sources.schemas import LABELLED_INVOICES
 from tallyfold.sources.tables import Inputs
-from tallyfold.plans.retail.lines import read_clean_lines
 
 
 def invoices_of(lines: DataFrame) -> DataFrame:
@@ -180,7 +179,9 @@ def churn_profile(
         .groupBy("customer_id")
         .agg(F.min_by("country", "line_no").alias("country"))
     )
-    status = F.when(F.col("churned"), "churned").when(F.col("in_first"), "retained").otherwise("new")
+    status = (
+        F.when(F.col("churned"), "churned").when(F.col("in_first"), "retained").otherwise("new")
+    )
     return (
         customers.join(homes, "customer_id")
         .groupBy("country", status.alias("status"))
@@ -230,3 +231,43 @@ def churn_by_cutoff(
             "churn_rate": F.try_divide("churned", "customers_before"),
         }
     )
+
+
+@job
+def churned_customers(
+    spark: SparkSession, inputs: Inputs, *, periods: Periods = DEFAULT_PERIODS
+) -> DataFrame:
+    """List the churned customers with their last month and what they spent: whom to win back."""
+    customers = churn_status(
+        invoices_of(read_clean_lines(spark, inputs)),
+        periods,
+        last_month=month_start(F.max("month_index")),
+        invoices=F.count("*"),
+        gross_value=F.sum("value_m"),
+    )
+    return customers.where("churned").select("customer_id", "last_month", "invoices", "gross_value")
+
+
+@job
+def cohort_retention(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Follow the customers of each first month: how many of them buy in each month after it.
+
+    This shows when customers lapse, without a choice of periods. Months in which nobody from a
+    cohort bought have no row. The window over a customer sees one row per month at most.
+    """
+    active = invoices_of(read_clean_lines(spark, inputs)).select("customer_id", "month_index")
+    first_month = F.min("month_index").over(Window.partitionBy("customer_id"))
+    cells = (
+        active.dropna()
+        .distinct()
+        .withColumn("cohort", first_month)
+        .groupBy("cohort", (F.col("month_index") - F.col("cohort")).alias("months_later"))
+        .agg(F.count("*").alias("customers"))
+    )
+    cohort_size = F.max("customers").over(Window.partitionBy("cohort"))
+    return cells.select(
+        month_start(F.col("cohort")).alias("first_month"),
+        "months_later",
+        "customers",
+        (F.col("customers") / cohort_size).alias("retention"),
+    )

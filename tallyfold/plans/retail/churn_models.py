@@ -80,7 +80,8 @@ def churn_model(
     out = Output(spark, output, "churn_model")
     invoices = _split_invoices(spark, inputs, test_share, seed).withColumns(example)
     training = invoices.where(F.col("side") == TRAIN)
-    scored = mllib.with_probability(mllib.gini_tree(seed), training, "invoice", invoices)
+    tree = mllib.unpruned_tree(training.count(), len(features), seed)
+    scored = mllib.with_probability(tree, training, "invoice", invoices)
     prediction = metrics.decision(F.col("probability")).alias("prediction")
     predictions = out.table("predictions", scored.select("invoice", "churn", "side", prediction))
     out.report(
@@ -110,7 +111,7 @@ def churn_risk_from_history(
     customers = with_side(history, "customer_id", test_share, seed).withColumns(
         {"features": assemble(HISTORY_FEATURES, label="churn"), "label": F.col("churn")}
     )
-    tree = mllib.gini_tree(seed, RISK_TREE_DEPTH, RISK_LEAF_SHARE)
+    tree = mllib.share_tree(RISK_TREE_DEPTH, RISK_LEAF_SHARE, seed)
     training = customers.where(F.col("side") == TRAIN)
     scored = mllib.with_probability(tree, training, "customer_id", customers)
     return scored.select(*history.columns, "side", F.col("probability").alias("risk"))

@@ -9,7 +9,7 @@ from tallyfold.operators.records import (
     ACCEPTED,
     RecordLayout,
     infer_columns,
-    judge_records,
+    validate_records,
     with_outcome,
 )
 from tallyfold.sources.output import Output
@@ -22,15 +22,15 @@ EXPORT_LAYOUT = RecordLayout(
 )
 
 
-def judge_exports(records: DataFrame) -> DataFrame:
+def validate_exports(records: DataFrame) -> DataFrame:
     """Validate export records, and mark each one's ``outcome`` as accepted or quarantined."""
-    return with_outcome(judge_records(records, EXPORT_LAYOUT))
+    return with_outcome(validate_records(records, EXPORT_LAYOUT))
 
 
 def load_exports(spark: SparkSession, inputs: Inputs, out: Output) -> DataFrame:
     """Write the typed table and the quarantine in a single pass, and return the stored records."""
-    judged = judge_exports(read_table(spark, inputs, RETAIL_CSV))
-    return out.table("records", judged, ["outcome"])
+    validated = validate_exports(read_table(spark, inputs, RETAIL_CSV))
+    return out.table("records", validated, ["outcome"])
 
 
 def accepted_lines(records: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def customer_insights_job(
     """Run the customer analysis on raw CSV exports, and return its headline figures in one row.
 
     The exports are parsed once, into a typed table and a quarantine. From that table the job writes
-    the spend report with its chart tables, the personas and the churn status. A rerun replaces them.
+    the spend report with its chart tables, the personas and the churn status. A rerun replaces all.
     """
     out = Output(spark, output, "customer_insights_job")
     records = load_exports(spark, inputs, out)

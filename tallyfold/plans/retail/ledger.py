@@ -75,8 +75,9 @@ def country_month_refresh(
 ) -> DataFrame:
     """Bring the stored spend by country and month up to date, and show it before and after.
 
-    The first run stores the summary of ``retail_lines``. A refresh writes only the cells that the
-    resends change, so a second one changes nothing. A side without lines shows as 0.
+    The first run stores the summary of ``retail_lines``; ``retail_resends`` has all later exports.
+    A refresh writes only the cells that change, so a second one changes nothing. A side without
+    lines shows as 0.
     """
     table = stored_summary(spark, Output(spark, output, "country_month_refresh").folder)
     lines = read_table(spark, inputs, RETAIL_LINES)

@@ -87,7 +87,7 @@ fielded AS (
     FROM {table}
 )"""
 
-JUDGED_EXPORTS = f"""{CSV_FIELDS.format(table="retail_csv")},
+VALIDATED_EXPORTS = f"""{CSV_FIELDS.format(table="retail_csv")},
 statuses AS (
     SELECT *, CASE
         WHEN len(fields) IS DISTINCT FROM 8 THEN 'malformed'
@@ -98,7 +98,7 @@ statuses AS (
         CASE WHEN status = 'ok' THEN [nullif(field, '') FOR field IN fields] END AS kept
     FROM fielded WHERE record_no > 0
 ),
-judged AS (
+validated AS (
     SELECT file_name, record_id, status, kept[1] AS invoice, kept[2] AS stock_code,
         kept[3] AS description, kept[4]::BIGINT AS quantity, kept[5] AS invoice_date,
         kept[6]::DOUBLE AS price, replace(kept[7], '.0', '')::BIGINT AS customer_id,
@@ -231,7 +231,26 @@ SELECT cutoff, count(*) FILTER (early) AS customers_before,
     churned / nullif(customers_before, 0) AS churn_rate
 FROM sides GROUP BY cutoff"""
 
-CUSTOMER_PERSONAS = f"WITH {CLEAN_LINES}, {PERSONAS} SELECT * FROM personas WHERE persona_rank <= 15"
+CHURNED_CUSTOMERS = f"""
+WITH {INVOICES}
+SELECT customer_id, max(month_start) AS last_month, count(*) AS invoices,
+    sum(value_m) AS gross_value
+FROM invoices
+WHERE period_no = 1 AND customer_id NOT IN (SELECT customer_id FROM invoices WHERE period_no = 2)
+GROUP BY customer_id"""
+
+COHORT_RETENTION = f"""
+WITH {INVOICES},
+starts AS (SELECT customer_id, min(month_start) AS first_month FROM invoices GROUP BY customer_id),
+sizes AS (SELECT first_month, count(*) AS size FROM starts GROUP BY first_month)
+SELECT first_month, date_diff('month', first_month, month_start)::INT AS months_later,
+    count(DISTINCT customer_id) AS customers, count(DISTINCT customer_id) / max(size) AS retention
+FROM invoices JOIN starts USING (customer_id) JOIN sizes USING (first_month)
+WHERE month_start IS NOT NULL GROUP BY first_month, months_later"""
+
+CUSTOMER_PERSONAS = f"""
+WITH {CLEAN_LINES}, {PERSONAS}
+SELECT * FROM personas WHERE persona_rank <= 15"""
 
 PERSONAS_WITHOUT_STOP_WORDS = f"""
 WITH {CLEAN_LINES}, {WORDS}, {RANKED_WORDS.format(kept="lower(word) NOT IN ('of', 'and')")}
@@ -269,7 +288,7 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, min(line_no))::INT AS value_ra
     count(*) AS line_count, min(line_no) AS first_line_no
 FROM lines GROUP BY description QUALIFY value_rank <= 15"""
 
-RETAIL_CSV_INGEST = f"WITH {JUDGED_EXPORTS} SELECT * EXCLUDE (file_name) FROM judged"
+RETAIL_CSV_INGEST = f"WITH {VALIDATED_EXPORTS} SELECT * EXCLUDE (file_name) FROM validated"
 
 CSV_SCHEMA_INFERENCE = f"""
 WITH {CSV_FIELDS.format(table="retail_csv")},
@@ -291,14 +310,14 @@ SELECT file_name, column_no,
 FROM cells GROUP BY file_name, column_no"""
 
 CUSTOMER_INSIGHTS_HEADLINE = f"""
-WITH {JUDGED_EXPORTS},
+WITH {VALIDATED_EXPORTS},
 retail_lines AS (
     SELECT record_id AS line_no, * EXCLUDE (file_name, record_id, status)
-    FROM judged WHERE status = 'ok'
+    FROM validated WHERE status = 'ok'
 ),
 {INVOICES}, {PERSONAS}
-SELECT (SELECT count(*) FROM judged WHERE status = 'ok') AS accepted_lines,
-    (SELECT count(*) FROM judged WHERE status <> 'ok') AS rejected_lines,
+SELECT (SELECT count(*) FROM validated WHERE status = 'ok') AS accepted_lines,
+    (SELECT count(*) FROM validated WHERE status <> 'ok') AS rejected_lines,
     count(*) AS complete_lines, count(DISTINCT invoice) AS invoices,
     count(DISTINCT customer_id) AS customers, coalesce(sum(value_m), 0) AS gross_value,
     (SELECT count(*) FROM churn WHERE in_first) AS first_period_customers,
@@ -319,6 +338,7 @@ refreshed AS (
     SELECT * FROM ({COUNTRY_MONTH_SPEND})
 )
 SELECT country, month,
-    coalesce(stored.line_count, 0) AS old_line_count, coalesce(stored.sum_value, 0) AS old_sum_value,
+    coalesce(stored.line_count, 0) AS old_line_count,
+    coalesce(stored.sum_value, 0) AS old_sum_value,
     coalesce(refreshed.line_count, 0) AS line_count, coalesce(refreshed.sum_value, 0) AS sum_value
 FROM stored FULL JOIN refreshed USING (country, month)"""

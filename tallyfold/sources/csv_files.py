@@ -4,24 +4,23 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyfold.functions.values import quoted
 from tallyfold.sources.schemas import Table, ddl
 
 WHOLE_TYPES = ("int", "bigint")
 
-# Spark's defaults trim text and escape with backslashes; both would alter values.
-WRITE_OPTIONS = {
-    "header": True,
-    "escape": '"',
+# Quotes inside a field are doubled, and no other character has a special meaning.
+DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+WRITE_OPTIONS = DIALECT | {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-READ_OPTIONS = {
-    "header": True,
-    "escape": '"',
+READ_OPTIONS = DIALECT | {
     "enforceSchema": False,
     "mode": "FAILFAST",
     # An unquoted empty field is null in any case. Naming Unicode noncharacters as the null text
@@ -50,42 +49,62 @@ def write_wide_csv(rows: DataFrame, path: str, joined: Mapping[str, Sequence[str
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """Return the column names of the CSV files at a path."""
-    return spark.read.options(header=True, escape='"').csv(path).columns
+    return spark.read.options(**DIALECT).csv(path).columns
 
 
 def read_csv(
-    spark: SparkSession, path: str, table: Table, *, line_end: str | None = None
+    spark: SparkSession,
+    path: str,
+    table: Table,
+    *,
+    line_end: str | None = None,
+    stream: DataStreamReader | None = None,
 ) -> DataFrame:
     """Read CSV files as a declared table, matching columns by header and ignoring case.
 
     A missing column, a file with another header and a value of the wrong type all fail the read.
     Spark detects the line end unless it is given; give it to keep carriage returns inside text.
+    With a ``stream`` reader, the files are read as they arrive.
     """
     header = read_header(spark, path)
     sources = _match_header(header, table)
-    missing = [name for name in table.columns if name not in sources and name != table.position]
+    optional = None if stream else table.position
+    missing = [name for name in table.columns if name not in sources and name != optional]
     if missing:
         raise ValueError(f"the header of {path} lacks the columns {missing}")
 
     doubles = {sources[name] for name in sources if table.columns[name] == "double"}
     schema = ddl({name: "double" if name in doubles else "string" for name in header})
     # Only text can hold a line break, and only files without one can be split between tasks.
-    reader = spark.read.options(**READ_OPTIONS, multiLine="string" in table.columns.values())
+    has_text = "string" in table.columns.values()
+    reader = (stream or spark.read).options(**READ_OPTIONS, multiLine=has_text)
     rows = reader.schema(schema).csv(path, lineSep=line_end)
 
     typed = {name: _typed(quoted(source), table.columns[name]) for name, source in sources.items()}
     if table.position and table.position not in sources:
-        rows = _with_reading_order(rows)
+        rows = _with_reading_order(with_location(rows))
         typed[table.position] = "_overall_no"
     return rows.selectExpr(*[f"{typed[name]} AS {quoted(name)}" for name in table.columns])
 
 
+def with_location(rows: DataFrame) -> DataFrame:
+    """Note the file that freshly read rows come from, and their split of it."""
+    return rows.withColumns(
+        {"_file": F.col("_metadata.file_path"), "_split": F.col("_metadata.file_block_start")}
+    )
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files line by line as ``record_id``, ``file_name``, ``record_no``, ``raw_line``.
+    """Read text files line by line as ``record_id``, ``file_name``, ``record_no``, ``raw_line``."""
+    return number_records(with_location(spark.read.text(path)))
+
+
+def number_records(lines: DataFrame) -> DataFrame:
+    """Turn text lines ``with_location`` into records.
 
     Records are numbered from 0 in each file, and from 1 over all files in the order of their paths.
     """
-    return _with_reading_order(spark.read.text(path)).select(
+    return _with_reading_order(lines).select(
         F.col("_overall_no").alias("record_id"),
         F.col("_file").alias("file_name"),
         F.col("_no_in_file").alias("record_no"),
@@ -111,17 +130,11 @@ def _typed(source: str, data_type: str) -> str:
 
 
 def _with_reading_order(rows: DataFrame) -> DataFrame:
-    """Number freshly read rows: ``_no_in_file`` from 0 and ``_overall_no`` from 1.
+    """Number rows ``with_location``: ``_no_in_file`` from 0 and ``_overall_no`` from 1.
 
     A task reads a split of a file in order, so only the sizes of the splits have to be added up.
     """
-    located = rows.withColumns(
-        {
-            "_file": F.col("_metadata.file_path"),
-            "_split": F.col("_metadata.file_block_start"),
-            "_seen": F.monotonically_increasing_id(),
-        }
-    )
+    located = rows.withColumn("_seen", F.monotonically_increasing_id())
     splits = located.groupBy("_file", "_split").agg(
         F.count("*").alias("_size"), F.max("_seen").alias("_last_seen")
     )

@@ -1,13 +1,14 @@
 """Folders on the cluster's file system: listings, completion markers and scratch space."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+from tallyfold.session import shared_folder
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
 COMPLETION_MARKER = "_SUCCESS"
 
 
@@ -66,29 +67,18 @@ def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
         yield from walk(match)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """Return the folder that the cluster names for intermediate results.
-
-    Only a session on a single machine may go without the setting; it gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyfold-"))
-    return context.getCheckpointDir()
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Return a path inside the shared folder that nothing has used yet."""
     return child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, for a plan that reads them several times."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder inside the shared one, and remove it again after the ``with`` statement."""
+    folder = scratch_folder(spark, "temporary")
+    system, made_here = _locate(spark, folder)
+    system.mkdirs(made_here)
+    try:
+        yield folder
+    finally:
+        system.delete(made_here, True)

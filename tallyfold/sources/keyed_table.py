@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators.versions import latest_per_key, replace_rows
+from tallyfold.small_tables import literal_table
 from tallyfold.sources.folders import child, complete_versions
 from tallyfold.sources.output import write_table
-from tallyfold.small_tables import literal_table
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class KeyedTable:
         rows, *newer = (self._load(path) for path in paths)
         if newer:
             rows = replace_rows(rows, self._newest_rows(newer), self.keys)
-        return rows.where(~F.expr(self.removed_when))
+        return rows.where(~F.expr(self.removed_when).eqNullSafe(True))
 
     def stored_for(self, rows: DataFrame, *, before: int) -> DataFrame:
         """Return what the table held, before a version, for the keys of some rows."""

@@ -31,8 +31,8 @@ def table_path(spark: SparkSession, inputs: Inputs, table: Table) -> str:
 
 
 def is_csv(spark: SparkSession, path: str) -> bool:
-    """Tell from the name of the first file whether a path holds CSV, compressed or not."""
-    name, _ = next(data_files(spark, path), ("", 0))
+    """Tell whether a path holds CSV, by the name of its first file or else by its own name."""
+    name, _ = next(data_files(spark, path), (path.rpartition("/")[2], 0))
     return "csv" in name.lower().split(".")[1:]
 
 
@@ -55,7 +55,7 @@ def read_table(
 
 
 def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Deal rows out by their first column if their path has few bytes and fewer files than cores."""
+    """Deal rows out by their first column if their path is small and has fewer files than cores."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     sizes = [size for _, size in islice(data_files(spark, path), cores)]

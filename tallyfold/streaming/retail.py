@@ -5,7 +5,7 @@ stored as the table version of its own number, and reads only earlier versions,
 replayed after a failure writes the same rows again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.catalog import job
@@ -15,7 +15,7 @@ from tallyfold.operators.records import BAD_NUMBER, MALFORMED, OK
 from tallyfold.operators.versions import latest_per_key
 from tallyfold.operators.words import running_word_counts
 from tallyfold.plans.retail.churn import has_churned, in_period, invoices_of
-from tallyfold.plans.retail.ingest import judge_exports
+from tallyfold.plans.retail.ingest import validate_exports
 from tallyfold.plans.retail.lines import clean_lines
 from tallyfold.plans.retail.spend import spend_by_country_month
 from tallyfold.session import cached
@@ -25,6 +25,7 @@ from tallyfold.sources.schemas import LINE_COLUMNS, RETAIL_CSV, RETAIL_LINES, RE
 from tallyfold.sources.tables import Inputs
 from tallyfold.streaming.runner import (
     FILES_PER_BATCH,
+    as_records,
     keep_current,
     keyed_result,
     read_arrivals,
@@ -121,7 +122,7 @@ def stream_customer_churn(
     """Keep every customer's churn status current.
 
     A late first line can move an invoice to another customer or period. Customers therefore carry a
-    count of invoices per period, from which a changed invoice is taken back before it is added anew.
+    count of invoices per period, from which a changed invoice is taken back before it is re-added.
     """
     out = Output(spark, output, "stream_customer_churn")
     invoices = invoices_of(_arriving_lines(spark, inputs, files_per_batch)).select(
@@ -133,7 +134,11 @@ def stream_customer_churn(
     counts = ["first_invoices", "second_invoices"]
     invoice_table = keyed_result(out, "invoices", invoices, "invoice")
     customer_table = KeyedTable(
-        spark, out.path("customer_churn"), CHURN_SCHEMA, ["customer_id"], "NOT (in_first OR in_second)"
+        spark,
+        out.path("customer_churn"),
+        CHURN_SCHEMA,
+        ["customer_id"],
+        removed_when="NOT (in_first OR in_second)",
     )
 
     def update(batch: DataFrame, number: int) -> None:
@@ -205,8 +210,9 @@ def stream_csv_ingest(
     report = KeyedTable(spark, out.path("load_report"), LOAD_REPORT_SCHEMA, ["file_name"])
 
     def load(batch: DataFrame, number: int) -> None:
-        records = out.table(f"records/batch={number}", judge_exports(batch), ["outcome"])
-        headers = batch.where(F.col("record_no") == 0).select("file_name")
+        raw = as_records(batch, number)
+        records = out.table(f"records/batch={number}", validate_exports(raw), ["outcome"])
+        headers = raw.where(F.col("record_no") == 0).select("file_name")
         counts = _load_counts(records.unionByName(headers, allowMissingColumns=True))
         report.upsert(_added_to_stored(counts, report, number), number)
 
@@ -221,7 +227,7 @@ def _arriving_lines(
     return clean_lines(read_arrivals(spark, inputs, RETAIL_LINES, files_per_batch, spread=spread))
 
 
-def _sums(columns: list[str]) -> list:
+def _sums(columns: list[str]) -> list[Column]:
     return [F.sum(name).alias(name) for name in columns]
 
 

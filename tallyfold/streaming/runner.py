@@ -1,16 +1,19 @@
 """Read arriving files as a stream, and run a streaming query against a job's output folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyfold.sources.csv_files import number_records, read_csv, with_location
 from tallyfold.sources.folders import is_file
 from tallyfold.sources.keyed_table import KeyedTable
 from tallyfold.sources.output import Output
-from tallyfold.sources.schemas import Table
-from tallyfold.sources.tables import Inputs, spread_if_small, table_path
+from tallyfold.sources.schemas import RECORD_COLUMNS, Table
+from tallyfold.sources.tables import Inputs, is_csv, spread_if_small, table_path
 
 # A backlog is worked off in batches of this many files, so that a stop loses little work.
 FILES_PER_BATCH = 10_000
+IDS_PER_BATCH = 10**12
 # By default Spark skips a file that is dated a week before the newest one it has seen.
 NEVER_TOO_OLD = "36500d"
 
@@ -18,17 +21,33 @@ NEVER_TOO_OLD = "36500d"
 def read_arrivals(
     spark: SparkSession, inputs: Inputs, table: Table, files_per_batch: int, *, spread: bool = False
 ) -> DataFrame:
-    """Stream the Parquet files of a table with its declared schema; see ``read_table`` on spread."""
+    """Stream a table's Parquet or CSV files with its declared schema, as ``read_table`` reads them.
+
+    Raw records in CSV files come as text lines, which ``as_records`` numbers batch by batch.
+    """
     pattern = path = table_path(spark, inputs, table)
     if is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file goes in as a pattern.
         folder, separator, name = path.rpartition("/")
         pattern = f"{folder}{separator}{{{name}}}"
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=NEVER_TOO_OLD)
-    rows = reader.schema(table.ddl).parquet(pattern)
+    if not is_csv(spark, path):
+        rows = reader.schema(table.ddl).parquet(pattern)
+    elif table.columns == RECORD_COLUMNS:
+        rows = with_location(reader.text(pattern))
+    else:
+        rows = read_csv(spark, pattern, table, stream=reader)
     return spread_if_small(rows, path) if spread else rows
 
 
+def as_records(batch: DataFrame, number: int) -> DataFrame:
+    """Return a batch as raw records; text lines get ids above those of all earlier batches."""
+    if "record_id" in batch.columns:
+        return batch
+    record_id = F.col("record_id") + number * IDS_PER_BATCH
+    return number_records(batch).withColumn("record_id", record_id)
+
+
 def run_stream(writer: DataStreamWriter, out: Output, every: str | None) -> None:
     """Process all files that are there, or with ``every`` keep looking for more until stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -45,7 +64,9 @@ def keyed_result(out: Output, name: str, like: DataFrame, *keys: str) -> KeyedTa
     return KeyedTable(out.spark, out.path(name), schema, keys)
 
 
-def keep_current(aggregate: DataFrame, table: KeyedTable, out: Output, every: str | None) -> DataFrame:
+def keep_current(
+    aggregate: DataFrame, table: KeyedTable, out: Output, every: str | None
+) -> DataFrame:
     """Upsert the rows of a streaming aggregate that each batch changes; return the stored table."""
     run_stream(aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), out, every)
     return table.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.catalog import job
-from tallyfold.learning.families import VOTERS
+from tallyfold.learning.families import LOGISTIC, VOTERS
 from tallyfold.learning.model_store import pick_models
 from tallyfold.plans.measurements.table import FOLDS, pack_features
 from tallyfold.plans.measurements.voting import model_keys, vote_on
@@ -31,9 +31,10 @@ def stream_ensemble_scoring(
     """
     out = Output(spark, output, "stream_ensemble_scoring")
     saved = read_table(spark, inputs, SAVED_MODELS)
-    (width,) = saved.agg(F.max(F.size("weights"))).first()
-    voters = pick_models(saved, model_keys(VOTERS, folds), width)
+    (width,) = saved.where(F.col("family") == LOGISTIC.name).agg(F.max(F.size("weights"))).first()
+    voters = pick_models(saved, model_keys(VOTERS, folds), width or 0)
     rows = read_arrivals(spark, inputs, with_features(WIDE_TEST, width), files_per_batch)
     votes = vote_on(pack_features(rows, WIDE_TEST, width), voters)
-    run_stream(votes.writeStream.format("parquet").option("path", out.path("decisions")), out, every)
-    return spark.read.schema(votes.schema).parquet(out.path("decisions"))
+    decisions = out.path("decisions")
+    run_stream(votes.writeStream.format("parquet").option("path", decisions), out, every)
+    return spark.read.schema(votes.schema).parquet(decisions)

@@ -3,7 +3,7 @@
 Streams that end up equal to a batch job use that job's SQL.
 """
 
-from tallyfold.plans.retail.sql import CLEAN_LINES, INVOICES, JUDGED_EXPORTS, PERSONAS
+from tallyfold.plans.retail.sql import CLEAN_LINES, INVOICES, VALIDATED_EXPORTS, PERSONAS
 
 INVOICE_TOTALS = f"""
 WITH {INVOICES}
@@ -24,14 +24,15 @@ FROM retail_resends
 QUALIFY row_number() OVER (PARTITION BY line_no ORDER BY export_no DESC) = 1"""
 
 LOAD_REPORT = f"""
-WITH {JUDGED_EXPORTS},
+WITH {VALIDATED_EXPORTS},
 complete AS (
-    SELECT record_id, abs(price) * abs(quantity) AS value_m FROM judged WHERE COLUMNS(*) IS NOT NULL
+    SELECT record_id, abs(price) * abs(quantity) AS value_m
+    FROM validated WHERE COLUMNS(*) IS NOT NULL
 )
 SELECT file_name, count(*) FILTER (status = 'ok') AS accepted,
     count(*) FILTER (status = 'malformed') AS malformed,
     count(*) FILTER (status = 'bad_number') AS bad_number,
     count(value_m) AS complete, coalesce(sum(value_m), 0) AS gross_value
 FROM (SELECT DISTINCT file_name FROM retail_csv)
-LEFT JOIN judged USING (file_name) LEFT JOIN complete USING (record_id)
+LEFT JOIN validated USING (file_name) LEFT JOIN complete USING (record_id)
 GROUP BY file_name"""

@@ -1,17 +1,21 @@
 """Helpers that build small tables and compare results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyfold.sources.schemas import Table
+from tallyfold.learning.blocks import Blocks
+from tallyfold.sources.schemas import WIDE_TRAIN, Table, with_features
 
 NAN = float("nan")
 
@@ -36,7 +40,8 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
         for path in Path(folder).glob("*.parquet"):
             if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
+                scan = f"read_parquet('{files}', can_have_nan = true)"
+                connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM {scan}")
         return pa.table(connection.sql(sql))
 
 
@@ -68,6 +73,53 @@ def csv_lines(folder: Path) -> tuple[str, list[str]]:
     return header, [line for lines in files for line in lines[1:]]
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, object]) -> Iterator[None]:
+    """Change session settings inside a ``with`` statement."""
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def labelled_points(rows: int, width: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Return offset, unevenly scaled features, one constant and two equal, and noisy labels."""
+    random = np.random.default_rng(seed)
+    base = random.normal(size=(rows, width))
+    signal = base[:, 0] - base[:, 1] + base[:, 0] * base[:, 2] + random.normal(size=rows) / 2
+    features = (base + 0.5 * base[:, :1]) * np.linspace(0.5, 3, width) + np.linspace(-2, 4, width)
+    features[:, -1], features[:, -2] = 0.1, features[:, 0]
+    return features, (signal > 0.3).astype(float)
+
+
+def put_wide(folder: Path, features: np.ndarray, labels: np.ndarray) -> str:
+    """Put features and labels into a folder as ``wide_train``, with ids from 0."""
+    rows = [(n, label, *row) for n, (label, row) in enumerate(zip(labels, features, strict=True))]
+    return put(folder, with_features(WIDE_TRAIN, features.shape[1]), rows)
+
+
+def example_rows(spark: SparkSession, features: np.ndarray, labels: np.ndarray) -> DataFrame:
+    """Return features and labels as rows of ``id``, ``label`` and ``features``."""
+    columns = {"id": np.arange(len(labels)), "label": labels, "features": features.tolist()}
+    return spark.createDataFrame(pa.table(columns))
+
+
+def blocks_of(spark: SparkSession, features: np.ndarray, labels: np.ndarray) -> Blocks:
+    """Pack rows into blocks on several tasks. A row's role is its position modulo 3, plus 1."""
+    rows, roles = example_rows(spark, features, labels), [F.col("id") % 3 + 1]
+    return Blocks.pack(rows, features.shape[1], len(labels), roles, features.size // 2)
+
+
+def lift(labels: Sequence, predictions: Sequence) -> float:
+    """Return by how much the accuracy exceeds the share of the larger class."""
+    labels = np.asarray(labels)
+    return np.mean(labels == np.asarray(predictions)) - max(labels.mean(), 1 - labels.mean())
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
     return exact, [f"{value:.6g}" for value in row if isinstance(value, float)]
