@@ -40,12 +40,14 @@ def csv_fields(line: Column, count: int, *, allow_more: bool = False) -> Column:
     A record is malformed if it has a stray quote or the wrong number of fields. Spark's own CSV
     parser repairs both in silence, which is why it cannot validate a record.
     """
-    well_formed = f"{CSV_FIELD}(?:,{CSV_FIELD}){{{count - 1}{',' if allow_more else ''}}}+"
-    fields = F.when(
-        line.contains('"'),
+    quoted_fields = F.when(
+        has_form(line, f"{CSV_FIELD}(?:,{CSV_FIELD}){{{count - 1}{',' if allow_more else ''}}}+"),
         F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CSV_FIELD}),"), 1),
-    ).otherwise(F.split(line, ","))
-    return F.when(has_form(line, well_formed), fields)
+    )
+    # Most records have no quote at all, and for them it is enough to count the commas.
+    found = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
+    has_count = found >= count if allow_more else found == count
+    return F.when(line.contains('"'), quoted_fields).when(has_count, F.split(line, ","))
 
 
 def unquote(field: Column) -> Column:

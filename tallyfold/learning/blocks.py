@@ -1,15 +1,18 @@
 """Training rows, cached on the executors as dense blocks for repeated passes.
 
-Rows are converted to matrices once. Every pass after that is matrix arithmetic on a few megabytes
-at a time. A lost block is recomputed from the source table like any other cached partition.
+The source is scanned once. Every pass after that is matrix arithmetic on a few megabytes at a time.
+A lost block is recomputed from the source like any other cached partition.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
+from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any, NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ EVEN_OUT_VALUES = 256_000_000
 
 
 class Block(NamedTuple):
-    """Some rows: their features, their labels and their role in each layout of folds.
+    """Some rows: their features, labels, ids, shuffle keys, and role in each layout of folds.
 
     In a layout, role 0 means that the row is held out altogether. Other roles number the folds of
     the remaining rows.
@@ -33,9 +36,15 @@ class Block(NamedTuple):
 
     features: np.ndarray
     labels: np.ndarray
+    ids: np.ndarray
+    keys: np.ndarray
     roles: np.ndarray
 
 
+# Gives the roles of some rows from their keys and labels.
+RoleRule = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
 class Split(NamedTuple):
     """The rows of one fit: it is tested on one role of a layout, and trained on its other folds."""
 
@@ -52,14 +61,15 @@ class Split(NamedTuple):
         return block.roles[:, self.layout] == self.role
 
 
+@dataclass(frozen=True)
 class Blocks:
     """A table of blocks, which is cached for the passes inside a ``with`` statement."""
 
-    def __init__(self, payloads: DataFrame, empty: Block, tasks: int) -> None:
-        self._payloads = payloads
-        self._empty = empty
-        self._tasks = tasks
-        self._held = ExitStack()
+    payloads: DataFrame
+    empty: tuple[np.ndarray, ...]
+    tasks: int
+    role_rule: RoleRule
+    held: ExitStack = field(default_factory=ExitStack)
 
     @classmethod
     def pack(
@@ -67,22 +77,21 @@ class Blocks:
         rows: DataFrame,
         width: int,
         expected_rows: int,
-        roles: list[Column] | None = None,
+        keys: Sequence[Column] = (),
         min_task_values: int = MIN_TASK_VALUES,
     ) -> Self:
-        """Pack rows of ``id``, ``label`` and complete ``features``.
+        """Pack rows of ``id``, ``label`` and complete ``features``, with whole-number ``keys``.
 
-        ``roles`` has one expression per layout; without it, every row trains the default split.
-        ``expected_rows`` only sizes the tasks and may be a rough figure.
+        Until ``with_roles`` says otherwise, every row trains the default split. ``expected_rows``
+        only sizes the tasks and may be a rough figure.
         """
-        roles = roles or [F.lit(1)]
-        layouts, values = len(roles), expected_rows * width
+        key_count, values = len(keys), expected_rows * width
         tasks = task_count(rows, values, min_task_values)
         selected = rows.select(
             "id",
             "features",
             F.col("label").cast("double"),
-            F.array(*roles).cast("array<smallint>").alias("roles"),
+            F.array(*keys).cast("array<bigint>").alias("keys"),
         )
         if values <= EVEN_OUT_VALUES:
             selected = selected.repartition(tasks, "id").sortWithinPartitions("id")
@@ -92,73 +101,98 @@ class Blocks:
                 for start in range(0, len(batch), BLOCK_ROWS):
                     part = batch.slice(start, BLOCK_ROWS)
                     features = passes.as_matrix(part["features"], width)
-                    part_roles = passes.as_matrix(part["roles"], layouts)
-                    yield 0, (features, part["label"].to_numpy(), part_roles)
+                    part_keys = passes.as_matrix(part["keys"], key_count)
+                    yield 0, (features, part["label"].to_numpy(), part["id"].to_numpy(), part_keys)
 
         payloads = selected.mapInArrow(lambda b: passes.encode(to_blocks(b)), passes.PAYLOADS)
-        empty = Block(np.zeros((0, width)), np.zeros(0), np.zeros((0, layouts), np.int16))
-        return cls(payloads, empty, tasks)
+        empty = np.zeros((0, width)), np.zeros(0), np.zeros(0, int), np.zeros((0, key_count), int)
+        return cls(payloads, empty, tasks, _all_train)
 
     @property
     def spark(self) -> SparkSession:
         """The session that holds the blocks."""
-        return self._payloads.sparkSession
+        return self.payloads.sparkSession
 
     @property
     def width(self) -> int:
         """The number of features."""
-        return self._empty.features.shape[1]
+        return self._empty_block().features.shape[1]
 
     @property
     def layouts(self) -> int:
         """The number of layouts of folds."""
-        return self._empty.roles.shape[1]
+        return self._empty_block().roles.shape[1]
+
+    def with_roles(self, role_rule: RoleRule) -> Self:
+        """View the same cached rows in other layouts."""
+        return replace(self, role_rule=role_rule)
+
+    def with_features(self, convert: Callable[[np.ndarray], np.ndarray]) -> Self:
+        """Cache the same rows with converted features, until these blocks are released."""
+
+        def converted(arrays: tuple) -> tuple:
+            return convert(arrays[0]), *arrays[1:]
+
+        def convert_all(batches: passes.Batches) -> passes.Batches:
+            return passes.encode((0, converted(arrays)) for _, arrays in passes.decode(batches))
+
+        payloads = self.payloads.mapInArrow(convert_all, passes.PAYLOADS)
+        self.held.enter_context(cached(payloads))
+        return replace(self, payloads=payloads, empty=converted(self.empty))
+
+    def rows(self, *, features: bool = True) -> DataFrame:
+        """Unpack the blocks to ``id``, ``label`` and ``features``, without reading the source."""
+
+        def unpack(batches: passes.Batches) -> passes.Batches:
+            for _, (matrix, labels, ids, _) in passes.decode(batches):
+                columns = {"id": ids, "label": labels.astype(np.int32)}
+                if features:
+                    columns["features"] = passes.as_arrays(matrix)
+                yield pa.record_batch(columns)
+
+        schema = "id bigint, label int" + (", features array<double>" if features else "")
+        return self.payloads.mapInArrow(unpack, schema)
 
     def total(
         self, measure: Callable[[Block], Any], merge: Callable[[Any, Any], Any] = np.add
     ) -> Any:
         """Measure every block and merge the results, in one pass."""
+        read = partial(_read_blocks, self.role_rule)
         result = passes.reduce_batches(
-            self._payloads, self._tasks, lambda batches: map(measure, _blocks(batches)), merge
+            self.payloads, self.tasks, lambda batches: map(measure, read(batches)), merge
         )
-        return measure(self._empty) if result is None else result
-
-    def class_counts(self, splits: Sequence[Split]) -> np.ndarray:
-        """Count each split's training rows with label 0 and with label 1."""
-
-        def measure(block: Block) -> np.ndarray:
-            labels = block.labels.astype(int)
-            return np.array([np.bincount(labels[s.trains(block)], minlength=2) for s in splits])
-
-        return self.total(measure)
+        return measure(self._empty_block()) if result is None else result
 
     def count_by_key(
         self, measure: Callable[[Block], passes.Keyed], finish: Callable[[int, np.ndarray], Any]
     ) -> dict[int, Any]:
         """Add up keyed counts from every block, and return what ``finish`` makes of each total."""
+        read = partial(_read_blocks, self.role_rule)
 
         def measure_all(batches: passes.Batches) -> passes.Keyed:
-            for block in _blocks(batches):
+            for block in read(batches):
                 yield from measure(block)
 
-        return passes.count_by_key(self._payloads, self._tasks, measure_all, finish)
+        return passes.count_by_key(self.payloads, self.tasks, measure_all, finish)
 
-    def with_features(self, convert: Callable[[np.ndarray], np.ndarray]) -> "Blocks":
-        """Cache the same rows with converted features, until these blocks are released."""
+    def class_counts(self, splits: Sequence[Split]) -> np.ndarray:
+        """Count each split's training rows with label 0 and with label 1."""
 
-        def convert_all(batches: passes.Batches) -> passes.Batches:
-            return passes.encode((0, (convert(b.features), *b[1:])) for b in _blocks(batches))
+        def measure(block: Block) -> np.ndarray:
+            labels = block.labels.astype(int)
+            return np.array([np.bincount(labels[s.trains(block)], minlength=2) for s in splits])
 
-        payloads = self._payloads.mapInArrow(convert_all, passes.PAYLOADS)
-        empty = self._empty._replace(features=convert(self._empty.features))
-        return self._held.enter_context(Blocks(payloads, empty, self._tasks))
+        return self.total(measure)
 
     def __enter__(self) -> Self:
-        self._held.enter_context(cached(self._payloads))
+        self.held.enter_context(cached(self.payloads))
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._held.close()
+        self.held.close()
+
+    def _empty_block(self) -> Block:
+        return _block(self.role_rule, *self.empty)
 
 
 def task_count(rows: DataFrame, values: int, min_task_values: int = MIN_TASK_VALUES) -> int:
@@ -168,5 +202,15 @@ def task_count(rows: DataFrame, values: int, min_task_values: int = MIN_TASK_VAL
     return max(1, min(most, math.ceil(values / min_task_values)))
 
 
-def _blocks(batches: passes.Batches) -> Iterator[Block]:
-    return (Block(*arrays) for _, arrays in passes.decode(batches))
+def _all_train(keys: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    return np.ones((len(labels), 1), int)
+
+
+def _block(
+    role_rule: RoleRule, features: np.ndarray, labels: np.ndarray, ids: np.ndarray, keys: np.ndarray
+) -> Block:
+    return Block(features, labels, ids, keys, role_rule(keys, labels))
+
+
+def _read_blocks(role_rule: RoleRule, batches: passes.Batches) -> Iterator[Block]:
+    return (_block(role_rule, *arrays) for _, arrays in passes.decode(batches))

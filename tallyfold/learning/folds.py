@@ -1,55 +1,73 @@
 """Layouts of folds for nested cross-validation.
 
 Outer folds give every row a held-out score. Inside each of them, the remaining rows are split again
-into class-balanced folds on which settings are compared.
+into class-balanced folds on which settings are compared. Both are just cuts through the rows'
+shuffle keys, so they add nothing to the cached blocks and move no row.
 """
 
-from typing import NamedTuple
+from dataclasses import dataclass, field, replace
+from functools import partial
+from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.operators.sampling import (
-    find_cuts,
-    part_number_by_class,
-    random_folds,
-    shuffle_key,
-    stratified_sizes,
-)
-from tallyfold.session import cached
-
-# The outer folds use a seed's first random order; the inner folds use this one.
-INNER_DRAW = 0
-
-
-class NestedFolds(NamedTuple):
-    """Expressions for a row's outer fold, and for its role in the layout of each outer fold."""
-
-    fold: Column
-    roles: list[Column]
-
-
-def nested_folds(rows: DataFrame, folds: int, inner_folds: int, seed: int) -> NestedFolds:
-    """Deal rows of ``id`` and ``label`` into outer folds, and each fold's others into inner ones.
-
-    A layout's inner folds are balanced without the rows it holds out, so a row's own label has no
-    effect on the model that scores it.
-    """
-    with cached(rows.select("id", "label")) as keys:
-        (fold,) = random_folds(keys, "id", folds, seed)
-        trains = [fold != number for number in range(1, folds + 1)]
-        return NestedFolds(fold, stratified_roles(keys, trains, inner_folds, seed))
-
-
-def stratified_roles(rows: DataFrame, trains: list[Column], folds: int, seed: int) -> list[Column]:
-    """Return one role per condition: 0 for rows that fail it, else their class-balanced fold."""
-    if folds < 2:
-        return [condition.cast("int") for condition in trains]
-    key = shuffle_key("id", seed, INNER_DRAW)
-    members = rows.select(F.posexplode(F.array(*trains)), "label", key.alias("key"))
-    cuts = find_cuts(members.where("col").drop("col"), lambda n: stratified_sizes(n, folds))
-    roles = []
-    for layout, condition in enumerate(trains):
-        by_class = {label: found for (of, label), found in cuts.items() if of == layout}
-        roles.append(F.when(condition, part_number_by_class(key, "label", by_class)).otherwise(0))
+from tallyfold.learning.blocks import RoleRule
+from tallyfold.operators import sampling
+
+FOLD_SEED = 12883823
+
+
+def fold_keys() -> list[Column]:
+    """Return the shuffle keys that blocks need for folds: the outer one, then the inner one."""
+    return [sampling.shuffle_key("id", FOLD_SEED), sampling.shuffle_key("id", FOLD_SEED, draw=0)]
+
+
+@dataclass(frozen=True)
+class Folds:
+    """One layout per outer fold. A single outer fold holds out nothing."""
+
+    count: int = 1
+    cuts: list[int] = field(default_factory=list)
+    inner_cuts: dict[tuple, list[int]] = field(default_factory=dict)
+
+    @classmethod
+    def deal(cls, rows: DataFrame, count: int) -> Self:
+        """Deal rows with an ``id`` into random outer folds of equal size."""
+        (cuts,) = sampling.fold_cuts(rows, "id", count, FOLD_SEED)
+        return cls(count, cuts)
+
+    def nested(self, rows: DataFrame, inner_folds: int) -> Self:
+        """Split each layout's training rows, of ``id`` and ``label``, into class-balanced folds.
+
+        The rows that a layout holds out take no part, so that their labels cannot affect it.
+        """
+        layouts = F.explode(F.sequence(F.lit(0), F.lit(self.count - 1)))
+        members = rows.withColumn("layout", layouts)
+        if self.count > 1:
+            members = members.where(self.fold() != F.col("layout") + 1)
+        keys = members.select("layout", "label", fold_keys()[1].alias("key"))
+        cuts = sampling.find_cuts(keys, lambda n: sampling.stratified_sizes(n, inner_folds))
+        return replace(self, inner_cuts=cuts)
+
+    def fold(self) -> Column:
+        """Return the outer fold, from 1, of a row with an ``id``."""
+        return sampling.part_number(fold_keys()[0], self.cuts)
+
+    def role_rule(self) -> RoleRule:
+        """Return the rule that gives blocks with ``fold_keys`` these layouts."""
+        return partial(_roles, self.count, self.cuts, self.inner_cuts)
+
+
+def _roles(
+    count: int, cuts: list[int], inner_cuts: dict, keys: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
+    roles = np.ones((len(labels), count), int)
+    for (layout, label), class_cuts in inner_cuts.items():
+        for cut in class_cuts:
+            roles[:, layout] += (labels == label) & (keys[:, 1] >= cut)
+    if count > 1:
+        held_out_by = np.searchsorted(np.array(cuts, np.int64), keys[:, 0], side="right")
+        roles[np.arange(len(labels)), held_out_by] = 0
     return roles

@@ -1,4 +1,6 @@
-"""Single fits by MLlib, on ``features`` arrays and a 0/1 ``label``."""
+"""Single fits by MLlib, for a 0/1 ``label``."""
+
+from collections.abc import Callable
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
@@ -7,14 +9,16 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.session import cached
+
 DEEPEST_TREE = 30
 TREE_BINS = 128
 # MLlib holds a tree in one process, so an unpruned one must not grow with the table for ever.
 MAX_LEAVES = 1_000_000
 
-# A table up to this size is put in id order on evenly filled tasks, whatever its files look like.
+# MLlib runs dozens of jobs per fit, so a table up to this size is given few tasks.
 SMALL_TABLE_ROWS = 2_000_000
-ROWS_PER_TASK = 20_000
+ROWS_PER_TASK = 10_000
 
 # Declaring both classes spares MLlib a pass to count them, and covers rows of one class only.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -54,27 +58,38 @@ def share_tree(depth: int, min_leaf_share: float, seed: int) -> Estimator:
 
 
 def with_probability(
-    estimator: Estimator, training: DataFrame, row_id: str, scored: DataFrame
+    estimator: Estimator,
+    with_features: Callable[[DataFrame], DataFrame],
+    training: DataFrame,
+    scored: DataFrame,
 ) -> DataFrame:
     """Fit on the training rows, and add the ``probability`` of label 1 to the scored rows.
 
+    ``training`` has ``label`` and the columns that ``with_features`` turns into a ``features``
+    array. Equal rows are fitted once, with their number as weight, so that copies cost no passes.
     Without any training row, the probability is one half.
     """
-    examples = training.select(
-        row_id,
-        array_to_vector("features").alias("features"),
-        F.col("label").cast("double").alias("label", metadata=BINARY_LABEL),
-    )
-    count = training.count()
-    if count == 0:
-        return scored.withColumn("probability", F.lit(0.5))
-    if count <= SMALL_TABLE_ROWS:
-        cores = training.sparkSession.sparkContext.defaultParallelism
-        tasks = min(count // ROWS_PER_TASK + 1, cores)
-        examples = examples.repartition(tasks, row_id).sortWithinPartitions(row_id)
-
-    model = estimator.fit(examples).setFeaturesCol("_vector")
-    answered = model.transform(scored.withColumn("_vector", array_to_vector("features")))
+    distinct = training.groupBy(*training.columns).agg(F.count("*").alias("weight"))
+    with cached(distinct):
+        count = distinct.count()
+        if count == 0:
+            return scored.withColumn("probability", F.lit(0.5))
+        examples = with_features(_in_fixed_order(distinct, count)).select(
+            array_to_vector("features").alias("_vector"),
+            F.col("label").cast("double").alias("label", metadata=BINARY_LABEL),
+            "weight",
+        )
+        model = estimator.copy().setFeaturesCol("_vector").setWeightCol("weight").fit(examples)
+
+    vectors = with_features(scored).withColumn("_vector", array_to_vector("features"))
     is_classifier = model.hasParam("probabilityCol")
     probability = vector_to_array("probability")[1] if is_classifier else F.col("prediction")
-    return answered.select(*scored.columns, probability.alias("probability"))
+    return model.transform(vectors).select(*scored.columns, probability.alias("probability"))
+
+
+def _in_fixed_order(rows: DataFrame, count: int) -> DataFrame:
+    """Sort the rows of each task, since MLlib samples by position to choose a tree's thresholds."""
+    if count <= SMALL_TABLE_ROWS:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        rows = rows.repartition(min(count // ROWS_PER_TASK + 1, cores), *rows.columns)
+    return rows.sortWithinPartitions(*rows.columns)

@@ -63,24 +63,25 @@ def loss_sums(
 ) -> np.ndarray:
     """Sum over rows: 1, the reported log loss, the right answers, then each layer's gradient.
 
-    The gradient is that of unclipped cross-entropy plus the activation penalties.
+    The gradient is that of unclipped cross-entropy plus the activation penalties. Each layer's
+    inputs are held with one column per row, under a line of ones for the bias.
     """
-    values = [inputs.T]
-    for layer in layers[:-1]:
-        active = layer[:, 1:] @ values[-1]
-        active += layer[:, :1]
-        values.append(np.maximum(active, 0, out=active))
-    probability = _sigmoid(layers[-1][0, 1:] @ values[-1] + layers[-1][0, 0])
+    values = [np.ones((layer.shape[1], len(labels))) for layer in layers]
+    values[0][1:] = inputs.T
+    for layer, (below, above) in zip(layers, pairwise(values)):
+        np.maximum(np.matmul(layer, below, out=above[1:]), 0.0, out=above[1:])
+    probability = _sigmoid(layers[-1][0] @ values[-1])
 
     error, gradients = (probability - labels)[None, :], []
     for depth in reversed(range(len(layers))):
-        below = values[depth]
-        gradients.insert(0, np.column_stack([error.sum(axis=1), error @ below.T]).ravel())
+        gradients.insert(0, (error @ values[depth].T).ravel())
         if depth:
-            error = layers[depth][:, 1:].T @ error
-            if regulariser.l1 or regulariser.l2:
-                error += regulariser.l1 + 2 * regulariser.l2 * below
-            error *= below > 0
+            error, active = np.dot(layers[depth][:, 1:].T, error), values[depth][1:]
+            if regulariser.l1:
+                error += regulariser.l1
+            if regulariser.l2:
+                error += 2 * regulariser.l2 * active
+            error *= active > 0
 
     clipped = np.clip(probability, PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)
     loss = -np.log(np.where(labels == 1, clipped, 1 - clipped)).sum()

@@ -25,6 +25,12 @@ def as_matrix(arrays: pa.Array, width: int) -> np.ndarray:
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), width)
 
 
+def as_arrays(matrix: np.ndarray) -> pa.Array:
+    """View the rows of a matrix as a column of arrays."""
+    starts = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(starts, matrix.ravel())
+
+
 def encode(values: Keyed) -> Batches:
     """Wrap keyed NumPy values as rows of a ``PAYLOADS`` table."""
     for key, value in values:

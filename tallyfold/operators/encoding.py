@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.functions.values import nan_to_null, position_in, total
+from tallyfold.functions.values import position_in, quoted, total
 from tallyfold.small_tables import collect_at_most
 
 UNKNOWN_CODE = -1
@@ -87,16 +87,16 @@ def with_one_hot(rows: DataFrame, categories: Categories, numeric: Sequence[str]
     ``unseen_columns`` counts those blocks.
     """
     codes = {f"_code_{name}": _code_or_null_code(name, categories[name]) for name in categories}
-    blocks = []
-    for code, listed in zip(codes, categories.values(), strict=True):
-        # The block is a window on a row of zeros with a single one; code -1 just misses the one.
-        size = len(listed)
-        zeros = F.array_repeat(F.lit(0.0), size)
-        blocks.append(F.slice(F.concat(zeros, F.lit([1.0]), zeros), size + 1 - F.col(code), size))
+    indicators = [
+        f"double({quoted(column)} = {code})"
+        for column, listed in zip(codes, categories.values(), strict=True)
+        for code in range(len(listed))
+    ]
+    numbers = [f"nanvl({quoted(name)}, null)" for name in numeric]
     unseen = total([(F.col(code) == UNKNOWN_CODE).cast("int") for code in codes])
     return rows.withColumns(codes).select(
         *rows.columns,
-        F.concat(*blocks, F.array(*map(nan_to_null, numeric))).alias("features"),
+        F.expr(f"array({', '.join(indicators + numbers)})").alias("features"),
         unseen.alias("unseen_columns"),
     )
 

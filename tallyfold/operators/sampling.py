@@ -98,16 +98,6 @@ def part_number(key: Column, cuts: Sequence[int]) -> Column:
     return total([F.lit(1), *[(key >= cut).cast("int") for cut in cuts]])
 
 
-def part_number_by_class(
-    key: Column, label: str, cuts: Mapping[Hashable, Sequence[int]]
-) -> Column:
-    """Return the part of a shuffle key by the cuts of the row's own class; null without cuts."""
-    part = F.lit(None).cast("int")
-    for value, class_cuts in cuts.items():
-        part = F.when(F.col(label) == value, part_number(key, class_cuts)).otherwise(part)
-    return part
-
-
 def with_side(rows: DataFrame, row_id: str, test_share: float, seed: int) -> DataFrame:
     """Add ``side``: ``test`` for a random share of the rows, rounded up, and else ``train``."""
     if not 0 <= test_share <= 1:
@@ -139,17 +129,10 @@ def fold_cuts(
     return [cuts.get((repeat,), []) for repeat in range(1, repeats + 1)]
 
 
-def random_folds(
-    rows: DataFrame, row_id: str, folds: int, seed: int, repeats: int = 1
-) -> list[Column]:
-    """Return, for each repeat, an expression that gives each of these rows its fold, from 1."""
-    by_repeat = enumerate(fold_cuts(rows, row_id, folds, seed, repeats), start=1)
-    return [part_number(shuffle_key(row_id, seed, repeat), cuts) for repeat, cuts in by_repeat]
-
-
 def fold_sides(rows: DataFrame, row_id: str, folds: int, seed: int, repeats: int = 1) -> DataFrame:
     """List every row once per ``repeat_no`` and ``fold``, with the ``side`` it is on there."""
-    held_out_by = F.array(*random_folds(rows, row_id, folds, seed, repeats))
+    cuts = enumerate(fold_cuts(rows, row_id, folds, seed, repeats), start=1)
+    held_out_by = F.array(*[part_number(shuffle_key(row_id, seed, n), found) for n, found in cuts])
     side = F.when(F.col("fold") == F.col("_held_out_by"), TEST).otherwise(TRAIN)
     return (
         rows.select("*", F.posexplode(held_out_by).alias("_repeat", "_held_out_by"))
@@ -168,8 +151,10 @@ def with_stratified_fold(
     key = shuffle_key(row_id, seed)
     keys = rows.select(F.col(label).alias("label"), key.alias("key")).dropna()
     cuts = find_cuts(keys, lambda counts: stratified_sizes(counts, folds))
-    by_class = {value: found for (value,), found in cuts.items()}
-    return rows.withColumn("fold", part_number_by_class(key, label, by_class))
+    fold = F.lit(None).cast("int")
+    for (value,), class_cuts in cuts.items():
+        fold = F.when(F.col(label) == value, part_number(key, class_cuts)).otherwise(fold)
+    return rows.withColumn("fold", fold)
 
 
 def shuffled_batches(

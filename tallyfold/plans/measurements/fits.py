@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.catalog import job
-from tallyfold.learning.blocks import Blocks, Split
+from tallyfold.learning.blocks import Split
 from tallyfold.learning.least_squares import BayesianRidge, Lasso
 from tallyfold.learning.margins import MarginSetting, MarginTrainer
 from tallyfold.learning.models import LEAF, MarginModel
@@ -74,7 +74,7 @@ def decision_tree_nodes(spark: SparkSession, inputs: Inputs, *, max_depth: int =
 
     The root is node 1. Node k sends values up to its threshold to node 2k, and the others to 2k+1.
     """
-    with _whole_table(spark, inputs) as blocks:
+    with read_wide(spark, inputs).blocks() as blocks:
         trainer, names = TreeTrainer(blocks, READABLE_TREE_BINS), feature_names(blocks.width)
         (tree,) = trainer.fit([(TreeSetting(max_depth=max_depth), ALL_ROWS)])
     numbers, rows = {0: 1}, []
@@ -91,13 +91,8 @@ def decision_tree_nodes(spark: SparkSession, inputs: Inputs, *, max_depth: int =
     return literal_table(spark, rows, schema)
 
 
-def _whole_table(spark: SparkSession, inputs: Inputs) -> Blocks:
-    table = read_wide(spark, inputs)
-    return Blocks.pack(table.usable(), table.width, table.rows.count())
-
-
 def _moments(spark: SparkSession, inputs: Inputs) -> Moments:
-    return split_moments(_whole_table(spark, inputs), [ALL_ROWS])[ALL_ROWS]
+    return split_moments(read_wide(spark, inputs).blocks(), [ALL_ROWS])[ALL_ROWS]
 
 
 def _terms(model: MarginModel) -> list[tuple[str, float]]:
@@ -110,7 +105,7 @@ def _classifier_weights(
 ) -> DataFrame:
     """List the terms of each named setting's fit; there are none unless both classes occur."""
     trials, rows = [(setting, ALL_ROWS) for setting in settings.values()], []
-    with _whole_table(spark, inputs) as blocks:
+    with read_wide(spark, inputs).blocks() as blocks:
         if blocks.class_counts([ALL_ROWS]).all():
             trainer = MarginTrainer(blocks)
             models = trainer.fit(trials)

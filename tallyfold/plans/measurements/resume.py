@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallyfold.catalog import job
 from tallyfold.learning.blocks import Blocks, Split
 from tallyfold.learning.families import VOTERS, Family
+from tallyfold.learning.folds import Folds
 from tallyfold.learning.model_store import ModelKey
 from tallyfold.learning.models import FoldModel
 from tallyfold.learning.scoring import score_column, with_held_out_scores
-from tallyfold.operators.sampling import fold_cuts, part_number, shuffle_key
-from tallyfold.plans.measurements.table import FOLD_SEED, FOLDS, WideTable, read_wide
+from tallyfold.plans.measurements.table import FOLDS, WideTable, read_wide
 from tallyfold.plans.measurements.tuning import model_store
 from tallyfold.plans.measurements.voting import model_keys
 from tallyfold.session import concurrently
@@ -32,11 +32,11 @@ def train_missing_models(
 
     A run writes a model's held-out scores before the model, so a saved model always has scores.
     """
-    rows, runs = _with_kept_folds(table, out, folds), _saved_runs(out, folds)
+    runs = _saved_runs(out, folds)
     missing = [key for key in model_keys(VOTERS, last_fold or folds) if key not in runs]
     run = max(runs.values(), default=0) + 1
 
-    def train(family: Family, blocks: Blocks) -> None:
+    def train(family: Family, blocks: Blocks, rows: DataFrame) -> None:
         numbers = [fold for name, fold in missing if name == family.name]
         if not numbers:
             return
@@ -47,9 +47,11 @@ def train_missing_models(
         out.table(_scores_name(family.name, run), scored.select("id", "fold", score))
         model_store(out).save(models, run)
 
-    roles = [(F.col("fold") != fold).cast("int") for fold in range(1, folds + 1)]
-    with Blocks.pack(rows, table.width, table.rows.count(), roles) as blocks:
-        concurrently(out.spark, *[partial(train, family, blocks) for family in VOTERS])
+    with table.blocks() as packed:
+        layouts = _kept_folds(packed.rows(features=False), out, folds)
+        folded = packed.with_roles(layouts.role_rule())
+        unpacked = packed.rows().withColumn("fold", layouts.fold())
+        concurrently(out.spark, *[partial(train, family, folded, unpacked) for family in VOTERS])
     return missing
 
 
@@ -64,7 +66,8 @@ def compare_with_reloaded(table: WideTable, out: Output, folds: int = FOLDS) ->
         for (family, fold), run in runs.items()
     ]
     models = model_store(out).load(model_keys(VOTERS, folds), table.width)
-    rescored = with_held_out_scores(_with_kept_folds(table, out, folds), models, table.width)
+    rows = table.usable().withColumn("fold", _kept_folds(table.usable(), out, folds).fold())
+    rescored = with_held_out_scores(rows, models, table.width)
     scores = [F.col(score_column(family.name)).alias(family.name) for family in VOTERS]
     reloaded = rescored.unpivot(["id", "label", "fold"], scores, "family", "reloaded_score")
     return reloaded.join(reduce(DataFrame.unionByName, written), ["id", "family"], "left").select(
@@ -93,17 +96,17 @@ def model_store_resume(
     return compare_with_reloaded(table, out, folds)
 
 
-def _with_kept_folds(table: WideTable, out: Output, folds: int) -> DataFrame:
-    """Add ``fold`` by the cuts that the first run stored, so that no row ever changes its fold."""
-    usable, path = table.usable(), out.path("fold_cuts")
-    if is_complete(out.spark, path):
-        stored_folds, cuts = out.spark.read.schema(CUTS_SCHEMA).parquet(path).first()
-        if stored_folds != folds:
-            raise ValueError(f"{out.folder} was started with {stored_folds} folds, not {folds}")
-    else:
-        (cuts,) = fold_cuts(usable, "id", folds, FOLD_SEED)
-        out.table("fold_cuts", literal_table(out.spark, [(folds, cuts)], CUTS_SCHEMA))
-    return usable.withColumn("fold", part_number(shuffle_key("id", FOLD_SEED), cuts))
+def _kept_folds(rows: DataFrame, out: Output, count: int) -> Folds:
+    """Deal the folds in the first run and load them in later ones, so no row changes its fold."""
+    path = out.path("folds")
+    if not is_complete(out.spark, path):
+        folds = Folds.deal(rows, count)
+        out.table("folds", literal_table(out.spark, [(folds.count, folds.cuts)], CUTS_SCHEMA))
+        return folds
+    folds = Folds(*out.spark.read.schema(CUTS_SCHEMA).parquet(path).first())
+    if folds.count != count:
+        raise ValueError(f"{out.folder} was started with {folds.count} folds, not {count}")
+    return folds
 
 
 def _saved_runs(out: Output, folds: int) -> dict[ModelKey, int]:

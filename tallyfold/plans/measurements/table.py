@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tallyfold.catalog import job
 from tallyfold.functions.values import nan_to_null
 from tallyfold.functions.vectors import assemble, comma_separated, is_whole, missing_entries
+from tallyfold.learning.blocks import Blocks
+from tallyfold.learning.folds import fold_keys
 from tallyfold.sources.csv_files import write_wide_csv
 from tallyfold.sources.output import Output
 from tallyfold.sources.schemas import WIDE_TRAIN, Table, feature_names, with_features
 from tallyfold.sources.tables import Inputs, count_features, read_table
 
 FOLDS = 3
-FOLD_SEED = 12883823
 
 
 class WideTable(NamedTuple):
@@ -28,6 +29,10 @@ class WideTable(NamedTuple):
         rows = self.rows.where(has_target() & is_whole("features"))
         return rows.select("id", F.col("target").try_cast("int").alias("label"), "features")
 
+    def blocks(self) -> Blocks:
+        """Pack the usable rows for training."""
+        return Blocks.pack(self.usable(), self.width, self.rows.count(), fold_keys())
+
 
 def has_target() -> Column:
     """Tell whether a row's target is 0 or 1."""

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from tallyfold.catalog import job
 from tallyfold.learning import mllib
 from tallyfold.operators import metrics
-from tallyfold.operators.encoding import with_one_hot
+from tallyfold.operators.encoding import Categories, with_one_hot
 from tallyfold.plans.passengers.features import learn_one_hot
 from tallyfold.plans.passengers.networks import train_networks
 from tallyfold.plans.passengers.saved_networks import STEPS, score_passengers
 from tallyfold.plans.passengers.table import (
     CONTINUOUS_COLUMNS,
+    INPUT_COLUMNS,
     SEED,
     Passengers,
     read_passengers,
@@ -66,7 +67,7 @@ def compare_classifiers(
     The three are trained side by side, and each one's predictions are written.
     """
     passengers, out = read_passengers(spark, inputs), Output(spark, output, "compare_classifiers")
-    encoded = _one_hot(passengers, out)
+    one_hot = partial(_fit_and_score, passengers, learn_one_hot(passengers.train, out))
     trees = mllib.boosted_trees(BOOSTING_STEPS, BOOSTING_DEPTH, BOOSTING_RATE, seed)
 
     def network() -> DataFrame:
@@ -74,8 +75,8 @@ def compare_classifiers(
         return score_passengers(usable(passengers.evaluation), networks)
 
     scorers = {
-        "linear": partial(_fit_and_score, mllib.logistic_regression(LINEAR_STEPS), encoded),
-        "boosted_trees": partial(_fit_and_score, trees, encoded),
+        "linear": partial(one_hot, mllib.logistic_regression(LINEAR_STEPS)),
+        "boosted_trees": partial(one_hot, trees),
         "network": network,
     }
 
@@ -94,15 +95,12 @@ def compare_classifiers(
     return out.report("accuracy", figures.withColumn("accuracy", accuracy))
 
 
-def _one_hot(passengers: Passengers, out: Output) -> Passengers:
-    categories = learn_one_hot(passengers.train, out)
-    tables = [with_one_hot(usable(table), categories, CONTINUOUS_COLUMNS) for table in passengers]
-    return Passengers(*tables)
-
-
-def _fit_and_score(estimator: Estimator, encoded: Passengers) -> DataFrame:
-    training = encoded.train.withColumnRenamed("survived", "label")
-    return mllib.with_probability(estimator, training, "passenger_id", encoded.evaluation)
+def _fit_and_score(
+    passengers: Passengers, categories: Categories, estimator: Estimator
+) -> DataFrame:
+    training = usable(passengers.train).select(*INPUT_COLUMNS, F.col("survived").alias("label"))
+    with_features = partial(with_one_hot, categories=categories, numeric=CONTINUOUS_COLUMNS)
+    return mllib.with_probability(estimator, with_features, training, usable(passengers.evaluation))
 
 
 def _predictions(scores: DataFrame) -> DataFrame:
@@ -111,7 +109,7 @@ def _predictions(scores: DataFrame) -> DataFrame:
 
 
 def _classify(estimator: Estimator, passengers: Passengers, out: Output) -> DataFrame:
-    scores = _fit_and_score(estimator, _one_hot(passengers, out))
+    scores = _fit_and_score(passengers, learn_one_hot(passengers.train, out), estimator)
     predictions, label = out.table("predictions", _predictions(scores)), F.col("survived")
     out.report(
         "evaluation",

@@ -29,7 +29,8 @@ LIST_LAYOUT = RecordLayout(
 
 def load_lists(spark: SparkSession, inputs: Inputs, out: Output) -> DataFrame:
     """Write the typed table and the quarantine in a single pass, and return the stored records."""
-    validated = validate_records(read_table(spark, inputs, PASSENGER_CSV), LIST_LAYOUT)
+    records = read_table(spark, inputs, PASSENGER_CSV, spread=True)
+    validated = validate_records(records, LIST_LAYOUT)
     codes = {
         name: F.when(F.col("status") == OK, position_in(F.col(name), listed))
         for name, listed in FIXED_CATEGORIES.items()

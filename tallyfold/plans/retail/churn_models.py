@@ -1,6 +1,6 @@
 """Trees that predict churn, each trained on a random half of its rows and tested on the other."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,12 +76,12 @@ def churn_model(
     The reported accuracy of each side shows how much of the fit is memory. A feature list that
     holds the label is refused.
     """
-    example = {"features": assemble(features, label="churn"), "label": F.col("churn")}
+    with_features = _assembler(features)
     out = Output(spark, output, "churn_model")
-    invoices = _split_invoices(spark, inputs, test_share, seed).withColumns(example)
-    training = invoices.where(F.col("side") == TRAIN)
+    invoices = _split_invoices(spark, inputs, test_share, seed)
+    training = _train_side(invoices, features)
     tree = mllib.unpruned_tree(training.count(), len(features), seed)
-    scored = mllib.with_probability(tree, training, "invoice", invoices)
+    scored = mllib.with_probability(tree, with_features, training, invoices)
     prediction = metrics.decision(F.col("probability")).alias("prediction")
     predictions = out.table("predictions", scored.select("invoice", "churn", "side", prediction))
     out.report(
@@ -108,15 +108,22 @@ def churn_risk_from_history(
     """Estimate each first-period customer's risk of churn from how they bought in that period."""
     out = Output(spark, output, "churn_risk_from_history")
     history = out.table("buying_history", buying_history(read_clean_lines(spark, inputs), periods))
-    customers = with_side(history, "customer_id", test_share, seed).withColumns(
-        {"features": assemble(HISTORY_FEATURES, label="churn"), "label": F.col("churn")}
-    )
+    customers = with_side(history, "customer_id", test_share, seed)
     tree = mllib.share_tree(RISK_TREE_DEPTH, RISK_LEAF_SHARE, seed)
-    training = customers.where(F.col("side") == TRAIN)
-    scored = mllib.with_probability(tree, training, "customer_id", customers)
+    training = _train_side(customers, HISTORY_FEATURES)
+    scored = mllib.with_probability(tree, _assembler(HISTORY_FEATURES), training, customers)
     return scored.select(*history.columns, "side", F.col("probability").alias("risk"))
 
 
 def _split_invoices(spark: SparkSession, inputs: Inputs, test_share: float, seed: int) -> DataFrame:
     invoices = complete_rows(read_table(spark, inputs, LABELLED_INVOICES))
     return with_side(invoices, "invoice", test_share, seed)
+
+
+def _train_side(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return rows.where(F.col("side") == TRAIN).select(*features, F.col("churn").alias("label"))
+
+
+def _assembler(features: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    vector = assemble(features, label="churn")
+    return lambda rows: rows.withColumn("features", vector)

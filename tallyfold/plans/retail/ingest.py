@@ -29,7 +29,7 @@ def validate_exports(records: DataFrame) -> DataFrame:
 
 def load_exports(spark: SparkSession, inputs: Inputs, out: Output) -> DataFrame:
     """Write the typed table and the quarantine in a single pass, and return the stored records."""
-    validated = validate_exports(read_table(spark, inputs, RETAIL_CSV))
+    validated = validate_exports(read_table(spark, inputs, RETAIL_CSV, spread=True))
     return out.table("records", validated, ["outcome"])
 
 

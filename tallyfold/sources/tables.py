@@ -14,7 +14,11 @@ from tallyfold.sources.schemas import RECORD_COLUMNS, Table
 # A folder that holds each table as NAME.parquet, NAME.csv or NAME, or a path for each table name.
 Inputs = str | Mapping[str, str]
 
-SMALL_INPUT_BYTES = 512 * 1024 * 1024
+# Below this size one task is quicker than a shuffle. Above this size per core, the row groups of a
+# file keep the cores busy by themselves.
+MIN_SPREAD_BYTES = 512 * 1024
+MAX_SPREAD_BYTES_PER_CORE = 16 * 1024 * 1024
+
 FEATURE_COLUMN = re.compile(r"f?([0-9]+)")
 
 
@@ -59,7 +63,7 @@ def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     sizes = [size for _, size in islice(data_files(spark, path), cores)]
-    if 0 < len(sizes) < cores and sum(sizes) <= SMALL_INPUT_BYTES:
+    if len(sizes) < cores and MIN_SPREAD_BYTES <= sum(sizes) <= cores * MAX_SPREAD_BYTES_PER_CORE:
         return rows.repartition(cores, rows.columns[0])
     return rows
 

@@ -111,7 +111,8 @@ def example_rows(spark: SparkSession, features: np.ndarray, labels: np.ndarray)
 def blocks_of(spark: SparkSession, features: np.ndarray, labels: np.ndarray) -> Blocks:
     """Pack rows into blocks on several tasks. A row's role is its position modulo 3, plus 1."""
     rows, roles = example_rows(spark, features, labels), [F.col("id") % 3 + 1]
-    return Blocks.pack(rows, features.shape[1], len(labels), roles, features.size // 2)
+    blocks = Blocks.pack(rows, features.shape[1], len(labels), roles, features.size // 2)
+    return blocks.with_roles(lambda keys, _: keys)
 
 
 def lift(labels: Sequence, predictions: Sequence) -> float:

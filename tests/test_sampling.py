@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfold.learning.folds import nested_folds
+from tallyfold.learning.folds import Folds, fold_keys
 from tallyfold.operators import sampling
 from tallyfold.plans.measurements.folds import repeated_kfold, stratified_folds
 from tallyfold.plans.passengers.features import shuffle_batches
@@ -67,14 +67,17 @@ def test_stratified_folds_cover_labelled_rows_whatever_their_features(spark, awk
 
 
 def test_inner_folds_ignore_the_labels_they_hold_out(spark):
-    def layouts(rows):
-        fold, roles = nested_folds(rows, 3, 3, seed=1)
-        return rows.select("id", "label", fold.alias("fold"), roles[0].alias("role"))
-
-    first = layouts(spark.range(200).selectExpr("id", "int(id % 3 = 0) AS label"))
-    flipped = layouts(first.selectExpr("id", "if(fold = 1, 1 - label, label) AS label"))
-    assert rows_of(first.drop("label")) == rows_of(flipped.drop("label"))
-    table = first.toPandas()
+    def first_layout(rows):
+        nested = outer.nested(rows, 3)
+        table = rows.select("label", outer.fold().alias("fold"), *fold_keys()).toPandas()
+        roles = nested.role_rule()(table.iloc[:, 2:].to_numpy(), table.label.to_numpy())
+        return table.assign(role=roles[:, 0])
+
+    labelled = spark.range(200).selectExpr("id", "int(id % 3 = 0) AS label")
+    outer = Folds.deal(labelled, 3)
+    flipped = labelled.withColumn("label", F.abs(F.col("label") - (outer.fold() == 1).cast("int")))
+    table = first_layout(labelled)
+    assert table.role.equals(first_layout(flipped).role)
     assert ((table.role == 0) == (table.fold == 1)).all()
     sizes = table[table.role > 0].groupby(["label", "role"]).size().unstack()
     assert np.ptp(sizes.to_numpy(), axis=1).max() <= 1
