@@ -22,7 +22,7 @@ from tallyfold.session import cached
 BLOCK_ROWS = 4096
 # A task should have enough numbers to be worth starting, and few enough to be cheap to repeat.
 MIN_TASK_VALUES = 400_000
-MAX_TASK_VALUES = 128_000_000
+MAX_TASK_VALUES = 1_000_000_000
 # Up to this size a table is shuffled to fill its tasks evenly; larger ones stay as they are read.
 EVEN_OUT_VALUES = 256_000_000
 

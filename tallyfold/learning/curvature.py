@@ -1,5 +1,7 @@
 """Turn the gradient of a margin model into a step, so that few passes over the rows are needed."""
 
+from typing import NamedTuple, Self
+
 import numpy as np
 
 from tallyfold.learning.models import upper_triangle
@@ -7,33 +9,31 @@ from tallyfold.learning.moments import Moments
 
 # Without a ridge, this share of the variance holds back steps along constant or repeated features.
 L1_DAMPING = 0.1
-NEWTON_DAMPING = 1e-12
 # Until the rows outweigh the penalty on pairs by this factor, all pairs can take the same step.
 EVEN_PAIRS_LIMIT = 8
 
 
-def newton_step(hessian: np.ndarray, fit_intercept: bool, gradient: np.ndarray) -> np.ndarray:
-    """Solve for the step under the exact curvature; coordinate 0 is the intercept."""
-    free, step = slice(0 if fit_intercept else 1, None), np.zeros_like(gradient)
-    damped = hessian + np.diag(NEWTON_DAMPING * (1 + np.diag(hessian)))
-    step[free] = np.linalg.solve(damped[free, free], gradient[free])
-    return step
-
-
-class FeatureShape:
+class FeatureShape(NamedTuple):
     """The mean and covariance of the features, as a stand-in for the curvature of any loss.
 
     It is measured once and shared by all fits, and spares them the passes that offsets, units and
     correlations of the features would cost.
     """
 
-    def __init__(self, moments: Moments) -> None:
-        self._mean = moments.mean_x
-        self._covariance = moments.xx / max(moments.rows, 1)
-        spectrum, self._basis = np.linalg.eigh(self._covariance)
-        self._spectrum = np.maximum(spectrum, 0)
-        variances = np.diag(self._covariance)
-        self._damping = L1_DAMPING * np.where(variances > 0, variances, 1.0) @ self._basis**2
+    mean: np.ndarray
+    covariance: np.ndarray
+    spectrum: np.ndarray
+    basis: np.ndarray
+    damping: np.ndarray
+
+    @classmethod
+    def of(cls, moments: Moments) -> Self:
+        """Take the covariance of some rows apart into its principal directions."""
+        covariance = moments.xx / max(moments.rows, 1)
+        spectrum, basis = np.linalg.eigh(covariance)
+        variances = np.where(np.diag(covariance) > 0, np.diag(covariance), 1.0)
+        damping = L1_DAMPING * variances @ basis**2
+        return cls(moments.mean_x, covariance, np.maximum(spectrum, 0), basis, damping)
 
     def step(
         self, scale: float, ridges: tuple[float, float], fit_intercept: bool, gradient: np.ndarray
@@ -43,8 +43,8 @@ class FeatureShape:
         ``scale`` is the loss's bend summed over the rows, and ``ridges`` are the penalty's factors
         on weights and on pair weights.
         """
-        mean, basis, (ridge, pair_ridge) = self._mean, self._basis, ridges
-        stiffness = scale * self._spectrum + (ridge or scale * self._damping)
+        mean, basis, (ridge, pair_ridge) = self.mean, self.basis, ridges
+        stiffness = scale * self.spectrum + (ridge or scale * self.damping)
         by_intercept, by_weight = gradient[0], gradient[1 : 1 + len(mean)]
 
         weights = basis @ ((by_weight - by_intercept * mean) @ basis / stiffness)
@@ -53,7 +53,7 @@ class FeatureShape:
         if pair_ridge:
             matrix = self._pair_step(scale, pair_ridge, gradient)
             weights = weights - 2 * (matrix @ mean)
-            intercept += mean @ matrix @ mean - np.sum(matrix * self._covariance)
+            intercept += mean @ matrix @ mean - np.sum(matrix * self.covariance)
             np.fill_diagonal(matrix, np.diag(matrix) / 2)
             pairs = 2 * matrix[upper_triangle(len(mean))]
         if not fit_intercept:
@@ -63,12 +63,12 @@ class FeatureShape:
 
     def _pair_step(self, scale: float, ridge: float, gradient: np.ndarray) -> np.ndarray:
         """Scale the step of the centred pairs by the variance they have for normal features."""
-        mean, basis, width = self._mean, self._basis, len(self._mean)
+        mean, basis, width = self.mean, self.basis, len(self.mean)
         matrix = np.zeros((width, width))
         matrix[upper_triangle(width)] = matrix.T[upper_triangle(width)] = gradient[1 + width :]
         shift = np.outer(gradient[1 : 1 + width] - gradient[0] * mean / 2, mean)
-        centred = matrix - shift - shift.T - gradient[0] * self._covariance
-        if 2 * scale * self._spectrum.max() ** 2 < EVEN_PAIRS_LIMIT * ridge:
-            return centred / (2 * scale * self._spectrum.mean() ** 2 + ridge)
-        stiffness = np.outer(2 * scale * self._spectrum, self._spectrum) + ridge
+        centred = matrix - shift - shift.T - gradient[0] * self.covariance
+        if 2 * scale * self.spectrum.max() ** 2 < EVEN_PAIRS_LIMIT * ridge:
+            return centred / (2 * scale * self.spectrum.mean() ** 2 + ridge)
+        stiffness = np.outer(2 * scale * self.spectrum, self.spectrum) + ridge
         return basis @ (basis.T @ centred @ basis / stiffness) @ basis.T

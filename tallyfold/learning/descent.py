@@ -17,7 +17,10 @@ NEGLIGIBLE = 1e-9
 
 
 class Evaluation(NamedTuple):
-    """The smooth part of an objective at a point, and an inverse of its curvature there."""
+    """The smooth part of an objective at a point, and the way from a slope there to a step.
+
+    An exact step comes from the true curvature and already allows for the absolute values.
+    """
 
     value: float
     gradient: np.ndarray
@@ -51,17 +54,18 @@ def descend(
     """Minimise a smooth objective plus the absolute values of the coordinates in ``sparse``.
 
     This is L-BFGS with the orthant rules of Andrew and Gao (2007): a sparse coordinate stops at
-    zero instead of crossing it. Given the exact curvature, it is Newton's method. It ends when both
-    the last gain and the predicted next one are below ``tolerance`` times the objective, and
-    returns the point and the steps taken.
+    zero instead of crossing it. Given exact steps, it is Newton's method. It ends when both the
+    last gain and the predicted next one are below ``tolerance`` times the objective, and returns
+    the point and the steps taken.
     """
     here = yield from evaluate(point)
     value, gain = here.value + np.abs(point[sparse]).sum(), np.inf
     history: deque = deque(maxlen=REMEMBERED_STEPS)
+    guarded = sparse[:0] if here.is_exact else sparse
     for steps in range(max_steps):
         slope = _steepest_slope(point, here.gradient, sparse)
         direction = -_newton_like(slope, history, here.precondition)
-        at_zero = sparse[point[sparse] == 0]
+        at_zero = guarded[point[guarded] == 0]
         direction[at_zero] *= direction[at_zero] * slope[at_zero] < 0
         promised = -_dot(slope, direction)
         is_flat = promised <= max(tolerance**2 * value, NEGLIGIBLE)
@@ -71,7 +75,7 @@ def descend(
         length = 1.0
         while True:
             trial = point + length * direction
-            trial[sparse[trial[sparse] * point[sparse] < 0]] = 0
+            trial[guarded[trial[guarded] * point[guarded] < 0]] = 0
             there = yield from evaluate(trial)
             gain = value - there.value - np.abs(trial[sparse]).sum()
             if gain > 0 and gain >= SUFFICIENT_DECREASE * _dot(slope, point - trial):

@@ -8,9 +8,7 @@ import numpy as np
 from tallyfold.learning.blocks import Blocks, Split
 from tallyfold.learning.models import MarginModel
 from tallyfold.learning.moments import Moments, split_moments
-
-LASSO_GAP = 1e-8
-LASSO_MAX_SWEEPS = 20_000
+from tallyfold.learning.quadratic import minimise_quadratic
 
 
 @dataclass(frozen=True)
@@ -25,27 +23,12 @@ class Lasso:
         return float(error / 2 + self.alpha * np.abs(weights).sum())
 
     def solve(self, moments: Moments) -> MarginModel:
-        """Descend by coordinates (Friedman et al., 2010) until the duality gap closes."""
-        penalty, spread = self.alpha * moments.rows, np.diag(moments.xx)
-        weights, pull = np.zeros(len(spread)), moments.xy.copy()
-        for _ in range(LASSO_MAX_SWEEPS):
-            for feature in np.flatnonzero((weights != 0) | (np.abs(pull) > penalty)):
-                alone = pull[feature] + spread[feature] * weights[feature]
-                weight = (alone - min(penalty, max(-penalty, alone))) / spread[feature]
-                pull -= moments.xx[feature] * (weight - weights[feature])
-                weights[feature] = weight
-            if self._is_solved(moments, weights, pull):
-                break
+        """Return the exact minimiser."""
+        zeros = np.zeros_like(moments.xy)
+        penalties = np.where(np.diag(moments.xx) > 0, self.alpha * moments.rows, np.inf)
+        weights = minimise_quadratic(moments.xx, -moments.xy, zeros, penalties)
         return _with_intercept(moments, weights)
 
-    def _is_solved(self, moments: Moments, weights: np.ndarray, pull: np.ndarray) -> bool:
-        penalty, error = self.alpha * moments.rows, _squared_error(moments, weights)
-        strongest = np.abs(pull).max()
-        scale = penalty / strongest if strongest > penalty else 1.0
-        primal = error / 2 + penalty * np.abs(weights).sum()
-        dual = scale * (moments.yy - weights @ moments.xy) - scale**2 * error / 2
-        return primal - dual <= LASSO_GAP * primal
-
 
 @dataclass(frozen=True)
 class BayesianRidge:

@@ -8,18 +8,18 @@ features. Its cost grows with the rows, not with their square, and no support ve
 """
 
 from collections.abc import Generator, Sequence
-from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 
 from tallyfold.learning.blocks import Blocks, Split
-from tallyfold.learning.curvature import FeatureShape, newton_step
+from tallyfold.learning.curvature import FeatureShape
 from tallyfold.learning.descent import NEGLIGIBLE, Evaluation, descend, run_together
 from tallyfold.learning.losses import LOSSES, LossSums, Probe, add_sums, block_sums
 from tallyfold.learning.models import MarginModel, upper_triangle
 from tallyfold.learning.moments import split_moments
+from tallyfold.learning.quadratic import minimise_quadratic
 
 PENALTIES = ("l1", "l2")
 
@@ -31,17 +31,14 @@ HINGE_GAP = 0.01
 # While the band is still narrowing, a descent stops at gains of this share of the expected gap.
 PASSING_TOLERANCE = 0.01
 
+# The relative gain at which a descent stops. A trial only has to label rows to rank its setting, so
+# it stops early, and at the first band below TRIAL_BAND. Newton's last digits cost next to nothing.
+TRIAL_TOLERANCE, TRIAL_BAND = 3e-3, 0.2
+KEPT_TOLERANCE = 1e-4
+NEWTON_TOLERANCE = 1e-7
 
-class _Precision(NamedTuple):
-    """The relative gain at which a descent stops, and the band below which it stops narrowing."""
-
-    tolerance: float
-    last_band: float
-
-
-# A model that is kept is solved closely. A trial only has to label rows to rank its setting.
-KEPT = _Precision(tolerance=1e-4, last_band=0.0)
-TRIAL = _Precision(tolerance=3e-3, last_band=0.2)
+# The intercept has no penalty, so nothing else limits its step where the loss is nearly straight.
+MAX_INTERCEPT_STEP = 10
 
 
 @dataclass(frozen=True)
@@ -79,15 +76,19 @@ class MarginTrainer:
 
     def __init__(self, blocks: Blocks) -> None:
         self._blocks = blocks
-        self._shapes: list[FeatureShape] = []
 
     def fit(self, trials: Sequence[tuple[MarginSetting, Split]]) -> list[MarginModel]:
-        """Return one model for each setting and split."""
-        fits = [_Fit(setting, split, self._blocks.width) for setting, split in trials]
-        if not self._shapes and not all(fit.uses_hessian for fit in fits):
-            layouts = [Split(layout) for layout in range(self._blocks.layouts)]
-            self._shapes = list(map(FeatureShape, split_moments(self._blocks, layouts).values()))
-        return run_together([fit.solve(self._shapes) for fit in fits], self._measure)
+        """Return one model for each setting and split.
+
+        The exact curvature saves passes, but is too large to send for trials or for pair weights.
+        """
+        width, descents = self._blocks.width, []
+        for setting, split in trials:
+            if split.role or setting.degree == 2:
+                descents.append(_ShapeFit(setting, split, self._shapes[split.layout]).solve())
+            else:
+                descents.append(_Fit(setting, split, width).solve())
+        return run_together(descents, self._measure)
 
     def objectives(
         self, trials: Sequence[tuple[MarginSetting, Split]], models: Sequence[MarginModel]
@@ -101,66 +102,110 @@ class MarginTrainer:
             for fit, point, sums in zip(fits, points, answers, strict=True)
         ]
 
+    @cached_property
+    def _shapes(self) -> list[FeatureShape]:
+        layouts = [Split(layout) for layout in range(self._blocks.layouts)]
+        return list(map(FeatureShape.of, split_moments(self._blocks, layouts).values()))
+
     def _measure(self, probes: list[Probe]) -> list[LossSums]:
         return [LossSums(*s) for s in self._blocks.total(partial(block_sums, probes), add_sums)]
 
 
 class _Fit:
-    """One objective on one split. A point holds intercept, weights, then any pair weights."""
+    """One objective on one split, minimised by Newton's method.
+
+    A point holds the intercept, the weights, and then any pair weights.
+    """
+
+    is_exact = True
 
     def __init__(self, setting: MarginSetting, split: Split, width: int) -> None:
         self.setting, self.split, self.width = setting, split, width
-        self.precision = TRIAL if split.role else KEPT
-        self.ridges = ridge, pair_ridge = setting.ridges(width)
+        self.tolerance, self.last_band = NEWTON_TOLERANCE, 0.0
+        ridge, pair_ridge = setting.ridges(width)
         self.ridge = np.r_[0.0, np.full(width, ridge)]
         if pair_ridge:
             by_pair = pair_ridge / 2 * (1 + np.eye(width))
             self.ridge = np.r_[self.ridge, by_pair[upper_triangle(width)]]
         self.sparse = np.arange(1, 1 + width if setting.penalty == "l1" else 1)
-        # The exact curvature saves passes, but is too large to send for each of many trials.
-        self.uses_hessian = self.precision is KEPT and bool(ridge) and not pair_ridge
         self.gap = float(setting.loss == "hinge")
 
+    def model(self, point: np.ndarray) -> MarginModel:
+        """Return the model that a point stands for."""
+        return MarginModel(float(point[0]), *np.split(point[1:], [self.width]))
+
     def probe(self, point: np.ndarray, band: float) -> Probe:
         """Ask for the loss at a point."""
-        weights, pairs = point[: 1 + self.width], point[1 + self.width :].astype(np.float32)
-        wants_hessian = self.uses_hessian and band > 0
+        model = self.model(point)
+        weights, pairs = np.r_[model.intercept, model.weights], model.pair_weights.astype("float32")
+        wants_hessian = self.is_exact and band > 0
         return Probe(weights, pairs, self.setting.loss, band, self.split, wants_hessian)
 
     def smooth_value(self, point: np.ndarray, sums: LossSums) -> float:
         """Return the objective without its absolute values."""
         return self.setting.c * sums.loss + np.sum(self.ridge * point**2) / 2
 
-    def solve(self, shapes: Sequence[FeatureShape]) -> Generator[Probe, LossSums, MarginModel]:
+    def gradient(self, point: np.ndarray, sums: LossSums) -> np.ndarray:
+        """Return the gradient of ``smooth_value``."""
+        slopes = self.setting.c * np.concatenate([sums.slopes, sums.pair_slopes])
+        slopes[0] *= self.setting.fit_intercept
+        return slopes + self.ridge * point
+
+    def step(self, point: np.ndarray, sums: LossSums, slope: np.ndarray) -> np.ndarray:
+        """Return what to subtract from a point to reach the minimum of its quadratic model."""
+        hessian = self.setting.c * sums.hessian + np.diag(self.ridge)
+        hessian[0, 0] = max(hessian[0, 0], abs(slope[0]) / MAX_INTERCEPT_STEP)
+        penalties = np.zeros_like(point)
+        penalties[0], penalties[self.sparse] = 0 if self.setting.fit_intercept else np.inf, 1
+        return point - minimise_quadratic(hessian, self.gradient(point, sums), point, penalties)
+
+    def solve(self) -> Generator[Probe, LossSums, MarginModel]:
         """Descend once for a smooth loss, and once per band for the hinge."""
         start, earlier = np.zeros(len(self.ridge)), None
         band, steps_left = FIRST_BAND, self.setting.max_iterations
         while True:
-            is_last = band <= self.precision.last_band
+            is_last = band <= self.last_band
             expected_gap = 0.0 if is_last else min(self.gap * NARROWING, 1.0)
-            tolerance = max(self.precision.tolerance, expected_gap * PASSING_TOLERANCE)
-            evaluate = partial(self._evaluate, shapes, band)
+            tolerance = max(self.tolerance, expected_gap * PASSING_TOLERANCE)
+            evaluate = partial(self._evaluate, band)
             point, steps = yield from descend(evaluate, start, self.sparse, tolerance, steps_left)
             start, steps_left = point, steps_left - max(steps, 1)
             if is_last or steps_left <= 0 or max(self.gap, expected_gap / 2) <= HINGE_GAP:
-                return MarginModel(float(point[0]), *np.split(point[1:], [self.width]))
+                return self.model(point)
             if self.gap > HINGE_GAP:
                 # The solution moves almost linearly with the band, which predicts the next one.
                 start = point if earlier is None else point + NARROWING * (point - earlier)
                 band, earlier = band * NARROWING, point
 
-    def _evaluate(
-        self, shapes: Sequence[FeatureShape], band: float, point: np.ndarray
-    ) -> Generator[Probe, LossSums, Evaluation]:
+    def _evaluate(self, band: float, point: np.ndarray) -> Generator[Probe, LossSums, Evaluation]:
         sums = yield self.probe(point, band)
-        c, fit_intercept = self.setting.c, self.setting.fit_intercept
-        value = self.smooth_value(point, sums)
-        gradient = c * np.concatenate([sums.slopes, sums.pair_slopes]) + self.ridge * point
-        gradient[0] *= fit_intercept
-        self.gap = c * sums.slack / value if value > NEGLIGIBLE else 0.0
-        if self.uses_hessian:
-            solver = partial(newton_step, c * sums.hessian + np.diag(self.ridge))
-        else:
-            scale = c * max(sums.curvature, 1)
-            solver = partial(shapes[self.split.layout].step, scale, self.ridges)
-        return Evaluation(value, gradient, partial(solver, fit_intercept), self.uses_hessian)
+        value, step = self.smooth_value(point, sums), partial(self.step, point, sums)
+        self.gap = self.setting.c * sums.slack / value if value > NEGLIGIBLE else 0.0
+        return Evaluation(value, self.gradient(point, sums), step, self.is_exact)
+
+
+class _ShapeFit(_Fit):
+    """The same, minimised from gradients alone, with the shape of the features as a guide."""
+
+    is_exact = False
+
+    def __init__(self, setting: MarginSetting, split: Split, shape: FeatureShape) -> None:
+        super().__init__(setting, split, len(shape.mean))
+        self.tolerance = TRIAL_TOLERANCE if split.role else KEPT_TOLERANCE
+        self.last_band = TRIAL_BAND if split.role else 0.0
+        # Measured from the mean, a weight can stop at zero without upsetting the intercept.
+        self.origin = shape.mean * (setting.penalty == "l1" and setting.fit_intercept)
+        self.shape = shape._replace(mean=shape.mean - self.origin)
+
+    def model(self, point: np.ndarray) -> MarginModel:
+        model = super().model(point)
+        return replace(model, intercept=model.intercept - float(model.weights @ self.origin))
+
+    def gradient(self, point: np.ndarray, sums: LossSums) -> np.ndarray:
+        gradient = super().gradient(point, sums)
+        gradient[1 : 1 + self.width] -= gradient[0] * self.origin
+        return gradient
+
+    def step(self, point: np.ndarray, sums: LossSums, slope: np.ndarray) -> np.ndarray:
+        scale, ridges = self.setting.c * max(sums.curvature, 1), self.setting.ridges(self.width)
+        return self.shape.step(scale, ridges, self.setting.fit_intercept, slope)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 # The most partial results that one task, or the application, has to merge.
-FAN_IN = 32
+FAN_IN = 16
 
 PAYLOADS = StructType().add("key", LongType()).add("payload", BinaryType())
 

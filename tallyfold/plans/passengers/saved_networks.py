@@ -183,7 +183,7 @@ def network_resume_training(
             continue
         rows = training_rows(passengers, networks[0].categories)
         started = [Adam.start(network.layers, VARIANTS[network.variant]) for network in networks]
-        progress = out.path("progress", networks[0].variant)
+        progress = out.path(f"progress/{networks[0].variant}")
         blocks = Blocks.pack(rows, len(INPUT_COLUMNS), count, min_task_values=MIN_TASK_VALUES)
         with blocks:
             trained = train_resumably(spark, blocks, started, steps, rate, progress)

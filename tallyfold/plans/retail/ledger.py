@@ -23,14 +23,15 @@ SUMMARY_SCHEMA = "country string, month string, line_count bigint, sum_value dou
 SUMMATION_NOISE = 1e-12
 
 
-def stored_lines(spark: SparkSession, output: str) -> KeyedTable:
+def stored_lines(spark: SparkSession, output: str | None) -> KeyedTable:
     """Open the table of lines that ``retail_lines_upsert`` keeps in its output folder."""
-    return KeyedTable(spark, f"{output}/lines", RETAIL_RESENDS.ddl, LINE_KEY)
+    folder = Output(spark, output, "retail_lines_upsert").path("lines")
+    return KeyedTable(spark, folder, RETAIL_RESENDS.ddl, LINE_KEY)
 
 
-def stored_summary(spark: SparkSession, output: str) -> KeyedTable:
+def stored_summary(spark: SparkSession, output: str | None) -> KeyedTable:
     """Open the summary that ``country_month_refresh`` keeps in its output folder."""
-    folder = f"{output}/country_month_spend"
+    folder = Output(spark, output, "country_month_refresh").path("country_month_summary")
     return KeyedTable(spark, folder, SUMMARY_SCHEMA, CELL_KEY, removed_when="line_count = 0")
 
 
@@ -44,7 +45,7 @@ def retail_lines_upsert(
     the stored ones, so exports may come in any order and more than once, and a merge that stopped
     midway can be run again.
     """
-    table = stored_lines(spark, Output(spark, output, "retail_lines_upsert").folder)
+    table = stored_lines(spark, output)
     if not table.versions():
         lines = read_table(spark, inputs, RETAIL_LINES)
         never_resent = lines.withColumn("export_no", F.lit(None).cast("int"))
@@ -79,7 +80,7 @@ def country_month_refresh(
     A refresh writes only the cells that change, so a second one changes nothing. A side without
     lines shows as 0.
     """
-    table = stored_summary(spark, Output(spark, output, "country_month_refresh").folder)
+    table = stored_summary(spark, output)
     lines = read_table(spark, inputs, RETAIL_LINES)
     if not table.versions():
         table.upsert(_cells(lines))

@@ -35,6 +35,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, with its parents, unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Tell whether the Spark write that made a folder ran to its end."""
     return exists(spark, child(folder, COMPLETION_MARKER))

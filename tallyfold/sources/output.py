@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.small_tables import collect_at_most, literal_table
 from tallyfold.sources.csv_files import write_csv
-from tallyfold.sources.folders import child, scratch_folder
+from tallyfold.sources.folders import child, exists, make_folder, scratch_folder
 
 MAX_REPORT_ROWS = 100_000
+# Holds an empty entry for each subfolder that a job has written, and so may write again.
+REGISTER = "_results"
 
 log = logging.getLogger(__name__)
 
@@ -27,18 +29,21 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 class Output:
     """The folder of one job. Each result is a subfolder, which a rerun of the job replaces.
 
-    Anything else in the folder is left alone. Without a folder, the job gets a new one under
-    ``spark.checkpoint.dir``.
+    Anything else in the folder is safe: a job fails rather than write over a file or subfolder that
+    is not an earlier result. Without a folder, the job gets a new one in ``spark.checkpoint.dir``.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, job: str) -> None:
         self.spark = spark
         self.folder = str(folder) if folder else scratch_folder(spark, job)
+        self._is_shared = bool(folder)
         log.debug("%s writes to %s", job, self.folder)
 
-    def path(self, *names: str) -> str:
-        """Return the path of a result."""
-        return child(self.folder, *names)
+    def path(self, name: str) -> str:
+        """Return the path of a result, such as ``scores`` or ``reports/accuracy``."""
+        if self._is_shared:
+            self._claim(name.partition("/")[0])
+        return child(self.folder, name)
 
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a result as Parquet and return the stored table."""
@@ -46,8 +51,9 @@ class Output:
 
     def csv(self, name: str, rows: DataFrame, headers: Mapping[str, str] | None = None) -> str:
         """Write a result as CSV files with a header and return their folder."""
-        write_csv(rows, self.path(name), headers)
-        return self.path(name)
+        path = self.path(name)
+        write_csv(rows, path, headers)
+        return path
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Log a short table of figures, keep it as one CSV file under ``reports`` and return it."""
@@ -55,5 +61,11 @@ class Output:
         for row in figures:
             log.info("%s: %s", name, row.asDict())
         table = literal_table(self.spark, figures, rows.schema.toDDL())
-        write_csv(table.coalesce(1), self.path("reports", name))
+        self.csv(f"reports/{name}", table.coalesce(1))
         return table
+
+    def _claim(self, subfolder: str) -> None:
+        path, entry = child(self.folder, subfolder), child(self.folder, REGISTER, subfolder)
+        if exists(self.spark, path) and not exists(self.spark, entry):
+            raise FileExistsError(f"{path} is not a result of an earlier run; use another folder")
+        make_folder(self.spark, entry)

@@ -80,13 +80,12 @@ def test_svm_weights_come_close_to_the_dual_bound(spark, tmp_path, rows, width):
 
 @pytest.mark.parametrize(("degree", "coef0"), [(1, 5.0), (2, 0.5), (2, 8.0)])
 def test_polynomial_svm_agrees_with_the_kernel_solution(spark, degree, coef0):
-    _, expected = dual_svm((X @ X.T / 6 + coef0) ** degree, SIGNS, 0.3)
+    bound, expected = dual_svm((X @ X.T / 6 + coef0) ** degree, SIGNS, 0.3)
     with blocks_of(spark, X, Y) as blocks:
         trainer = MarginTrainer(blocks)
         trials = [(MarginSetting("hinge", 0.3, degree=degree, coef0=coef0), Split())]
         (model,) = trainer.fit(trials)
         (objective,) = trainer.objectives(trials, [model])
-    bound, _ = dual_svm((X @ X.T / 6 + coef0) ** degree, SIGNS, 0.3)
     assert bound <= objective <= bound * 1.02
     assert np.mean((model.predict(X) > 0) == (expected > 0)) >= 0.98
 
@@ -100,6 +99,16 @@ def test_logistic_weights_report_their_own_objective(spark, tmp_path):
     assert found["l1"][1][-1] == 0
 
 
+def test_a_large_offset_moves_only_the_intercept(spark):
+    x, offset = X[:, :-2], np.array([1e4, -3e3, 50, 0])
+    settings = [MarginSetting("logistic", penalty="l1"), MarginSetting("hinge")]
+    trials = [(setting, Split(0, role)) for setting in settings for role in (0, 1)]
+    with blocks_of(spark, x, Y) as plain, blocks_of(spark, x + offset, Y) as shifted:
+        before, after = MarginTrainer(plain).fit(trials), MarginTrainer(shifted).fit(trials)
+    for first, second in zip(before, after, strict=True):
+        assert second.predict(x + offset) == pytest.approx(first.predict(x), abs=0.01)
+
+
 def test_a_fit_sees_only_its_training_rows(spark):
     flipped = np.where(np.arange(len(Y)) % 3 == 0, 1 - Y, Y)
     trials = [(MarginSetting("hinge"), Split(0, 1)), (MarginSetting("logistic"), Split(0, 2))]

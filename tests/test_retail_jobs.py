@@ -114,7 +114,7 @@ def test_a_refresh_updates_inserts_and_removes_cells_once(spark, tmp_path):
         ("New", 1, 1.0),
         ("Same", 1, 1.0),
     ]
-    changes = [len(pd.read_parquet(out / f"country_month_spend/changes/{n}")) for n in (1, 2)]
+    changes = [len(pd.read_parquet(out / f"country_month_summary/changes/{n}")) for n in (1, 2)]
     assert changes == [3, 0]
 
 

@@ -101,6 +101,8 @@ def test_a_rerun_replaces_results_and_leaves_other_files(spark, tmp_path):
     out.report("figures", spark.range(2))
     assert csv_lines(tmp_path / "numbers") == ("id", ["0"])
     assert csv_lines(tmp_path / "reports" / "figures") == ("id", ["0", "1"])
+    with pytest.raises(FileExistsError):
+        out.table("keep.txt", spark.range(1))
     assert (tmp_path / "keep.txt").read_text() == "mine"
 
 

@@ -35,14 +35,15 @@ def long_form(spark, samples):
 
 
 def test_describe_equals_numpy(spark):
-    values = long_form(spark, SAMPLES | {"single": [7.0, NAN], "unknown": [NAN]})
+    extra = {"single": [7.0, NAN], "unknown": [NAN], "endless": [-np.inf, 1, 2, 3, np.inf]}
+    values = long_form(spark, SAMPLES | extra)
     found = {name: figures for name, *figures in describe(values, "name").collect()}
     for name, x in SAMPLES.items():
         expected = [len(x), x.mean(), x.std(ddof=1), *np.quantile(x, [0, 0.25, 0.5, 0.75, 1])]
         assert found[name] == pytest.approx(expected, rel=1e-12, abs=1e-12)
     assert found["constant"][2] == 0
     assert found["single"] == [1, 7.0, None, 7.0, 7.0, 7.0, 7.0, 7.0]
-    assert "unknown" not in found
+    assert found["endless"][4:7] == [1, 2, 3] and "unknown" not in found
 
 
 def test_approximate_quartiles_keep_their_rank_error(spark):

@@ -2,6 +2,8 @@
 
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -106,3 +108,18 @@ def test_a_late_line_can_win_a_tie_for_its_word(spark, tmp_path):
 def test_a_stream_without_files_has_an_empty_result(spark, tmp_path):
     (tmp_path / "retail_lines").mkdir()
     assert retail.stream_invoice_totals(spark, str(tmp_path)).count() == 0
+
+
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
+    (tmp_path / "retail_lines").mkdir()
+    write_rows(tmp_path / "waiting", schemas.RETAIL_LINES, [line(1)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(retail.stream_country_month_spend, spark, str(tmp_path), every="1 second")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        (tmp_path / "waiting").rename(tmp_path / "retail_lines" / "arrived")
+        query.processAllAvailable()
+        query.stop()
+    assert rows_of(job.result()) == [("Aland", "12/2010", 1, 1.0, 1.0)]
