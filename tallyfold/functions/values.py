@@ -1,7 +1,7 @@
 """Expressions over single values: missing values, money, codes, votes and percentages."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -21,6 +21,13 @@ def is_missing(name: str, data_type: str) -> Column:
     return column.isNull() | F.isnan(column) if data_type in FLOATING_TYPES else column.isNull()
 
 
+def none_missing(columns: Mapping[str, str]) -> Column:
+    """Tell whether none of some columns, given with their types, is null or NaN."""
+    tests = [f"{quoted(name)} IS NOT NULL" for name in columns]
+    tests += [f"NOT isnan({quoted(name)})" for name in columns if columns[name] in FLOATING_TYPES]
+    return F.expr(" AND ".join(tests))
+
+
 def nan_to_null(number: Column | str) -> Column:
     """Replace NaN by null, so that a missing number has one form only."""
     return F.nanvl(number, F.lit(None))

@@ -1,5 +1,6 @@
 """Full-batch training that saves its progress, so that a stopped run ends with the same result."""
 
+import hashlib
 from collections.abc import Sequence
 
 import numpy as np
@@ -28,7 +29,11 @@ def train_resumably(
     rate: float,
     folder: str,
 ) -> list[Adam]:
-    """Train up to step ``steps``, beginning at the last step that ``folder`` holds in full."""
+    """Train up to step ``steps``, beginning at the last step that ``folder`` holds in full.
+
+    Progress is filed by what it started from, so other networks or another rate start afresh.
+    """
+    folder = child(folder, _fingerprint(networks, rate))
     done = max((step for step in complete_versions(spark, folder) if step <= steps), default=0)
     if done:
         networks = _load(spark, child(folder, str(done)), networks)
@@ -39,6 +44,11 @@ def train_resumably(
     return list(networks)
 
 
+def _fingerprint(networks: Sequence[Adam], rate: float) -> str:
+    start = [(n.regulariser, [layer.tolist() for layer in n.layers]) for n in networks]
+    return hashlib.sha256(repr((rate, start)).encode()).hexdigest()[:16]
+
+
 def _save(spark: SparkSession, path: str, networks: Sequence[Adam]) -> None:
     rows = []
     for position, network in enumerate(networks):

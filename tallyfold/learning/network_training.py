@@ -4,9 +4,9 @@ Executors sum the gradients of their rows; the sums give the same step as one ma
 """
 
 import math
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -25,8 +25,8 @@ FIRST_DECAY, SECOND_DECAY, EPSILON = 0.9, 0.999, 1e-7
 
 # A small table is gone through several times, so that a batch has about this many rows or more.
 MIN_BATCH_ROWS = 256
-# Batches too small to divide are not worth a Spark job each. A task then takes several steps in a
-# row, on a bounded number of rows, and hands the optimiser on to the next task.
+# A leg is the part of a training that one Spark job covers: a single step, unless batches are too
+# small to divide between tasks. A leg then has several steps, on a bounded number of rows.
 MAX_LEG_STEPS = 20
 MAX_LEG_ROWS = 100_000
 
@@ -55,6 +55,11 @@ class Adam:
         zeros = [np.zeros_like(layer) for layer in layers]
         return cls(regulariser, layers, zeros, zeros, [])
 
+    @property
+    def width(self) -> int:
+        """The number of inputs."""
+        return self.layers[0].shape[1] - 1
+
     def stepped(self, sums: np.ndarray, rate: float) -> Self:
         """Take one bias-corrected step from the ``loss_sums`` of a batch."""
         rows, step = max(sums[0], 1), len(self.history) + 1
@@ -76,8 +81,7 @@ class Adam:
 
 def measure_all(blocks: Blocks, networks: Sequence[Adam]) -> np.ndarray:
     """Return the ``loss_sums`` of each network over all rows, from one pass."""
-    measured = [(network.layers, network.regulariser) for network in networks]
-    return blocks.total(lambda block: _sums(measured, block.features, block.labels))
+    return blocks.total(lambda block: _sums(networks, block.features, block.labels))
 
 
 def train_on_all(blocks: Blocks, networks: Sequence[Adam], steps: int, rate: float) -> list[Adam]:
@@ -97,7 +101,7 @@ def train_on_batches(
     """
     if not row_count:
         return list(networks)
-    steps, width = len(rates), networks[0].layers[0].shape[1] - 1
+    steps, width = len(rates), networks[0].width
     epochs = math.ceil(steps * MIN_BATCH_ROWS / row_count)
     batch_rows = math.ceil(row_count * epochs / steps)
     leg_steps = max(1, min(MAX_LEG_STEPS, MAX_LEG_ROWS // batch_rows))
@@ -108,11 +112,13 @@ def train_on_batches(
         batches = write_table(shuffled, child(folder, "batches"), ["leg"])
         for leg, start in enumerate(range(0, steps, leg_steps)):
             leg_rows = batches.where(F.col("leg") == leg).drop("leg")
+            leg_rates = dict(enumerate(rates[start : start + leg_steps], start))
             if leg_steps == 1:
-                networks = _shared_step(leg_rows, tasks, networks, rates[start])
+                step_sums = [_measure_shared(leg_rows, tasks, networks)]
             else:
-                leg_rates = dict(enumerate(rates[start : start + leg_steps], start))
-                networks = _consecutive_steps(leg_rows, networks, leg_rates)
+                step_sums = _measure_consecutive(leg_rows, networks, leg_rates)
+            for sums, rate in zip(step_sums, leg_rates.values(), strict=True):
+                networks = _step_each(networks, sums, rate)
     return list(networks)
 
 
@@ -132,45 +138,38 @@ def _into_batches(
     return ordered.select("leg", "step", "label", "features")
 
 
-def _shared_step(batch: DataFrame, tasks: int, networks: Sequence[Adam], rate: float) -> list[Adam]:
-    """Take one step on a batch that is spread over many tasks."""
-    measured = [(network.layers, network.regulariser) for network in networks]
+def _measure_shared(batch: DataFrame, tasks: int, networks: Sequence[Adam]) -> np.ndarray:
+    """Return the sums of one batch that is spread over many tasks."""
 
-    def measure(batches: passes.Batches) -> map:
-        return map(partial(_arrow_sums, measured), batches)
+    def measure(parts: passes.Batches) -> Iterator[np.ndarray]:
+        return (_arrow_sums(networks, part) for part in parts)
 
-    return _step_each(networks, passes.reduce_batches(batch, tasks, measure, np.add), rate)
+    return passes.reduce_batches(batch, tasks, measure, np.add)
 
 
-def _consecutive_steps(
+def _measure_consecutive(
     leg: DataFrame, networks: Sequence[Adam], rates: dict[int, float]
-) -> list[Adam]:
-    """Take the steps of a short leg inside the task that reads it."""
+) -> list[np.ndarray]:
+    """Return the sums of each batch of a short leg; its task steps a copy of the networks along."""
 
-    def train(batches: passes.Batches) -> list:
-        rows, trained = pa.concat_batches(batches), networks
+    def measure(parts: passes.Batches) -> Iterator[list[np.ndarray]]:
+        rows, current = pa.concat_batches(parts), networks
         for step, rate in rates.items():
-            batch = rows.filter(rows["step"].to_numpy() == step)
-            measured = [(network.layers, network.regulariser) for network in trained]
-            trained = _step_each(trained, _arrow_sums(measured, batch), rate)
-        return [[(n.layers, n.first, n.second, [*map(tuple, n.history)]) for n in trained]]
+            sums = _arrow_sums(current, rows.filter(rows["step"].to_numpy() == step))
+            current = _step_each(current, sums, rate)
+            yield [sums]
 
-    states = passes.reduce_batches(leg, 1, train, list.__add__)
-    return [
-        Adam(network.regulariser, *matrices, [BatchScore(*score) for score in history])
-        for network, (*matrices, history) in zip(networks, states, strict=True)
-    ]
+    return passes.reduce_batches(leg, 1, measure, operator.concat)
 
 
 def _step_each(networks: Sequence[Adam], sums: np.ndarray, rate: float) -> list[Adam]:
     return [network.stepped(own, rate) for network, own in zip(networks, sums, strict=True)]
 
 
-def _sums(measured: Sequence[tuple], inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    return np.array([loss_sums(*network, inputs, labels) for network in measured])
+def _sums(networks: Sequence[Adam], inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    return np.array([loss_sums(n.layers, n.regulariser, inputs, labels) for n in networks])
 
 
-def _arrow_sums(measured: Sequence[tuple], batch: pa.RecordBatch) -> np.ndarray:
-    first_layer = measured[0][0][0]
-    inputs = passes.as_matrix(batch["features"], first_layer.shape[1] - 1)
-    return _sums(measured, inputs, batch["label"].to_numpy())
+def _arrow_sums(networks: Sequence[Adam], rows: pa.RecordBatch) -> np.ndarray:
+    inputs = passes.as_matrix(rows["features"], networks[0].width)
+    return _sums(networks, inputs, rows["label"].to_numpy())

@@ -3,15 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.values import is_missing, total
+from tallyfold.functions.values import is_missing, none_missing, total
 from tallyfold.small_tables import literal_table
 
 
 def complete_rows(rows: DataFrame) -> DataFrame:
-    """Keep the rows with no null or NaN in any column; the null tests reach the file scan."""
-    for name, data_type in rows.dtypes:
-        rows = rows.where(~is_missing(name, data_type))
-    return rows
+    """Keep the rows with no null or NaN. Unlike with ``dropna``, the null tests reach the scan."""
+    return rows.where(none_missing(dict(rows.dtypes)))
 
 
 def column_types(rows: DataFrame) -> DataFrame:

@@ -183,10 +183,9 @@ def network_resume_training(
             continue
         rows = training_rows(passengers, networks[0].categories)
         started = [Adam.start(network.layers, VARIANTS[network.variant]) for network in networks]
-        progress = out.path(f"progress/{networks[0].variant}")
         blocks = Blocks.pack(rows, len(INPUT_COLUMNS), count, min_task_values=MIN_TASK_VALUES)
         with blocks:
-            trained = train_resumably(spark, blocks, started, steps, rate, progress)
+            trained = train_resumably(spark, blocks, started, steps, rate, out.path("progress"))
             final = measure_all(blocks, trained)
         for network, adam, (rows_seen, loss, *_) in zip(networks, trained, final, strict=True):
             curve = [*(entry.loss for entry in adam.history), loss / rows_seen]

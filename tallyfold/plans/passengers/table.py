@@ -1,13 +1,11 @@
 """The roles of the passenger columns, and which passengers a model can use."""
 
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.functions.values import is_missing
+from tallyfold.functions.values import none_missing
 from tallyfold.operators.cleaning import column_types, usability
 from tallyfold.session import concurrently
 from tallyfold.sources.output import Output
@@ -67,4 +65,4 @@ def _has_label() -> Column:
 
 
 def _has_numbers() -> Column:
-    return reduce(and_, (~is_missing(name, PASSENGER_COLUMNS[name]) for name in NUMBER_COLUMNS))
+    return none_missing({name: PASSENGER_COLUMNS[name] for name in NUMBER_COLUMNS})

@@ -19,7 +19,7 @@ from tallyfold.functions.months import (
     year_number,
 )
 from tallyfold.functions.values import sum_or_zero
-from tallyfold.operators.grouping import with_group_flags
+from tallyfold.operators.grouping import summarise_levels, with_group_flags
 from tallyfold.plans.retail.lines import read_clean_lines
 from tallyfold.session import checkpointed, concurrently
 from tallyfold.small_tables import literal_table
@@ -65,6 +65,39 @@ def churn_status(invoices: DataFrame, periods: Periods, /, **aggregates: Column)
     )
 
 
+def customer_overview(lines: DataFrame, periods: Periods) -> DataFrame:
+    """Describe every customer by their invoices and by their own lines, in one scan and no join.
+
+    From the invoices in the two periods come the churn flags, ``invoices`` and ``invoice_value``.
+    From all lines that name the customer come ``line_count``, ``line_value`` and the ``country`` of
+    the first of them. The two can differ, as a line may name another customer than its invoice.
+    """
+    keyed = lines.withColumns(
+        {"named_customer": F.col("customer_id"), "month_index": month_index(F.col("month"))}
+    )
+    groups = summarise_levels(
+        keyed,
+        {"invoice": ["invoice"], "own_lines": ["named_customer", "country"]},
+        customer_id=F.min_by("customer_id", "line_no"),
+        month_index=F.min_by("month_index", "line_no"),
+        line_no=F.min("line_no"),
+        line_count=F.count("*"),
+        value_m=F.sum("value_m"),
+    )
+    is_own = F.col("level") == "own_lines"
+    in_first, in_second = (~is_own & in_period(p) for p in (periods.first, periods.second))
+    customers = groups.groupBy("customer_id").agg(
+        F.bool_or(in_first).alias("in_first"),
+        F.bool_or(in_second).alias("in_second"),
+        F.count_if(in_first | in_second).alias("invoices"),
+        F.sum(F.when(in_first | in_second, F.col("value_m"))).alias("invoice_value"),
+        F.sum(F.when(is_own, F.col("line_count"))).alias("line_count"),
+        F.sum(F.when(is_own, F.col("value_m"))).alias("line_value"),
+        F.min_by("country", F.when(is_own, F.col("line_no"))).alias("country"),
+    )
+    return customers.withColumn("churned", has_churned())
+
+
 def with_churn(invoices: DataFrame, periods: Periods) -> DataFrame:
     """Mark every invoice, whatever its month, with whether its customer has ``churned``."""
     flagged = with_group_flags(
@@ -169,27 +202,18 @@ def churn_profile(
 
     A customer's home country is the one on their first complete line.
     """
-    lines = read_clean_lines(spark, inputs)
-    customers = churn_status(
-        invoices_of(lines), periods, invoices=F.count("*"), gross_value=F.sum("value_m")
-    )
-    homes = (
-        lines.groupBy("customer_id", "country")
-        .agg(F.min("line_no").alias("line_no"))
-        .groupBy("customer_id")
-        .agg(F.min_by("country", "line_no").alias("country"))
-    )
+    customers = customer_overview(read_clean_lines(spark, inputs), periods)
     status = (
         F.when(F.col("churned"), "churned").when(F.col("in_first"), "retained").otherwise("new")
     )
     return (
-        customers.join(homes, "customer_id")
+        customers.where(F.col("invoices") > 0)
         .groupBy("country", status.alias("status"))
         .agg(
             F.count("*").alias("customers"),
             F.sum("invoices").alias("invoices"),
-            F.sum("gross_value").alias("gross_value"),
-            F.avg("gross_value").alias("value_per_customer"),
+            F.sum("invoice_value").alias("gross_value"),
+            F.avg("invoice_value").alias("value_per_customer"),
         )
     )
 

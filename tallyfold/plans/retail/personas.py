@@ -16,7 +16,7 @@ from tallyfold.operators.grouping import top_values
 from tallyfold.operators.ordering import concat_in_order
 from tallyfold.operators.sketches import approximate_top_values
 from tallyfold.operators.words import favourite_words, top_words, word_counts
-from tallyfold.plans.retail.churn import churn_status, invoices_of
+from tallyfold.plans.retail.churn import customer_overview
 from tallyfold.plans.retail.lines import read_clean_lines
 from tallyfold.sources.output import Output
 from tallyfold.sources.tables import Inputs
@@ -79,20 +79,13 @@ def persona_profiles(
     spark: SparkSession, inputs: Inputs, *, periods: Periods = DEFAULT_PERIODS
 ) -> DataFrame:
     """Quantify every persona by its customers, their spend and their churn rate."""
-    lines = read_clean_lines(spark, inputs)
     favourites = customer_favourites(read_clean_lines(spark, inputs, spread=True))
-    spend = lines.groupBy("customer_id").agg(
-        F.count("*").alias("line_count"), F.sum("value_m").alias("gross_value")
-    )
-    customers = (
-        favourites.where(F.col("word").isNotNull())
-        .join(spend, "customer_id")
-        .join(churn_status(invoices_of(lines), periods), "customer_id", "left")
-    )
+    overview = customer_overview(read_clean_lines(spark, inputs), periods)
+    customers = favourites.where(F.col("word").isNotNull()).join(overview, "customer_id")
     profiles = customers.groupBy("word").agg(
         F.count("*").alias("customers"),
         F.sum("line_count").alias("line_count"),
-        F.sum("gross_value").alias("gross_value"),
+        F.sum("line_value").alias("gross_value"),
         F.count_if("in_first").alias("first_period_customers"),
         F.count_if("churned").alias("churned_customers"),
     )

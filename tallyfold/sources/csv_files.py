@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyfold.functions.values import quoted
+from tallyfold.session import checkpointed
 from tallyfold.sources.schemas import Table, ddl
 
 WHOLE_TYPES = ("int", "bigint")
+MAX_BROADCAST_SPLITS = 1_000_000
 
 # Quotes inside a field are doubled, and no other character has a special meaning.
 DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -75,9 +77,10 @@ def read_csv(
 
     doubles = {sources[name] for name in sources if table.columns[name] == "double"}
     schema = ddl({name: "double" if name in doubles else "string" for name in header})
-    # Only text can hold a line break, and only files without one can be split between tasks.
+    # Files can be split between tasks only if no record spans lines. Later arrivals may have one.
     has_text = "string" in table.columns.values()
-    reader = (stream or spark.read).options(**READ_OPTIONS, multiLine=has_text)
+    multi_line = has_text and bool(stream or line_end or _has_open_quote(spark, path))
+    reader = (stream or spark.read).options(**READ_OPTIONS, multiLine=multi_line)
     rows = reader.schema(schema).csv(path, lineSep=line_end)
 
     typed = {name: _typed(quoted(source), table.columns[name]) for name, source in sources.items()}
@@ -112,6 +115,11 @@ def number_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def _has_open_quote(spark: SparkSession, path: str) -> bool:
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def _match_header(header: Sequence[str], table: Table) -> dict[str, str]:
     """Map each declared column that the header has, under either of its names, to that name."""
     found = {name.lower(): name for name in header}
@@ -133,17 +141,19 @@ def _with_reading_order(rows: DataFrame) -> DataFrame:
     """Number rows ``with_location``: ``_no_in_file`` from 0 and ``_overall_no`` from 1.
 
     A task reads a split of a file in order, so only the sizes of the splits have to be added up.
+    The rows are kept as read, because a second scan might cut the files differently.
     """
-    located = rows.withColumn("_seen", F.monotonically_increasing_id())
-    splits = located.groupBy("_file", "_split").agg(
-        F.count("*").alias("_size"), F.max("_seen").alias("_last_seen")
-    )
+    located = checkpointed(rows.withColumn("_seen", F.monotonically_increasing_id()))
+    sizes = [F.count("*").alias("_size"), F.max("_seen").alias("_last_seen")]
+    splits = checkpointed(located.groupBy("_file", "_split").agg(*sizes))
     ends = splits.withColumns(
         {
             "_end_in_file": F.sum("_size").over(Window.partitionBy("_file").orderBy("_split")),
             "_end_overall": F.sum("_size").over(Window.orderBy("_file", "_split")),
         }
     )
+    if splits.count() <= MAX_BROADCAST_SPLITS:
+        ends = F.broadcast(ends)
     rows_after = F.col("_last_seen") - F.col("_seen")
     return located.join(ends, ["_file", "_split"]).withColumns(
         {

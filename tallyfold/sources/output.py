@@ -36,12 +36,12 @@ class Output:
     def __init__(self, spark: SparkSession, folder: str | None, job: str) -> None:
         self.spark = spark
         self.folder = str(folder) if folder else scratch_folder(spark, job)
-        self._is_shared = bool(folder)
+        self._may_hold_other_files = bool(folder)
         log.debug("%s writes to %s", job, self.folder)
 
     def path(self, name: str) -> str:
         """Return the path of a result, such as ``scores`` or ``reports/accuracy``."""
-        if self._is_shared:
+        if self._may_hold_other_files:
             self._claim(name.partition("/")[0])
         return child(self.folder, name)
 

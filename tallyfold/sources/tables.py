@@ -50,7 +50,7 @@ def read_table(
     """
     path = table_path(spark, inputs, table)
     if not is_csv(spark, path):
-        rows = _read_parquet(spark, path, table)
+        rows = read_parquet(spark, path, table)
     elif table.columns == RECORD_COLUMNS:
         rows = read_records(spark, path)
     else:
@@ -78,7 +78,8 @@ def count_features(spark: SparkSession, inputs: Inputs, table: Table) -> int:
     return max(numbers) + 1
 
 
-def _read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read Parquet files with exactly the declared columns and types; fail if one is missing."""
     rows = spark.read.parquet(path)
     found = dict(rows.dtypes)
     if list(found.items()) == list(table.columns.items()):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.catalog import job
 from tallyfold.functions.months import DEFAULT_PERIODS, Periods
-from tallyfold.functions.values import gross_value, sum_or_zero
+from tallyfold.functions.values import gross_value, none_missing, sum_or_zero
 from tallyfold.operators.records import BAD_NUMBER, MALFORMED, OK
 from tallyfold.operators.versions import latest_per_key
 from tallyfold.operators.words import running_word_counts
@@ -123,6 +123,7 @@ def stream_customer_churn(
 
     A late first line can move an invoice to another customer or period. Customers therefore carry a
     count of invoices per period, from which a changed invoice is taken back before it is re-added.
+    The counts belong to their periods, so other periods need another output folder.
     """
     out = Output(spark, output, "stream_customer_churn")
     invoices = invoices_of(_arriving_lines(spark, inputs, files_per_batch)).select(
@@ -250,7 +251,7 @@ def _leading_words(candidates: DataFrame) -> DataFrame:
 
 def _load_counts(records: DataFrame) -> DataFrame:
     status = F.col("status")
-    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in LINE_COLUMNS))
+    is_complete = none_missing(LINE_COLUMNS)
     value = F.when(is_complete, gross_value(F.col("price"), F.col("quantity")))
     return records.groupBy("file_name").agg(
         F.count_if(status == OK).alias("accepted"),

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyfold.sources.csv_files import number_records, read_csv, with_location
-from tallyfold.sources.folders import is_file
+from tallyfold.sources.folders import data_files, is_file
 from tallyfold.sources.keyed_table import KeyedTable
 from tallyfold.sources.output import Output
 from tallyfold.sources.schemas import RECORD_COLUMNS, Table
-from tallyfold.sources.tables import Inputs, is_csv, spread_if_small, table_path
+from tallyfold.sources.tables import Inputs, is_csv, read_parquet, spread_if_small, table_path
 
 # A backlog is worked off in batches of this many files, so that a stop loses little work.
 FILES_PER_BATCH = 10_000
@@ -32,6 +32,9 @@ def read_arrivals(
         pattern = f"{folder}{separator}{{{name}}}"
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=NEVER_TOO_OLD)
     if not is_csv(spark, path):
+        if any(data_files(spark, path)):
+            # A stream would read a missing column as nulls, where this check fails.
+            read_parquet(spark, path, table)
         rows = reader.schema(table.ddl).parquet(pattern)
     elif table.columns == RECORD_COLUMNS:
         rows = with_location(reader.text(pattern))

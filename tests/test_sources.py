@@ -59,6 +59,16 @@ def test_csv_rows_without_an_id_are_numbered_in_reading_order(spark, tmp_path):
     assert rows_of(rows.where("age > 3").select("passenger_id")) == [(4,), (5,)]
 
 
+@pytest.mark.parametrize(("note", "is_split"), [("a, b", True), ("a\nb", False)])
+def test_a_large_csv_file_is_split_unless_a_record_spans_lines(spark, tmp_path, note, is_split):
+    records = [f'"{note}",{number},1\n' for number in range(300)]
+    (tmp_path / "notes.csv").write_text("note,number,amount\n" + "".join(records))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        rows = read_table(spark, str(tmp_path), NOTES)
+        found = rows.selectExpr("note", "spark_partition_id() AS task").toPandas()
+    assert found.note.tolist() == [note] * 300 and (found.task.nunique() > 1) == is_split
+
+
 def test_raw_records_are_numbered_across_splits_and_files(spark, tmp_path):
     files = {"a.csv": [f"a{n}" for n in range(500)], "b.csv": ["header", "", "b2"]}
     for name, lines in files.items():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators.histograms import fixed_histograms, ranged_histograms
 from tallyfold.operators.sketches import approximate_distinct, approximate_top_values
-from tallyfold.operators.statistics import approximate_quartiles, describe
+from tallyfold.operators.statistics import describe
 from tallyfold.plans.measurements.profile import approx_feature_quartiles
 from tallyfold.plans.retail import sql
 from tallyfold.plans.retail.personas import approx_top_words
@@ -47,7 +47,7 @@ def test_describe_equals_numpy(spark):
 
 
 def test_approximate_quartiles_keep_their_rank_error(spark):
-    for row in approximate_quartiles(long_form(spark, SAMPLES), "name", 0.001).collect():
+    for row in describe(long_form(spark, SAMPLES), "name", 0.001).collect():
         x = SAMPLES[row.name]
         for share, estimate in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
             ranks = np.flatnonzero(np.sort(x) == estimate) + 1

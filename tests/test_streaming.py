@@ -110,6 +110,12 @@ def test_a_stream_without_files_has_an_empty_result(spark, tmp_path):
     assert retail.stream_invoice_totals(spark, str(tmp_path)).count() == 0
 
 
+def test_files_that_lack_a_column_are_refused(spark, awkward_data):
+    inputs = {"retail_resends": f"{awkward_data}/retail_lines.parquet"}
+    with pytest.raises(ValueError, match="export_no"):
+        retail.stream_resend_upsert(spark, inputs)
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
     (tmp_path / "retail_lines").mkdir()
     write_rows(tmp_path / "waiting", schemas.RETAIL_LINES, [line(1)])
