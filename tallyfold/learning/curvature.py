@@ -22,7 +22,7 @@ class FeatureShape(NamedTuple):
 
     mean: np.ndarray
     covariance: np.ndarray
-    spectrum: np.ndarray
+    eigenvalues: np.ndarray
     basis: np.ndarray
     damping: np.ndarray
 
@@ -30,24 +30,24 @@ class FeatureShape(NamedTuple):
     def of(cls, moments: Moments) -> Self:
         """Take the covariance of some rows apart into its principal directions."""
         covariance = moments.xx / max(moments.rows, 1)
-        spectrum, basis = np.linalg.eigh(covariance)
+        eigenvalues, basis = np.linalg.eigh(covariance)
         variances = np.where(np.diag(covariance) > 0, np.diag(covariance), 1.0)
         damping = L1_DAMPING * variances @ basis**2
-        return cls(moments.mean_x, covariance, np.maximum(spectrum, 0), basis, damping)
+        return cls(moments.mean_x, covariance, np.maximum(eigenvalues, 0), basis, damping)
 
     def step(
         self, scale: float, ridges: tuple[float, float], fit_intercept: bool, gradient: np.ndarray
     ) -> np.ndarray:
         """Solve for the step of intercept, weights and any pair weights.
 
-        ``scale`` is the loss's bend summed over the rows, and ``ridges`` are the penalty's factors
-        on weights and on pair weights.
+        ``scale`` is the loss's curvature summed over the rows, and ``ridges`` are the penalty's
+        factors on weights and on pair weights.
         """
         mean, basis, (ridge, pair_ridge) = self.mean, self.basis, ridges
-        stiffness = scale * self.spectrum + (ridge or scale * self.damping)
+        curvatures = scale * self.eigenvalues + (ridge or scale * self.damping)
         by_intercept, by_weight = gradient[0], gradient[1 : 1 + len(mean)]
 
-        weights = basis @ ((by_weight - by_intercept * mean) @ basis / stiffness)
+        weights = basis @ ((by_weight - by_intercept * mean) @ basis / curvatures)
         intercept = by_intercept / scale - weights @ mean
         pairs = np.zeros(0)
         if pair_ridge:
@@ -57,8 +57,10 @@ class FeatureShape(NamedTuple):
             np.fill_diagonal(matrix, np.diag(matrix) / 2)
             pairs = 2 * matrix[upper_triangle(len(mean))]
         if not fit_intercept:
-            lever = basis @ (mean @ basis / stiffness)
-            weights, intercept = weights + lever * intercept / (1 / scale + lever @ mean), 0.0
+            # Sherman-Morrison: the weights take over the move that the intercept may not make.
+            along_mean = basis @ (mean @ basis / curvatures)
+            weights = weights + along_mean * intercept / (1 / scale + along_mean @ mean)
+            intercept = 0.0
         return np.concatenate([[intercept], weights, pairs])
 
     def _pair_step(self, scale: float, ridge: float, gradient: np.ndarray) -> np.ndarray:
@@ -68,7 +70,7 @@ class FeatureShape(NamedTuple):
         matrix[upper_triangle(width)] = matrix.T[upper_triangle(width)] = gradient[1 + width :]
         shift = np.outer(gradient[1 : 1 + width] - gradient[0] * mean / 2, mean)
         centred = matrix - shift - shift.T - gradient[0] * self.covariance
-        if 2 * scale * self.spectrum.max() ** 2 < EVEN_PAIRS_LIMIT * ridge:
-            return centred / (2 * scale * self.spectrum.mean() ** 2 + ridge)
-        stiffness = np.outer(2 * scale * self.spectrum, self.spectrum) + ridge
-        return basis @ (basis.T @ centred @ basis / stiffness) @ basis.T
+        if 2 * scale * self.eigenvalues.max() ** 2 < EVEN_PAIRS_LIMIT * ridge:
+            return centred / (2 * scale * self.eigenvalues.mean() ** 2 + ridge)
+        curvatures = np.outer(2 * scale * self.eigenvalues, self.eigenvalues) + ridge
+        return basis @ (basis.T @ centred @ basis / curvatures) @ basis.T

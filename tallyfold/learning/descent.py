@@ -9,7 +9,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 
-REMEMBERED_STEPS = 10
+LBFGS_MEMORY = 10
 SUFFICIENT_DECREASE = 1e-4
 SHORTEST_STEP = 1e-9
 # An objective this small counts as zero; with one class only, it would shrink for ever.
@@ -58,59 +58,60 @@ def descend(
     last gain and the predicted next one are below ``tolerance`` times the objective, and returns
     the point and the steps taken.
     """
-    here = yield from evaluate(point)
-    value, gain = here.value + np.abs(point[sparse]).sum(), np.inf
-    history: deque = deque(maxlen=REMEMBERED_STEPS)
-    guarded = sparse[:0] if here.is_exact else sparse
+    current = yield from evaluate(point)
+    value, gain = current.value + np.abs(point[sparse]).sum(), np.inf
+    history: deque = deque(maxlen=LBFGS_MEMORY)
+    guarded = sparse[:0] if current.is_exact else sparse
     for steps in range(max_steps):
-        slope = _steepest_slope(point, here.gradient, sparse)
-        direction = -_newton_like(slope, history, here.precondition)
+        slope = _pseudo_gradient(point, current.gradient, sparse)
+        direction = -_inverse_hessian_times(slope, history, current.precondition)
         at_zero = guarded[point[guarded] == 0]
         direction[at_zero] *= direction[at_zero] * slope[at_zero] < 0
-        promised = -_dot(slope, direction)
-        is_flat = promised <= max(tolerance**2 * value, NEGLIGIBLE)
-        if is_flat or max(promised, gain) <= tolerance * value:
+        predicted_gain = -_dot(slope, direction)
+        is_flat = predicted_gain <= max(tolerance**2 * value, NEGLIGIBLE)
+        if is_flat or max(predicted_gain, gain) <= tolerance * value:
             return point, steps
 
+        # Backtrack to the lowest point of a parabola until the step gains enough.
         length = 1.0
         while True:
             trial = point + length * direction
             trial[guarded[trial[guarded] * point[guarded] < 0]] = 0
-            there = yield from evaluate(trial)
-            gain = value - there.value - np.abs(trial[sparse]).sum()
+            candidate = yield from evaluate(trial)
+            gain = value - candidate.value - np.abs(trial[sparse]).sum()
             if gain > 0 and gain >= SUFFICIENT_DECREASE * _dot(slope, point - trial):
                 break
-            length *= max(0.1, length * promised / (2 * (length * promised + abs(gain))))
+            length *= max(0.1, 0.5 / (1 + abs(gain) / (length * predicted_gain)))
             if length < SHORTEST_STEP:
                 return point, steps
 
-        move, change = trial - point, there.gradient - here.gradient
-        change[at_zero] *= move[at_zero] != 0
-        if (bend := _dot(move, change)) > 0 and not there.is_exact:
-            history.append((move, change, bend))
-        point, here, value = trial, there, value - gain
+        step, gradient_change = trial - point, candidate.gradient - current.gradient
+        gradient_change[at_zero] *= step[at_zero] != 0
+        if (curvature := _dot(step, gradient_change)) > 0 and not candidate.is_exact:
+            history.append((step, gradient_change, curvature))
+        point, current, value = trial, candidate, value - gain
     return point, max_steps
 
 
-def _steepest_slope(point: np.ndarray, gradient: np.ndarray, sparse: np.ndarray) -> np.ndarray:
+def _pseudo_gradient(point: np.ndarray, gradient: np.ndarray, sparse: np.ndarray) -> np.ndarray:
     """Add the slope of the absolute values; at zero they cancel a gradient of up to 1."""
     slope, signs = gradient.copy(), np.sign(point[sparse])
     slope[sparse] += np.where(signs == 0, -np.clip(gradient[sparse], -1, 1), signs)
     return slope
 
 
-def _newton_like(slope: np.ndarray, history: deque, precondition: Callable) -> np.ndarray:
-    """Apply the inverse curvature that the preconditioner and the remembered steps suggest."""
+def _inverse_hessian_times(slope: np.ndarray, history: deque, precondition: Callable) -> np.ndarray:
+    """Run the two-loop recursion of L-BFGS, starting from the rescaled preconditioner."""
     if not history:
         return precondition(slope)
     result, shares = slope.copy(), []
-    for move, change, bend in reversed(history):
-        shares.append(_dot(move, result) / bend)
+    for step, change, curvature in reversed(history):
+        shares.append(_dot(step, result) / curvature)
         result -= shares[-1] * change
-    _, change, bend = history[-1]
-    result = precondition(result) * (bend / _dot(change, precondition(change)))
-    for (move, change, bend), share in zip(history, reversed(shares), strict=True):
-        result += move * (share - _dot(change, result) / bend)
+    _, change, curvature = history[-1]
+    result = precondition(result) * (curvature / _dot(change, precondition(change)))
+    for (step, change, curvature), share in zip(history, reversed(shares), strict=True):
+        result += step * (share - _dot(change, result) / curvature)
     return result
 
 

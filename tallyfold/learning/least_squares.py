@@ -47,24 +47,24 @@ class BayesianRidge:
         In the eigenbasis of the cross products, every update is arithmetic on one vector.
         """
         varying = np.flatnonzero(np.diag(moments.xx) > 0)
-        spectrum, basis = np.linalg.eigh(moments.xx[np.ix_(varying, varying)])
-        spanned = spectrum > spectrum.max(initial=0) * len(varying) * np.finfo(float).eps
-        spectrum, basis = spectrum[spanned], basis[:, spanned]
+        eigenvalues, basis = np.linalg.eigh(moments.xx[np.ix_(varying, varying)])
+        spanned = eigenvalues > eigenvalues.max(initial=0) * len(varying) * np.finfo(float).eps
+        eigenvalues, basis = eigenvalues[spanned], basis[:, spanned]
         aligned = basis.T @ moments.xy[varying]
-        explained = aligned**2 / spectrum
+        explained = aligned**2 / eigenvalues
         unexplained = max(0.0, moments.yy - explained.sum())
 
         twice_prior = 2 * self.prior
         noise, precision = moments.rows / moments.yy if moments.yy else 1.0, 1.0
         for _ in range(self.updates):
-            kept = spectrum / (spectrum + precision / noise)
-            size = np.sum((aligned * kept / spectrum) ** 2)
+            kept = eigenvalues / (eigenvalues + precision / noise)
+            size = np.sum((aligned * kept / eigenvalues) ** 2)
             error = unexplained + explained @ (1 - kept) ** 2
             precision = (kept.sum() + twice_prior) / (size + twice_prior)
             noise = (moments.rows - kept.sum() + twice_prior) / (error + twice_prior)
 
         weights = np.zeros(len(moments.xy))
-        weights[varying] = basis @ (aligned / (spectrum + precision / noise))
+        weights[varying] = basis @ (aligned / (eigenvalues + precision / noise))
         return _with_intercept(moments, weights), float(noise), float(precision)
 
 

@@ -55,14 +55,15 @@ def block_sums(probes: Sequence[Probe], block: Block) -> list[list]:
         pair_slopes = hessian = np.zeros(0)
         if len(probe.pair_weights):
             margin += pair_terms(narrow[probe.split], probe.pair_weights)
-        loss, slack, pull, bend = _row_losses(probe.loss, probe.band, signs * margin)
-        row_slopes[index, rows] = slope = -signs * pull
+        loss, slack, steepness, curvature = _row_losses(probe.loss, probe.band, signs * margin)
+        row_slopes[index, rows] = slope = -signs * steepness
         if len(probe.pair_weights):
             products = _weighted_products(narrow[probe.split], slope)
             pair_slopes = products[upper_triangle(len(products))]
         if probe.wants_hessian:
-            hessian = _weighted_products(np.c_[np.ones(len(rows)), block.features[rows]], bend)
-        answers.append((loss, slack, bend.sum(), pair_slopes, hessian))
+            with_intercept = np.c_[np.ones(len(rows)), block.features[rows]]
+            hessian = _weighted_products(with_intercept, curvature)
+        answers.append((loss, slack, curvature.sum(), pair_slopes, hessian))
 
     slopes = np.column_stack([row_slopes.sum(axis=1), row_slopes @ block.features])
     return [[*answer[:3], own, *answer[3:]] for answer, own in zip(answers, slopes, strict=True)]
@@ -76,7 +77,7 @@ def add_sums(left: list[list], right: list[list]) -> list[list]:
 def _row_losses(
     loss: str, band: float, agreement: np.ndarray
 ) -> tuple[float, float, np.ndarray, np.ndarray]:
-    """Return the summed loss and slack, and the loss's fall and bend at each row.
+    """Return the summed loss and slack, and each row's steepness (minus slope) and curvature.
 
     ``agreement`` is the margin times the sign of the label. The softened hinge is a shifted and
     sharpened logistic loss, and its slack is the duality gap of the sharp problem.
@@ -88,14 +89,21 @@ def _row_losses(
     if not band:
         return float(hinge.sum()), 0.0, np.sign(hinge), np.zeros_like(hinge)
     softplus = hinge / band + np.log1p(np.exp(-np.minimum(np.abs(shortfall) / band, 60)))
-    pull = -np.expm1(-softplus)
-    slack = hinge.sum() - pull @ shortfall if loss == "hinge" else 0.0
-    return float(band * softplus.sum()), float(slack), pull, pull * (1 - pull) / band
+    steepness = -np.expm1(-softplus)
+    slack = hinge.sum() - steepness @ shortfall if loss == "hinge" else 0.0
+    return float(band * softplus.sum()), float(slack), steepness, steepness * (1 - steepness) / band
 
 
 def _weighted_products(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Sum the rows' weighted outer products, skipping weights too small to change a bit of it."""
-    sizes = np.abs(weights)
-    felt = sizes > np.finfo(features.dtype).eps * sizes.max(initial=0)
-    features = features[felt]
-    return (features * weights[felt, None].astype(features.dtype)).T @ features
+    """Sum the rows' weighted outer products, skipping weights too small to change a bit of it.
+
+    Each sign is summed as a matrix times its own transpose, which takes half the arithmetic.
+    """
+    unfelt = np.finfo(features.dtype).eps * np.abs(weights).max(initial=0)
+
+    def one_sign(sizes: np.ndarray) -> np.ndarray:
+        scaled = features[sizes > unfelt]
+        scaled *= np.sqrt(sizes[sizes > unfelt, None]).astype(features.dtype)
+        return scaled.T @ scaled
+
+    return one_sign(weights) - one_sign(-weights)

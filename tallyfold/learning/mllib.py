@@ -1,8 +1,12 @@
-"""Single fits by MLlib, for a 0/1 ``label``."""
+"""Single fits by MLlib.
+
+Training rows have a ``label`` and the columns that a given ``with_features`` turns into a
+``features`` array. Equal rows are fitted once, with their number as weight, so copies cost nothing.
+"""
 
 from collections.abc import Callable
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -10,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.session import cached
+from tallyfold.small_tables import collect_at_most
 
 DEEPEST_TREE = 30
 TREE_BINS = 128
@@ -20,8 +25,9 @@ MAX_LEAVES = 1_000_000
 SMALL_TABLE_ROWS = 2_000_000
 ROWS_PER_TASK = 10_000
 
-# Declaring both classes spares MLlib a pass to count them, and covers rows of one class only.
-BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+MAX_CLASSES = 100
+
+Featuriser = Callable[[DataFrame], DataFrame]
 
 
 def logistic_regression(steps: int) -> Estimator:
@@ -34,18 +40,6 @@ def boosted_trees(steps: int, depth: int, rate: float, seed: int) -> Estimator:
     return GBTClassifier(maxIter=steps, maxDepth=depth, stepSize=rate, seed=seed)
 
 
-def unpruned_tree(rows: int, features: int, seed: int) -> Estimator:
-    """A Gini classification tree that splits until its leaves are pure, as deep as MLlib allows.
-
-    It has no more leaves than rows, nor than combinations of bins. Beyond ``MAX_LEAVES`` rows, the
-    bins are made coarse enough for the second bound to hold.
-    """
-    bins = TREE_BINS if rows <= MAX_LEAVES else min(TREE_BINS, int(MAX_LEAVES ** (1 / features)))
-    return DecisionTreeClassifier(
-        impurity="gini", maxDepth=DEEPEST_TREE, maxBins=max(bins, 2), seed=seed
-    )
-
-
 def share_tree(depth: int, min_leaf_share: float, seed: int) -> Estimator:
     """A Gini tree whose leaves give their share of label 1.
 
@@ -58,33 +52,57 @@ def share_tree(depth: int, min_leaf_share: float, seed: int) -> Estimator:
 
 
 def with_probability(
-    estimator: Estimator,
-    with_features: Callable[[DataFrame], DataFrame],
-    training: DataFrame,
-    scored: DataFrame,
+    estimator: Estimator, with_features: Featuriser, training: DataFrame, scored: DataFrame
 ) -> DataFrame:
-    """Fit on the training rows, and add the ``probability`` of label 1 to the scored rows.
+    """Fit a 0/1 label, and add its ``probability`` to the scored rows; one half without rows."""
+    model = _fit(estimator, with_features, training, classes=2)
+    if model is None:
+        return scored.withColumn("probability", F.lit(0.5))
+    is_classifier = model.hasParam("probabilityCol")
+    probability = vector_to_array("probability")[1] if is_classifier else F.col("prediction")
+    answered = model.transform(_with_vector(with_features(scored)))
+    return answered.select(*scored.columns, probability.alias("probability"))
 
-    ``training`` has ``label`` and the columns that ``with_features`` turns into a ``features``
-    array. Equal rows are fitted once, with their number as weight, so that copies cost no passes.
-    Without any training row, the probability is one half.
+
+def with_unpruned_prediction(
+    with_features: Featuriser, width: int, training: DataFrame, scored: DataFrame, seed: int
+) -> DataFrame:
+    """Grow a Gini tree until its leaves are pure, and add its ``prediction`` to the scored rows.
+
+    The tree has no more leaves than rows, nor than combinations of bins. Beyond ``MAX_LEAVES``
+    rows, bins are made coarse enough for the second bound to hold. Without rows, it predicts null.
     """
-    distinct = training.groupBy(*training.columns).agg(F.count("*").alias("weight"))
-    with cached(distinct):
+    sizes = dict(collect_at_most(training.groupBy("label").count(), MAX_CLASSES, "classes"))
+    if not sizes:
+        return scored.withColumn("prediction", F.lit(None).cast(training.schema["label"].dataType))
+    bins = TREE_BINS if sum(sizes.values()) <= MAX_LEAVES else int(MAX_LEAVES ** (1 / width))
+    tree = DecisionTreeClassifier(
+        impurity="gini", maxDepth=DEEPEST_TREE, maxBins=max(2, min(bins, TREE_BINS)), seed=seed
+    )
+    labels = F.lit(sorted(sizes))
+    numbered = training.withColumn("label", F.array_position(labels, F.col("label")) - 1)
+    model = _fit(tree, with_features, numbered, classes=max(2, len(sizes)))
+    prediction = labels[F.col("prediction").cast("int")].alias("prediction")
+    return model.transform(_with_vector(with_features(scored))).select(*scored.columns, prediction)
+
+
+def _fit(
+    estimator: Estimator, with_features: Featuriser, training: DataFrame, classes: int
+) -> Model | None:
+    # Declaring the classes spares MLlib a pass to count them, and covers rows of one class only.
+    metadata = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+    label = F.col("label").cast("double").alias("label", metadata=metadata)
+    with cached(training.groupBy(*training.columns).agg(F.count("*").alias("weight"))) as distinct:
         count = distinct.count()
         if count == 0:
-            return scored.withColumn("probability", F.lit(0.5))
-        examples = with_features(_in_fixed_order(distinct, count)).select(
-            array_to_vector("features").alias("_vector"),
-            F.col("label").cast("double").alias("label", metadata=BINARY_LABEL),
-            "weight",
-        )
-        model = estimator.copy().setFeaturesCol("_vector").setWeightCol("weight").fit(examples)
-
-    vectors = with_features(scored).withColumn("_vector", array_to_vector("features"))
-    is_classifier = model.hasParam("probabilityCol")
-    probability = vector_to_array("probability")[1] if is_classifier else F.col("prediction")
-    return model.transform(vectors).select(*scored.columns, probability.alias("probability"))
+            return None
+        examples = _with_vector(with_features(_in_fixed_order(distinct, count)))
+        weighted = estimator.copy().setFeaturesCol("_vector").setWeightCol("weight")
+        return weighted.fit(examples.select("_vector", label, "weight"))
+
+
+def _with_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_vector", array_to_vector("features"))
 
 
 def _in_fixed_order(rows: DataFrame, count: int) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 
 # Keeps the equations solvable where features are constant, repeated or more numerous than the rows.
 DAMPING = 1e-11
-# A zero weight stays zero unless its pull exceeds its penalty by more than rounding could.
+# A zero weight stays zero unless its slope exceeds its penalty by more than rounding could.
 ENTRY_MARGIN = 1e-7
 MAX_MOVES_PER_WEIGHT = 50
 
@@ -21,16 +21,16 @@ def minimise_quadratic(
     damped = hessian + np.diag(DAMPING * (np.diag(hessian) + DAMPING))
     weights, is_solved = start.copy(), False
     for _ in range(MAX_MOVES_PER_WEIGHT * len(start)):
-        pull = -gradient - hessian @ (weights - start)
-        joining = is_solved & (weights == 0) & (np.abs(pull) > penalties * (1 + ENTRY_MARGIN))
-        signs = np.sign(np.where(joining, pull, weights))
+        descent = -gradient - hessian @ (weights - start)
+        joining = is_solved & (weights == 0) & (np.abs(descent) > penalties * (1 + ENTRY_MARGIN))
+        signs = np.sign(np.where(joining, descent, weights))
         while True:
             if is_solved and not joining.any():
                 return weights
             free = np.flatnonzero((weights != 0) | (penalties == 0) | joining)
             move = np.zeros_like(weights)
-            net_pull = pull[free] - penalties[free] * signs[free]
-            move[free] = np.linalg.solve(damped[np.ix_(free, free)], net_pull)
+            net = descent[free] - penalties[free] * signs[free]
+            move[free] = np.linalg.solve(damped[np.ix_(free, free)], net)
             if not (turning_back := joining & (move * signs <= 0)).any():
                 break
             joining &= ~turning_back

@@ -12,7 +12,7 @@ from tallyfold.learning.models import FoldModel
 from tallyfold.learning.scoring import score_column, with_held_out_scores, with_model_scores
 from tallyfold.operators import metrics
 from tallyfold.operators.ordering import all_but_last
-from tallyfold.plans.measurements.folds import held_out_rows, listed_keys
+from tallyfold.plans.measurements.folds import listed_keys, read_held_out
 from tallyfold.plans.measurements.table import (
     FOLDS,
     WideTable,
@@ -95,10 +95,9 @@ def matching_all_but_last(spark: SparkSession, inputs: Inputs, *, folds: int = F
 @job
 def fold_model_accuracy(spark: SparkSession, inputs: Inputs, *, folds: int = FOLDS) -> DataFrame:
     """Measure every saved model on the usable rows of its fold, against the majority baseline."""
-    table = read_wide(spark, inputs)
+    table = read_held_out(spark, inputs, folds)
     models = load_saved_models(spark, inputs, FAMILIES, folds, table.width)
-    rows = held_out_rows(table.usable(), listed_keys(spark, inputs, folds))
-    scored = with_held_out_scores(rows, models, table.width)
+    scored = with_held_out_scores(table.usable(), models, table.width)
     label = F.col("label")
     figures = (
         _predictions(scored, ["fold", "label"], [family.name for family in FAMILIES])

@@ -25,9 +25,9 @@ class WideTable(NamedTuple):
     width: int
 
     def usable(self) -> DataFrame:
-        """Return ``id``, ``label`` and ``features`` of the labelled rows with every feature."""
+        """Keep the rows with every feature and a target of 0 or 1, which becomes ``label``."""
         rows = self.rows.where(has_target() & is_whole("features"))
-        return rows.select("id", F.col("target").try_cast("int").alias("label"), "features")
+        return rows.withColumn("label", F.col("target").try_cast("int")).drop("target")
 
     def blocks(self) -> Blocks:
         """Pack the usable rows for training."""
@@ -39,19 +39,30 @@ def has_target() -> Column:
     return F.col("target").isin(0.0, 1.0)
 
 
-def pack_features(rows: DataFrame, table: Table, width: int) -> WideTable:
-    """Replace the columns ``f0``, ``f1``, ... of a wide table or stream by ``features``."""
-    features = assemble(feature_names(width)).alias("features")
-    return WideTable(rows.select(*table.columns, features), width)
+def read_columns(
+    spark: SparkSession, inputs: Inputs, table: Table = WIDE_TRAIN, *, spread: bool = False
+) -> tuple[DataFrame, list[str]]:
+    """Read a wide table with however many features it has, and name them; a gap fails the read."""
+    width = count_features(spark, inputs, table)
+    rows = read_table(spark, inputs, with_features(table, width), spread=spread)
+    return rows, feature_names(width)
+
+
+def pack_features(rows: DataFrame, features: list[str]) -> WideTable:
+    """Replace the feature columns of a table or stream by one array, ``features``.
+
+    Make inner joins before packing. Spark takes an array for a single number when it estimates
+    sizes, and would broadcast a packed table that is hundreds of times too large for that.
+    """
+    others = [name for name in rows.columns if name not in features]
+    return WideTable(rows.select(*others, assemble(features).alias("features")), len(features))
 
 
 def read_wide(
     spark: SparkSession, inputs: Inputs, table: Table = WIDE_TRAIN, *, spread: bool = False
 ) -> WideTable:
-    """Read a wide table with however many features it has; fail if their numbers have a gap."""
-    width = count_features(spark, inputs, table)
-    rows = read_table(spark, inputs, with_features(table, width), spread=spread)
-    return pack_features(rows, table, width)
+    """Read a wide table and pack its features."""
+    return pack_features(*read_columns(spark, inputs, table, spread=spread))
 
 
 def with_feature_text(rows: DataFrame) -> DataFrame:
@@ -77,7 +88,7 @@ def wide_csv_assemble(spark: SparkSession, inputs: Inputs, output: str | None =
     out = Output(spark, output, "wide_csv_assemble")
     folder = write_feature_csv(out, "wide_train.csv", with_feature_text(rows), width)
     exported = read_table(spark, {WIDE_TRAIN.name: folder}, with_features(WIDE_TRAIN, width))
-    return pack_features(exported, WIDE_TRAIN, width).rows.select(
+    return pack_features(exported, feature_names(width)).rows.select(
         "id",
         F.col("target").alias("label"),
         "features",

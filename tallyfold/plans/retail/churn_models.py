@@ -80,10 +80,8 @@ def churn_model(
     out = Output(spark, output, "churn_model")
     invoices = _split_invoices(spark, inputs, test_share, seed)
     training = _train_side(invoices, features)
-    tree = mllib.unpruned_tree(training.count(), len(features), seed)
-    scored = mllib.with_probability(tree, with_features, training, invoices)
-    prediction = metrics.decision(F.col("probability")).alias("prediction")
-    predictions = out.table("predictions", scored.select("invoice", "churn", "side", prediction))
+    scored = mllib.with_unpruned_prediction(with_features, len(features), training, invoices, seed)
+    predictions = out.table("predictions", scored.select("invoice", "churn", "side", "prediction"))
     out.report(
         "accuracy",
         predictions.groupBy("side").agg(

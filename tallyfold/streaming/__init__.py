@@ -3,5 +3,5 @@
 A job reads what has arrived, updates its result and returns it; with ``every`` it keeps running at
 that interval instead. Running it again on the same ``output`` continues where it stopped, without
 losing or recounting a row. No row is ever too late, so there are no watermarks and state is kept
-per key; on a cluster, use Spark's RocksDB state store for it.
+per key; on a cluster it goes to RocksDB, unless the session names another state store.
 """

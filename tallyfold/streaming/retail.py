@@ -217,7 +217,7 @@ def stream_csv_ingest(
         counts = _load_counts(records.unionByName(headers, allowMissingColumns=True))
         report.upsert(_added_to_stored(counts, report, number), number)
 
-    arrivals = read_arrivals(spark, inputs, RETAIL_CSV, files_per_batch)
+    arrivals = read_arrivals(spark, inputs, RETAIL_CSV, files_per_batch, spread=True)
     run_stream(arrivals.writeStream.foreachBatch(load), out, every)
     return report.read()
 

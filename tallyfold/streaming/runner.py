@@ -1,9 +1,13 @@
 """Read arriving files as a stream, and run a streaming query against a job's output folder."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyfold.session import is_local
 from tallyfold.sources.csv_files import number_records, read_csv, with_location
 from tallyfold.sources.folders import data_files, is_file
 from tallyfold.sources.keyed_table import KeyedTable
@@ -17,6 +21,14 @@ IDS_PER_BATCH = 10**12
 # By default Spark skips a file that is dated a week before the newest one it has seen.
 NEVER_TOO_OLD = "36500d"
 
+# State grows with the keys, so on a cluster it belongs on the executors' disks, not in their heaps.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(
     spark: SparkSession, inputs: Inputs, table: Table, files_per_batch: int, *, spread: bool = False
@@ -37,7 +49,7 @@ def read_arrivals(
             read_parquet(spark, path, table)
         rows = reader.schema(table.ddl).parquet(pattern)
     elif table.columns == RECORD_COLUMNS:
-        rows = with_location(reader.text(pattern))
+        return with_location(reader.text(pattern))
     else:
         rows = read_csv(spark, pattern, table, stream=reader)
     return spread_if_small(rows, path) if spread else rows
@@ -54,7 +66,8 @@ def as_records(batch: DataFrame, number: int) -> DataFrame:
 def run_stream(writer: DataStreamWriter, out: Output, every: str | None) -> None:
     """Process all files that are there, or with ``every`` keep looking for more until stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", out.path("checkpoint")).trigger(**trigger).start()
+    with _state_on_disk(out.spark):
+        query = writer.trigger(**trigger).start(checkpointLocation=out.path("checkpoint"))
     try:
         query.awaitTermination()
     finally:
@@ -73,3 +86,17 @@ def keep_current(
     """Upsert the rows of a streaming aggregate that each batch changes; return the stored table."""
     run_stream(aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), out, every)
     return table.read()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that a cluster's session leaves open; a started query keeps them."""
+    wanted = {} if is_local(spark) else DISK_STATE
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, wanted[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

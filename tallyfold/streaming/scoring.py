@@ -9,7 +9,7 @@ from tallyfold.learning.model_store import pick_models
 from tallyfold.plans.measurements.table import FOLDS, pack_features
 from tallyfold.plans.measurements.voting import model_keys, vote_on
 from tallyfold.sources.output import Output
-from tallyfold.sources.schemas import SAVED_MODELS, WIDE_TEST, with_features
+from tallyfold.sources.schemas import SAVED_MODELS, WIDE_TEST, feature_names, with_features
 from tallyfold.sources.tables import Inputs, read_table
 from tallyfold.streaming.runner import FILES_PER_BATCH, read_arrivals, run_stream
 
@@ -34,7 +34,7 @@ def stream_ensemble_scoring(
     (width,) = saved.where(F.col("family") == LOGISTIC.name).agg(F.max(F.size("weights"))).first()
     voters = pick_models(saved, model_keys(VOTERS, folds), width or 0)
     rows = read_arrivals(spark, inputs, with_features(WIDE_TEST, width), files_per_batch)
-    votes = vote_on(pack_features(rows, WIDE_TEST, width), voters)
+    votes = vote_on(pack_features(rows, feature_names(width)), voters)
     decisions = out.path("decisions")
     run_stream(votes.writeStream.format("parquet").option("path", decisions), out, every)
     return spark.read.schema(votes.schema).parquet(decisions)

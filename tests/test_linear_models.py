@@ -109,6 +109,15 @@ def test_a_large_offset_moves_only_the_intercept(spark):
         assert second.predict(x + offset) == pytest.approx(first.predict(x), abs=0.01)
 
 
+def test_lost_blocks_are_recomputed(spark):
+    trials = [(MarginSetting("logistic"), Split())]
+    with blocks_of(spark, X, Y) as blocks:
+        (before,) = MarginTrainer(blocks).fit(trials)
+        spark.catalog.clearCache()
+        (after,) = MarginTrainer(blocks).fit(trials)
+    assert after.weights.tolist() == before.weights.tolist()
+
+
 def test_a_fit_sees_only_its_training_rows(spark):
     flipped = np.where(np.arange(len(Y)) % 3 == 0, 1 - Y, Y)
     trials = [(MarginSetting("hinge"), Split(0, 1)), (MarginSetting("logistic"), Split(0, 2))]

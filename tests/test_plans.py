@@ -70,6 +70,11 @@ def test_filters_and_column_choice_reach_the_scan(plan_of):
     assert "ReadSchema: struct<id:bigint,target:double>" in plan_of("fold_class_counts")
 
 
+@pytest.mark.parametrize("name", ["select_holdout_rows", "fold_model_accuracy"])
+def test_the_keys_are_broadcast_and_not_the_wide_table(plan_of, name):
+    assert re.search(r"BroadcastHashJoin \[id#.*Inner, BuildRight", plan_of(name))
+
+
 def test_top_words_are_cut_before_the_shuffle_by_customer(plan_of):
     plan = plan_of("customer_top_words")
     assert re.search(r"WindowGroupLimit .*Partial", plan) and "SortAggregate" not in plan

@@ -139,6 +139,12 @@ def test_the_churn_tree_learns_from_the_train_side_only(spark, medium_data, tmp_
     assert rows_of(again.drop("churn")) == rows_of(result.drop("churn"))
 
 
+def test_the_churn_tree_predicts_whatever_labels_it_saw(spark, tmp_path):
+    rows = [(number, float(number % 3), 1, 7, (-1, 1, 5)[number % 3]) for number in range(60)]
+    result = churn_models.churn_model(spark, put(tmp_path, schemas.LABELLED_INVOICES, rows))
+    assert result.where("churn = prediction").count() == 60
+
+
 def test_the_churn_tree_refuses_its_label_as_a_feature(spark, small_data):
     with pytest.raises(ValueError, match="label"):
         churn_models.churn_model(spark, small_data, features=["value_m", "churn"])

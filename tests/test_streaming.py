@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyfold.plans.measurements import sql as measurement_sql
 from tallyfold.plans.retail import sql as retail_sql
 from tallyfold.sources import schemas
-from tallyfold.streaming import retail, scoring, sql
+from tallyfold.streaming import retail, runner, scoring, sql
 from tests.awkward_tables import EXPORTS, HEADER, line
 from tests.support import assert_matches_sql, rows_of, write_rows
 
@@ -110,6 +110,14 @@ def test_a_stream_without_files_has_an_empty_result(spark, tmp_path):
     assert retail.stream_invoice_totals(spark, str(tmp_path)).count() == 0
 
 
+def test_state_goes_to_disk_on_a_cluster(spark, awkward_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "is_local", lambda _: False)
+    favourites = retail.stream_favourite_words(spark, awkward_data, str(tmp_path))
+    assert_matches_sql(favourites, sql.FAVOURITE_WORDS, awkward_data)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert all(spark.conf.get(name, None) is None for name in runner.DISK_STATE)
+
+
 def test_files_that_lack_a_column_are_refused(spark, awkward_data):
     inputs = {"retail_resends": f"{awkward_data}/retail_lines.parquet"}
     with pytest.raises(ValueError, match="export_no"):
