@@ -3,6 +3,7 @@
 A descent is a generator: it yields what it wants measured on the table and is sent the answer.
 """
 
+import logging
 from collections import deque
 from collections.abc import Callable, Generator, Sequence
 from typing import Any, NamedTuple
@@ -15,6 +16,8 @@ SHORTEST_STEP = 1e-9
 # An objective this small counts as zero; with one class only, it would shrink for ever.
 NEGLIGIBLE = 1e-9
 
+log = logging.getLogger(__name__)
+
 
 class Evaluation(NamedTuple):
     """The smooth part of an objective at a point, and the way from a slope there to a step.
@@ -41,6 +44,7 @@ def run_together(descents: Sequence[Generator], measure: Callable[[list], Sequen
                 results[index] = finished.value
         if not requests:
             return [results[index] for index in range(len(descents))]
+        log.debug("%d of %d fits need another pass", len(requests), len(descents))
         answers = dict(zip(requests, measure(list(requests.values())), strict=True))
 
 

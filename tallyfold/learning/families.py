@@ -48,7 +48,7 @@ class Family:
 
     def settings(self, draws: int, seed: int) -> list[Setting]:
         """Draw settings that depend on the seed alone. With no draws, give the untuned one."""
-        if self.draw is None or draws == 0:
+        if self.draw is None or draws < 1:
             return [self.untuned]
         random = np.random.default_rng(seed)
         return [self.draw(random) for _ in range(draws)]

@@ -7,6 +7,7 @@ A polynomial kernel of degree 2 is fitted in its exact feature space, as weights
 features. Its cost grows with the rows, not with their square, and no support vector is kept.
 """
 
+import logging
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
@@ -40,6 +41,8 @@ NEWTON_TOLERANCE = 1e-7
 # The intercept has no penalty, so nothing else limits its step where the loss is nearly straight.
 MAX_INTERCEPT_STEP = 10
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class MarginSetting:
@@ -170,6 +173,8 @@ class _Fit:
             evaluate = partial(self._evaluate, band)
             point, steps = yield from descend(evaluate, start, self.sparse, tolerance, steps_left)
             start, steps_left = point, steps_left - max(steps, 1)
+            if steps_left <= 0 and not self.split.role:
+                log.warning("%s reached its limit of iterations", self.setting)
             if is_last or steps_left <= 0 or max(self.gap, expected_gap / 2) <= HINGE_GAP:
                 return self.model(point)
             if self.gap > HINGE_GAP:

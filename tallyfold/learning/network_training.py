@@ -99,7 +99,7 @@ def train_on_batches(
     ``rows`` has ``id``, ``label`` and ``features``. They are shuffled once into a stored table with
     a folder per leg of the training, so that all steps together read each batch a single time.
     """
-    if not row_count:
+    if not row_count or not rates:
         return list(networks)
     steps, width = len(rates), networks[0].width
     epochs = math.ceil(steps * MIN_BATCH_ROWS / row_count)

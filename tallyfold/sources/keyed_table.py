@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,17 +37,15 @@ class KeyedTable:
 
     def read(self, *, before: int | None = None) -> DataFrame:
         """Return the current rows, or the rows as they stood before a version."""
-        paths = self._paths(before)
-        if not paths:
-            return literal_table(self.spark, [], self.schema)
-        rows, *newer = (self._load(path) for path in paths)
-        if newer:
-            rows = replace_rows(rows, self._newest_rows(newer), self.keys)
-        return rows.where(~F.expr(self.removed_when).eqNullSafe(True))
+        return self._merged(self._layers(before))
 
     def stored_for(self, rows: DataFrame, *, before: int) -> DataFrame:
-        """Return what the table held, before a version, for the keys of some rows."""
-        return self.read(before=before).join(rows.select(*self.keys), list(self.keys), "left_semi")
+        """Return what the table held, before a version, for the keys of some rows.
+
+        The keys are picked from each version first, so only their rows are merged.
+        """
+        wanted, keys = rows.select(*self.keys), list(self.keys)
+        return self._merged([layer.join(wanted, keys, "semi") for layer in self._layers(before)])
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store rows, one per key, as the next or the given version, and return them as stored.
@@ -63,8 +62,9 @@ class KeyedTable:
     def _path(self, kind: str, version: int) -> str:
         return child(self.folder, kind, str(version))
 
-    def _load(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path)
+    def _layers(self, before: int | None) -> list[DataFrame]:
+        layers = [self.spark.read.schema(self.schema).parquet(path) for path in self._paths(before)]
+        return layers or [literal_table(self.spark, [], self.schema)]
 
     def _paths(self, before: int | None) -> list[str]:
         """List the newest snapshot, if there is one, and the changes after it."""
@@ -74,10 +74,13 @@ class KeyedTable:
         changes = [self._path("changes", v) for v in self.versions() if base < v < limit]
         return changes if base < 0 else [self._path("snapshots", base), *changes]
 
-    def _newest_rows(self, changes: list[DataFrame]) -> DataFrame:
-        if len(changes) == 1:
-            return changes[0]
-        stacked = changes[0].withColumn("_version", F.lit(0))
-        for number, rows in enumerate(changes[1:], start=1):
-            stacked = stacked.unionByName(rows.withColumn("_version", F.lit(number)))
-        return latest_per_key(stacked, self.keys, "_version").drop("_version")
+    def _merged(self, layers: list[DataFrame]) -> DataFrame:
+        """Lay newer versions over the oldest, which is by far the largest and is not aggregated."""
+        rows, *newer = layers
+        if len(newer) > 1:
+            numbered = [layer.withColumn("_version", F.lit(n)) for n, layer in enumerate(newer)]
+            stacked = reduce(DataFrame.unionByName, numbered)
+            newer = [latest_per_key(stacked, self.keys, "_version").drop("_version")]
+        if newer:
+            rows = replace_rows(rows, newer[0], self.keys)
+        return rows.where(~F.expr(self.removed_when).eqNullSafe(True))
