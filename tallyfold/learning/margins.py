@@ -8,6 +8,7 @@ features. Its cost grows with the rows, not with their square, and no support ve
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
@@ -75,36 +76,47 @@ class MarginSetting:
 
 
 class MarginTrainer:
-    """Fits margin models on the splits of some blocks."""
+    """Fits margin models on the splits of some blocks.
+
+    A fit on a whole layout can start from the mean of that setting's earlier trials in the layout.
+    """
 
     def __init__(self, blocks: Blocks) -> None:
         self._blocks = blocks
+        self._tried: dict[tuple[MarginSetting, int], list[np.ndarray]] = defaultdict(list)
 
     def fit(self, trials: Sequence[tuple[MarginSetting, Split]]) -> list[MarginModel]:
-        """Return one model for each setting and split.
-
-        The exact curvature saves passes, but is too large to send for trials or for pair weights.
-        """
-        width, descents = self._blocks.width, []
-        for setting, split in trials:
-            if split.role or setting.degree == 2:
-                descents.append(_ShapeFit(setting, split, self._shapes[split.layout]).solve())
-            else:
-                descents.append(_Fit(setting, split, width).solve())
-        return run_together(descents, self._measure)
+        """Return one model for each setting and split."""
+        models = run_together([self._descent(*trial) for trial in trials], self._measure)
+        for (setting, split), model in zip(trials, models, strict=True):
+            if split.role:
+                self._tried[setting, split.layout].append(_as_point(model))
+        return models
 
     def objectives(
         self, trials: Sequence[tuple[MarginSetting, Split]], models: Sequence[MarginModel]
     ) -> list[float]:
         """Return each trial's exact objective at its model, with the hinge left sharp."""
         fits = [_Fit(setting, split, self._blocks.width) for setting, split in trials]
-        points = [np.r_[model.intercept, model.weights, model.pair_weights] for model in models]
+        points = list(map(_as_point, models))
         answers = self._measure([fit.probe(p, 0.0) for fit, p in zip(fits, points, strict=True)])
         return [
             float(fit.smooth_value(point, sums) + np.abs(point[fit.sparse]).sum())
             for fit, point, sums in zip(fits, points, answers, strict=True)
         ]
 
+    def _descent(self, setting: MarginSetting, split: Split) -> Generator:
+        """Use the exact curvature unless it is too large to send: for trials, or for pairs."""
+        if split.role or setting.degree == 2:
+            fit = _ShapeFit(setting, split, self._shapes[split.layout])
+        else:
+            fit = _Fit(setting, split, self._blocks.width)
+        tried = [] if split.role else self._tried[setting, split.layout]
+        # Newton's method overshoots from a start where many rows are on the hinge's straight part.
+        if not tried or (fit.is_exact and setting.loss == "hinge"):
+            return fit.solve(np.zeros_like(fit.ridge), FIRST_BAND)
+        return fit.solve(np.mean(tried, axis=0), FIRST_BAND * NARROWING)
+
     @cached_property
     def _shapes(self) -> list[FeatureShape]:
         layouts = [Split(layout) for layout in range(self._blocks.layouts)]
@@ -162,10 +174,9 @@ class _Fit:
         penalties[0], penalties[self.sparse] = 0 if self.setting.fit_intercept else np.inf, 1
         return point - minimise_quadratic(hessian, self.gradient(point, sums), point, penalties)
 
-    def solve(self) -> Generator[Probe, LossSums, MarginModel]:
+    def solve(self, start: np.ndarray, band: float) -> Generator[Probe, LossSums, MarginModel]:
         """Descend once for a smooth loss, and once per band for the hinge."""
-        start, earlier = np.zeros(len(self.ridge)), None
-        band, steps_left = FIRST_BAND, self.setting.max_iterations
+        earlier, steps_left = None, self.setting.max_iterations
         while True:
             is_last = band <= self.last_band
             expected_gap = 0.0 if is_last else min(self.gap * NARROWING, 1.0)
@@ -214,3 +225,7 @@ class _ShapeFit(_Fit):
     def step(self, point: np.ndarray, sums: LossSums, slope: np.ndarray) -> np.ndarray:
         scale, ridges = self.setting.c * max(sums.curvature, 1), self.setting.ridges(self.width)
         return self.shape.step(scale, ridges, self.setting.fit_intercept, slope)
+
+
+def _as_point(model: MarginModel) -> np.ndarray:
+    return np.r_[model.intercept, model.weights, model.pair_weights]

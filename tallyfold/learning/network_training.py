@@ -5,7 +5,7 @@ Executors sum the gradients of their rows; the sums give the same step as one ma
 
 import math
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -81,7 +81,8 @@ class Adam:
 
 def measure_all(blocks: Blocks, networks: Sequence[Adam]) -> np.ndarray:
     """Return the ``loss_sums`` of each network over all rows, from one pass."""
-    return blocks.total(lambda block: _sums(networks, block.features, block.labels))
+    sums_of = _loss_summer(networks)
+    return blocks.total(lambda block: sums_of(block.features, block.labels))
 
 
 def train_on_all(blocks: Blocks, networks: Sequence[Adam], steps: int, rate: float) -> list[Adam]:
@@ -166,10 +167,12 @@ def _step_each(networks: Sequence[Adam], sums: np.ndarray, rate: float) -> list[
     return [network.stepped(own, rate) for network, own in zip(networks, sums, strict=True)]
 
 
-def _sums(networks: Sequence[Adam], inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    return np.array([loss_sums(n.layers, n.regulariser, inputs, labels) for n in networks])
+def _loss_summer(networks: Sequence[Adam]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Return a function of inputs and labels that carries no optimiser state to the executors."""
+    lean = [(network.layers, network.regulariser) for network in networks]
+    return lambda inputs, labels: np.array([loss_sums(*entry, inputs, labels) for entry in lean])
 
 
 def _arrow_sums(networks: Sequence[Adam], rows: pa.RecordBatch) -> np.ndarray:
     inputs = passes.as_matrix(rows["features"], networks[0].width)
-    return _sums(networks, inputs, rows["label"].to_numpy())
+    return _loss_summer(networks)(inputs, rows["label"].to_numpy())

@@ -1,7 +1,8 @@
 """Turn categories into numbers: integer codes, one-hot vectors and standardised inputs.
 
 A vocabulary is a table, learned from all its columns in one scan. It is joined to the rows without
-a hint, so Spark broadcasts it while it is small and shuffles it once it is not.
+a hint, so Spark broadcasts it while it is small and shuffles it once it is not. Codes are numbered
+after the rows have been reduced to distinct categories, so a frequent category is one row there.
 """
 
 from collections.abc import Mapping, Sequence

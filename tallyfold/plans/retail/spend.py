@@ -108,7 +108,8 @@ def spend_histograms(
 def bar_series(summaries: DataFrame) -> DataFrame:
     """Order the countries and months of ``spend_summaries`` into one series per metric.
 
-    Countries go by name. Months go by calendar, and texts that are no months come after them.
+    Countries go by name. Months go by calendar, and texts that are no months come after them. The
+    window sees one row per bar, however many lines stand behind it.
     """
     is_month = F.col("level") == "month"
     calendar = F.when(is_month, month_index(F.col("key_1")))

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallyfold.learning import families
+from tallyfold.learning import blocks, families
 from tallyfold.learning.search import draw_ranks
 from tallyfold.plans.measurements import ensemble, resume, saved, tuning
 from tallyfold.plans.measurements.table import read_wide
@@ -89,6 +89,13 @@ def test_a_fold_is_scored_without_its_own_labels(spark, inputs, tmp_path, job):
     assert not before.score.equals(after.score)
 
 
+def test_a_table_too_large_to_shuffle_gives_the_same_scores(spark, inputs, trained, monkeypatch):
+    monkeypatch.setattr(blocks, "EVEN_OUT_VALUES", 0)
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 50)
+    scores = tuning.bayesian_ridge_out_of_fold(spark, inputs).toPandas().sort_values("id")
+    assert scores.score.tolist() == pytest.approx(trained[0].score_bayes.tolist())
+
+
 def test_search_results_are_ranked_and_the_best_is_saved(spark, inputs, tmp_path):
     results = tuning.random_search_results(spark, inputs, str(tmp_path)).toPandas()
     ranked = results.sort_values(["mean_accuracy", "draw_no"], ascending=[False, True])

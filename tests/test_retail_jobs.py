@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfold.functions.months import Periods
+from tallyfold.learning import mllib
 from tallyfold.plans.retail import (
     churn,
     churn_models,
@@ -139,6 +140,15 @@ def test_the_churn_tree_learns_from_the_train_side_only(spark, medium_data, tmp_
     assert rows_of(again.drop("churn")) == rows_of(result.drop("churn"))
 
 
+def test_the_churn_tree_stays_bounded_on_a_large_table(spark, medium_data, monkeypatch):
+    monkeypatch.setattr(mllib, "MAX_LEAVES", 1000)
+    monkeypatch.setattr(mllib, "SMALL_TABLE_ROWS", 0)
+    result = churn_models.churn_model(spark, medium_data).toPandas()
+    test, train = (side for _, side in result.groupby("side"))
+    assert lift(test.churn, test.prediction) >= 0.1
+    assert (test.churn == test.prediction).mean() < (train.churn == train.prediction).mean() < 0.99
+
+
 def test_the_churn_tree_predicts_whatever_labels_it_saw(spark, tmp_path):
     rows = [(number, float(number % 3), 1, 7, (-1, 1, 5)[number % 3]) for number in range(60)]
     result = churn_models.churn_model(spark, put(tmp_path, schemas.LABELLED_INVOICES, rows))
