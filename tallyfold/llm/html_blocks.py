@@ -65,12 +65,13 @@ def split_blocks(html: str) -> list[Block]:
     """Return a page's non-empty blocks in order, with references decoded and white space folded.
 
     One line break is a space, and two in a row end the block. Unclosed elements end with their
-    parent, and stray end tags are ignored.
+    parent. Stray end tags, and markup that is cut off by the end of the page, are ignored.
     """
     splitter = _Splitter()
     # Browsers read a marked section as a comment, whereas the parser may refuse it.
     splitter.feed(html.replace("<![", "<!_["))
-    splitter.close()
+    # A space ends a last character reference. Closing the parser would make cut-off markup text.
+    splitter.feed(" ")
     splitter.end_block()
     return splitter.blocks
 
