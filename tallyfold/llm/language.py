@@ -159,7 +159,7 @@ def fit_language_model(
 
 
 def identify_language(
-    docs: DataFrame, model: LanguageModel, *, min_score: float = 0.6, text_col: str = "text"
+    docs: DataFrame, model: LanguageModel, *, min_score: float = 0.5, text_col: str = "text"
 ) -> DataFrame:
     """Add ``lang_pred``, its calibrated probability ``score``, and ``rejected``.
 

@@ -33,7 +33,7 @@ def apply_quality_rules(
     *,
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    min_log_ratio: float = -0.15,
+    min_log_ratio: float = -0.5,
     hash_bits: int = 17,
     text_col: str = "text",
 ) -> DataFrame:
