@@ -162,7 +162,7 @@ def prior_strength(groups: DataFrame) -> float:
     """
     groups = groups.toDF("n", "good", "parent_n", "parent_good").where("n < parent_n")
     n, good, parent_n, parent_good = (F.col(name).cast("double") for name in groups.columns)
-    rate = parent_good / parent_n
+    rate = F.try_divide(parent_good, parent_n)
     noise = rate * (1 - rate) * (parent_n - n) / (parent_n - 1)
     moments = [n * (good / n - rate) ** 2 - noise, (n - 1) * noise]
     excess, scale = groups.agg(*[F.sum(term.cast("decimal(28, 12)")) for term in moments]).first()
