@@ -1,7 +1,7 @@
 """Training rows, cached on the executors as dense blocks for repeated passes.
 
-The source is scanned once. Every pass after that is matrix arithmetic on a few megabytes at a time.
-A lost block is recomputed from the source like any other cached partition.
+The source is scanned once and dealt evenly to the tasks. Every pass after that is matrix arithmetic
+on a few megabytes at a time. A lost block is recomputed like any other cached partition.
 """
 
 import math
@@ -20,11 +20,10 @@ from tallyfold.learning import passes
 from tallyfold.session import cached
 
 BLOCK_ROWS = 4096
-# A task should have enough numbers to be worth starting, and few enough to be cheap to repeat.
+# A task should have enough numbers to be worth starting, and few enough (256 MB) to be cheap to
+# repeat and to leave no executor waiting long for the last one.
 MIN_TASK_VALUES = 400_000
-MAX_TASK_VALUES = 1_000_000_000
-# Up to this size a table is shuffled to fill its tasks evenly; larger ones stay as they are read.
-EVEN_OUT_VALUES = 256_000_000
+MAX_TASK_VALUES = 32_000_000
 
 
 class Block(NamedTuple):
@@ -93,8 +92,7 @@ class Blocks:
             F.col("label").cast("double"),
             F.array(*keys).cast("array<bigint>").alias("keys"),
         )
-        if values <= EVEN_OUT_VALUES:
-            selected = selected.repartition(tasks, "id").sortWithinPartitions("id")
+        selected = selected.repartition(tasks, "id").sortWithinPartitions("id")
 
         def to_blocks(batches: passes.Batches) -> passes.Keyed:
             for batch in batches:
@@ -196,10 +194,10 @@ class Blocks:
 
 
 def task_count(rows: DataFrame, values: int, min_task_values: int = MIN_TASK_VALUES) -> int:
-    """Choose the tasks of a pass: one per core, but fewer for little data and more for much."""
+    """Choose the tasks of a pass: one per core, but down to two for little data, more for much."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     most = max(cores, math.ceil(values / MAX_TASK_VALUES))
-    return max(1, min(most, math.ceil(values / min_task_values)))
+    return max(2, min(most, math.ceil(values / min_task_values)))
 
 
 def _all_train(keys: np.ndarray, labels: np.ndarray) -> np.ndarray:

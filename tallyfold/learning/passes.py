@@ -1,6 +1,5 @@
 """One pass over a table: tasks reduce Arrow batches to NumPy values, and Spark combines them."""
 
-import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable
@@ -57,7 +56,6 @@ def reduce_batches(
     """
 
     def measure_and_merge(batches: Batches) -> Batches:
-        _settle_worker()
         return encode(_merge_by_key(((0, value) for value in measure(batches)), merge))
 
     def merge_only(batches: Batches) -> Batches:
@@ -94,15 +92,6 @@ def count_by_key(
     return dict(decode(results.toArrow().to_batches()))
 
 
-def _settle_worker() -> None:
-    """Exempt a worker's imported modules from the garbage collection that follows each task.
-
-    Walking them takes longer than a short task does, and a training runs hundreds of tasks.
-    """
-    if not gc.get_freeze_count():
-        gc.freeze()
-
-
 def _merge_by_key(values: Keyed, merge: Callable[[Any, Any], Any]) -> Keyed:
     merged: dict[int, Any] = {}
     for key, value in values:
