@@ -33,11 +33,14 @@ HINGE_GAP = 0.01
 # While the band is still narrowing, a descent stops at gains of this share of the expected gap.
 PASSING_TOLERANCE = 0.01
 
-# The relative gain at which a descent stops. A trial only has to label rows to rank its setting, so
-# it stops early, and at the first band below TRIAL_BAND. Newton's last digits cost next to nothing.
-TRIAL_TOLERANCE, TRIAL_BAND = 3e-3, 0.2
-KEPT_TOLERANCE = 1e-4
-NEWTON_TOLERANCE = 1e-7
+# The relative gain at which a descent stops, for trials and kept fits alike. A hinge fit without
+# exact curvature needs only to be well within the gap that softening leaves.
+TOLERANCE = 1e-7
+HINGE_TOLERANCE = HINGE_GAP * PASSING_TOLERANCE
+# A trial that gradients alone have not solved in this many steps is solved as a kept fit is.
+GRADIENT_STEPS = 50
+# Bounds the exact curvature that a task returns in one pass; further fits take another pass.
+MAX_CURVATURE_VALUES = 2_500_000
 
 # The intercept has no penalty, so nothing else limits its step where the loss is nearly straight.
 MAX_INTERCEPT_STEP = 10
@@ -106,16 +109,27 @@ class MarginTrainer:
         ]
 
     def _descent(self, setting: MarginSetting, split: Split) -> Generator:
-        """Use the exact curvature unless it is too large to send: for trials, or for pairs."""
-        if split.role or setting.degree == 2:
+        """Use the exact curvature, except for pairs and for trials that gradients solve soon."""
+        tried = [] if split.role else self._tried[setting, split.layout]
+        if setting.degree == 2:
             fit = _ShapeFit(setting, split, self._shapes[split.layout])
         else:
             fit = _Fit(setting, split, self._blocks.width)
-        tried = [] if split.role else self._tried[setting, split.layout]
+        if split.role and fit.is_exact:
+            brief = replace(setting, max_iterations=min(setting.max_iterations, GRADIENT_STEPS))
+            attempt = _ShapeFit(brief, split, self._shapes[split.layout])
+            model = yield from attempt.solve(np.zeros_like(fit.ridge), FIRST_BAND)
+            if attempt.has_converged:
+                return model
+            tried = [_as_point(model)]
         # Newton's method overshoots from a start where many rows are on the hinge's straight part.
         if not tried or (fit.is_exact and setting.loss == "hinge"):
-            return fit.solve(np.zeros_like(fit.ridge), FIRST_BAND)
-        return fit.solve(np.mean(tried, axis=0), FIRST_BAND * NARROWING)
+            model = yield from fit.solve(np.zeros_like(fit.ridge), FIRST_BAND)
+        else:
+            model = yield from fit.solve(np.mean(tried, axis=0), FIRST_BAND * NARROWING)
+        if not fit.has_converged:
+            log.warning("%s reached its limit of iterations", setting)
+        return model
 
     @cached_property
     def _shapes(self) -> list[FeatureShape]:
@@ -123,7 +137,12 @@ class MarginTrainer:
         return list(map(FeatureShape.of, split_moments(self._blocks, layouts).values()))
 
     def _measure(self, probes: list[Probe]) -> list[LossSums]:
-        return [LossSums(*s) for s in self._blocks.total(partial(block_sums, probes), add_sums)]
+        hessians = np.cumsum([probe.wants_hessian for probe in probes])
+        per_pass = max(1, MAX_CURVATURE_VALUES // self._blocks.width**2)
+        now = int(np.searchsorted(hessians, per_pass, "right"))
+        sums = self._blocks.total(partial(block_sums, probes[:now]), add_sums)
+        later = self._measure(probes[now:]) if probes[now:] else []
+        return [LossSums(*own) for own in sums] + later
 
 
 class _Fit:
@@ -136,7 +155,7 @@ class _Fit:
 
     def __init__(self, setting: MarginSetting, split: Split, width: int) -> None:
         self.setting, self.split, self.width = setting, split, width
-        self.tolerance, self.last_band = NEWTON_TOLERANCE, 0.0
+        self.tolerance, self.has_converged = TOLERANCE, False
         ridge, pair_ridge = setting.ridges(width)
         self.ridge = np.r_[0.0, np.full(width, ridge)]
         if pair_ridge:
@@ -178,15 +197,13 @@ class _Fit:
         """Descend once for a smooth loss, and once per band for the hinge."""
         earlier, steps_left = None, self.setting.max_iterations
         while True:
-            is_last = band <= self.last_band
-            expected_gap = 0.0 if is_last else min(self.gap * NARROWING, 1.0)
+            expected_gap = min(self.gap * NARROWING, 1.0)
             tolerance = max(self.tolerance, expected_gap * PASSING_TOLERANCE)
             evaluate = partial(self._evaluate, band)
             point, steps = yield from descend(evaluate, start, self.sparse, tolerance, steps_left)
             start, steps_left = point, steps_left - max(steps, 1)
-            if steps_left <= 0 and not self.split.role:
-                log.warning("%s reached its limit of iterations", self.setting)
-            if is_last or steps_left <= 0 or max(self.gap, expected_gap / 2) <= HINGE_GAP:
+            self.has_converged = steps_left > 0
+            if steps_left <= 0 or max(self.gap, expected_gap / 2) <= HINGE_GAP:
                 return self.model(point)
             if self.gap > HINGE_GAP:
                 # The solution moves almost linearly with the band, which predicts the next one.
@@ -207,8 +224,7 @@ class _ShapeFit(_Fit):
 
     def __init__(self, setting: MarginSetting, split: Split, shape: FeatureShape) -> None:
         super().__init__(setting, split, len(shape.mean))
-        self.tolerance = TRIAL_TOLERANCE if split.role else KEPT_TOLERANCE
-        self.last_band = TRIAL_BAND if split.role else 0.0
+        self.tolerance = HINGE_TOLERANCE if setting.loss == "hinge" else TOLERANCE
         # Measured from the mean, a weight can stop at zero without upsetting the intercept.
         self.origin = shape.mean * (setting.penalty == "l1" and setting.fit_intercept)
         self.shape = shape._replace(mean=shape.mean - self.origin)
