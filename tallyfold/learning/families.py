@@ -1,7 +1,7 @@
 """The six model families of the ensemble, and the ranges that their settings are drawn from."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, Protocol
 
 import numpy as np
@@ -10,7 +10,7 @@ from tallyfold.learning.blocks import Blocks, Split
 from tallyfold.learning.least_squares import BayesianRidge, Lasso, LeastSquaresTrainer
 from tallyfold.learning.margins import MarginSetting, MarginTrainer
 from tallyfold.learning.models import Model
-from tallyfold.learning.trees import TreeSetting, TreeTrainer
+from tallyfold.learning.trees import SPLITTERS, TreeSetting, TreeTrainer
 
 # Search ranges. A number is drawn uniformly from its range, and a choice uniformly from its list.
 MAX_COST = 4.0
@@ -104,6 +104,10 @@ def _draw_tree(random: np.random.Generator) -> TreeSetting:
     )
 
 
+def _draw_tree_and_splitter(random: np.random.Generator) -> TreeSetting:
+    return replace(_draw_tree(random), splitter=_pick(random, SPLITTERS))
+
+
 def _draw_lasso(random: np.random.Generator) -> Lasso:
     return Lasso(random.uniform(*ALPHAS))
 
@@ -143,6 +147,11 @@ DECISION_TREE = Family(
     },
     _draw_tree,
 )
+TREE_WITH_SPLITTER = replace(
+    DECISION_TREE,
+    searched=DECISION_TREE.searched | {"splitter": "string"},
+    draw=_draw_tree_and_splitter,
+)
 BAYES = Family("bayes", LeastSquaresTrainer, BayesianRidge(), {}, None)
 
 FAMILIES = (LOGISTIC, SVM_LINEAR, SVM_POLY, LASSO, DECISION_TREE, BAYES)

@@ -7,25 +7,13 @@ Training rows have a ``label`` and the columns that a given ``with_features`` tu
 from collections.abc import Callable
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.learning.blocks import task_count
 from tallyfold.session import cached
-from tallyfold.small_tables import collect_at_most
-
-DEEPEST_TREE = 30
-TREE_BINS = 128
-# MLlib holds a tree in one process, so an unpruned one must not grow with the table for ever.
-MAX_LEAVES = 1_000_000
-
-# MLlib runs dozens of jobs per fit, so a table up to this size is given few tasks.
-SMALL_TABLE_ROWS = 2_000_000
-ROWS_PER_TASK = 10_000
-
-MAX_CLASSES = 100
 
 Featuriser = Callable[[DataFrame], DataFrame]
 
@@ -36,78 +24,45 @@ def logistic_regression(steps: int) -> Estimator:
 
 
 def boosted_trees(steps: int, depth: int, rate: float, seed: int) -> Estimator:
-    """Gradient-boosted trees with logistic loss."""
-    return GBTClassifier(maxIter=steps, maxDepth=depth, stepSize=rate, seed=seed)
+    """Gradient-boosted trees with logistic loss. All their features must be 0 or 1.
 
+    For any other feature MLlib would take thresholds from a sample that depends on partitioning.
+    """
+    return GBTClassifier(maxIter=steps, maxDepth=depth, stepSize=rate, seed=seed)
 
-def share_tree(depth: int, min_leaf_share: float, seed: int) -> Estimator:
-    """A Gini tree whose leaves give their share of label 1.
 
-    For a 0/1 label, variance is half the Gini impurity, so the regressor makes the same cuts as the
-    classifier. But it keeps leaves apart that the classifier would merge for having one majority.
-    """
-    return DecisionTreeRegressor(
-        maxDepth=depth, minWeightFractionPerNode=min_leaf_share, maxBins=TREE_BINS, seed=seed
-    )
+def needs_indicators(estimator: Estimator) -> bool:
+    """Tell whether an estimator takes only features that are 0 or 1."""
+    return isinstance(estimator, GBTClassifier)
 
 
 def with_probability(
     estimator: Estimator, with_features: Featuriser, training: DataFrame, scored: DataFrame
 ) -> DataFrame:
-    """Fit a 0/1 label, and add its ``probability`` to the scored rows; one half without rows."""
-    model = _fit(estimator, with_features, training, classes=2)
-    if model is None:
-        return scored.withColumn("probability", F.lit(0.5))
-    is_classifier = model.hasParam("probabilityCol")
-    probability = vector_to_array("probability")[1] if is_classifier else F.col("prediction")
-    answered = model.transform(_with_vector(with_features(scored)))
-    return answered.select(*scored.columns, probability.alias("probability"))
-
-
-def with_unpruned_prediction(
-    with_features: Featuriser, width: int, training: DataFrame, scored: DataFrame, seed: int
-) -> DataFrame:
-    """Grow a Gini tree until its leaves are pure, and add its ``prediction`` to the scored rows.
+    """Fit a 0/1 label, and add its ``probability`` to the scored rows.
 
-    The tree has no more leaves than rows, nor than combinations of bins. Beyond ``MAX_LEAVES``
-    rows, bins are made coarse enough for the second bound to hold. Without rows, it predicts null.
+    It is the label itself if all training rows are equal, and one half if there are none.
     """
-    sizes = dict(collect_at_most(training.groupBy("label").count(), MAX_CLASSES, "classes"))
-    if not sizes:
-        return scored.withColumn("prediction", F.lit(None).cast(training.schema["label"].dataType))
-    bins = TREE_BINS if sum(sizes.values()) <= MAX_LEAVES else int(MAX_LEAVES ** (1 / width))
-    tree = DecisionTreeClassifier(
-        impurity="gini", maxDepth=DEEPEST_TREE, maxBins=max(2, min(bins, TREE_BINS)), seed=seed
-    )
-    labels = F.lit(sorted(sizes))
-    numbered = training.withColumn("label", F.array_position(labels, F.col("label")) - 1)
-    model = _fit(tree, with_features, numbered, classes=max(2, len(sizes)))
-    prediction = labels[F.col("prediction").cast("int")].alias("prediction")
-    return model.transform(_with_vector(with_features(scored))).select(*scored.columns, prediction)
-
-
-def _fit(
-    estimator: Estimator, with_features: Featuriser, training: DataFrame, classes: int
-) -> Model | None:
-    # Declaring the classes spares MLlib a pass to count them, and covers rows of one class only.
-    metadata = {"ml_attr": {"type": "nominal", "num_vals": classes}}
-    label = F.col("label").cast("double").alias("label", metadata=metadata)
     with cached(training.groupBy(*training.columns).agg(F.count("*").alias("weight"))) as distinct:
-        count = distinct.count()
-        if count == 0:
-            return None
-        examples = _with_vector(with_features(_in_fixed_order(distinct, count)))
-        weighted = estimator.copy().setFeaturesCol("_vector").setWeightCol("weight")
-        return weighted.fit(examples.select("_vector", label, "weight"))
-
-
-def _with_vector(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_vector", array_to_vector("features"))
-
-
-def _in_fixed_order(rows: DataFrame, count: int) -> DataFrame:
-    """Sort the rows of each task, since MLlib samples by position to choose a tree's thresholds."""
-    if count <= SMALL_TABLE_ROWS:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        rows = rows.repartition(min(count // ROWS_PER_TASK + 1, cores), *rows.columns)
-    return rows.sortWithinPartitions(*rows.columns)
+        count, first = distinct.count(), with_features(distinct).first()
+        if count < 2:
+            return scored.withColumn("probability", F.lit(float(first.label) if count else 0.5))
+        width = len(first.features)
+        examples = with_features(distinct.coalesce(task_count(distinct, count * width)))
+        model = _fit(estimator, examples, width)
+    vectors = with_features(scored).withColumn("_vector", array_to_vector("features"))
+    probability = vector_to_array("probability")[1].alias("probability")
+    return model.transform(vectors).select(*scored.columns, probability)
+
+
+def _fit(estimator: Estimator, examples: DataFrame, width: int) -> Model:
+    # Declaring the classes spares MLlib a pass to count them, and covers rows of one class only.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    kind = "binary" if needs_indicators(estimator) else "numeric"
+    entries = {"ml_attr": {"num_attrs": width, "attrs": {kind: [{"idx": n} for n in range(width)]}}}
+    columns = [
+        array_to_vector("features").alias("_vector", metadata=entries),
+        F.col("label").cast("double").alias("label", metadata=classes),
+    ]
+    weighted = estimator.copy().setFeaturesCol("_vector").setWeightCol("weight")
+    return weighted.fit(examples.select(*columns, "weight"))

@@ -4,13 +4,11 @@ Executors sum the gradients of their rows; the sums give the same step as one ma
 """
 
 import math
-import operator
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,18 +16,10 @@ from tallyfold.learning import passes
 from tallyfold.learning.blocks import Blocks, task_count
 from tallyfold.learning.network import Layers, Regulariser, loss_sums
 from tallyfold.operators.sampling import shuffle_key
-from tallyfold.sources.folders import child, temporary_folder
-from tallyfold.sources.output import write_table
+from tallyfold.sources.folders import child, exists, temporary_folder
 
 FIRST_DECAY, SECOND_DECAY, EPSILON = 0.9, 0.999, 1e-7
 
-# A small table is gone through several times, so that a batch has about this many rows or more.
-MIN_BATCH_ROWS = 256
-# A leg is the part of a training that one Spark job covers: a single step, unless batches are too
-# small to divide between tasks. A leg then has several steps, on a bounded number of rows.
-MAX_LEG_STEPS = 20
-MAX_LEG_ROWS = 100_000
-
 
 class BatchScore(NamedTuple):
     """How a network did on a batch before it took a step on it; the loss is without penalties."""
@@ -93,76 +83,64 @@ def train_on_all(blocks: Blocks, networks: Sequence[Adam], steps: int, rate: flo
 
 
 def train_on_batches(
-    rows: DataFrame, row_count: int, networks: Sequence[Adam], rates: Sequence[float], seed: int
+    rows: DataFrame,
+    row_count: int,
+    networks: Sequence[Adam],
+    rates: Sequence[float],
+    batch_rows: int,
+    seed: int,
 ) -> list[Adam]:
     """Take one step per rate, on shuffled batches that together cover every row.
 
-    ``rows`` has ``id``, ``label`` and ``features``. They are shuffled once into a stored table with
-    a folder per leg of the training, so that all steps together read each batch a single time.
+    ``rows`` has ``id``, ``label`` and ``features``. They are used for the fewest whole epochs that
+    give the batches ``batch_rows`` rows on average. One shuffle stores them with a folder per step
+    and a file per task, so every step is spread over tasks and reads only its own batch.
     """
+    if batch_rows < 1:
+        raise ValueError("a batch needs at least one row")
     if not row_count or not rates:
         return list(networks)
-    steps, width = len(rates), networks[0].width
-    epochs = math.ceil(steps * MIN_BATCH_ROWS / row_count)
-    batch_rows = math.ceil(row_count * epochs / steps)
-    leg_steps = max(1, min(MAX_LEG_STEPS, MAX_LEG_ROWS // batch_rows))
-    tasks = task_count(rows, batch_rows * width) if leg_steps == 1 else 1
-    shuffled = _into_batches(rows, steps, epochs, leg_steps, tasks, seed)
-
-    with temporary_folder(rows.sparkSession) as folder:
-        batches = write_table(shuffled, child(folder, "batches"), ["leg"])
-        for leg, start in enumerate(range(0, steps, leg_steps)):
-            leg_rows = batches.where(F.col("leg") == leg).drop("leg")
-            leg_rates = dict(enumerate(rates[start : start + leg_steps], start))
-            if leg_steps == 1:
-                step_sums = [_measure_shared(leg_rows, tasks, networks)]
+    spark, steps, width = rows.sparkSession, len(rates), networks[0].width
+    epochs = math.ceil(steps * batch_rows / row_count)
+    tasks = task_count(rows, math.ceil(row_count * epochs / steps) * width)
+    shuffled = _into_batches(rows, steps, epochs, tasks, seed)
+    reader = spark.read.schema(shuffled.drop("step", "share").schema)
+    reader = reader.option("recursiveFileLookup", True)
+
+    with temporary_folder(spark) as folder:
+        shuffled.write.partitionBy("step", "share").parquet(child(folder, "batches"))
+        for step, rate in enumerate(rates):
+            if exists(spark, batch := child(folder, "batches", f"step={step}")):
+                sums = _measure_batch(reader.parquet(batch), tasks, networks)
             else:
-                step_sums = _measure_consecutive(leg_rows, networks, leg_rates)
-            for sums, rate in zip(step_sums, leg_rates.values(), strict=True):
-                networks = _step_each(networks, sums, rate)
+                sums = _loss_summer(networks)(np.zeros((0, width)), np.zeros(0))
+            networks = _step_each(networks, sums, rate)
     return list(networks)
 
 
-def _into_batches(
-    rows: DataFrame, steps: int, epochs: int, leg_steps: int, tasks: int, seed: int
-) -> DataFrame:
+def _into_batches(rows: DataFrame, steps: int, epochs: int, tasks: int, seed: int) -> DataFrame:
     """Lay the shuffled epochs end to end and cut them into ``steps`` batches of similar size."""
     place = F.col("epoch") * steps + F.pmod("key", F.lit(steps))
     batched = (
         rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1).cast("bigint"))))
         .withColumn("key", shuffle_key("id", seed, F.col("epoch")))
         .withColumn("step", F.floor(place / epochs).cast("int"))
-        .withColumn("leg", F.floor(F.col("step") / leg_steps).cast("int"))
+        .withColumn("share", F.pmod(F.shiftright("key", 32), F.lit(tasks)))
     )
-    share = F.pmod(F.shiftright("key", 32), F.lit(tasks))
-    ordered = batched.repartition("leg", share).sortWithinPartitions("leg", "step", "key")
-    return ordered.select("leg", "step", "label", "features")
+    ordered = batched.repartition("step", "share").sortWithinPartitions("step", "share", "key")
+    return ordered.select("step", "share", "label", "features")
 
 
-def _measure_shared(batch: DataFrame, tasks: int, networks: Sequence[Adam]) -> np.ndarray:
-    """Return the sums of one batch that is spread over many tasks."""
+def _measure_batch(batch: DataFrame, tasks: int, networks: Sequence[Adam]) -> np.ndarray:
+    sums_of, width = _loss_summer(networks), networks[0].width
 
     def measure(parts: passes.Batches) -> Iterator[np.ndarray]:
-        return (_arrow_sums(networks, part) for part in parts)
+        for part in parts:
+            yield sums_of(passes.as_matrix(part["features"], width), part["label"].to_numpy())
 
     return passes.reduce_batches(batch, tasks, measure, np.add)
 
 
-def _measure_consecutive(
-    leg: DataFrame, networks: Sequence[Adam], rates: dict[int, float]
-) -> list[np.ndarray]:
-    """Return the sums of each batch of a short leg; its task steps a copy of the networks along."""
-
-    def measure(parts: passes.Batches) -> Iterator[list[np.ndarray]]:
-        rows, current = pa.concat_batches(parts), networks
-        for step, rate in rates.items():
-            sums = _arrow_sums(current, rows.filter(rows["step"].to_numpy() == step))
-            current = _step_each(current, sums, rate)
-            yield [sums]
-
-    return passes.reduce_batches(leg, 1, measure, operator.concat)
-
-
 def _step_each(networks: Sequence[Adam], sums: np.ndarray, rate: float) -> list[Adam]:
     return [network.stepped(own, rate) for network, own in zip(networks, sums, strict=True)]
 
@@ -171,8 +149,3 @@ def _loss_summer(networks: Sequence[Adam]) -> Callable[[np.ndarray, np.ndarray],
     """Return a function of inputs and labels that carries no optimiser state to the executors."""
     lean = [(network.layers, network.regulariser) for network in networks]
     return lambda inputs, labels: np.array([loss_sums(*entry, inputs, labels) for entry in lean])
-
-
-def _arrow_sums(networks: Sequence[Adam], rows: pa.RecordBatch) -> np.ndarray:
-    inputs = passes.as_matrix(rows["features"], networks[0].width)
-    return _loss_summer(networks)(inputs, rows["label"].to_numpy())

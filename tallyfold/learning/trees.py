@@ -1,9 +1,9 @@
 """Classification trees with limits on leaves and node sizes, any number of them per pass.
 
 Trees grow level by level from histograms (Panda et al., 2009). Features are cut into quantile bins
-once. In a pass, executors count the classes per open node, feature and bin; the counts are shuffled
-by node, and only each node's best cut is collected. Trees that reach the same node of the same
-training rows share its histogram.
+once per layout of folds, by its training rows. In a pass, executors count the classes per open
+node, feature and bin; the counts are shuffled by node, and only each node's best cut is collected.
+Trees that reach the same node of the same training rows share its histogram.
 """
 
 import heapq
@@ -16,13 +16,14 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tallyfold.learning.bin_edges import bin_edges
 from tallyfold.learning.blocks import Block, Blocks, Split
 from tallyfold.learning.models import LEAF, Node, TreeModel
 from tallyfold.learning.passes import Keyed
 
 CRITERIA = ("gini", "entropy")
+SPLITTERS = ("best", "random")
 DEFAULT_BINS = 32
-QUANTILE_POINTS = 512
 # Bounds the counters that a task holds in one pass; further nodes wait for the next pass.
 MAX_COUNTERS = 32_000_000
 
@@ -35,7 +36,8 @@ ClassCounts = tuple[int, int]
 class TreeSetting:
     """Limits of a tree. Shares are of the training rows; ``None`` means no limit.
 
-    With ``max_leaves``, the cuts that reduce impurity most are made first.
+    With ``max_leaves``, the cuts that reduce impurity most are made first. The ``random`` splitter
+    tries one threshold per feature, drawn uniformly over the node's range and moved to a bin edge.
     """
 
     criterion: str = "gini"
@@ -43,10 +45,11 @@ class TreeSetting:
     max_leaves: int | None = None
     min_split_share: float = 0.0
     min_leaf_share: float = 0.0
+    splitter: str = "best"
 
     def __post_init__(self) -> None:
-        if self.criterion not in CRITERIA:
-            raise ValueError(f"the criterion must be one of {CRITERIA}")
+        if self.criterion not in CRITERIA or self.splitter not in SPLITTERS:
+            raise ValueError(f"the criterion must be in {CRITERIA} and the splitter in {SPLITTERS}")
 
 
 class _Cut(NamedTuple):
@@ -71,6 +74,7 @@ class _Growth:
         self.setting, self.split, self.root = setting, split, root
         self.min_leaf = max(1, math.ceil(setting.min_leaf_share * sum(root)))
         self.min_split = max(2 * self.min_leaf, math.ceil(setting.min_split_share * sum(root)))
+        self.rule = (setting.criterion, setting.splitter, self.min_leaf)
         self.measured: dict[Path, _Cut | None] = {}
 
     def expand(self) -> tuple[dict[Path, _Cut], list[Path]]:
@@ -114,96 +118,85 @@ class _Growth:
 
 
 class TreeTrainer:
-    """Fits trees on the splits of some blocks. Bin edges come from the features, never a label."""
+    """Fits trees on the splits of some blocks. The rows that a layout holds out affect nothing."""
 
     def __init__(self, blocks: Blocks, bins: int = DEFAULT_BINS) -> None:
         if not 2 <= bins <= 256:
             raise ValueError("a feature needs 2 to 256 bins")
-        _, points = blocks.total(_quantile_points, _merge_quantile_points)
-        self._bins = bins
-        self._edges = points[:, np.arange(1, bins) * QUANTILE_POINTS // bins]
+        self._edges = bin_edges(blocks, [Split(layout) for layout in range(blocks.layouts)], bins)
         self._binned = blocks.with_features(partial(_to_bins, self._edges))
 
     def fit(self, trials: Sequence[tuple[TreeSetting, Split]]) -> list[TreeModel]:
         """Return one tree for each setting and split."""
         roots = self._binned.class_counts([split for _, split in trials]).tolist()
         trees = [_Growth(*trial, tuple(root)) for trial, root in zip(trials, roots, strict=True)]
-        nodes_per_pass = max(1, MAX_COUNTERS // (self._binned.width * self._bins * 2))
+        nodes_per_pass = max(1, MAX_COUNTERS // (self._edges[0].size * 2))
         while True:
             waiting: dict[tuple[Split, Path], list[_Growth]] = defaultdict(list)
             for tree in trees:
                 for path in tree.expand()[1]:
                     waiting[tree.split, path].append(tree)
             if not waiting:
-                return [tree.model(self._edges) for tree in trees]
+                return [tree.model(self._edges[tree.split.layout]) for tree in trees]
 
             nodes = list(waiting)[:nodes_per_pass]
-            rules = [[(t.setting.criterion, t.min_leaf) for t in waiting[node]] for node in nodes]
+            rules = [[tree.rule for tree in waiting[node]] for node in nodes]
             best = self._binned.count_by_key(
-                partial(_histograms, nodes, self._bins), partial(_best_cuts, rules)
+                partial(_histograms, nodes, *self._edges.shape[1:]),
+                partial(_best_cuts, nodes, rules, self._edges),
             )
             for index, (split, path) in enumerate(nodes):
                 for tree, cut in zip(waiting[split, path], best[index], strict=True):
                     tree.measured[path] = cut and _Cut(*cut)
 
 
-def _quantile_points(block: Block) -> tuple[int, np.ndarray]:
-    """Summarise each feature by values at evenly spaced ranks."""
-    rows, width = block.features.shape
-    if not rows:
-        return 0, np.zeros((width, QUANTILE_POINTS))
-    ranks = ((np.arange(QUANTILE_POINTS) + 0.5) * rows / QUANTILE_POINTS).astype(int)
-    return rows, np.sort(block.features.T, axis=1)[:, ranks]
-
-
-def _merge_quantile_points(*summaries: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
-    rows = sum(count for count, _ in summaries)
-    points = np.hstack([values for _, values in summaries])
-    order = np.argsort(points, axis=1, kind="stable")
-    reach = np.repeat([count for count, _ in summaries], QUANTILE_POINTS)[order].cumsum(axis=1)
-    ranks = (np.arange(QUANTILE_POINTS) + 0.5) * rows
-    picks = [by_value[np.searchsorted(upto, ranks)] for by_value, upto in zip(order, reach)]
-    return rows, np.take_along_axis(points, np.array(picks), axis=1)
-
-
 def _to_bins(edges: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Replace values by bins, such that a value up to edge ``b`` has a bin up to ``b``."""
-    columns = [np.searchsorted(*pair) for pair in zip(edges, features.T, strict=True)]
-    return np.ascontiguousarray(np.array(columns, np.uint8).T)
+    """Return bins by row, layout and feature; a value up to edge ``b`` has a bin up to ``b``."""
+    bins = [list(map(np.searchsorted, layout[:, :-1], features.T)) for layout in edges]
+    return np.ascontiguousarray(np.array(bins, np.uint8).transpose(2, 0, 1))
 
 
-def _histograms(nodes: Sequence[tuple[Split, Path]], bins: int, block: Block) -> Keyed:
+def _histograms(nodes: Sequence[tuple[Split, Path]], width: int, bins: int, block: Block) -> Keyed:
     """Yield, for each node that the block's rows reach, their counts by class, bin and feature."""
-    width = block.features.shape[1]
-    class_and_bin = block.labels.astype(int)[:, None] * bins + block.features
-    counters = class_and_bin * width + np.arange(width)
+
+    @cache
+    def counters(layout: int) -> np.ndarray:
+        class_and_bin = block.labels.astype(int)[:, None] * bins + block.features[:, layout]
+        return class_and_bin * width + np.arange(width)
 
     @cache
     def rows_at(split: Split, path: Path) -> np.ndarray:
         if not path:
             return np.flatnonzero(split.trains(block))
         rows, (feature, last_left_bin, goes_left) = rows_at(split, path[:-1]), path[-1]
-        return rows[(block.features[rows, feature] <= last_left_bin) == goes_left]
+        return rows[(block.features[rows, split.layout, feature] <= last_left_bin) == goes_left]
 
-    for index, node in enumerate(nodes):
-        if len(rows := rows_at(*node)):
-            counts = np.bincount(counters[rows].ravel(), minlength=2 * bins * width)
+    for index, (split, path) in enumerate(nodes):
+        if len(rows := rows_at(split, path)):
+            counts = np.bincount(counters(split.layout)[rows].ravel(), minlength=2 * bins * width)
             yield index, counts.astype(np.min_scalar_type(len(rows))).reshape(2, bins, width)
 
 
-def _best_cuts(rules: Sequence[list], node: int, histogram: np.ndarray) -> list[tuple | None]:
-    """Return a node's best cut under each of its rules of criterion and smallest leaf."""
+def _best_cuts(
+    nodes: Sequence[tuple[Split, Path]],
+    rules: Sequence[list],
+    edges: np.ndarray,
+    node: int,
+    histogram: np.ndarray,
+) -> list[tuple | None]:
+    """Return a node's best cut under each of its rules of criterion, splitter and smallest leaf."""
     running = histogram.cumsum(axis=1, dtype=np.int64)
     whole, left = running[:, -1:, :1], running[:, :-1]
     right = whole - left
     smaller = np.minimum(left.sum(axis=0), right.sum(axis=0))
     gains = {
         name: _impurity(name, whole) - _impurity(name, left) - _impurity(name, right)
-        for name in {criterion for criterion, _ in rules[node]}
+        for name in {criterion for criterion, _, _ in rules[node]}
     }
-    cuts = []
-    for criterion, min_leaf in rules[node]:
-        allowed = np.where(smaller >= min_leaf, gains[criterion], -1.0)
+    cuts, (split, path) = [], nodes[node]
+    for criterion, splitter, min_leaf in rules[node]:
+        tried = splitter == "best" or _drawn_cuts(histogram, edges[split.layout], path)
+        allowed = np.where(tried & (smaller >= min_leaf), gains[criterion], -1.0)
         last_left_bin, feature = map(int, np.unravel_index(allowed.argmax(), allowed.shape))
         sides = [tuple(side[:, last_left_bin, feature].tolist()) for side in (left, right)]
         gain = float(allowed[last_left_bin, feature])
@@ -211,6 +204,14 @@ def _best_cuts(rules: Sequence[list], node: int, histogram: np.ndarray) -> list[
     return cuts
 
 
+def _drawn_cuts(histogram: np.ndarray, edges: np.ndarray, path: Path) -> np.ndarray:
+    """Mark one cut per feature, by bin and feature. The draw depends on the node's path alone."""
+    filled = np.where(histogram.any(axis=0), edges.T, np.nan)
+    random = np.random.default_rng([len(path), *(int(part) for step in path for part in step)])
+    drawn = random.uniform(np.nanmin(filled, axis=0), np.nanmax(filled, axis=0))
+    return (edges.T[:-1] <= drawn) & (drawn < edges.T[1:])
+
+
 def _impurity(criterion: str, counts: np.ndarray) -> np.ndarray:
     """Return impurity times rows, from counts whose first axis is the class."""
     counts = counts.astype(float)

@@ -16,8 +16,10 @@ from tallyfold.functions.values import position_in, quoted, total
 from tallyfold.small_tables import collect_at_most
 
 UNKNOWN_CODE = -1
-# A model or a dense vector with more categories than this is a mistake, such as an id column.
-MAX_MODEL_CATEGORIES = 10_000
+# A dense vector with more categories than this is usually a mistake, such as an id column.
+MAX_ONE_HOT_CATEGORIES = 10_000
+# A model is saved as a single row, which has no room for more categories than this.
+MAX_SAVED_CATEGORIES = 50_000_000
 
 Categories = Mapping[str, Sequence[str | None]]
 
@@ -65,9 +67,11 @@ def with_codes(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -
     return rows.fillna(UNKNOWN_CODE, [f"{name}_code" for name in columns])
 
 
-def category_lists(vocabulary: DataFrame, columns: Sequence[str]) -> Categories:
+def category_lists(
+    vocabulary: DataFrame, columns: Sequence[str], max_categories: int = MAX_SAVED_CATEGORIES
+) -> Categories:
     """Fetch a vocabulary that becomes part of a model, as each column's values in code order."""
-    entries = collect_at_most(vocabulary, MAX_MODEL_CATEGORIES, "categories in a model")
+    entries = collect_at_most(vocabulary, max_categories, "categories in a model")
     entries.sort(key=lambda entry: entry.code)
     return {name: [e.category for e in entries if e.column_name == name] for name in columns}
 

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.catalog import job
+from tallyfold.functions.vectors import assemble
 from tallyfold.learning import mllib
+from tallyfold.learning.bin_edges import bin_edges
+from tallyfold.learning.blocks import Blocks, Split
 from tallyfold.operators import metrics
-from tallyfold.operators.encoding import Categories, with_one_hot
+from tallyfold.operators.encoding import MAX_ONE_HOT_CATEGORIES, Categories, with_one_hot
 from tallyfold.plans.passengers.features import learn_one_hot
-from tallyfold.plans.passengers.networks import train_networks
-from tallyfold.plans.passengers.saved_networks import STEPS, score_passengers
+from tallyfold.plans.passengers.networks import Recipe, train_networks
+from tallyfold.plans.passengers.saved_networks import score_passengers
 from tallyfold.plans.passengers.table import (
     CONTINUOUS_COLUMNS,
     INPUT_COLUMNS,
@@ -30,15 +33,22 @@ LINEAR_STEPS = 100
 BOOSTING_STEPS = 10
 BOOSTING_DEPTH = 3
 BOOSTING_RATE = 0.3
+BOOSTING_BINS = 32
 
 
 @job
 def linear_survival_classifier(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, *, steps: int = LINEAR_STEPS
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    steps: int = LINEAR_STEPS,
+    max_categories: int = MAX_ONE_HOT_CATEGORIES,
 ) -> DataFrame:
     """Fit a logistic model, score the usable evaluation passengers, and report its accuracy."""
     out = Output(spark, output, "linear_survival_classifier")
-    return _classify(mllib.logistic_regression(steps), read_passengers(spark, inputs), out)
+    model = mllib.logistic_regression(steps)
+    return _classify(model, read_passengers(spark, inputs), max_categories, out)
 
 
 @job
@@ -51,27 +61,34 @@ def boosted_survival_trees(
     depth: int = BOOSTING_DEPTH,
     rate: float = BOOSTING_RATE,
     seed: int = SEED,
+    max_categories: int = MAX_ONE_HOT_CATEGORIES,
 ) -> DataFrame:
     """Fit boosted trees, score the usable evaluation passengers, and report their accuracy."""
     trees = mllib.boosted_trees(steps, depth, rate, seed)
     out = Output(spark, output, "boosted_survival_trees")
-    return _classify(trees, read_passengers(spark, inputs), out)
+    return _classify(trees, read_passengers(spark, inputs), max_categories, out)
 
 
 @job
 def compare_classifiers(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, *, seed: int = SEED
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    seed: int = SEED,
+    max_categories: int = MAX_ONE_HOT_CATEGORIES,
 ) -> DataFrame:
     """Compare a linear model, boosted trees and a network with always answering the majority.
 
     The three are trained side by side, and each one's predictions are written.
     """
     passengers, out = read_passengers(spark, inputs), Output(spark, output, "compare_classifiers")
-    one_hot = partial(_fit_and_score, passengers, learn_one_hot(passengers.train, out))
+    categories = learn_one_hot(passengers.train, out, max_categories)
+    one_hot = partial(_fit_and_score, passengers, categories)
     trees = mllib.boosted_trees(BOOSTING_STEPS, BOOSTING_DEPTH, BOOSTING_RATE, seed)
 
     def network() -> DataFrame:
-        networks = train_networks(passengers.train, ["plain"], STEPS, seed).networks()
+        networks = train_networks(passengers.train, ["plain"], Recipe(seed=seed)).networks()
         return score_passengers(usable(passengers.evaluation), networks)
 
     scorers = {
@@ -100,16 +117,38 @@ def _fit_and_score(
 ) -> DataFrame:
     training = usable(passengers.train).select(*INPUT_COLUMNS, F.col("survived").alias("label"))
     with_features = partial(with_one_hot, categories=categories, numeric=CONTINUOUS_COLUMNS)
+    if mllib.needs_indicators(estimator):
+        with_features = _indicator_features(usable(passengers.train), categories)
     return mllib.with_probability(estimator, with_features, training, usable(passengers.evaluation))
 
 
+def _indicator_features(train: DataFrame, categories: Categories) -> mllib.Featuriser:
+    """Spell each number as whether it exceeds each of its training quantiles.
+
+    A tree that splits on such an indicator cuts the number at that threshold.
+    """
+    rows = train.select("passenger_id", "survived", assemble(CONTINUOUS_COLUMNS))
+    rows = rows.toDF("id", "label", "features")
+    with Blocks.pack(rows, len(CONTINUOUS_COLUMNS), rows.count()) as blocks:
+        (edges,) = bin_edges(blocks, [Split()], BOOSTING_BINS)
+    above = {
+        f"{name}_above_{number}": (F.col(name) > edge).cast("double")
+        for name, own in zip(CONTINUOUS_COLUMNS, edges.tolist(), strict=True)
+        for number, edge in enumerate(sorted(set(own[:-1])))
+    }
+    return lambda rows: with_one_hot(rows.withColumns(above), categories, list(above))
+
+
 def _predictions(scores: DataFrame) -> DataFrame:
     prediction = metrics.decision(F.col("probability")).alias("prediction")
     return scores.select("passenger_id", "survived", "probability", prediction)
 
 
-def _classify(estimator: Estimator, passengers: Passengers, out: Output) -> DataFrame:
-    scores = _fit_and_score(passengers, learn_one_hot(passengers.train, out), estimator)
+def _classify(
+    estimator: Estimator, passengers: Passengers, max_categories: int, out: Output
+) -> DataFrame:
+    categories = learn_one_hot(passengers.train, out, max_categories)
+    scores = _fit_and_score(passengers, categories, estimator)
     predictions, label = out.table("predictions", _predictions(scores)), F.col("survived")
     out.report(
         "evaluation",

@@ -19,10 +19,10 @@ from tallyfold.sources.schemas import PASSENGERS_TRAIN
 from tallyfold.sources.tables import Inputs, read_table
 
 
-def learn_one_hot(train: DataFrame, out: Output) -> encoding.Categories:
+def learn_one_hot(train: DataFrame, out: Output, max_categories: int) -> encoding.Categories:
     """List each one-hot column's values as first seen, and save them with their positions."""
     vocabulary = encoding.first_seen_vocabulary(train, ONE_HOT_COLUMNS, "passenger_id")
-    categories = encoding.category_lists(vocabulary, ONE_HOT_COLUMNS)
+    categories = encoding.category_lists(vocabulary, ONE_HOT_COLUMNS, max_categories)
     entries = [(name, value) for name, values in categories.items() for value in values]
     positions = [(position, *entry) for position, entry in enumerate(entries)]
     schema = "position int, column_name string, category string"
@@ -68,10 +68,16 @@ def survival_by_category(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 @job
-def one_hot_features(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+def one_hot_features(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    max_categories: int = encoding.MAX_ONE_HOT_CATEGORIES,
+) -> DataFrame:
     """Build every passenger's vector of one-hot columns, age and fare, and save its layout."""
-    passengers = read_passengers(spark, inputs)
-    categories = learn_one_hot(passengers.train, Output(spark, output, "one_hot_features"))
+    passengers, out = read_passengers(spark, inputs), Output(spark, output, "one_hot_features")
+    categories = learn_one_hot(passengers.train, out, max_categories)
     vectors = encoding.with_one_hot(passengers.stacked(), categories, CONTINUOUS_COLUMNS)
     return vectors.select("dataset", "passenger_id", "features", "unseen_columns")
 

@@ -1,4 +1,4 @@
-"""Survival networks trained from scratch: two hidden layers of ten units, under five regularisers.
+"""Survival networks trained from scratch under five regularisers; by default two layers of ten.
 
 Text is coded by the sorted training values and all inputs are standardised. Training takes Adam
 steps on shuffled batches that together cover every usable passenger, at a falling rate.
@@ -39,10 +39,20 @@ from tallyfold.sources.output import Output
 from tallyfold.sources.schemas import PASSENGERS_TRAIN
 from tallyfold.sources.tables import Inputs, read_table
 
-LAYER_SIZES = (len(INPUT_COLUMNS), 10, 10, 1)
+HIDDEN_UNITS = (10, 10)
+BATCH_ROWS = 256
 FIRST_RATE, LAST_RATE = 0.03, 0.001
 
 
+class Recipe(NamedTuple):
+    """How to train. Batches exceed ``batch_rows`` if the steps could not else cover every row."""
+
+    steps: int = STEPS
+    batch_rows: int = BATCH_ROWS
+    hidden_units: Sequence[int] = HIDDEN_UNITS
+    seed: int = SEED
+
+
 class Training(NamedTuple):
     """Trained networks by variant, and how their inputs were coded and scaled."""
 
@@ -59,18 +69,20 @@ class Training(NamedTuple):
         ]
 
 
-def train_networks(train: DataFrame, variants: Sequence[str], steps: int, seed: int) -> Training:
+def train_networks(train: DataFrame, variants: Sequence[str], recipe: Recipe) -> Training:
     """Train some variants together, from the same first weights and on the same batches."""
     vocabulary = encoding.sorted_vocabulary(train, TEXT_COLUMNS)
     categories = encoding.category_lists(vocabulary, TEXT_COLUMNS)
     rows = training_rows(train, categories)
     scaling = encoding.fit_scaling(rows, "features", len(INPUT_COLUMNS))
+    layers = initial_layers((len(INPUT_COLUMNS), *recipe.hidden_units, 1), recipe.seed)
     trained = train_on_batches(
         rows.withColumn("features", scaling.apply(F.col("features"))),
         scaling.rows,
-        [Adam.start(initial_layers(LAYER_SIZES, seed), VARIANTS[variant]) for variant in variants],
-        np.linspace(FIRST_RATE, LAST_RATE, steps).tolist(),
-        seed,
+        [Adam.start(layers, VARIANTS[variant]) for variant in variants],
+        np.linspace(FIRST_RATE, LAST_RATE, recipe.steps).tolist(),
+        recipe.batch_rows,
+        recipe.seed,
     )
     return Training(dict(zip(variants, trained, strict=True)), categories, scaling)
 
@@ -82,6 +94,8 @@ def survival_network_job(
     output: str | None = None,
     *,
     steps: int = STEPS,
+    batch_rows: int = BATCH_ROWS,
+    hidden_units: Sequence[int] = HIDDEN_UNITS,
     seed: int = SEED,
 ) -> DataFrame:
     """Train the plain network, and show each evaluation passenger's prediction and outcome.
@@ -89,7 +103,8 @@ def survival_network_job(
     The job writes the network and the predictions, and reports inputs, loss and accuracy.
     """
     out = Output(spark, output, "survival_network_job")
-    scores, _ = _train_and_evaluate(read_passengers(spark, inputs), ["plain"], steps, seed, out)
+    recipe = Recipe(steps, batch_rows, hidden_units, seed)
+    scores, _ = _train_and_evaluate(read_passengers(spark, inputs), ["plain"], recipe, out)
     return scores.drop("variant", "survived")
 
 
@@ -100,6 +115,8 @@ def compare_regularisers(
     output: str | None = None,
     *,
     steps: int = STEPS,
+    batch_rows: int = BATCH_ROWS,
+    hidden_units: Sequence[int] = HIDDEN_UNITS,
     seed: int = SEED,
 ) -> DataFrame:
     """Train the network under each regulariser, and compare evaluation loss and accuracy.
@@ -107,42 +124,63 @@ def compare_regularisers(
     The job writes the networks, and every variant's predictions beside the actual outcomes.
     """
     out = Output(spark, output, "compare_regularisers")
-    _, figures = _train_and_evaluate(read_passengers(spark, inputs), [*VARIANTS], steps, seed, out)
+    recipe = Recipe(steps, batch_rows, hidden_units, seed)
+    _, figures = _train_and_evaluate(read_passengers(spark, inputs), [*VARIANTS], recipe, out)
     return figures.select("variant", "eval_rows", F.col("log_loss").alias("loss"), "accuracy")
 
 
 @job
 def penalised_network_weights(
-    spark: SparkSession, inputs: Inputs, *, steps: int = STEPS, seed: int = SEED
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    steps: int = STEPS,
+    batch_rows: int = BATCH_ROWS,
+    hidden_units: Sequence[int] = HIDDEN_UNITS,
+    seed: int = SEED,
 ) -> DataFrame:
     """List the weights, over standardised inputs, that the L1 and the L2 penalty leave."""
-    return _weights(spark, inputs, ["l1", "l2"], steps, seed)
+    return _weights(spark, inputs, ["l1", "l2"], Recipe(steps, batch_rows, hidden_units, seed))
 
 
 @job
 def max_norm_network_weights(
-    spark: SparkSession, inputs: Inputs, *, steps: int = STEPS, seed: int = SEED
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    steps: int = STEPS,
+    batch_rows: int = BATCH_ROWS,
+    hidden_units: Sequence[int] = HIDDEN_UNITS,
+    seed: int = SEED,
 ) -> DataFrame:
     """List the weights, over standardised inputs, under a norm cap alone and with an L2 penalty."""
-    return _weights(spark, inputs, ["max_norm", "max_norm_l2"], steps, seed)
+    recipe = Recipe(steps, batch_rows, hidden_units, seed)
+    return _weights(spark, inputs, ["max_norm", "max_norm_l2"], recipe)
 
 
 @job
 def network_training_history(
-    spark: SparkSession, inputs: Inputs, *, steps: int = STEPS, seed: int = SEED
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    steps: int = STEPS,
+    batch_rows: int = BATCH_ROWS,
+    hidden_units: Sequence[int] = HIDDEN_UNITS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Show the plain network's learning curve: loss and accuracy on each batch before its step."""
-    training = train_networks(read_table(spark, inputs, PASSENGERS_TRAIN), ["plain"], steps, seed)
+    recipe = Recipe(steps, batch_rows, hidden_units, seed)
+    training = train_networks(read_table(spark, inputs, PASSENGERS_TRAIN), ["plain"], recipe)
     rows = [(step, *score) for step, score in enumerate(training.variants["plain"].history, 1)]
     return literal_table(spark, rows, "step int, batch_rows bigint, loss double, accuracy double")
 
 
 def _train_and_evaluate(
-    passengers: Passengers, variants: Sequence[str], steps: int, seed: int, out: Output
+    passengers: Passengers, variants: Sequence[str], recipe: Recipe, out: Output
 ) -> tuple[DataFrame, DataFrame]:
     networks, _ = concurrently(
         out.spark,
-        lambda: train_networks(passengers.train, variants, steps, seed).networks(),
+        lambda: train_networks(passengers.train, variants, recipe).networks(),
         lambda: report_inputs(passengers, out),
     )
     scores, _ = concurrently(
@@ -154,10 +192,10 @@ def _train_and_evaluate(
 
 
 def _weights(
-    spark: SparkSession, inputs: Inputs, variants: Sequence[str], steps: int, seed: int
+    spark: SparkSession, inputs: Inputs, variants: Sequence[str], recipe: Recipe
 ) -> DataFrame:
     """List weights by layer and unit, both from 1, and by input, where input 0 is the bias."""
-    training = train_networks(read_table(spark, inputs, PASSENGERS_TRAIN), variants, steps, seed)
+    training = train_networks(read_table(spark, inputs, PASSENGERS_TRAIN), variants, recipe)
     rows = [
         (variant, depth + 1, unit + 1, input_no, float(weight))
         for variant, adam in training.variants.items()

@@ -1,14 +1,19 @@
 """Trees that predict churn, each trained on a random half of its rows and tested on the other."""
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.catalog import job
 from tallyfold.functions.months import DEFAULT_PERIODS, Periods
 from tallyfold.functions.vectors import assemble
-from tallyfold.learning import mllib
+from tallyfold.learning.blocks import Blocks, Split
+from tallyfold.learning.full_trees import FullTree
+from tallyfold.learning.models import LEAF, TreeModel
+from tallyfold.learning.trees import TreeSetting, TreeTrainer
 from tallyfold.operators import metrics
 from tallyfold.operators.cleaning import complete_rows
 from tallyfold.operators.sampling import TRAIN, with_side
@@ -25,8 +30,10 @@ INVOICE_FEATURES = ("invoice", "value_m", "invoice_month", "customer_id")
 HISTORY_FEATURES = ("invoices", "gross_value", "idle_months")
 
 # A risk is a leaf's share of churners, so leaves have to be large enough to estimate one.
-RISK_TREE_DEPTH = 4
-RISK_LEAF_SHARE = 0.08
+RISK_TREE = TreeSetting(max_depth=4, min_leaf_share=0.08)
+RISK_TREE_BINS = 128
+
+log = logging.getLogger(__name__)
 
 
 def buying_history(lines: DataFrame, periods: Periods) -> DataFrame:
@@ -74,14 +81,17 @@ def churn_model(
     """Fit an unpruned tree for the churn of labelled invoices, and predict every complete one.
 
     The reported accuracy of each side shows how much of the fit is memory. A feature list that
-    holds the label is refused.
+    holds the label is refused. Invoices may be text, as in the table of ``churn_training_table``;
+    they then identify the rows but are no feature. The job writes the tree and the predictions.
     """
-    with_features = _assembler(features)
     out = Output(spark, output, "churn_model")
     invoices = _split_invoices(spark, inputs, test_share, seed)
-    training = _train_side(invoices, features)
-    scored = mllib.with_unpruned_prediction(with_features, len(features), training, invoices, seed)
-    predictions = out.table("predictions", scored.select("invoice", "churn", "side", "prediction"))
+    if dict(invoices.dtypes)["invoice"] == "string" and "invoice" in features:
+        log.info("the invoices are not all numbers, so they are left out of the features")
+        features = [name for name in features if name != "invoice"]
+    tree = FullTree.fit(_train_side(invoices, "invoice", features), len(features), out.path("tree"))
+    asked = invoices.select("invoice", "churn", "side", assemble(features).alias("features"))
+    predictions = out.table("predictions", tree.with_prediction(asked, "int"))
     out.report(
         "accuracy",
         predictions.groupBy("side").agg(
@@ -107,21 +117,33 @@ def churn_risk_from_history(
     out = Output(spark, output, "churn_risk_from_history")
     history = out.table("buying_history", buying_history(read_clean_lines(spark, inputs), periods))
     customers = with_side(history, "customer_id", test_share, seed)
-    tree = mllib.share_tree(RISK_TREE_DEPTH, RISK_LEAF_SHARE, seed)
-    training = _train_side(customers, HISTORY_FEATURES)
-    scored = mllib.with_probability(tree, _assembler(HISTORY_FEATURES), training, customers)
-    return scored.select(*history.columns, "side", F.col("probability").alias("risk"))
+    training = _train_side(customers, "customer_id", HISTORY_FEATURES)
+    with Blocks.pack(training, len(HISTORY_FEATURES), history.count()) as blocks:
+        (tree,) = TreeTrainer(blocks, RISK_TREE_BINS).fit([(RISK_TREE, Split())])
+    return customers.withColumn("risk", _leaf_share(tree, HISTORY_FEATURES))
 
 
 def _split_invoices(spark: SparkSession, inputs: Inputs, test_share: float, seed: int) -> DataFrame:
-    invoices = complete_rows(read_table(spark, inputs, LABELLED_INVOICES))
-    return with_side(invoices, "invoice", test_share, seed)
-
-
-def _train_side(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return rows.where(F.col("side") == TRAIN).select(*features, F.col("churn").alias("label"))
+    """Split the complete invoices. They are numbers if that changes none of them, and else text."""
+    as_text = replace(LABELLED_INVOICES, columns=LABELLED_INVOICES.columns | {"invoice": "string"})
+    invoices, number = read_table(spark, inputs, as_text), F.col("invoice").try_cast("bigint")
+    if invoices.where(~number.cast("string").eqNullSafe(F.col("invoice"))).isEmpty():
+        invoices = invoices.withColumn("invoice", number)
+    return with_side(complete_rows(invoices), "invoice", test_share, seed)
+
+
+def _train_side(rows: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
+    return rows.where(F.col("side") == TRAIN).select(
+        F.xxhash64(key).alias("id"),
+        F.col("churn").alias("label"),
+        assemble(features, label="churn").alias("features"),
+    )
 
 
-def _assembler(features: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    vector = assemble(features, label="churn")
-    return lambda rows: rows.withColumn("features", vector)
+def _leaf_share(tree: TreeModel, features: Sequence[str], position: int = 0) -> Column:
+    """Return the share of label 1 among the training rows of a row's leaf; one half without any."""
+    node, counts = tree.nodes[position], tree.class_counts[position]
+    if node.feature == LEAF:
+        return F.lit(counts[1] / sum(counts) if sum(counts) else 0.5)
+    left, right = (_leaf_share(tree, features, side) for side in (node.left_node, node.right_node))
+    return F.when(F.col(features[node.feature]) <= node.threshold, left).otherwise(right)

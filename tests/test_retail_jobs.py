@@ -1,11 +1,11 @@
 """What the retail jobs write, how they take parameters, and how they behave when run again."""
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tallyfold.functions.months import Periods
-from tallyfold.learning import mllib
 from tallyfold.plans.retail import (
     churn,
     churn_models,
@@ -18,7 +18,7 @@ from tallyfold.plans.retail import (
 )
 from tallyfold.sources import schemas
 from tests.awkward_tables import EXPORTS, LINES, RESENDS, line, resend
-from tests.support import assert_matches_sql, csv_lines, lift, put, rows_of
+from tests.support import assert_matches_sql, csv_lines, lift, put, rows_of, settings
 
 
 def test_ingest_splits_records_into_table_and_quarantine_once(spark, awkward_data, tmp_path):
@@ -140,13 +140,46 @@ def test_the_churn_tree_learns_from_the_train_side_only(spark, medium_data, tmp_
     assert rows_of(again.drop("churn")) == rows_of(result.drop("churn"))
 
 
-def test_the_churn_tree_stays_bounded_on_a_large_table(spark, medium_data, monkeypatch):
-    monkeypatch.setattr(mllib, "MAX_LEAVES", 1000)
-    monkeypatch.setattr(mllib, "SMALL_TABLE_ROWS", 0)
-    result = churn_models.churn_model(spark, medium_data).toPandas()
-    test, train = (side for _, side in result.groupby("side"))
-    assert lift(test.churn, test.prediction) >= 0.1
-    assert (test.churn == test.prediction).mean() < (train.churn == train.prediction).mean() < 0.99
+def many_invoices(random):
+    value, noise = random.lognormal(size=(2, 42_000))
+    labels = (value > noise).astype(int)
+    return [(n, value[n], n % 12 + 1, n % 997, labels[n]) for n in range(len(value))]
+
+
+def many_customers(random):
+    value, noise = random.lognormal(size=(2, 42_000))
+    visits = [(n, "01/12/2010 08:00") for n in range(len(value))]
+    visits += [(n, "01/09/2011 08:00") for n in np.flatnonzero(value > noise).tolist()]
+    return [
+        line(number, invoice=str(number), date=date, price=value[n], customer=n)
+        for number, (n, date) in enumerate(visits)
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "make_rows"),
+    [
+        (churn_models.churn_model, schemas.LABELLED_INVOICES, many_invoices),
+        (churn_models.churn_risk_from_history, schemas.RETAIL_LINES, many_customers),
+    ],
+)
+def test_churn_trees_do_not_depend_on_tasks(spark, tmp_path, monkeypatch, job, table, make_rows):
+    inputs = put(tmp_path, table, make_rows(np.random.default_rng(0)))
+    result = job(spark, inputs)
+    assert result.where("side = 'train'").count() > 20_000
+    expected = rows_of(result)
+    monkeypatch.setattr("tallyfold.learning.blocks.task_count", lambda *_: 7)
+    with settings(spark, {"spark.sql.shuffle.partitions": 11}):
+        assert rows_of(job(spark, inputs)) == expected
+
+
+def test_the_training_table_feeds_the_churn_model(spark, medium_data, tmp_path):
+    table = churn.churn_training_table(spark, medium_data, str(tmp_path)).dropna()
+    result = churn_models.churn_model(spark, str(tmp_path))
+    assert rows_of(result.select("invoice", "churn")) == rows_of(table.select("invoice", "churn"))
+    test, train = (side for _, side in result.toPandas().groupby("side"))
+    assert test.invoice.str.startswith("R").any() and len(test) - len(train) in (0, 1)
+    assert (train.churn == train.prediction).all() and test.prediction.notna().all()
 
 
 def test_the_churn_tree_predicts_whatever_labels_it_saw(spark, tmp_path):

@@ -7,7 +7,8 @@ import pytest
 from tallyfold.plans.passengers import classifiers, features, networks
 from tallyfold.plans.passengers.saved_networks import network_evaluation
 from tallyfold.plans.passengers.table import INPUT_COLUMNS, TEXT_COLUMNS
-from tests.support import assert_same_rows, csv_lines, rows_of
+from tallyfold.sources import schemas
+from tests.support import assert_same_rows, csv_lines, put, rows_of, settings
 
 PREDICTING_JOBS = [
     classifiers.linear_survival_classifier,
@@ -97,6 +98,36 @@ def test_training_on_no_rows_or_one_class_still_scores(spark, awkward_data, tmp_
     assert job(spark, inputs, steps=2).where("probability BETWEEN 0 AND 1").count() == 3
 
 
+def many_passengers(folder, count, decks):
+    random = np.random.default_rng(0)
+    age, fare, noise = random.uniform(1, 80, (3, count))
+    rows = [
+        (n, int(age[n] + noise[n] < fare[n] + 40), ("male", "female")[n % 2], age[n], n % 3, 0)
+        + (fare[n], "First", f"deck {n % decks}", "Port", "y")
+        for n in range(count)
+    ]
+    put(folder, schemas.PASSENGERS_EVAL, rows[::20])
+    return put(folder, schemas.PASSENGERS_TRAIN, rows)
+
+
+def test_boosted_trees_do_not_depend_on_tasks(spark, tmp_path, monkeypatch):
+    inputs = many_passengers(tmp_path, 25_000, decks=3)
+    expected = rows_of(classifiers.boosted_survival_trees(spark, inputs, steps=4))
+    monkeypatch.setattr("tallyfold.learning.mllib.task_count", lambda *_: 7)
+    many = {"spark.sql.shuffle.partitions": 7, "spark.sql.adaptive.enabled": False}
+    with settings(spark, many):
+        again = rows_of(classifiers.boosted_survival_trees(spark, inputs, steps=4))
+    assert_same_rows(again, expected)
+
+
+def test_networks_take_any_shape_and_more_categories_than_one_hot_vectors(spark, tmp_path):
+    inputs = many_passengers(tmp_path, 10_100, decks=10_100)
+    weights = networks.penalised_network_weights(spark, inputs, steps=2, hidden_units=[3])
+    assert weights.count() == 2 * (3 * 10 + 4)
+    with pytest.raises(ValueError, match="at most 500 categories"):
+        features.one_hot_features(spark, inputs, max_categories=500)
+
+
 def test_vocabularies_are_saved_for_later_scoring(spark, awkward_data, tmp_path):
     features.category_codes(spark, awkward_data, str(tmp_path))
     vocabulary = pd.read_parquet(tmp_path / "vocabulary")

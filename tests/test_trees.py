@@ -5,12 +5,14 @@ import math
 import numpy as np
 import pytest
 
-from tallyfold.learning import trees
+from tallyfold.learning import full_trees, trees
+from tallyfold.learning.bin_edges import bin_edges
 from tallyfold.learning.blocks import Split
+from tallyfold.learning.full_trees import FullTree
 from tallyfold.learning.models import LEAF, Node, TreeModel
 from tallyfold.learning.trees import TreeSetting, TreeTrainer
 from tallyfold.plans.measurements.fits import decision_tree_nodes
-from tests.support import blocks_of, labelled_points, put_wide
+from tests.support import blocks_of, example_rows, labelled_points, put_wide, rows_of
 
 SETTINGS = [
     TreeSetting("gini", max_depth=1),
@@ -88,6 +90,56 @@ def test_node_table_counts_the_rows_that_reach_each_node(spark, tmp_path):
     assert gain >= 0.95 * best_cut(x, y)[0]
 
 
+def test_the_node_table_does_not_depend_on_tasks(spark, tmp_path, monkeypatch):
+    inputs, tables = put_wide(tmp_path, *labelled_points(3000, 6)), []
+    for tasks in (2, 8, 40):
+        monkeypatch.setattr("tallyfold.learning.blocks.task_count", lambda *_, tasks=tasks: tasks)
+        tables.append(rows_of(decision_tree_nodes(spark, inputs, max_depth=3)))
+    assert tables[0] == tables[1] == tables[2]
+
+
+def test_bin_edges_are_quantiles_of_the_training_rows(spark):
+    random = np.random.default_rng(0)
+    normal = random.normal(size=3000)
+    outliers = np.r_[normal[2:], -1e300, 1e300]
+    x = np.c_[normal, 2e7 + np.arange(3000), outliers, normal.round(), normal * 0, normal * 1e-300]
+    with blocks_of(spark, x, np.zeros(3000)) as blocks:
+        (edges,) = bin_edges(blocks, [Split(0, 1)], 10)
+    for found, values in zip(edges, np.sort(x[np.arange(3000) % 3 > 0].T), strict=True):
+        ranks = np.arange(200, 2001, 200)
+        assert np.all(values[ranks - 1] <= found) and np.isin(found, values).all()
+        assert np.all(found <= values[np.minimum(ranks + 49, 1999)])
+
+
+def test_the_random_splitter_learns_from_other_cuts(spark):
+    x, y = labelled_points(1500, 6)
+    trials = [(TreeSetting(max_depth=4, splitter=name), Split()) for name in trees.SPLITTERS * 2]
+    with blocks_of(spark, x, y) as blocks:
+        best, drawn, _, drawn_again = TreeTrainer(blocks).fit(trials)
+    assert drawn == drawn_again != best
+    assert max(y.mean(), 1 - y.mean()) < np.mean(drawn.predict(x) == y)
+
+
+def test_a_full_tree_is_pure_wherever_its_trunk_ends(spark, tmp_path, monkeypatch):
+    x, y = labelled_points(2400, 5)
+    x[:3, 0] = -1e300, 1e300, 1e-300
+    rows, results = example_rows(spark, x, y), []
+    monkeypatch.setattr(full_trees, "MAX_BRANCH_ROWS", 150)
+    for bound in (100, 10_000):
+        tree = FullTree.fit(rows.where("id < 1200"), 5, str(tmp_path / str(bound)), bound)
+        results.append((len(tree.trunk), sorted(tree.with_prediction(rows, "double").collect())))
+    (long_trunk, predictions), (short_trunk, again) = results
+    assert long_trunk > short_trunk > 1 and predictions == again
+    assert all(row.prediction == row.label for row in predictions[:1200])
+    assert np.mean([row.prediction == row.label for row in predictions[1200:]]) > 0.75
+
+
+def test_a_full_tree_has_no_limit_on_depth(spark, tmp_path):
+    rows = example_rows(spark, np.arange(40.0)[:, None], np.arange(40.0) % 2)
+    tree = FullTree.fit(rows, 1, str(tmp_path / "tree"))
+    assert tree.with_prediction(rows, "double").where("prediction = label").count() == 40
+
+
 def test_equal_rows_with_different_labels_make_a_single_leaf(spark):
     with blocks_of(spark, np.ones((6, 2)), np.array([0.0, 1.0] * 3)) as blocks:
         (tree,) = TreeTrainer(blocks).fit([(TreeSetting(), Split())])
