@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tallyfold.learning.blocks import Blocks
 from tallyfold.learning.network_training import Adam, BatchScore, train_on_all
+from tallyfold.operators.versions import content_fingerprint
 from tallyfold.small_tables import collect_at_most, literal_table
 from tallyfold.sources.folders import child, complete_versions
 from tallyfold.sources.output import write_table
@@ -31,9 +32,9 @@ def train_resumably(
 ) -> list[Adam]:
     """Train up to step ``steps``, beginning at the last step that ``folder`` holds in full.
 
-    Progress is filed by what it started from, so other networks or another rate start afresh.
+    Progress is filed by what it started from, so other rows, networks or rates start afresh.
     """
-    folder = child(folder, _fingerprint(networks, rate))
+    folder = child(folder, _fingerprint(content_fingerprint(blocks.rows()), networks, rate))
     done = max((step for step in complete_versions(spark, folder) if step <= steps), default=0)
     if done:
         networks = _load(spark, child(folder, str(done)), networks)
@@ -44,9 +45,9 @@ def train_resumably(
     return list(networks)
 
 
-def _fingerprint(networks: Sequence[Adam], rate: float) -> str:
+def _fingerprint(rows: str, networks: Sequence[Adam], rate: float) -> str:
     start = [(n.regulariser, [layer.tolist() for layer in n.layers]) for n in networks]
-    return hashlib.sha256(repr((rate, start)).encode()).hexdigest()[:16]
+    return hashlib.sha256(repr((rows, rate, start)).encode()).hexdigest()[:16]
 
 
 def _save(spark: SparkSession, path: str, networks: Sequence[Adam]) -> None:

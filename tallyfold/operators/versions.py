@@ -35,3 +35,10 @@ def newer_than_stored(
     compared = candidates.join(known, list(keys), "left")
     is_newer = F.col("_stored").isNull() | (F.col("_stored") < F.col(version))
     return compared.where(is_newer).select(*candidates.columns)
+
+
+def content_fingerprint(rows: DataFrame) -> str:
+    """Return the number of rows and a hash of them that ignores their order and their files."""
+    hashes = F.xxhash64(*rows.columns).cast("decimal(38, 0)")
+    count, total = rows.agg(F.count("*"), F.sum(hashes)).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"

@@ -12,6 +12,7 @@ from tallyfold.learning.folds import Folds
 from tallyfold.learning.model_store import ModelKey
 from tallyfold.learning.models import FoldModel
 from tallyfold.learning.scoring import score_column, with_held_out_scores
+from tallyfold.operators.versions import content_fingerprint
 from tallyfold.plans.measurements.table import FOLDS, WideTable, read_wide
 from tallyfold.plans.measurements.tuning import model_store
 from tallyfold.plans.measurements.voting import model_keys
@@ -21,7 +22,7 @@ from tallyfold.sources.folders import is_complete
 from tallyfold.sources.output import Output
 from tallyfold.sources.tables import Inputs
 
-CUTS_SCHEMA = "folds int, cuts array<bigint>"
+CUTS_SCHEMA = "folds int, cuts array<bigint>, input_fingerprint string"
 SCORES_SCHEMA = "id bigint, fold int, score int"
 
 
@@ -48,7 +49,7 @@ def train_missing_models(
         model_store(out).save(models, run)
 
     with table.blocks() as packed:
-        layouts = _kept_folds(packed.rows(features=False), out, folds)
+        layouts = _kept_folds(packed.rows(), out, folds)
         folded = packed.with_roles(layouts.role_rule())
         unpacked = packed.rows().withColumn("fold", layouts.fold())
         concurrently(out.spark, *[partial(train, family, folded, unpacked) for family in VOTERS])
@@ -88,7 +89,8 @@ def model_store_resume(
     """Rehearse a restart: stop cross-training before the last fold, then finish it from the store.
 
     The second run knows only the input and the output folder. The result shows which run trained
-    each row's models, and that the reloaded models score as they did before they were saved.
+    each row's models, and that the reloaded models score as they did before they were saved. An
+    output folder that was started on other rows is refused.
     """
     table, out = read_wide(spark, inputs), Output(spark, output, "model_store_resume")
     train_missing_models(table, out, folds, last_fold=folds - 1)
@@ -99,14 +101,18 @@ def model_store_resume(
 def _kept_folds(rows: DataFrame, out: Output, count: int) -> Folds:
     """Deal the folds in the first run and load them in later ones, so no row changes its fold."""
     path = out.path("folds")
+    fingerprint = content_fingerprint(rows.select("id", "label", "features"))
     if not is_complete(out.spark, path):
         folds = Folds.deal(rows, count)
-        out.table("folds", literal_table(out.spark, [(folds.count, folds.cuts)], CUTS_SCHEMA))
+        record = literal_table(out.spark, [(count, folds.cuts, fingerprint)], CUTS_SCHEMA)
+        out.table("folds", record)
         return folds
-    folds = Folds(*out.spark.read.schema(CUTS_SCHEMA).parquet(path).first())
-    if folds.count != count:
-        raise ValueError(f"{out.folder} was started with {folds.count} folds, not {count}")
-    return folds
+    kept = out.spark.read.schema(CUTS_SCHEMA).parquet(path).first()
+    if kept.folds != count:
+        raise ValueError(f"{out.folder} was started with {kept.folds} folds, not {count}")
+    if kept.input_fingerprint != fingerprint:
+        raise ValueError(f"{out.folder} was started on other rows; use another folder")
+    return Folds(count, kept.cuts)
 
 
 def _saved_runs(out: Output, folds: int) -> dict[ModelKey, int]:

@@ -89,8 +89,21 @@ def test_a_fold_is_scored_without_its_own_labels(spark, inputs, tmp_path, job):
     assert not before.score.equals(after.score)
 
 
-def test_a_table_too_large_to_shuffle_gives_the_same_scores(spark, inputs, trained, monkeypatch):
-    monkeypatch.setattr(blocks, "EVEN_OUT_VALUES", 0)
+def test_held_out_features_do_not_shape_a_folds_tree(spark, inputs, tmp_path):
+    def first_fold(folder, name):
+        scores = tuning.tuned_decision_tree(spark, folder, str(tmp_path / name)).toPandas()
+        model = spark.read.parquet(str(tmp_path / name / "models" / "decision_tree_fold_1"))
+        own = scores[scores.fold == 1]
+        return own.id, own[list(families.DECISION_TREE.searched)].iloc[0], model.first().nodes
+
+    held_out, setting, nodes = first_fold(inputs, "before")
+    shifted = X + 3.0 * np.isin(np.arange(len(Y)), held_out)[:, None]
+    _, later_setting, later_nodes = first_fold(put_wide(tmp_path, shifted, Y), "after")
+    assert later_nodes == nodes and later_setting.equals(setting)
+
+
+def test_other_tasks_and_blocks_give_the_same_scores(spark, inputs, trained, monkeypatch):
+    monkeypatch.setattr(blocks, "task_count", lambda *_: 5)
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 50)
     scores = tuning.bayesian_ridge_out_of_fold(spark, inputs).toPandas().sort_values("id")
     assert scores.score.tolist() == pytest.approx(trained[0].score_bayes.tolist())
@@ -173,3 +186,6 @@ def test_a_restart_fits_only_missing_and_half_written_models(spark, inputs, tmp_
     assert third.where("score = reloaded_score").count() == 3 * 601
     with pytest.raises(ValueError, match="3 folds"):
         resume.train_missing_models(table, out, folds=4)
+    for changed in ((X[:-1], Y[:-1]), (X + np.eye(*X.shape), Y)):
+        with pytest.raises(ValueError, match="other rows"):
+            resume.model_store_resume(spark, put_wide(tmp_path / "new", *changed), str(tmp_path))

@@ -67,19 +67,30 @@ def test_distributed_adam_equals_adam_on_numeric_gradients(spark):
     assert np.linalg.norm(trained[0].layers[0][:, 1:], axis=1).max() > 2
 
 
-def test_batches_give_the_same_network_on_one_task_or_many(spark, monkeypatch):
+def test_every_step_is_spread_and_their_number_changes_nothing(spark, monkeypatch):
     def train():
-        start = [Adam.start(LAYERS, VARIANTS["max_norm_l2"])]
-        return train_on_batches(example_rows(spark, x, y), len(y), start, [0.01] * 7, seed=3)[0]
+        start, rows = [Adam.start(LAYERS, VARIANTS["max_norm_l2"])], example_rows(spark, x, y)
+        return train_on_batches(rows, len(y), start, [0.01] * 7, batch_rows=256, seed=3)[0]
 
     x, y = labelled_points(3000, 5)
-    monkeypatch.setattr(network_training, "MAX_LEG_STEPS", 3)
-    in_legs = train()
-    monkeypatch.setattr(network_training, "MAX_LEG_ROWS", 1)
-    monkeypatch.setattr(network_training, "task_count", lambda *_: 3)
-    shared = train()
-    assert flat(shared.layers) == pytest.approx(flat(in_legs.layers), abs=1e-12)
-    assert len(shared.history) == 7 and sum(score.rows for score in shared.history) == 3000
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "training")
+    usual, status = train(), context.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    for job in sorted(status.getJobIdsForGroup("training"))[-7:]:
+        (stage,) = status.getJobInfo(job).stageIds
+        assert status.getStageInfo(stage).numTasks > 1
+
+    monkeypatch.setattr(network_training, "task_count", lambda *_: 5)
+    assert flat(train().layers) == pytest.approx(flat(usual.layers), abs=1e-12)
+    assert len(usual.history) == 7 and sum(score.rows for score in usual.history) == 3000
+
+
+@pytest.mark.parametrize(("batch_rows", "epochs"), [(1, 2), (4, 8)])
+def test_batch_size_sets_the_epochs_of_a_small_table(spark, batch_rows, epochs):
+    start, rows = [Adam.start(LAYERS, VARIANTS["plain"])], example_rows(spark, X[:4], Y[:4])
+    (network,) = train_on_batches(rows, 4, start, [0.01] * 8, batch_rows, seed=3)
+    assert sum(score.rows for score in network.history) == 4 * epochs
 
 
 def test_a_stopped_training_ends_with_the_same_result(spark, awkward_data, tmp_path, monkeypatch):
@@ -100,6 +111,18 @@ def test_a_stopped_training_ends_with_the_same_result(spark, awkward_data, tmp_p
     assert stretches[:4] == [0, 2, 2, 4]
 
 
+def test_progress_on_other_rows_is_not_continued(spark, awkward_data, tmp_path):
+    train = spark.read.parquet(f"{awkward_data}/passengers_train.parquet")
+    train.withColumn("fare", train.fare + 50).write.parquet(str(tmp_path / "changed"))
+    changed = {
+        "passengers_train": str(tmp_path / "changed"),
+        "saved_networks": f"{awkward_data}/saved_networks.parquet",
+    }
+    before = rows_of(network_resume_training(spark, awkward_data, str(tmp_path), steps=2))
+    after = rows_of(network_resume_training(spark, changed, str(tmp_path), steps=2))
+    assert before != after == rows_of(network_resume_training(spark, changed, steps=2))
+
+
 def test_losses_start_and_end_at_those_of_the_saved_networks(spark, awkward_data, tmp_path):
     losses = network_resume_training(spark, awkward_data, str(tmp_path), steps=3)
     saved = {0: f"{awkward_data}/saved_networks.parquet", 3: str(tmp_path / "saved_networks")}
