@@ -4,6 +4,7 @@ The features cross to Python once per Arrow batch, whatever the number of models
 missing feature gets null scores.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -32,6 +33,18 @@ def with_held_out_scores(rows: DataFrame, models: Sequence[FoldModel], width: in
     return _with_scores(rows, uses, width, F.col("fold"))
 
 
+def pick_fold_scores(scored: DataFrame, models: Sequence[FoldModel]) -> DataFrame:
+    """Replace the columns of ``with_model_scores`` by those of ``with_held_out_scores``.
+
+    Rows that get their ``fold`` from a join then need to carry only scores through it.
+    """
+    by_family = defaultdict(list)
+    for model in models:
+        by_family[model.family].append(F.when(F.col("fold") == model.fold, F.col(model.name)))
+    picked = {score_column(family): F.coalesce(*scores) for family, scores in by_family.items()}
+    return scored.withColumns(picked).drop(*[model.name for model in models])
+
+
 def _with_scores(
     rows: DataFrame, uses: Sequence[tuple[str, int | None, FoldModel]], width: int, fold: Column
 ) -> DataFrame:

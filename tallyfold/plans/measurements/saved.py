@@ -9,10 +9,10 @@ from tallyfold.catalog import job
 from tallyfold.learning.families import FAMILIES, VOTERS, Family
 from tallyfold.learning.model_store import pick_models
 from tallyfold.learning.models import FoldModel
-from tallyfold.learning.scoring import score_column, with_held_out_scores, with_model_scores
+from tallyfold.learning.scoring import pick_fold_scores, score_column, with_model_scores
 from tallyfold.operators import metrics
 from tallyfold.operators.ordering import all_but_last
-from tallyfold.plans.measurements.folds import listed_keys, read_held_out
+from tallyfold.plans.measurements.folds import held_out_rows, listed_keys
 from tallyfold.plans.measurements.table import (
     FOLDS,
     WideTable,
@@ -21,7 +21,13 @@ from tallyfold.plans.measurements.table import (
     with_feature_text,
     write_feature_csv,
 )
-from tallyfold.plans.measurements.voting import model_keys, with_held_out_vote, write_submission
+from tallyfold.plans.measurements.voting import (
+    model_keys,
+    predictions_by_model,
+    with_held_out_vote,
+    with_vote,
+    write_submission,
+)
 from tallyfold.session import cached, checkpointed, concurrently
 from tallyfold.small_tables import literal_table
 from tallyfold.sources.output import Output
@@ -38,6 +44,18 @@ def load_saved_models(
     return pick_models(read_table(spark, inputs, SAVED_MODELS), model_keys(chosen, folds), width)
 
 
+def first_fold_scores(spark: SparkSession, inputs: Inputs, folds: int) -> DataFrame:
+    """Give every row the scores and the vote of the first fold that lists it, without features.
+
+    All folds' models score each row in the scan, so that the join moves a few numbers per row.
+    """
+    rows, width = read_wide(spark, inputs)
+    models = load_saved_models(spark, inputs, FAMILIES, folds, width)
+    by_model = with_model_scores(rows, models, width).drop("features")
+    folded = by_model.join(_first_folds(spark, inputs, folds), "id", "left")
+    return with_vote(pick_fold_scores(folded, models))
+
+
 @job
 def score_with_fold_models(spark: SparkSession, inputs: Inputs, *, folds: int = FOLDS) -> DataFrame:
     """Score ``wide_test`` with every fold's voters, side by side; null if a feature is missing."""
@@ -66,7 +84,7 @@ def stitch_fold_scores(
     CSV with its features.
     """
     out = Output(spark, output, "stitch_fold_scores")
-    stitched = _stitched(spark, inputs, folds, spread=True)
+    stitched = _stitched(spark, inputs, folds)
     return _write_scores(stitched, F.lit(True), "all_scores", out)
 
 
@@ -80,7 +98,7 @@ def matching_predictions(
     """
     out = Output(spark, output, "matching_predictions")
     is_right = _is_scored() & (F.col("score_final") == F.col("target"))
-    stitched = _stitched(spark, inputs, folds, spread=True)
+    stitched = _stitched(spark, inputs, folds)
     scores = _write_scores(stitched, is_right, "matching_rows", out)
     return _matches(scores, [*MATCHED_FAMILIES, "final"])
 
@@ -88,19 +106,20 @@ def matching_predictions(
 @job
 def matching_all_but_last(spark: SparkSession, inputs: Inputs, *, folds: int = FOLDS) -> DataFrame:
     """List each family's correctly predicted rows, except the one with the highest id."""
-    scores = checkpointed(_stitched(spark, inputs, folds).rows.drop("features"))
+    scores = checkpointed(first_fold_scores(spark, inputs, folds))
     return all_but_last(_matches(scores, MATCHED_FAMILIES).drop("score"), "model", "id")
 
 
 @job
 def fold_model_accuracy(spark: SparkSession, inputs: Inputs, *, folds: int = FOLDS) -> DataFrame:
     """Measure every saved model on the usable rows of its fold, against the majority baseline."""
-    table = read_held_out(spark, inputs, folds)
+    table = read_wide(spark, inputs)
     models = load_saved_models(spark, inputs, FAMILIES, folds, table.width)
-    scored = with_held_out_scores(table.usable(), models, table.width)
+    by_model = with_model_scores(table.usable(), models, table.width).drop("features")
+    scored = pick_fold_scores(held_out_rows(by_model, listed_keys(spark, inputs, folds)), models)
     label = F.col("label")
     figures = (
-        _predictions(scored, ["fold", "label"], [family.name for family in FAMILIES])
+        predictions_by_model(scored, ["fold", "label"], [family.name for family in FAMILIES])
         .groupBy(F.col("model").alias("family"), "fold")
         .agg(
             F.count("*").alias("eval_rows"),
@@ -122,13 +141,13 @@ def held_out_confusion(spark: SparkSession, inputs: Inputs, *, folds: int = FOLD
     With unequal classes, accuracy hides a model that neglects the smaller one; precision and recall
     for class 1 do not.
     """
-    scores = _stitched(spark, inputs, folds).rows.where(has_target())
+    scores = first_fold_scores(spark, inputs, folds).where(has_target())
     voted = scores.withColumn("score_final", F.when(_is_scored(), F.col("score_final")))
     models = [*(family.name for family in FAMILIES), "final"]
     is_positive, says_positive = F.col("target") == 1, F.col("prediction") == 1
     hits = F.count_if(is_positive & says_positive)
     return (
-        _predictions(voted, ["target"], models)
+        predictions_by_model(voted, ["target"], models)
         .dropna()
         .groupBy("model")
         .agg(
@@ -142,11 +161,15 @@ def held_out_confusion(spark: SparkSession, inputs: Inputs, *, folds: int = FOLD
     )
 
 
-def _stitched(spark: SparkSession, inputs: Inputs, folds: int, spread: bool = False) -> WideTable:
+def _first_folds(spark: SparkSession, inputs: Inputs, folds: int) -> DataFrame:
+    return listed_keys(spark, inputs, folds).groupBy("id").agg(F.min("fold").alias("fold"))
+
+
+def _stitched(spark: SparkSession, inputs: Inputs, folds: int) -> WideTable:
     """Choose each row's fold first, so that it meets six models and not all of them."""
-    rows, width = read_wide(spark, inputs, spread=spread)
+    rows, width = read_wide(spark, inputs, spread=True)
     models = load_saved_models(spark, inputs, FAMILIES, folds, width)
-    first_folds = listed_keys(spark, inputs, folds).groupBy("id").agg(F.min("fold").alias("fold"))
+    first_folds = _first_folds(spark, inputs, folds)
     folded = rows.join(first_folds, "id", "left").select("id", "target", "fold", "features")
     return WideTable(with_held_out_vote(folded, models, width), width)
 
@@ -167,14 +190,8 @@ def _is_scored() -> Column:
     return F.col(score_column(VOTERS[0].name)).isNotNull()
 
 
-def _predictions(scores: DataFrame, keep: Sequence[str], models: Sequence[str]) -> DataFrame:
-    """List ``model``, ``score`` and ``prediction`` per row; a regression predicts 1 above 0.5."""
-    columns = [F.col(score_column(model)).cast("double").alias(model) for model in models]
-    listed = scores.unpivot(list(keep), columns, "model", "score")
-    return listed.withColumn("prediction", metrics.decision(F.col("score")))
-
-
 def _matches(scores: DataFrame, models: Sequence[str]) -> DataFrame:
-    predictions = _predictions(scores.where(has_target() & _is_scored()), ["id", "target"], models)
+    usable = scores.where(has_target() & _is_scored())
+    predictions = predictions_by_model(usable, ["id", "target"], models)
     right = predictions.where(F.col("prediction") == F.col("target"))
     return right.select("model", "id", F.col("prediction").alias("target"), "score")

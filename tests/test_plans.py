@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyfold.catalog import all_jobs
 from tallyfold.operators.grouping import with_group_flags
 from tallyfold.operators.ordering import with_position
+from tallyfold.plans.measurements import saved
 from tests.support import settings
 
 LAZY_JOBS = [
@@ -70,9 +71,19 @@ def test_filters_and_column_choice_reach_the_scan(plan_of):
     assert "ReadSchema: struct<id:bigint,target:double>" in plan_of("fold_class_counts")
 
 
-@pytest.mark.parametrize("name", ["select_holdout_rows", "fold_model_accuracy"])
-def test_the_keys_are_broadcast_and_not_the_wide_table(plan_of, name):
-    assert re.search(r"BroadcastHashJoin \[id#.*Inner, BuildRight", plan_of(name))
+def test_the_keys_are_broadcast_and_not_the_wide_table(plan_of):
+    assert re.search(r"BroadcastHashJoin \[id#.*Inner, BuildRight", plan_of("select_holdout_rows"))
+
+
+@pytest.mark.parametrize("changed", [{}, AS_ON_LARGE_TABLES])
+@pytest.mark.parametrize(
+    "report", [saved.first_fold_scores, saved.held_out_confusion, saved.fold_model_accuracy]
+)
+def test_held_out_reports_move_scores_and_no_features(spark, small_data, capsys, report, changed):
+    with settings(spark, changed):
+        report(spark, small_data, folds=3).explain("formatted")
+    moved = re.findall(r"Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert moved and not re.search(r"features#|\bf\d+#", " ".join(moved))
 
 
 def test_top_words_are_cut_before_the_shuffle_by_customer(plan_of):
