@@ -3,22 +3,24 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from tallyfold.catalog import Job, all_jobs
 from tallyfold.functions.months import Periods
 from tallyfold.session import build_session
+from tallyfold.sources.csv_files import PLAIN_CSV, CsvFormat
 from tallyfold.sources.output import Output
+from tallyfold.sources.tables import CsvInputs
 
 PREVIEW_ROWS = 20
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """Return a parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="tallyfold", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -26,18 +28,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run a job, write its result to ``result`` in the output folder, and print its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyfold").setLevel(logging.INFO)
 
     name, folder, tables = options.pop("job"), options.pop("inputs"), options.pop("table")
-    function, spark = all_jobs()[name], build_session(options.pop("master"))
+    function, spark = jobs[name], build_session(options.pop("master"))
     out = Output(spark, options.pop("output"), name)
     if "output" in inspect.signature(function).parameters:
         options["output"] = out.folder
-    result = function(spark, folder or dict(tables), **options)
+    csv = CsvFormat(options.pop("encoding"), options.pop("multi_line"))
+    result = function(spark, CsvInputs(folder or dict(tables), csv), **options)
     out.table("result", result).show(PREVIEW_ROWS)
     print(f"Results are in {out.folder}")
 
@@ -49,6 +53,8 @@ def _add_options(command: argparse.ArgumentParser, function: Job) -> None:
         "--table", nargs=2, action="append", metavar=("NAME", "PATH"), help="path of one table"
     )
     command.add_argument("--output", help="result folder (default: under spark.checkpoint.dir)")
+    command.add_argument("--encoding", default=PLAIN_CSV.encoding, help="encoding of CSV input")
+    command.add_argument("--multi-line", action="store_true", help="CSV records may span lines")
     command.add_argument("--master", help="Spark master, unless spark-submit names it")
     for parameter in inspect.signature(function).parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY:

@@ -10,9 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.functions.encodings import decoded
 from tallyfold.functions.text import DECIMAL_NUMBER, WHOLE_NUMBER, csv_fields, has_form, unquote
 
-OK, MALFORMED, BAD_NUMBER = "ok", "malformed", "bad_number"
+OK, BAD_ENCODING, MALFORMED, BAD_NUMBER = "ok", "bad_encoding", "malformed", "bad_number"
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
 # From narrowest to widest: a column takes the widest type that any of its fields needs.
@@ -30,19 +31,27 @@ class RecordLayout:
     allow_more_fields: bool = False
 
 
-def validate_records(records: DataFrame, layout: RecordLayout) -> DataFrame:
+def validate_records(
+    records: DataFrame, layout: RecordLayout, encoding: str = "UTF-8"
+) -> DataFrame:
     """Drop the file headers, and add a ``status`` and the typed fields to every other record.
 
-    The status is ``malformed`` for stray quotes or a wrong number of fields, ``bad_number`` for a
-    number that breaks its form, and else ``ok``. Only ``ok`` records have values in their fields.
+    The status is ``bad_encoding`` for bytes that are invalid in the encoding, ``malformed`` for
+    stray quotes or a wrong number of fields, ``bad_number`` for a number that breaks its form, and
+    else ``ok``. Only ``ok`` records have values in their fields. ``raw_line`` is decoded, or null
+    if that fails, and ``raw_bytes`` keeps the original.
     """
-    fields = csv_fields(F.col("raw_line"), len(layout.columns), allow_more=layout.allow_more_fields)
+    line = F.col("raw_line")
+    records = records.withColumns(
+        {"raw_bytes": line.cast("binary"), "raw_line": decoded(line, encoding)}
+    )
+    fields = csv_fields(line, len(layout.columns), allow_more=layout.allow_more_fields)
     texts = {name: unquote(F.col("_fields")[index]) for index, name in enumerate(layout.columns)}
     split = records.where(F.col("record_no") > 0).withColumn("_fields", fields).withColumns(texts)
     if layout.empty_is_null:
         split = split.withColumns({name: F.when(F.col(name) != "", F.col(name)) for name in texts})
 
-    status = F.when(F.col("_fields").isNull(), MALFORMED)
+    status = F.when(line.isNull(), BAD_ENCODING).when(F.col("_fields").isNull(), MALFORMED)
     for name, form in layout.number_forms.items():
         status = status.when(~has_form(F.col(name), form), BAD_NUMBER)
     typed = [
@@ -57,17 +66,27 @@ def with_outcome(validated: DataFrame) -> DataFrame:
     """Prepare validated records for one write partitioned by ``outcome``.
 
     ``outcome=accepted`` becomes the typed table, and ``outcome=quarantined`` keeps the rejected
-    records with their file, position, raw text and reason.
+    records with their file, position, raw text, original bytes and reason.
     """
     is_accepted = F.col("status") == OK
     return validated.withColumns(
         {
             "raw_line": F.when(~is_accepted, F.col("raw_line")),
+            "raw_bytes": F.when(~is_accepted, F.col("raw_bytes")),
             "outcome": F.when(is_accepted, ACCEPTED).otherwise(QUARANTINED),
         }
     )
 
 
+def type_rank(field: Column) -> Column:
+    """Return the position of the narrowest inferred type that holds a field; null if empty."""
+    return (
+        F.when(has_form(field, WHOLE_NUMBER), 0)
+        .when(has_form(field, DECIMAL_NUMBER), 1)
+        .when(field != "", 2)
+    )
+
+
 def infer_columns(records: DataFrame, count: int) -> DataFrame:
     """Infer name and type of each file's ``count`` columns from all its well-formed records.
 
@@ -83,14 +102,9 @@ def infer_columns(records: DataFrame, count: int) -> DataFrame:
 
     header = F.when(F.col("is_header"), F.regexp_replace("text", rf"\A{BYTE_ORDER_MARK}", ""))
     value = F.when(~F.col("is_header"), F.col("text"))
-    type_no = (
-        F.when(has_form(value, WHOLE_NUMBER), 0)
-        .when(has_form(value, DECIMAL_NUMBER), 1)
-        .when(value != "", 2)
-    )
     # The header text is a key at first, since aggregating text would make Spark sort every field.
     tallies = fields.groupBy("file_name", "pos", header.alias("header")).agg(
-        F.max(type_no).alias("type_no"),
+        F.max(type_rank(value)).alias("type_no"),
         F.count_if(value != "").alias("filled"),
         F.count_if(value == "").alias("missing"),
     )

@@ -12,7 +12,7 @@ from tallyfold.operators.records import ACCEPTED, OK, RecordLayout, validate_rec
 from tallyfold.plans.passengers.table import NUMBER_COLUMNS
 from tallyfold.sources.output import Output
 from tallyfold.sources.schemas import PASSENGER_COLUMNS, PASSENGER_CSV
-from tallyfold.sources.tables import Inputs, read_table
+from tallyfold.sources.tables import Inputs, csv_format, read_table
 
 NUMBER_FIELDS = ("survived", *NUMBER_COLUMNS)
 
@@ -30,7 +30,7 @@ LIST_LAYOUT = RecordLayout(
 def load_lists(spark: SparkSession, inputs: Inputs, out: Output) -> DataFrame:
     """Write the typed table and the quarantine in a single pass, and return the stored records."""
     records = read_table(spark, inputs, PASSENGER_CSV, spread=True)
-    validated = validate_records(records, LIST_LAYOUT)
+    validated = validate_records(records, LIST_LAYOUT, csv_format(inputs).encoding)
     codes = {
         name: F.when(F.col("status") == OK, position_in(F.col(name), listed))
         for name, listed in FIXED_CATEGORIES.items()

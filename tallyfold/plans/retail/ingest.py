@@ -14,7 +14,7 @@ from tallyfold.operators.records import (
 )
 from tallyfold.sources.output import Output
 from tallyfold.sources.schemas import LINE_COLUMNS, RETAIL_CSV
-from tallyfold.sources.tables import Inputs, read_table
+from tallyfold.sources.tables import Inputs, csv_format, read_table
 
 EXPORT_LAYOUT = RecordLayout(
     LINE_COLUMNS,
@@ -22,15 +22,20 @@ EXPORT_LAYOUT = RecordLayout(
 )
 
 
-def validate_exports(records: DataFrame) -> DataFrame:
+def validate_exports(records: DataFrame, encoding: str) -> DataFrame:
     """Validate export records, and mark each one's ``outcome`` as accepted or quarantined."""
-    return with_outcome(validate_records(records, EXPORT_LAYOUT))
+    return with_outcome(validate_records(records, EXPORT_LAYOUT, encoding))
 
 
-def load_exports(spark: SparkSession, inputs: Inputs, out: Output) -> DataFrame:
+def store_exports(records: DataFrame, out: Output, encoding: str) -> DataFrame:
     """Write the typed table and the quarantine in a single pass, and return the stored records."""
-    validated = validate_exports(read_table(spark, inputs, RETAIL_CSV, spread=True))
-    return out.table("records", validated, ["outcome"])
+    return out.table("records", validate_exports(records, encoding), ["outcome"])
+
+
+def load_exports(spark: SparkSession, inputs: Inputs, out: Output) -> DataFrame:
+    """Read the exports among some inputs, in their declared encoding, and store them."""
+    records = read_table(spark, inputs, RETAIL_CSV, spread=True)
+    return store_exports(records, out, csv_format(inputs).encoding)
 
 
 def accepted_lines(records: DataFrame) -> DataFrame:

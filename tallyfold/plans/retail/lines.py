@@ -11,7 +11,7 @@ from tallyfold.functions.values import gross_value
 from tallyfold.operators.cleaning import complete_rows, missing_values
 from tallyfold.operators.grouping import first_known
 from tallyfold.operators.ordering import first_rows
-from tallyfold.sources.csv_files import read_csv
+from tallyfold.sources.csv_files import CsvFormat, read_csv
 from tallyfold.sources.output import Output
 from tallyfold.sources.schemas import LINE_COLUMNS, LINE_HEADERS, RETAIL_LINES
 from tallyfold.sources.tables import Inputs, read_table
@@ -68,4 +68,4 @@ def clean_lines_export(spark: SparkSession, inputs: Inputs, output: str | None =
     lines = read_clean_lines(spark, inputs, spread=True)
     folder = Output(spark, output, "clean_lines_export").csv("clean_lines", lines, LINE_HEADERS)
     layout = replace(RETAIL_LINES, columns=dict(lines.dtypes))
-    return read_csv(spark, folder, layout, line_end="\n")
+    return read_csv(spark, folder, layout, CsvFormat(multi_line=True, line_end="\n"))

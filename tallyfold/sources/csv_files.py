@@ -1,6 +1,7 @@
 """CSV files: a writer and a reader that lose nothing between them, and raw text records."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,22 @@ READ_OPTIONS = DIALECT | {
 }
 
 
+@dataclass(frozen=True)
+class CsvFormat:
+    """What CSV files do not say about themselves.
+
+    With ``multi_line``, quoted fields may hold line breaks, and each file is read by a single task.
+    Spark detects the line end unless it is given; give it to keep carriage returns inside text.
+    """
+
+    encoding: str = "UTF-8"
+    multi_line: bool = False
+    line_end: str | None = None
+
+
+PLAIN_CSV = CsvFormat()
+
+
 def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
     """Write a folder of CSV files, each with a header; ``headers`` renames columns."""
     renamed = rows.withColumnsRenamed(dict(headers or {}))
@@ -49,26 +66,25 @@ def write_wide_csv(rows: DataFrame, path: str, joined: Mapping[str, Sequence[str
     lines.write.mode("overwrite").options(**WRITE_OPTIONS, sep="\t").csv(path)
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
+def read_header(spark: SparkSession, path: str, csv: CsvFormat = PLAIN_CSV) -> list[str]:
     """Return the column names of the CSV files at a path."""
-    return spark.read.options(**DIALECT).csv(path).columns
+    return spark.read.options(**DIALECT).csv(path, encoding=csv.encoding).columns
 
 
 def read_csv(
     spark: SparkSession,
     path: str,
     table: Table,
+    csv: CsvFormat = PLAIN_CSV,
     *,
-    line_end: str | None = None,
     stream: DataStreamReader | None = None,
 ) -> DataFrame:
     """Read CSV files as a declared table, matching columns by header and ignoring case.
 
     A missing column, a file with another header and a value of the wrong type all fail the read.
-    Spark detects the line end unless it is given; give it to keep carriage returns inside text.
     With a ``stream`` reader, the files are read as they arrive.
     """
-    header = read_header(spark, path)
+    header = read_header(spark, path, csv)
     sources = _match_header(header, table)
     optional = None if stream else table.position
     missing = [name for name in table.columns if name not in sources and name != optional]
@@ -77,11 +93,8 @@ def read_csv(
 
     doubles = {sources[name] for name in sources if table.columns[name] == "double"}
     schema = ddl({name: "double" if name in doubles else "string" for name in header})
-    # Files can be split between tasks only if no record spans lines. Later arrivals may have one.
-    has_text = "string" in table.columns.values()
-    multi_line = has_text and bool(stream or line_end or _has_open_quote(spark, path))
-    reader = (stream or spark.read).options(**READ_OPTIONS, multiLine=multi_line)
-    rows = reader.schema(schema).csv(path, lineSep=line_end)
+    reader = (stream or spark.read).options(**READ_OPTIONS, multiLine=csv.multi_line)
+    rows = reader.schema(schema).csv(path, lineSep=csv.line_end, encoding=csv.encoding)
 
     typed = {name: _typed(quoted(source), table.columns[name]) for name, source in sources.items()}
     if table.position and table.position not in sources:
@@ -97,9 +110,12 @@ def with_location(rows: DataFrame) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files line by line as ``record_id``, ``file_name``, ``record_no``, ``raw_line``."""
-    return number_records(with_location(spark.read.text(path)))
+def read_records(spark: SparkSession, path: str, csv: CsvFormat = PLAIN_CSV) -> DataFrame:
+    """Read text files line by line as ``record_id``, ``file_name``, ``record_no``, ``raw_line``.
+
+    ``raw_line`` keeps the file's bytes; they are decoded when the records are validated.
+    """
+    return number_records(with_location(spark.read.text(path, lineSep=csv.line_end)))
 
 
 def number_records(lines: DataFrame) -> DataFrame:
@@ -115,11 +131,6 @@ def number_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def _has_open_quote(spark: SparkSession, path: str) -> bool:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-
-
 def _match_header(header: Sequence[str], table: Table) -> dict[str, str]:
     """Map each declared column that the header has, under either of its names, to that name."""
     found = {name.lower(): name for name in header}

@@ -3,16 +3,27 @@
 import re
 from collections.abc import Mapping
 from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.functions.values import quoted
-from tallyfold.sources.csv_files import read_csv, read_header, read_records
+from tallyfold.sources.csv_files import PLAIN_CSV, CsvFormat, read_csv, read_header, read_records
 from tallyfold.sources.folders import child, data_files, exists
 from tallyfold.sources.schemas import RECORD_COLUMNS, Table
 
 # A folder that holds each table as NAME.parquet, NAME.csv or NAME, or a path for each table name.
-Inputs = str | Mapping[str, str]
+Paths = str | Mapping[str, str]
+
+
+class CsvInputs(NamedTuple):
+    """Paths whose CSV files are not plain UTF-8 with one record per line."""
+
+    paths: Paths
+    format: CsvFormat
+
+
+Inputs = Paths | CsvInputs
 
 # Below this size one task is quicker than a shuffle. Above this size per core, the row groups of a
 # file keep the cores busy by themselves.
@@ -22,8 +33,15 @@ MAX_SPREAD_BYTES_PER_CORE = 16 * 1024 * 1024
 FEATURE_COLUMN = re.compile(r"f?([0-9]+)")
 
 
+def csv_format(inputs: Inputs) -> CsvFormat:
+    """Return the format of the CSV files among some inputs."""
+    return inputs.format if isinstance(inputs, CsvInputs) else PLAIN_CSV
+
+
 def table_path(spark: SparkSession, inputs: Inputs, table: Table) -> str:
     """Return the file or folder that holds a table."""
+    if isinstance(inputs, CsvInputs):
+        inputs = inputs.paths
     if isinstance(inputs, Mapping):
         if table.name not in inputs:
             raise FileNotFoundError(f"no path was given for the table {table.name}")
@@ -52,9 +70,9 @@ def read_table(
     if not is_csv(spark, path):
         rows = read_parquet(spark, path, table)
     elif table.columns == RECORD_COLUMNS:
-        rows = read_records(spark, path)
+        rows = read_records(spark, path, csv_format(inputs))
     else:
-        rows = read_csv(spark, path, table)
+        rows = read_csv(spark, path, table, csv_format(inputs))
     return spread_if_small(rows, path) if spread else rows
 
 
@@ -71,7 +89,10 @@ def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
 def count_features(spark: SparkSession, inputs: Inputs, table: Table) -> int:
     """Return how many features a wide table should have, going by its highest feature number."""
     path = table_path(spark, inputs, table)
-    names = read_header(spark, path) if is_csv(spark, path) else spark.read.parquet(path).columns
+    if is_csv(spark, path):
+        names = read_header(spark, path, csv_format(inputs))
+    else:
+        names = spark.read.parquet(path).columns
     numbers = [int(match[1]) for name in names if (match := FEATURE_COLUMN.fullmatch(name))]
     if not numbers:
         raise ValueError(f"{path} has no feature columns")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyfold.catalog import job
 from tallyfold.functions.months import DEFAULT_PERIODS, Periods
 from tallyfold.functions.values import gross_value, none_missing, sum_or_zero
-from tallyfold.operators.records import BAD_NUMBER, MALFORMED, OK
+from tallyfold.operators.records import BAD_ENCODING, BAD_NUMBER, MALFORMED, OK
 from tallyfold.operators.versions import latest_per_key
 from tallyfold.operators.words import running_word_counts
 from tallyfold.plans.retail.churn import has_churned, in_period, invoices_of
@@ -22,7 +22,7 @@ from tallyfold.session import cached
 from tallyfold.sources.keyed_table import KeyedTable
 from tallyfold.sources.output import Output
 from tallyfold.sources.schemas import LINE_COLUMNS, RETAIL_CSV, RETAIL_LINES, RETAIL_RESENDS
-from tallyfold.sources.tables import Inputs
+from tallyfold.sources.tables import Inputs, csv_format
 from tallyfold.streaming.runner import (
     FILES_PER_BATCH,
     as_records,
@@ -206,13 +206,15 @@ def stream_csv_ingest(
 
     Every batch adds ``records/batch=<number>``, with the typed table and the quarantine of
     ``retail_csv_ingest`` inside. The report is counted from those files, so it always matches them.
+    Lines that cannot be decoded count as malformed there.
     """
     out = Output(spark, output, "stream_csv_ingest")
     report = KeyedTable(spark, out.path("load_report"), LOAD_REPORT_SCHEMA, ["file_name"])
 
     def load(batch: DataFrame, number: int) -> None:
         raw = as_records(batch, number)
-        records = out.table(f"records/batch={number}", validate_exports(raw), ["outcome"])
+        validated = validate_exports(raw, csv_format(inputs).encoding)
+        records = out.table(f"records/batch={number}", validated, ["outcome"])
         headers = raw.where(F.col("record_no") == 0).select("file_name")
         counts = _load_counts(records.unionByName(headers, allowMissingColumns=True))
         report.upsert(_added_to_stored(counts, report, number), number)
@@ -255,7 +257,7 @@ def _load_counts(records: DataFrame) -> DataFrame:
     value = F.when(is_complete, gross_value(F.col("price"), F.col("quantity")))
     return records.groupBy("file_name").agg(
         F.count_if(status == OK).alias("accepted"),
-        F.count_if(status == MALFORMED).alias("malformed"),
+        F.count_if(status.isin(MALFORMED, BAD_ENCODING)).alias("malformed"),
         F.count_if(status == BAD_NUMBER).alias("bad_number"),
         F.count_if(is_complete).alias("complete"),
         sum_or_zero(value).alias("gross_value"),

@@ -13,7 +13,14 @@ from tallyfold.sources.folders import data_files, is_file
 from tallyfold.sources.keyed_table import KeyedTable
 from tallyfold.sources.output import Output
 from tallyfold.sources.schemas import RECORD_COLUMNS, Table
-from tallyfold.sources.tables import Inputs, is_csv, read_parquet, spread_if_small, table_path
+from tallyfold.sources.tables import (
+    Inputs,
+    csv_format,
+    is_csv,
+    read_parquet,
+    spread_if_small,
+    table_path,
+)
 
 # A backlog is worked off in batches of this many files, so that a stop loses little work.
 FILES_PER_BATCH = 10_000
@@ -51,7 +58,7 @@ def read_arrivals(
     elif table.columns == RECORD_COLUMNS:
         return with_location(reader.text(pattern))
     else:
-        rows = read_csv(spark, pattern, table, stream=reader)
+        rows = read_csv(spark, pattern, table, csv_format(inputs), stream=reader)
     return spread_if_small(rows, path) if spread else rows
 
 

@@ -10,11 +10,11 @@ from hypothesis import strategies
 from tallyfold.session import shared_folder
 from tallyfold.small_tables import literal_table
 from tallyfold.sources import schemas
-from tallyfold.sources.csv_files import read_csv, read_records, write_csv
+from tallyfold.sources.csv_files import CsvFormat, read_csv, read_records, write_csv
 from tallyfold.sources.folders import exists, scratch_folder, temporary_folder
 from tallyfold.sources.keyed_table import KeyedTable
 from tallyfold.sources.output import Output
-from tallyfold.sources.tables import count_features, read_table
+from tallyfold.sources.tables import CsvInputs, count_features, read_table
 from tests.support import csv_lines, put, rows_of, settings
 
 NOTES = schemas.Table("notes", {"note": "string", "number": "bigint", "amount": "double"})
@@ -34,7 +34,8 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path_factory, rows):
     folder = str(tmp_path_factory.mktemp("csv") / "notes")
     written = literal_table(spark, rows, NOTES.ddl)
     write_csv(written, folder)
-    assert rows_of(read_csv(spark, folder, NOTES, line_end="\n")) == rows_of(written)
+    exact = CsvFormat(multi_line=True, line_end="\n")
+    assert rows_of(read_csv(spark, folder, NOTES, exact)) == rows_of(written)
 
 
 def test_csv_columns_are_matched_by_header_and_ids_may_look_like_floats(spark, tmp_path):
@@ -64,11 +65,24 @@ def test_a_large_csv_file_is_split_unless_a_record_spans_lines(spark, tmp_path,
     records = [f'"{note}",{number},1\n' for number in range(300)]
     (tmp_path / "notes.csv").write_text("note,number,amount\n" + "".join(records))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
-        rows = read_table(spark, str(tmp_path), NOTES)
+        inputs = CsvInputs(str(tmp_path), CsvFormat(multi_line=not is_split))
+        rows = read_table(spark, inputs, NOTES)
         found = rows.selectExpr("note", "spark_partition_id() AS task").toPandas()
     assert found.note.tolist() == [note] * 300 and (found.task.nunique() > 1) == is_split
 
 
+def test_an_undeclared_line_break_in_a_record_fails_the_read(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('note,number,amount\n"a\nb",1,1\n')
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_table(spark, str(tmp_path), NOTES).collect()
+
+
+def test_a_declared_table_is_read_in_its_encoding(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("note,number,amount\n£20 CAFÉ,1,1\n", encoding="latin-1")
+    rows = read_table(spark, CsvInputs(str(tmp_path), CsvFormat("ISO-8859-1")), NOTES)
+    assert rows_of(rows) == [("£20 CAFÉ", 1, 1.0)]
+
+
 def test_raw_records_are_numbered_across_splits_and_files(spark, tmp_path):
     files = {"a.csv": [f"a{n}" for n in range(500)], "b.csv": ["header", "", "b2"]}
     for name, lines in files.items():
