@@ -1,9 +1,9 @@
 """Link all 64-bit fingerprints that lie within a Hamming radius, by searching sharded BK-trees.
 
 Two fingerprints within radius r agree on at least one of r + 1 blocks of their bits. Fingerprints
-are bucketed by each block, and a probe searches only the trees of its own buckets. A large bucket is
-sharded into several trees, and a very large one is bucketed again by its remaining bits. Nothing is
-capped, so no link is lost.
+are bucketed by each block, and a probe searches only the trees of its own buckets. A large bucket
+is sharded into several trees, and a very large one is bucketed again by its remaining bits. Nothing
+is capped, so no link is lost.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,7 +18,6 @@ from tallyfold.llm.bk_trees import Forest
 from tallyfold.llm.components import DisjointSets
 from tallyfold.llm.frames import broadcast_if_small, stored
 from tallyfold.llm.texts import bounds_of, owners_of
-from tallyfold.small_tables import literal_table
 
 BITS = 64
 BUCKET = ["mask", "key"]
@@ -31,7 +30,7 @@ def hamming_links(fingerprints: DataFrame, radius: int, tree_nodes: int) -> Data
     """Return links ``(one, other)`` that connect the same fingerprints as all close pairs would.
 
     The ``fingerprint`` column must be distinct. Trees hold about ``tree_nodes`` nodes at most. They
-    are broadcast to the probes while their measured size allows it, and joined by shard beyond that.
+    are broadcast to the probes while their measured size allows it, and else joined by shard.
     """
     if not 0 <= radius < BITS or tree_nodes < 1:
         raise ValueError(f"radius must lie in [0, {BITS}) and tree_nodes be positive")
@@ -64,11 +63,10 @@ def _sharded(fingerprints: DataFrame, radius: int, tree_nodes: int) -> DataFrame
     pending = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("coarse"))
     masks, placed = [0], []
     while masks:
-        steps = {(mask, finer) for mask in masks for finer in finer_masks(mask, radius)}
-        refinement = literal_table(pending.sparkSession, steps, "coarse long, mask long")
-        members = pending.join(F.broadcast(refinement), "coarse").select(
-            "fingerprint", "mask", F.expr("fingerprint & mask").alias("key")
-        )
+        finer = [F.lit(finer_masks(mask, radius)).cast("array<long>") for mask in masks]
+        refinement = F.map_from_arrays(F.lit(masks).cast("array<long>"), F.array(*finer))
+        masked = pending.select("fingerprint", F.explode(refinement[F.col("coarse")]).alias("mask"))
+        members = masked.withColumn("key", F.expr("fingerprint & mask"))
         large = stored(members.groupBy(BUCKET).count().where(F.col("count") > tree_nodes))
         sized = members.join(large, BUCKET, "left").fillna({"count": 1})
         placed.append(sized.where(fits))
