@@ -30,7 +30,8 @@ STOP_WORDS = frozenset(
     "im in ist mit nach nicht oder sich sie sind und von war wie wir wird zu "
     "à au aux avec ce dans de des du elle en est et il je la le les mais ne nous on ou par pas "
     "plus pour que qui se son sont sur un une vous "
-    "al como con de del el en es la las lo los más no o para pero por que se su sus un una y".split()
+    "al como con de del el en es la las lo los más no o para pero por que se su sus "
+    "un una y".split()
 )
 
 

@@ -41,7 +41,7 @@ SUMMED_ROWS_AT_ONCE = 1 << 14
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per bucket an embedding and, last, its log frequency; then the softmax and its calibration."""
+    """Per bucket an embedding and, last, its log frequency; then a calibrated softmax."""
 
     languages: tuple[str, ...]
     table: np.ndarray
@@ -164,9 +164,10 @@ def identify_language(
     """Add ``lang_pred``, its calibrated probability ``score``, and ``rejected``.
 
     A text is rejected if it scores below ``min_score`` or its subwords are unfamiliar; it still has
-    its likeliest language. A text without a letter, null or not, is "und" with score 0 and rejected,
-    and so is every text if the model has learned no language. Only the text matters, so repeats
-    agree. Input columns with the names of the results are replaced, and an empty table stays empty.
+    its likeliest language. A text without a letter, null or not, is "und" with score 0 and is
+    rejected, as is every text if the model has learned no language. Only the text matters, so
+    repeats agree. Input columns with the names of the results are replaced, and an empty table
+    stays empty.
     """
     predict = partial(model.predict, min_score=min_score)
     results = "lang_pred string, score double, rejected boolean"

@@ -131,7 +131,8 @@ def shrink_to_sites(scored: DataFrame) -> DataFrame:
 
     hosts = hosts.where("host IS NOT NULL")
     sites = paths.join(hosts, "host")
-    host_strength = prior_strength(hosts.select("host_n", "host_good", F.lit(all_n), F.lit(all_good)))
+    corpus = [F.lit(all_n), F.lit(all_good)]
+    host_strength = prior_strength(hosts.select("host_n", "host_good", *corpus))
     named = sites.where("path IS NOT NULL")
     path_strength = prior_strength(named.select("n", "good", "host_n", "host_good"))
 
@@ -142,11 +143,12 @@ def shrink_to_sites(scored: DataFrame) -> DataFrame:
 
     site = F.struct("host", "path").alias("site")
     known = sites.select(site, "n", "good", "host_n", "host_good")
+    host_rate = posterior("host", "host_n", "host_good", corpus_rate, host_strength)
     evidence = _log_odds(F.col("text_score")) - _log_odds(corpus_rate)
     return (
         scored.select("*", site)
         .join(known, "site", "left")
-        .withColumn("host_rate", posterior("host", "host_n", "host_good", corpus_rate, host_strength))
+        .withColumn("host_rate", host_rate)
         .withColumn("path_rate", posterior("path", "n", "good", F.col("host_rate"), path_strength))
         .withColumn("score", _chance(evidence + _log_odds(F.col("path_rate"))))
         .select(*scored.columns, "host_rate", "path_rate", "score")

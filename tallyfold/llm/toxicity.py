@@ -71,7 +71,8 @@ class _Reading:
         further = -(-np.maximum(counts - WINDOW_WORDS, 0) // WINDOW_STRIDE)
         bounds = bounds_of((counts > 0) + further)
         owners = owners_of(bounds)
-        starts = self.word_bounds[owners] + (np.arange(len(owners)) - bounds[owners]) * WINDOW_STRIDE
+        numbers = np.arange(len(owners)) - bounds[owners]
+        starts = self.word_bounds[owners] + numbers * WINDOW_STRIDE
         places = np.arange(WINDOW_WORDS)[:, None] + starts
         return self.codes.take(places, mode="clip"), places < self.word_bounds[owners + 1], bounds
 
@@ -150,7 +151,7 @@ class ToxicityModel:
         return logits
 
     def _learn(self, texts: Texts, label: int, rate: float) -> recurrent.Parameters:
-        """Move the embeddings by the loss of each text's worst window; return the other gradients."""
+        """Move the embeddings by each text's worst window; return the network's gradients."""
         reading = _Reading.of(texts)
         vectors = self._vectors(reading)
         codes, mask, bounds = reading.windows()
@@ -205,7 +206,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
 
 
 def _without_near_copies(texts: Texts) -> Texts:
-    """Keep one text per smallest hash of a word triple, lest copies vouch for each other's words."""
+    """Keep one text per smallest hash of a word triple, lest copies vouch for each other."""
     first_with: dict[int, bytes] = {}
     for part in texts.slices(SLICE_BYTES):
         words = part.letters().words()
