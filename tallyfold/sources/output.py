@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfold.functions.values import quoted
 from tallyfold.small_tables import collect_at_most, literal_table
 from tallyfold.sources.csv_files import write_csv
 from tallyfold.sources.folders import child, exists, make_folder, scratch_folder
@@ -23,7 +24,8 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """
     writer = rows.write.mode("overwrite").partitionBy(*partition_by)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(quoted, rows.columns)) if partition_by else stored
 
 
 class Output:
