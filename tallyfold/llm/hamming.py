@@ -18,6 +18,7 @@ from tallyfold.llm.bk_trees import Forest
 from tallyfold.llm.components import DisjointSets
 from tallyfold.llm.frames import broadcast_if_small, stored
 from tallyfold.llm.texts import bounds_of, owners_of
+from tallyfold.small_tables import collect_at_most
 
 BITS = 64
 BUCKET = ["mask", "key"]
@@ -70,7 +71,8 @@ def _sharded(fingerprints: DataFrame, radius: int, tree_nodes: int) -> DataFrame
         large = stored(members.groupBy(BUCKET).count().where(F.col("count") > tree_nodes))
         sized = members.join(large, BUCKET, "left").fillna({"count": 1})
         placed.append(sized.where(fits))
-        masks = [row.mask for row in large.where(~fits).select("mask").distinct().collect()]
+        coarse = large.where(~fits).select("mask").distinct()
+        masks = [row.mask for row in collect_at_most(coarse, len(masks) * (radius + 1), "masks")]
         if masks:
             overfull = sized.where(~fits).select("fingerprint", F.col("mask").alias("coarse"))
             pending = stored(overfull.distinct())

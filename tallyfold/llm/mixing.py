@@ -87,8 +87,9 @@ def mix_sources(
     are an error.
 
     A null source is a source of its own. Texts without words are never taken. Every row counts,
-    whether its id is null or it repeats another. Other columns only pass through ``documents``. An
-    empty table gives an empty mix. The result depends on the rows and the seed alone.
+    whether its id is null or it repeats another. Other columns only pass through ``documents``,
+    where rows of equal id, text and source share those of one of them. An empty table gives an
+    empty mix. The result depends on the rows and the seed alone.
     """
     if block_words < 1 or max_repeats < 1 or budget < 0:
         raise ValueError("block_words and max_repeats must be positive, and budget not negative")

@@ -1,4 +1,8 @@
-"""Bounded samples of labelled texts, on which the corpus classifiers are fitted."""
+"""Bounded samples of labelled texts, on which the corpus classifiers are fitted.
+
+A sample has at most ``max_rows`` whole texts and ``max_bytes`` bytes, of which no single text may
+fill more than a sixteenth. It is drawn by hashes, so it does not depend on how a table is stored.
+"""
 
 from dataclasses import dataclass
 from typing import Any
@@ -12,7 +16,6 @@ from tallyfold.llm.texts import Texts
 from tallyfold.small_tables import collect_at_most, literal_table
 
 MAX_CLASSES = 10_000
-# No single text may fill more than this share of a sample's bytes.
 MAX_TEXT_SHARE = 1 / 16
 
 

@@ -109,6 +109,7 @@ def _classes(
     totals = [F.min("head").alias("head"), F.sum("size").alias("size")]
     heads = stored(shared.groupBy("component").agg(*totals))
     classes = shared.select("fingerprint", "component").join(heads, "component")
+    # Neither side is partitioned by fingerprint yet, so Spark can split a frequent one's rows.
     return prints.join(classes, "fingerprint", "left").withColumns(
         {"head": F.coalesce("head", itself), "size": F.coalesce("size", F.lit(1))}
     )

@@ -81,6 +81,7 @@ def write_token_files(
         .sortWithinPartitions(by_id, "text")
         .mapInArrow(write, SHARD_ENTRIES)
     )
+    # These tables have one row per shard, whatever the size of the corpus.
     sizes = entries.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     through = F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy("shard"))
     shifts = F.broadcast(sizes.select("shard", (through - F.col("size")).alias("shift")))
