@@ -22,7 +22,8 @@ def bin_edges(blocks: Blocks, splits: Sequence[Split], bins: int) -> np.ndarray:
     """Return the largest value of each bin, by split, feature and bin; 0 without training rows."""
     shape = (len(splits) * blocks.width, bins)
     low, high = (np.full(shape, _ordered(np.array(end))) for end in (-np.inf, np.inf))
-    while True:
+    edges, settled = np.zeros(shape, np.int64), np.zeros(shape, bool)
+    while not settled.all():
         points = _points(low, high)
         counts, below, above = blocks.total(partial(_survey, splits, points), _merge_surveys)
         rows = counts[:, -1:]
@@ -31,8 +32,10 @@ def bin_edges(blocks: Blocks, splits: Sequence[Split], bins: int) -> np.ndarray:
         pick = partial(np.take_along_axis, axis=1)
         low, high = pick(above, upper - 1) * (rows > 0), pick(below, upper) * (rows > 0)
         inside = pick(counts, upper) - pick(counts, upper - 1)
-        if np.all((low == high) | (inside <= SLACK * rows / bins)):
-            return _flip_negatives(high).view(float).reshape(len(splits), blocks.width, bins)
+        # A settled edge stays, so the passes that other splits need cannot affect it.
+        edges = np.where(settled, edges, high)
+        settled |= (low == high) | (inside <= SLACK * rows / bins)
+    return np.sort(_flip_negatives(edges).view(float)).reshape(len(splits), blocks.width, bins)
 
 
 def _ordered(values: np.ndarray) -> np.ndarray:
