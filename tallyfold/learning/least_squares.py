@@ -7,7 +7,7 @@ import numpy as np
 
 from tallyfold.learning.blocks import Blocks, Split
 from tallyfold.learning.models import MarginModel
-from tallyfold.learning.moments import Moments, split_moments
+from tallyfold.learning.moments import FoldMoments, Moments
 from tallyfold.learning.quadratic import minimise_quadratic
 
 
@@ -72,11 +72,11 @@ class LeastSquaresTrainer:
     """Fits any number of lasso and Bayesian ridge regressions from one pass over the rows."""
 
     def __init__(self, blocks: Blocks) -> None:
-        self._blocks = blocks
+        self._moments = FoldMoments(blocks)
 
     def fit(self, trials: Sequence[tuple[Lasso | BayesianRidge, Split]]) -> list[MarginModel]:
         """Return one model for each setting and split."""
-        moments = split_moments(self._blocks, [split for _, split in trials])
+        moments = {split: self._moments.of(split) for split in {split for _, split in trials}}
         return [setting.solve(moments[split]) for setting, split in trials]
 
 

@@ -1,6 +1,7 @@
 """Means and centred cross products of features and label, for many splits in one pass."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,21 +22,39 @@ class Moments(NamedTuple):
     yy: float
 
 
+class FoldMoments:
+    """The moments of every fold of every layout, from one pass. Any split's follow by merging."""
+
+    def __init__(self, blocks: Blocks) -> None:
+        self._nothing = _centred(np.zeros((0, blocks.width + 1)))
+        self._folds = blocks.total(_fold_sums, _merge_folds)
+
+    def of(self, split: Split) -> Moments:
+        """Return the moments of a split's training rows."""
+        folds = [fold for fold in sorted(self._folds) if fold[0] == split.layout and fold != split]
+        rows, mean, cross = reduce(_merge, [self._folds[fold] for fold in folds], self._nothing)
+        return Moments(rows, mean[:-1], mean[-1], cross[:-1, :-1], cross[:-1, -1], cross[-1, -1])
+
+
 def split_moments(blocks: Blocks, splits: Sequence[Split]) -> dict[Split, Moments]:
     """Return the moments of each split's training rows."""
-    distinct = list(dict.fromkeys(splits))
+    moments = FoldMoments(blocks)
+    return {split: moments.of(split) for split in splits}
 
-    def measure(block: Block) -> list[_Sums]:
-        columns = np.column_stack([block.features, block.labels])
-        return [_centred(columns[split.trains(block)]) for split in distinct]
 
-    totals = blocks.total(measure, lambda left, right: list(map(_merge, left, right)))
+def _fold_sums(block: Block) -> dict[tuple[int, int], _Sums]:
+    columns = np.column_stack([block.features, block.labels])
     return {
-        split: Moments(rows, mean[:-1], mean[-1], cross[:-1, :-1], cross[:-1, -1], cross[-1, -1])
-        for split, (rows, mean, cross) in zip(distinct, totals, strict=True)
+        (layout, role): _centred(columns[roles == role])
+        for layout, roles in enumerate(block.roles.T)
+        for role in np.unique(roles[roles != 0]).tolist()
     }
 
 
+def _merge_folds(left: dict, right: dict) -> dict:
+    return left | right | {fold: _merge(left[fold], right[fold]) for fold in left.keys() & right}
+
+
 def _centred(columns: np.ndarray) -> _Sums:
     """Centre by way of the first row, which makes a constant column exactly zero."""
     rows, width = columns.shape
