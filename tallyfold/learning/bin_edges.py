@@ -25,7 +25,7 @@ def bin_edges(blocks: Blocks, splits: Sequence[Split], bins: int) -> np.ndarray:
     edges, settled = np.zeros(shape, np.int64), np.zeros(shape, bool)
     while not settled.all():
         points = _points(low, high)
-        counts, below, above = blocks.total(partial(_survey, splits, points), _merge_surveys)
+        counts, below, above = blocks.total(partial(_rank_points, splits, points), _merge_ranks)
         rows = counts[:, -1:]
         ranks = -(-rows * np.arange(1, bins + 1) // bins)
         upper = np.array(list(map(np.searchsorted, counts, ranks))).clip(min=1)
@@ -56,7 +56,7 @@ def _points(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.sort(np.hstack([low - 1, inside.reshape(len(low), -1), high]), axis=1)
 
 
-def _survey(splits: Sequence[Split], points: np.ndarray, block: Block) -> np.ndarray:
+def _rank_points(splits: Sequence[Split], points: np.ndarray, block: Block) -> np.ndarray:
     """Return, per point, the rows up to it and the nearest values on either side of it."""
     columns = [np.sort(_ordered(block.features[split.trains(block)]).T) for split in splits]
     found = np.empty((3, *points.shape), np.int64)
@@ -67,5 +67,5 @@ def _survey(splits: Sequence[Split], points: np.ndarray, block: Block) -> np.nda
     return found
 
 
-def _merge_surveys(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _merge_ranks(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.stack([one[0] + other[0], np.maximum(one[1], other[1]), np.minimum(one[2], other[2])])
