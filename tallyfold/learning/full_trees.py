@@ -64,10 +64,10 @@ class FullTree:
         labels, root = [label for label, _ in sizes], np.array([n for _, n in sizes] or [0])
         position = F.array_position(F.lit(labels), F.col("label")) - 1 if labels else F.lit(0)
         total = int(root.sum())
-        branch_rows = min(max_branch_rows, math.ceil(total / spark.sparkContext.defaultParallelism))
 
         with Blocks.pack(rows.withColumn("label", position), width, total) as blocks:
             scale = _scale(blocks)
+            branch_rows = min(max_branch_rows, math.ceil(total / blocks.tasks))
             trunk, unfinished = _grow(partial(_in_blocks, blocks, scale), root, width, branch_rows)
             branches = (
                 blocks.rows()
