@@ -14,7 +14,7 @@ from tallyfold.llm.frames import broadcast_if_small, text_of
 from tallyfold.llm.html_text import extract_main_text
 from tallyfold.llm.language import fit_language_model, identify_language
 from tallyfold.llm.mixing import mix_sources
-from tallyfold.llm.pieces import decode_pieces, encode_pieces
+from tallyfold.llm.pieces import encode_pieces
 from tallyfold.llm.quality_rules import apply_quality_rules
 from tallyfold.llm.samples import is_held_out
 from tallyfold.llm.simhash import near_copy_classes
@@ -114,14 +114,9 @@ def quality_verdicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def piece_ids(spark: SparkSession, inputs: Inputs, *, model: str = PIECE_MODEL) -> DataFrame:
     """Encode each document into SentencePiece ids, and tell whether they decode to its text."""
-    path = tokenizer_file(model)
-    decoded = decode_pieces(encode_pieces(_documents(spark, inputs), path), path)
-    return decoded.select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == text_of("text")).alias("round_trip"),
-    )
+    encoded = encode_pieces(_documents(spark, inputs), tokenizer_file(model), verify=True)
+    count = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "ids", count, "round_trip")
 
 
 def document_languages(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -142,7 +137,8 @@ def packed_tokens(
 ) -> DataFrame:
     """Write all documents as bit-packed token ids, and return checksums of what the files hold."""
     folder = Output(spark, output, "packed_tokens").path("tokens")
-    write_token_files(read_table(spark, inputs, DOCUMENTS), folder, tokenizer_file(tokenizer), end_id)
+    docs = read_table(spark, inputs, DOCUMENTS)
+    write_token_files(docs, folder, tokenizer_file(tokenizer), end_id)
     checksum = F.arrow_udf(_checksums, "long")("ids").alias("ids_crc32")
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", checksum)
 

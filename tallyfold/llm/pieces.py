@@ -1,7 +1,7 @@
 """Encode texts into SentencePiece ids and decode them again.
 
-An Aho-Corasick automaton over the pieces reads a word once. At each position its output links give
-all the pieces that end there, and each relaxes the best score of that position (Viterbi).
+An Aho-Corasick automaton over the pieces reads the text once. At each position its output links
+give all the pieces that end there, and each relaxes the best score of that position (Viterbi).
 
 In a unigram model any piece may follow any other. A BPE model's scores are merge ranks, and its
 encoding is the one path on which merging would keep every two neighbours apart (Berglund and van
@@ -11,11 +11,13 @@ they were trained with.
 
 import math
 from collections.abc import Iterator
+from itertools import chain, count, pairwise
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -28,26 +30,35 @@ from tallyfold.llm.word_cache import ENCODING_SLICE_BYTES, WordCache
 SPACE_MARK = "▁"
 # How far an unknown character scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
-MAX_REMEMBERED_STEPS = 1 << 19
+# A prime, so that pairs of ids spread evenly over the table.
+REMEMBERED_PAIRS = 2_097_143
 DECODED_ROWS_AT_ONCE = 256
 
 
-def encode_pieces(docs: DataFrame, model_path: str, *, text_col: str = "text") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str, *, verify: bool = False, text_col: str = "text"
+) -> DataFrame:
     """Add ``ids``, the pieces of each whole text, without start or end ids.
 
     The model is a unigram or BPE model file without user-defined symbols, read where the
     application starts. Unknown characters become bytes if the model has them, else the unknown id.
+    With ``verify``, the same task decodes the ids, and ``round_trip`` tells whether they give the
+    text again.
+
     Null and empty texts give no ids. Rows are encoded independently, so repeats stay and an empty
-    table stays empty. An input column ``ids`` is replaced.
+    table stays empty. Input columns with the names of the results are replaced.
     """
-    encoder = PieceEncoder(Path(model_path).read_bytes())
-    return with_text_results(
-        docs,
-        text_col,
-        lambda texts: [encoder.encode(texts)],
-        "ids array<int>",
-        ENCODING_SLICE_BYTES,
-    )
+    model = Path(model_path).read_bytes()
+    encoder, decoder = PieceEncoder(model), PieceDecoder(model) if verify else None
+
+    def encode(texts: Texts) -> list[pa.Array]:
+        ids = encoder.encode(texts)
+        if decoder is None:
+            return [ids]
+        return [ids, pc.equal(decoder.decode(ids).cast(pa.large_binary()), texts.to_arrow())]
+
+    results = "ids array<int>" + (", round_trip boolean" if verify else "")
+    return with_text_results(docs, text_col, encode, results, ENCODING_SLICE_BYTES)
 
 
 def decode_pieces(
@@ -75,21 +86,25 @@ class PieceEncoder:
 
     def __init__(self, model: bytes) -> None:
         self._model = library = SentencePieceProcessor(model_proto=model)
-        self._pieces = library.id_to_piece(list(range(len(library))))
+        ids, self._unknown = list(range(len(library))), library.unk_id()
+        self._pieces = library.id_to_piece(ids)
+        self._pieces[self._unknown] = ""
         special = (library.is_control, library.is_unknown, library.is_byte, library.is_unused)
-        ordinary = [id_ for id_ in range(len(library)) if not any(kind(id_) for kind in special)]
-        self._scores = {self._pieces[id_]: library.get_score(id_) for id_ in ordinary}
+        ordinary = np.flatnonzero(~np.any([kind(ids) for kind in special], axis=0)).tolist()
         self._automaton = ahocorasick.Automaton()
-        for id_, (piece, score) in zip(ordinary, self._scores.items(), strict=True):
-            self._automaton.add_word(piece, (id_, len(piece), score))
+        for id_ in ordinary:
+            self._automaton.add_word(self._pieces[id_], id_)
         self._automaton.make_automaton()
 
-        self._alphabet = {piece for piece in self._scores if len(piece) == 1}
-        self._unknown = (library.unk_id(), 1, min(self._scores.values()) - UNKNOWN_PENALTY)
-        self._byte_ids = [id_ for id_ in range(len(library)) if library.is_byte(id_)]
-        self._merges = not _is_unigram(library)
-        self._spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self._scores)
-        self._steps: dict[int, bool] = {}
+        self._lengths = np.array([len(piece) or 1 for piece in self._pieces])
+        self._scores = np.array(library.get_score(ids))
+        self._scores[self._unknown] = self._scores[ordinary].min() - UNKNOWN_PENALTY
+        self._byte_ids = np.flatnonzero(library.is_byte(ids))
+        ranks = {self._pieces[id_]: float(self._scores[id_]) for id_ in ordinary}
+        self._merges = None if _is_unigram(library) else _Merges(self._pieces, ranks)
+        self._spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in ranks)
+        alphabet = set("".join(ranks))
+        self._separator = next(mark for mark in map(chr, count(1)) if mark not in alphabet)
         self._cache = WordCache()
 
     def encode(self, texts: Texts) -> pa.Array:
@@ -101,58 +116,98 @@ class PieceEncoder:
             data = marked.data
             starts[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
             starts[3:] &= ~starts[:-3]
-        return self._cache.encode(marked, starts, self._segment_all)
-
-    def segment(self, word: str) -> list[int]:
-        """Return the ids on the best path through a normalised word."""
-        matches = self._automaton.iter(word)
-        if not self._alphabet.issuperset(word):
-            gaps = [end for end, letter in enumerate(word) if letter not in self._alphabet]
-            matches = sorted([*matches, *((end, self._unknown) for end in gaps)], key=_end_of)
-        unknown_id, steps, merges, size = self._unknown[0], self._steps, self._merges, len(self._pieces)
-        best = [0.0] + [-math.inf] * len(word)
-        last = [unknown_id] * (len(word) + 1)
-        for end, (id_, length, score) in matches:
-            end += 1
-            score += best[end - length]
-            if score > best[end]:
-                if merges:
-                    step = last[end - length] * size + id_
-                    allowed = steps.get(step)
-                    if not (self._admits(step) if allowed is None else allowed):
-                        continue
-                best[end], last[end] = score, id_
-
-        ids, end = [], len(word)
-        while end:
-            if last[end] != unknown_id:
-                ids.append(last[end])
-                end -= len(self._pieces[last[end]])
-                continue
-            end -= 1
-            if self._byte_ids:
-                ids.extend(self._byte_ids[byte] for byte in reversed(word[end].encode()))
-            elif ids[-1:] != [unknown_id]:
-                ids.append(unknown_id)
-        return ids[::-1]
-
-    def _segment_all(self, words: list[str]) -> pa.Array:
-        return pa.array(list(map(self.segment, words)), pa.list_(pa.int32()))
-
-    def _admits(self, step: int) -> bool:
-        """Tell whether merging the characters of two neighbours by rank gives just those two."""
-        neighbours = divmod(step, len(self._pieces))
-        pieces = [self._pieces[id_] for id_ in neighbours if id_ != self._unknown[0]]
+        return self._cache.encode(marked, starts, self.segment)
+
+    def segment(self, words: list[str]) -> pa.Array:
+        """Return the ids on the best path through each normalised word."""
+        text = self._separator.join([*words, ""])
+        ends, ids = self._best_path(*self._matches(text), len(text))
+        separators = np.searchsorted(ends, np.cumsum([len(word) + 1 for word in words]))
+        unknown, counts = ids == self._unknown, np.ones(len(ids), np.int64)
+        unknown[separators], counts[separators] = False, 0
+        if len(self._byte_ids):
+            spelled = [text[end - 1].encode() for end in ends[unknown].tolist()]
+            counts[unknown] = list(map(len, spelled))
+            ids = np.repeat(ids, counts)
+            ids[ids == self._unknown] = self._byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
+        else:
+            counts[1:][unknown[1:] & unknown[:-1]] = 0
+            ids = np.repeat(ids, counts)
+        return pa.ListArray.from_arrays(np.r_[0, counts.cumsum()[separators]], ids.astype(np.int32))
+
+    def _matches(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Return the end and id of every piece in a text, and of every unknown character."""
+        found = np.fromiter(chain.from_iterable(self._automaton.iter(text)), np.int32)
+        lasts, ids = found.reshape(-1, 2).T
+        unknown = np.ones(len(text), bool)
+        unknown[lasts[self._lengths[ids] == 1]] = False
+        gaps = np.flatnonzero(unknown)
+        return np.append(lasts, gaps) + 1, np.append(ids, np.full(len(gaps), self._unknown))
+
+    def _best_path(
+        self, ends: np.ndarray, ids: np.ndarray, length: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Choose among the matches.
+
+        Every path passes the cuts that no piece spans. The stretches between them are independent,
+        so the n-th positions of all of them are relaxed together.
+        """
+        starts, places = ends - self._lengths[ids], np.arange(length + 1)
+        spans = np.bincount(starts + 1, minlength=length + 1) - np.bincount(ends)
+        is_cut = spans.cumsum() == 0
+        depths = ends - np.maximum.accumulate(places * is_cut)[starts]
+        order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
+        # Position 0 holds the state in which every stretch begins.
+        sources, ends, ids = np.where(is_cut[starts], 0, starts)[order], ends[order], ids[order]
+        best, last = np.where(places, -np.inf, 0.0), np.full(length + 1, self._unknown)
+        for first, stop in pairwise(np.bincount(depths).cumsum().tolist()):
+            source, end, piece = sources[first:stop], ends[first:stop], ids[first:stop]
+            if self._merges:
+                apart = self._merges.keep_apart(last[source], piece)
+                source, end, piece = source[apart], end[apart], piece[apart]
+            scores = best[source] + self._scores[piece]
+            np.maximum.at(best, end, scores)
+            # Of equal scores the longest piece wins, which the automaton reports first.
+            winners = np.flatnonzero(scores == best[end])[::-1]
+            last[end[winners]] = piece[winners]
+
+        on_path, at = is_cut.copy(), places[is_cut][1:]
+        while len(at):
+            on_path[at] = True
+            at = at - self._lengths[last[at]]
+            at = at[~is_cut[at]]
+        return places[on_path][1:], last[on_path][1:]
+
+
+class _Merges:
+    """Which neighbours a BPE model leaves as they are, remembered in a table of fixed size."""
+
+    def __init__(self, pieces: list[str], ranks: dict[str, float]) -> None:
+        self._pieces, self._ranks = pieces, ranks
+        self._answers: np.ndarray | None = None
+
+    def keep_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Tell for pairs of ids whether merging their characters by rank gives just those two."""
+        if self._answers is None:
+            self._answers = np.full(REMEMBERED_PAIRS, -1)
+        pairs = left * len(self._pieces) + right
+        answers = self._answers[pairs % REMEMBERED_PAIRS]
+        if len(missing := np.flatnonzero(answers >> 1 != pairs)):
+            new, which = np.unique(pairs[missing], return_inverse=True)
+            found = 2 * new + [self._stays(pair) for pair in new.tolist()]
+            self._answers[new % REMEMBERED_PAIRS], answers[missing] = found, found[which]
+        return answers & 1 == 1
+
+    def _stays(self, pair: int) -> bool:
+        pieces = [self._pieces[id_] for id_ in divmod(pair, len(self._pieces)) if self._pieces[id_]]
         symbols = list("".join(pieces))
         while len(symbols) > 1:
-            ranks = [self._scores.get(a + b, -math.inf) for a, b in zip(symbols, symbols[1:])]
+            ranks = [self._ranks.get(a + b, -math.inf) for a, b in pairwise(symbols)]
             if max(ranks) == -math.inf:
                 break
             place = ranks.index(max(ranks))
             symbols[place] += symbols.pop(place + 1)
-        if len(self._steps) >= MAX_REMEMBERED_STEPS:
-            self._steps.clear()
-        return self._steps.setdefault(step, symbols == pieces)
+        return symbols == pieces
 
 
 class PieceDecoder:
@@ -177,10 +232,6 @@ class PieceDecoder:
         return pa.array(texts, pa.string(), mask=broken)
 
 
-def _end_of(match: tuple[int, tuple]) -> int:
-    return match[0]
-
-
 def _is_unigram(library: SentencePieceProcessor) -> bool:
     """Tell the kind of a model by the one thing only unigram models can do: rank alternatives."""
     try:

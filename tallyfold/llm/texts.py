@@ -92,7 +92,8 @@ class Texts:
         return len(self.bounds) - 1
 
     def __iter__(self) -> Iterator[bytes]:
-        return (self.data[start:end].tobytes() for start, end in pairwise(self.bounds.tolist()))
+        data, bounds = self.data.tobytes(), (self.bounds * self.data.itemsize).tolist()
+        return (data[start:end] for start, end in pairwise(bounds))
 
     @property
     def lengths(self) -> np.ndarray:

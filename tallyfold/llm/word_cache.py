@@ -11,6 +11,8 @@ from tallyfold.llm.texts import Texts
 # Looking words up costs a pass over the cache, so slices are large.
 ENCODING_SLICE_BYTES = 4 << 20
 MAX_CACHE_BYTES = 48 << 20
+# New words are encoded in portions of this size.
+NEW_WORD_BYTES = 1 << 15
 
 
 class WordCache:
@@ -50,7 +52,7 @@ class WordCache:
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._words) + np.arange(len(new))
         fresh = words.take(new)
-        encoded = [encode_words(part.strings()) for part in Texts.of(fresh).slices(1 << 13)]
+        encoded = [encode_words(part.strings()) for part in Texts.of(fresh).slices(NEW_WORD_BYTES)]
         self._words = pa.concat_arrays([self._words, fresh])
         self._ids = pa.concat_arrays([self._ids, *encoded])
         self._uses = np.append(self._uses, np.zeros(len(new), np.float32))
