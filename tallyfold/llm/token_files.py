@@ -11,10 +11,12 @@ Every task attempt writes a shard under a new name, and only Spark's commit of t
 part of the output. What a lost or duplicate attempt wrote is never read.
 """
 
+import codecs
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from pathlib import Path
 from urllib.parse import quote, urlsplit
@@ -44,6 +46,9 @@ SHARD_ENTRIES = (
 )
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+# The common Latin, Greek, Cyrillic, Japanese, Chinese and Korean letters after an optional space.
+# The byte-level split pattern leaves such a word whole.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁぁ-ゖァ-ヺ一-龥가-힣]+")
 
 
 def write_token_files(
@@ -113,6 +118,7 @@ class TokenEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_words_alone(json.loads(definition))
+        self._byte_characters = _byte_characters()
         self._cache = WordCache()
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
 
@@ -122,38 +128,57 @@ class TokenEncoder:
         return self._cache.encode(texts, starts, self._encode_each)
 
     def _encode_each(self, words: list[str]) -> pa.Array:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        return pa.ListArray.from_arrays(bounds_of(lengths), pa.array(encoded.ids, pa.int32()))
+        ids, bounds = [], [0]
+        for word in words:
+            ids += self._encode_word(word)
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(bounds, pa.array(ids, pa.int32()))
+
+    def _encode_word(self, word: str) -> list[int]:
+        """Hand a plain word straight to the model, since splitting costs more than merging."""
+        if self._by_word and PLAIN_WORD.fullmatch(word):
+            spelled, _ = codecs.charmap_decode(word.encode(), "strict", self._byte_characters)
+            return [token.id for token in self._tokenizer.model.tokenize(spelled)]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+
+def _byte_characters() -> str:
+    """Return how byte-level vocabularies write each byte: as itself, or from U+0100 if unseen."""
+    unseen = [byte for byte in range(256) if byte == SPACE or not chr(byte).isprintable()]
+    return "".join(chr(256 + unseen.index(byte) if byte in unseen else byte) for byte in range(256))
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Mark places where the byte-level split pattern always cuts, whatever surrounds them.
 
-    They are a space after anything but white space, and a comma or full stop after a to z.
+    They are a space after anything but white space, and the marks from ! to / after a Latin letter.
     """
-    before, here, starts = data[1:-1], data[2:], np.zeros(len(data), bool)
-    maybe_wide = np.logical_or.reduce([data[:-2] == byte for byte in WIDE_SPACE_BYTES])
+    lead, before, here, starts = data[:-2], data[1:-1], data[2:], np.zeros(len(data), bool)
+    maybe_wide = reduce(np.logical_or, [lead == byte for byte in WIDE_SPACE_BYTES])
     after_visible = (before > SPACE) & ~((before >= 0x80) & maybe_wide)
-    after_letter = (before >= ord("a")) & (before <= ord("z"))
-    punctuation = (here == ord(",")) | (here == ord("."))
+    lower = before | 0x20
+    # The lead byte C3 starts only letters, but for the multiplication and division signs.
+    after_accent = (lead == 0xC3) & (before >> 6 == 2) & (lower != 0xB7)
+    after_letter = ((lower >= ord("a")) & (lower <= ord("z"))) | after_accent
+    punctuation = (here > SPACE) & (here <= ord("/"))
     starts[2:] = ((here == SPACE) & after_visible) | (punctuation & after_letter)
     return starts
 
 
 def _encodes_words_alone(definition: dict) -> bool:
-    """Tell whether nothing but the byte-level split pattern looks beyond a word."""
+    """Tell whether nothing but the byte-level split pattern looks beyond a word, or inside it."""
+
+    def interferes(token: dict) -> bool:
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return bool(looks_around or re.search(r"[ -/]|^\w+$", token["content"]))
+
     splitter = definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"]
-            or set(token["content"]) & set(" ,.")
-            for token in definition.get("added_tokens", [])
-        )
+        and not any(map(interferes, definition.get("added_tokens", [])))
     )
 
 

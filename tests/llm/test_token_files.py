@@ -18,7 +18,8 @@ from tallyfold.llm.token_files import TokenEncoder, read_token_files, write_toke
 from tallyfold.llm.word_cache import WordCache
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes
 
-parts = [*"ast  \n\t.,'1éß漢🌿\x1c\x85\xa0\u1680\u2003\u2029\u205f\u3000", "'s", "<|endoftext|>"]
+parts = [*"astZ  \n\t.,'!@[1éÉß×÷ж漢🌿", *"\x1c\x85\xa0\u1680\u2003\u2029\u205f\u3000"]
+parts += ["'s", "<|endoftext|>"]
 texts = strategies.lists(strategies.sampled_from(parts)).map("".join)
 
 
@@ -57,6 +58,11 @@ def test_encoding_by_word_changes_no_id(encoder, ids_of, batch):
     assert encoded.to_pylist() == list(map(ids_of, batch))
 
 
+def test_every_letter_of_a_plain_word_is_one_to_the_tokenizer(tokenizer_path):
+    letters = "".join(filter(token_files.PLAIN_WORD.fullmatch, map(chr, range(0xD800))))
+    assert len(Tokenizer.from_file(tokenizer_path).pre_tokenizer.pre_tokenize_str(letters)) == 1
+
+
 def test_a_full_cache_forgets_words_but_no_ids():
     def bytes_of(words):
         return pa.array([list(word.encode()) for word in words], pa.list_(pa.int32()))
