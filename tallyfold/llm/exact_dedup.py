@@ -31,8 +31,8 @@ BUCKET = ["group", "digit"]
 
 
 def normalised(text: Column) -> Column:
-    """Replace each run of white space by one space."""
-    return F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    """Replace each run of ASCII white space by one space."""
+    return F.regexp_replace(text, r"\s+", " ")
 
 
 def mark_exact_copies(
@@ -106,7 +106,7 @@ def _next_digit(start: int, width: int) -> tuple[int, int]:
 def _digit(text: Column, start: int, width: int) -> Column:
     if start == 0:
         # Every row passes here, and the first digit needs only the first characters normalised.
-        text = F.regexp_extract(text, rf"(?s)^(?:[\x20\x09-\x0D]+|.){{0,{width}}}", 0)
+        text = F.regexp_extract(text, rf"(?s)^(?:\s+|.){{0,{width}}}", 0)
     return F.substring(normalised(text).cast("binary"), start + 1, width)
 
 
