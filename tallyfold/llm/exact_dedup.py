@@ -161,7 +161,7 @@ def _settle(copies: DataFrame, precedence: Column) -> DataFrame:
 
 
 def _finish_small_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in _whole_groups(batches):
+    for table in filter(len, _whole_groups(batches)):
         heads, sizes = np.zeros((2, len(table)), np.int64)
         for members in equal_groups(table["bytes"].to_pylist()):
             heads[members], sizes[members] = members[0], len(members)
@@ -176,13 +176,13 @@ def _finish_small_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
 
 def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Recut sorted batches so that no group is divided."""
-    held: list[pa.RecordBatch] = []
+    held, held_group = [], None
     for batch in filter(len, batches):
-        in_last_group = pc.and_(*[pc.equal(batch[name], batch[name][-1]) for name in BUCKET])
-        cut = pc.index(in_last_group, True).as_py()
-        if cut:
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held = []
+        last_group = [batch[name][-1] for name in BUCKET]
+        in_last_group = pc.and_(*map(pc.equal, batch.select(BUCKET).columns, last_group))
+        if last_group != held_group:
+            yield pa.Table.from_batches([*held, batch.slice(0, in_last_group.false_count)])
+            held, held_group = [], last_group
         held.append(batch.filter(in_last_group))
     if held:
         yield pa.Table.from_batches(held)
