@@ -13,6 +13,8 @@ BLOCK_TAGS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Elements that are meant for running text, unlike those that lay out a page.
+PROSE_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
 # Elements without an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is not text for the reader.
@@ -44,11 +46,16 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class Block(NamedTuple):
-    """A block's text, the share of its visible characters that are in links, and where it lies."""
+    """A block's text, the share of its visible characters that are in links, and where it lies.
+
+    ``shared_depth`` counts the elements that enclose both this block and the one before it.
+    """
 
     text: str
     link_density: float
     zone: str
+    shared_depth: int
+    in_prose_tag: bool
 
 
 class _Element(NamedTuple):
@@ -84,6 +91,7 @@ class _Splitter(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._parts: list[tuple[str, _Element]] = []
         self._after_break = False
+        self._shared_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         while tag in ENDED_BY.get(self._open[-1].block_tag, ()):
@@ -106,6 +114,7 @@ class _Splitter(HTMLParser):
             self._open_tags[closed.tag] -= 1
             if closed.tag in BLOCK_TAGS and not closed.unseen:
                 self.end_block()
+            self._shared_depth = min(self._shared_depth, len(self._open) - 1)
             if closed.tag == tag:
                 return
 
@@ -125,7 +134,10 @@ class _Splitter(HTMLParser):
             parts = [(data, element) for data, element in parts if element.zone != FURNITURE]
         words = "".join(data for data, _ in parts).split()
         linked = "".join(data for data, element in parts if element.in_link).split()
-        self.blocks.append(Block(" ".join(words), len("".join(linked)) / len("".join(words)), zone))
+        link_density = len("".join(linked)) / len("".join(words))
+        in_prose = parts[0][1].block_tag in PROSE_TAGS
+        self.blocks.append(Block(" ".join(words), link_density, zone, self._shared_depth, in_prose))
+        self._shared_depth = len(self._open) - 1
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:

@@ -1,13 +1,17 @@
 """Extract the main text of web pages by two passes of block rules (after Pomikalek, 2011).
 
 The first pass labels each block by itself: bad if it is mostly links or marked as page furniture,
-ambiguous if it is short, and otherwise good or bad by its density of stop words. The second pass
-lets ambiguous blocks inherit from their nearest decided neighbours. Both are array expressions on
-a page's own row, so nothing is shuffled.
+ambiguous if it is short, and otherwise good or bad by its density of stop words. A sentence or two
+may lack those by chance, and stay ambiguous. The second pass lets ambiguous blocks inherit from
+their nearest decided neighbours. Both are array expressions on a page's row; nothing is shuffled.
 
 Where a page marks its article, only the blocks in it are candidates, and doubt counts in their
 favour: few stop words make a block ambiguous, the article's edges are good neighbours, and one good
-neighbour is enough. Elsewhere the page's edges are bad and the nearer neighbour decides, ties good.
+neighbour is enough.
+
+Elsewhere copyright lines and the page's edges are bad, and the nearer neighbour is the one that
+shares a deeper element with the block. If neither does, a paragraph, heading or list item follows
+the neighbour fewer blocks away, ties good, and other text needs a good neighbour on both sides.
 """
 
 from collections.abc import Collection
@@ -19,8 +23,12 @@ from tallyfold.llm.frames import with_text_results
 from tallyfold.llm.html_blocks import ARTICLE, FURNITURE, Block, split_blocks
 from tallyfold.llm.texts import Texts
 
-BLOCKS = "blocks array<struct<text string, link_density double, zone string>>"
-GOOD, BAD, AMBIGUOUS = "g", "b", "a"
+BLOCKS = (
+    "blocks array<struct<text string, link_density double, zone string, "
+    "shared_depth int, in_prose_tag boolean>>"
+)
+GOOD, BAD, AMBIGUOUS = "good", "bad", "ambiguous"
+SENTENCE_END = r"[.!?…][\p{Pf}\p{Pe}\x22']?$"
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -39,6 +47,7 @@ def extract_main_text(
     pages: DataFrame,
     *,
     min_chars: int = 70,
+    long_chars: int = 200,
     min_stop_word_density: float = 0.1,
     max_link_density: float = 0.5,
     stop_words: Collection[str] = STOP_WORDS,
@@ -46,6 +55,9 @@ def extract_main_text(
 ) -> DataFrame:
     """Add ``text``, a page's good blocks joined by empty lines, and ``n_chars``, its length.
 
+    Blocks below ``min_chars`` are short. From ``long_chars`` on, a block is no longer taken for a
+    copyright line or for sentences that lack stop words by chance.
+
     Null, empty and broken pages, and those without a good block, give what text there is, or the
     empty text. Pages are treated independently, so repeats stay and an empty table stays empty.
     Input columns named ``text`` or ``n_chars`` are replaced.
@@ -60,19 +72,23 @@ def extract_main_text(
     def label(block: Column) -> Column:
         words = F.regexp_extract_all(F.lower(block.text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
         stops = F.size(F.filter(words, lambda word: word.isin(sorted(stop_words))))
+        modest = F.length(block.text) < long_chars
         return (
             F.when(is_linked(block) | (block.zone == FURNITURE), BAD)
+            .when(~marked & modest & block.text.contains("©"), BAD)
             .when(F.length(block.text) < min_chars, AMBIGUOUS)
             .when(stops >= min_stop_word_density * F.greatest(F.size(words), F.lit(1)), GOOD)
-            .when(marked, AMBIGUOUS)
+            .when(marked | (modest & block.text.rlike(SENTENCE_END)), AMBIGUOUS)
             .otherwise(BAD)
         )
 
     steps = {
         "marked": F.exists("blocks", lambda block: (block.zone == ARTICLE) & ~is_linked(block)),
         "candidates": F.filter("blocks", lambda block: ~marked | (block.zone == ARTICLE)),
-        "runs": _runs(F.array_join(F.transform("candidates", label), "")),
-        "verdicts": F.flatten(F.transform("runs", _inherit)),
+        "labels": F.transform("candidates", label),
+        "seams": _seams(F.col("candidates.shared_depth")),
+        "starts": F.array_compact(F.transform("labels", _place_if_changed)),
+        "verdicts": F.flatten(F.transform(F.transform("starts", _run), _inherit)),
         "text": F.array_join(
             F.zip_with("candidates", "verdicts", lambda block, good: F.when(good, block.text)),
             "\n\n",
@@ -89,21 +105,47 @@ def _blocks_of(pages: Texts) -> list[list[list[Block]]]:
     return [[split_blocks(page) for page in pages.strings()]]
 
 
-def _runs(labels: Column) -> Column:
-    """Cut a page's string of labels into runs of equal ones."""
-    return F.regexp_extract_all(labels, F.lit(f"{GOOD}+|{BAD}+|{AMBIGUOUS}+"), 0)
+def _seams(shared_depths: Column) -> Column:
+    """Return the depth before each block and after the last; no seam is shallower than an edge."""
+    inner = F.filter(shared_depths, lambda _, place: place > 0)
+    edge = F.array(F.coalesce(F.array_min(inner), F.lit(0)))
+    return F.concat(edge, inner, edge)
 
 
-def _inherit(run: Column, number: Column) -> Column:
-    """Tell for each block of a run whether it is good; the runs beside it are decided ones."""
-    marked, length = F.col("marked"), F.octet_length(run)
-    before, after = (
-        F.coalesce(F.get("runs", number + step).startswith(GOOD), marked) for step in (-1, 1)
+def _place_if_changed(label: Column, place: Column) -> Column:
+    return F.when(~label.eqNullSafe(F.get("labels", place - 1)), place)
+
+
+def _run(start: Column, number: Column) -> Column:
+    """Describe a run of equal labels: if its neighbours are good, and its shallowest seams."""
+    end = F.coalesce(F.get("starts", number + 1), F.size("labels"))
+    seams = F.transform(F.sequence(start, end), lambda place: F.get("seams", place))
+
+    def is_good(place: Column) -> Column:
+        return F.coalesce(F.get("labels", place) == GOOD, F.col("marked"))
+
+    return F.struct(
+        start.alias("start"),
+        end.alias("end"),
+        is_good(start - 1).alias("before"),
+        is_good(end).alias("after"),
+        (start + F.array_position(seams, F.array_min(seams)) - 1).alias("first_cut"),
+        (end - F.array_position(F.reverse(seams), F.array_min(seams)) + 1).alias("last_cut"),
     )
 
+
+def _inherit(run: Column) -> Column:
+    """Tell for each block of a run whether it is good; the runs beside it are decided ones."""
+
     def verdict(place: Column) -> Column:
-        from_before = before & (marked | (2 * place <= length + 1))
-        from_after = after & (marked | (2 * place >= length + 1))
-        return run.startswith(GOOD) | (run.startswith(AMBIGUOUS) & (from_before | from_after))
+        label, past_middle = F.get("labels", place), 2 * place + 1 - run.start - run.end
+        return (
+            F.when(label != AMBIGUOUS, label == GOOD)
+            .when(F.col("marked"), run.before | run.after)
+            .when(place < run.first_cut, run.before)
+            .when(place >= run.last_cut, run.after)
+            .when(~F.get("candidates", place).in_prose_tag, run.before & run.after)
+            .otherwise((run.before & (past_middle <= 0)) | (run.after & (past_middle >= 0)))
+        )
 
-    return F.transform(F.sequence(F.lit(1), length), verdict)
+    return F.transform(F.sequence(run.start, run.end - 1), verdict)

@@ -2,9 +2,11 @@
 
 import html
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfold.llm import jobs
 from tallyfold.llm.html_text import extract_main_text
@@ -41,6 +43,21 @@ CASES = {
         ["Title", PROSE, "Short.", OTHER],
     ),
     "a tie between neighbours": (f"<p>{PROSE}<p>Tie.{LINKS}", [PROSE, "Tie."]),
+    "short blocks that share an element with prose": (
+        f"{LINKS}<div><p>Buy</div><div><h1>Title</h1><div>A</div><p>B<p>C<p>{PROSE}"
+        f"<ul><li>D<li>E<li>F</ul></div><div><p>Imprint</div>",
+        ["Title", "A", "B", "C", PROSE, "D", "E", "F"],
+    ),
+    "bare text beside prose": (
+        f"{LINKS}<div>Buy</div><div>Now</div><div><p>{PROSE}</div><div>Caption</div>"
+        f"<div><p>{OTHER}</div><div>Imprint</div>",
+        [PROSE, "Caption", OTHER],
+    ),
+    "sentences without stop words": (
+        f"<p>{PROSE}<p>{KEYWORDS}.<p>{OTHER}<p>{KEYWORDS} {KEYWORDS} {KEYWORDS}.<p>{PROSE}",
+        [PROSE, f"{KEYWORDS}.", OTHER, PROSE],
+    ),
+    "a copyright line": (f"<p>{PROSE}<p>&copy; {PROSE}", [PROSE]),
     "a link inside prose": (f'<p>{PROSE} <a href="/">Link</a>', [f"{PROSE} Link"]),
     "hidden and inline furniture": (
         '<article><p>Seen<span class="ad">Buy</span>.<p hidden>No<p style="display: none">No<p>Too',
@@ -59,7 +76,8 @@ CASES = {
 @pytest.fixture(scope="module")
 def extracted(spark):
     rows = [(None, name, page) for name, (page, _) in CASES.items()] * 2
-    pages = with_clashes(literal_table(spark, rows, PAGES.ddl), "text n_chars blocks marked runs")
+    names = "text n_chars blocks marked candidates labels seams starts verdicts"
+    pages = with_clashes(literal_table(spark, rows, PAGES.ddl), names)
     return extract_main_text(pages).collect()
 
 
@@ -70,16 +88,26 @@ def test_main_text(extracted, name):
     assert found == [(text, len(text), "mine")] * 2
 
 
-def test_the_job_returns_the_whole_article_of_each_sample_page(spark, medium_data):
-    def article(page):
-        blocks = re.split("<p>", re.search("(?s)<article>(.*)</article>", page)[1])
-        texts = [html.unescape(re.sub("<[^>]*>", "", block)).split() for block in blocks]
-        return "\n\n".join(" ".join(words) for words in texts if words)
+def article(page):
+    blocks = re.split("<p>", re.search("(?s)<article>(.*)</article>", page)[1])
+    texts = [html.unescape(re.sub("<[^>]*>", "", block)).split() for block in blocks]
+    return "\n\n".join(" ".join(words) for words in texts if words)
 
+
+def test_the_job_returns_the_whole_article_of_each_sample_page(spark, medium_data):
     pages = pq.read_table(f"{medium_data}/pages.parquet").sort_by("page_id")["html"].to_pylist()
     rows = sorted(jobs.page_texts(spark, medium_data).collect())
     assert [row.text for row in rows] == list(map(article, pages))
 
 
+def test_the_block_rules_find_the_articles_when_the_markup_tells_nothing(spark, medium_data):
+    pages = spark.read.parquet(f"{medium_data}/pages.parquet")
+    plain = F.regexp_replace("html", r"<(/?)(article|aside|div|footer|header|nav)\b[^>]*", "<$1div")
+    rows = extract_main_text(pages.withColumn("plain", plain), html_col="plain").collect()
+    found = Counter((row.page_id, word) for row in rows for word in row.text.split())
+    wanted = Counter((row.page_id, word) for row in rows for word in article(row.html).split())
+    assert (found & wanted).total() >= 0.98 * max(found.total(), wanted.total())
+
+
 def test_an_empty_table_stays_empty(spark):
     assert extract_main_text(literal_table(spark, [], PAGES.ddl)).count() == 0
