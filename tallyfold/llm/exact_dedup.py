@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfold.llm.frames import broadcast_if_small, stored, text_of
+from tallyfold.llm.frames import broadcast_if_small, stored, text_of, with_facts
 from tallyfold.session import cached, checkpointed, shuffle_partitions
 
 RESULT = "keep_id long, group_size long, kept boolean"
@@ -155,7 +155,7 @@ def _settle(copies: DataFrame, precedence: Column) -> DataFrame:
         F.min(precedence.withField("serial", F.col("serial"))).alias("head"),
         F.count("*").alias("group_size"),
     )
-    return copies.join(stored(heads), "group").withColumns(
+    return with_facts(copies, stored(heads), "group", "group_size").withColumns(
         {"keep_id": F.col("head.id"), "kept": F.col("serial") == F.col("head.serial")}
     )
 

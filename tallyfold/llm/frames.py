@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyfold.functions.values import quoted
 from tallyfold.llm.texts import Texts
+from tallyfold.session import shuffle_partitions
 from tallyfold.sources.folders import scratch_folder
 from tallyfold.sources.output import write_table
 
@@ -48,6 +49,22 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Column) -> DataFrame:
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
+def with_facts(rows: DataFrame, facts: DataFrame, key: str, count: str) -> DataFrame:
+    """Left-join ``facts``, which has one row per key and the ``count`` of the rows with that key.
+
+    A key is busy if it has more rows than an even share of a shuffle, so there are fewer busy keys
+    than partitions. Their facts are broadcast and their rows stay where they are; only the other
+    rows are shuffled. Both tables may be read more than once.
+    """
+    total, largest = (figure or 0 for figure in facts.agg(F.sum(count), F.max(count)).first())
+    share = total // shuffle_partitions(rows.sparkSession)
+    if largest <= share:
+        return rows.join(facts, key, "left")
+    busy = F.broadcast(facts.where(F.col(count) > share))
+    others = rows.join(busy, key, "left_anti").join(facts, key, "left")
+    return others.unionByName(rows.join(busy, key))
+
+
 def per_worker(spark: SparkSession, model: Value) -> Callable[[], Value]:
     """Broadcast a model of fixed size; each worker unpacks it once and keeps it between tasks."""
     parcel = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(model)})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyfold.llm.components import connected_components
-from tallyfold.llm.frames import column, row_key, rows_by_key, stored, with_text_results
+from tallyfold.llm.frames import column, row_key, rows_by_key, stored, with_facts, with_text_results
 from tallyfold.llm.hamming import BITS, hamming_links
 from tallyfold.llm.texts import Texts
 
@@ -108,8 +108,8 @@ def _classes(
     )
     totals = [F.min("head").alias("head"), F.sum("size").alias("size")]
     heads = stored(shared.groupBy("component").agg(*totals))
-    classes = shared.select("fingerprint", "component").join(heads, "component")
-    # Neither side is partitioned by fingerprint yet, so Spark can split a frequent one's rows.
-    return prints.join(classes, "fingerprint", "left").withColumns(
+    members = shared.select("fingerprint", "component", F.col("size").alias("rows"))
+    classes = stored(with_facts(members, heads, "component", "size"))
+    return with_facts(prints, classes, "fingerprint", "rows").withColumns(
         {"head": F.coalesce("head", itself), "size": F.coalesce("size", F.lit(1))}
     )

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.llm.frames import SLICE_BYTES, column, stored, with_text_results
+from tallyfold.llm.frames import SLICE_BYTES, column, stored, with_facts, with_text_results
 from tallyfold.llm.samples import Sample, sample_by_labels
 from tallyfold.llm.texts import Texts, owners_of
 
@@ -114,7 +114,7 @@ def score_quality(
 
 
 def shrink_to_sites(scored: DataFrame) -> DataFrame:
-    """Add posteriors to rows of ``id``, ``host``, ``path`` and ``text_score``, which is read twice.
+    """Add posteriors to rows of ``id``, ``host``, ``path`` and ``text_score``, read several times.
 
     ``host_rate`` and ``path_rate`` are the posterior shares of good documents among the others of
     the host and path. ``score`` is the document's posterior, and it is ``kept`` from 0.5 up. A null
@@ -130,7 +130,7 @@ def shrink_to_sites(scored: DataFrame) -> DataFrame:
     corpus_rate = F.lit((all_good + 0.5) / (all_n + 1))
 
     hosts = hosts.where("host IS NOT NULL")
-    sites = paths.join(hosts, "host")
+    sites = stored(with_facts(paths, hosts, "host", "host_n"))
     corpus = [F.lit(all_n), F.lit(all_good)]
     host_strength = prior_strength(hosts.select("host_n", "host_good", *corpus))
     named = sites.where("path IS NOT NULL")
@@ -139,15 +139,14 @@ def shrink_to_sites(scored: DataFrame) -> DataFrame:
     def posterior(level: str, n: str, good: str, prior: Column, strength: float) -> Column:
         others = F.greatest(F.col(good).cast("double") - F.col("text_score"), F.lit(0.0))
         rate = (others + strength * prior) / (F.col(n) - 1 + strength)
-        return F.when(F.col(level).isNotNull() & F.col(n).isNotNull(), rate).otherwise(prior)
+        return F.when(F.col("host").isNotNull() & F.col(level).isNotNull(), rate).otherwise(prior)
 
     site = F.struct("host", "path").alias("site")
     known = sites.select(site, "n", "good", "host_n", "host_good")
     host_rate = posterior("host", "host_n", "host_good", corpus_rate, host_strength)
     evidence = _log_odds(F.col("text_score")) - _log_odds(corpus_rate)
     return (
-        scored.select("*", site)
-        .join(known, "site", "left")
+        with_facts(scored.select("*", site), known, "site", "n")
         .withColumn("host_rate", host_rate)
         .withColumn("path_rate", posterior("path", "n", "good", F.col("host_rate"), path_strength))
         .withColumn("score", _chance(evidence + _log_odds(F.col("path_rate"))))
