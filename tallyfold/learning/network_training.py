@@ -5,6 +5,7 @@ Executors sum the gradients of their rows; the sums give the same step as one ma
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -107,14 +108,15 @@ def train_on_batches(
     reader = spark.read.schema(shuffled.drop("step", "share").schema)
     reader = reader.option("recursiveFileLookup", True)
 
-    with temporary_folder(spark) as folder:
+    def open_batch(path: str) -> DataFrame | None:
+        return reader.parquet(path) if exists(spark, path) else None
+
+    with temporary_folder(spark) as folder, ThreadPoolExecutor(1) as ahead:
         shuffled.write.partitionBy("step", "share").parquet(child(folder, "batches"))
-        for step, rate in enumerate(rates):
-            if exists(spark, batch := child(folder, "batches", f"step={step}")):
-                sums = _measure_batch(reader.parquet(batch), tasks, networks)
-            else:
-                sums = _loss_summer(networks)(np.zeros((0, width)), np.zeros(0))
-            networks = _step_each(networks, sums, rate)
+        paths = [child(folder, "batches", f"step={step}") for step in range(steps)]
+        # The files of later batches are listed while earlier steps run.
+        for batch, rate in zip(ahead.map(open_batch, paths), rates, strict=True):
+            networks = _step_each(networks, _measure_batch(batch, tasks, networks), rate)
     return list(networks)
 
 
@@ -131,8 +133,10 @@ def _into_batches(rows: DataFrame, steps: int, epochs: int, tasks: int, seed: in
     return ordered.select("step", "share", "label", "features")
 
 
-def _measure_batch(batch: DataFrame, tasks: int, networks: Sequence[Adam]) -> np.ndarray:
+def _measure_batch(batch: DataFrame | None, tasks: int, networks: Sequence[Adam]) -> np.ndarray:
     sums_of, width = _loss_summer(networks), networks[0].width
+    if batch is None:
+        return sums_of(np.zeros((0, width)), np.zeros(0))
 
     def measure(parts: passes.Batches) -> Iterator[np.ndarray]:
         for part in parts:
