@@ -1,8 +1,7 @@
 """Turn categories into numbers: integer codes, one-hot vectors and standardised inputs.
 
-A vocabulary is a table, learned from all its columns in one scan. It is joined to the rows without
-a hint, so Spark broadcasts it while it is small and shuffles it once it is not. Codes are numbered
-after the rows have been reduced to distinct categories, so a frequent category is one row there.
+A vocabulary is a table, learned from all its columns in one scan. Codes are numbered after the rows
+have been reduced to distinct categories, so a frequent category is one row there.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.values import position_in, quoted, total
+from tallyfold.operators.ordering import with_sorted_position
 from tallyfold.small_tables import collect_at_most
 
 UNKNOWN_CODE = -1
@@ -20,6 +20,9 @@ UNKNOWN_CODE = -1
 MAX_ONE_HOT_CATEGORIES = 10_000
 # A model is saved as a single row, which has no room for more categories than this.
 MAX_SAVED_CATEGORIES = 50_000_000
+MAX_BROADCAST_BYTES = 16 << 20
+# What a category takes up in a broadcast hash table besides its text.
+ENTRY_BYTES = 64
 
 Categories = Mapping[str, Sequence[str | None]]
 
@@ -46,8 +49,7 @@ def category_values(rows: DataFrame, columns: Sequence[str], *keep: str) -> Data
 def sorted_vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each column's non-null values a ``code``: their place, from 0, in code point order."""
     values = category_values(rows, columns).dropna().distinct()
-    position = F.row_number().over(Window.partitionBy("column_name").orderBy("category"))
-    return values.withColumn("code", position - 1)
+    return _in_code_point_order(values, "column_name")
 
 
 def first_seen_vocabulary(rows: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
@@ -57,12 +59,25 @@ def first_seen_vocabulary(rows: DataFrame, columns: Sequence[str], order: str) -
     return values.agg(F.min(order).alias(order)).withColumn("code", position - 1).drop(order)
 
 
-def with_codes(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_code`` for each column; a null or unknown value gets -1."""
+def with_codes(
+    rows: DataFrame,
+    vocabulary: DataFrame,
+    columns: Sequence[str],
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Add ``<column>_code`` for each column; a null or unknown value gets -1.
+
+    Each column's categories are measured, and broadcast if they are small. One column with many
+    categories therefore never makes the rows shuffle by another that has a few frequent ones.
+    """
+    entry_bytes = F.sum(F.octet_length("category") + ENTRY_BYTES)
+    sizes = vocabulary.groupBy().pivot("column_name", list(columns)).agg(entry_bytes).first()
     for name in columns:
         codes = vocabulary.where(F.col("column_name") == name).select(
             F.col("category").alias(name), F.col("code").alias(f"{name}_code")
         )
+        if (sizes[name] or 0) <= max_broadcast_bytes:
+            codes = F.broadcast(codes)
         rows = rows.join(codes, name, "left").select(*rows.columns, f"{name}_code")
     return rows.fillna(UNKNOWN_CODE, [f"{name}_code" for name in columns])
 
@@ -110,23 +125,21 @@ def compare_vocabularies(train: DataFrame, other: DataFrame, columns: Sequence[s
     """Show each category's rows in two tables, and the code each table alone would give it."""
     sides = [(train, True), (other, False)]
     values = [category_values(t, columns).withColumn("in_train", F.lit(flag)) for t, flag in sides]
-    counts = (
-        values[0]
-        .unionByName(values[1])
-        .dropna()
+    counts = values[0].union(values[1]).dropna().groupBy(values[0].columns).count()
+
+    def of_side(name: str, in_train: bool, absent: int) -> Column:
+        return F.max(F.when(F.col("in_train") == in_train, F.col(name)).otherwise(absent))
+
+    coded = (
+        _in_code_point_order(counts, "column_name", "in_train")
         .groupBy("column_name", "category")
         .agg(
-            F.count_if("in_train").alias("train_rows"),
-            F.count_if(~F.col("in_train")).alias("eval_rows"),
+            of_side("count", True, 0).alias("train_rows"),
+            of_side("count", False, 0).alias("eval_rows"),
+            of_side("code", True, UNKNOWN_CODE).alias("train_code"),
+            of_side("code", False, UNKNOWN_CODE).alias("eval_code"),
         )
     )
-
-    def code(side_rows: str) -> Column:
-        present = F.col(side_rows) > 0
-        so_far = F.count_if(present).over(Window.partitionBy("column_name").orderBy("category"))
-        return F.when(present, so_far - 1).otherwise(UNKNOWN_CODE).cast("int")
-
-    coded = counts.withColumns({"train_code": code("train_rows"), "eval_code": code("eval_rows")})
     return coded.withColumn("codes_agree", F.col("train_code") == F.col("eval_code"))
 
 
@@ -140,6 +153,11 @@ def fit_scaling(rows: DataFrame, features: str, width: int) -> Scaling:
     return Scaling(count, *np.nan_to_num(np.array(figures, float)))
 
 
+def _in_code_point_order(values: DataFrame, *groups: str) -> DataFrame:
+    placed = with_sorted_position(values, "code", ["category"], groups)
+    return placed.withColumn("code", F.col("code").cast("int"))
+
+
 def _code_or_null_code(name: str, listed: Sequence[str | None]) -> Column:
     null_code = listed.index(None) if None in listed else UNKNOWN_CODE
     value = F.col(name).cast("string")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfold.session import checkpointed
+
 # A range of 2**18 positions holds at most that many rows, since positions are unique.
 POSITION_RANGE_BITS = 18
 
@@ -35,6 +37,18 @@ def with_position(
     return rows.join(offsets, stretch).withColumn(name, position).drop("_offset")
 
 
+def with_sorted_position(
+    rows: DataFrame, name: str, order: Sequence[str], groups: Sequence[str]
+) -> DataFrame:
+    """Number rows as ``with_position`` does, in an order without ready ranges, such as text's.
+
+    The ranges come from a sample, so a checkpoint fixes them before they are read twice.
+    """
+    ranged = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
+    placed = with_position(checkpointed(ranged), name, order, ranges=["_range"], groups=groups)
+    return placed.select(*rows.columns, name)
+
+
 def concat_in_order(
     rows: DataFrame, key: str, text: str, order: str, piece_size: int
 ) -> DataFrame:

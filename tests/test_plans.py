@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfold.catalog import all_jobs
+from tallyfold.operators.encoding import sorted_vocabulary, with_codes
 from tallyfold.operators.grouping import with_group_flags
 from tallyfold.operators.ordering import with_position
 from tallyfold.plans.measurements import saved
@@ -91,6 +92,22 @@ def test_top_words_are_cut_before_the_shuffle_by_customer(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan) and "SortAggregate" not in plan
 
 
+def test_only_a_column_with_many_categories_is_coded_by_a_shuffle(spark, capsys):
+    rows = spark.range(5000).selectExpr(
+        "id", "format_string('t%04d', id) ticket", "if(id % 2 = 0, 'female', 'male') sex"
+    )
+    with settings(spark, AS_ON_LARGE_TABLES):
+        vocabulary = sorted_vocabulary(rows, ["ticket", "sex"])
+        tasks = vocabulary.withColumn("task", F.spark_partition_id()).toPandas().task
+        coded = with_codes(rows, vocabulary, ["ticket", "sex"], max_broadcast_bytes=1000)
+        coded.explain()
+        codes = sorted(coded.select("id", "ticket_code", "sex_code").collect())
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [ticket" in plan and "BroadcastHashJoin [sex" in plan
+    assert tasks.value_counts().max() < 1250
+    assert codes == [(number, number, number % 2) for number in range(5000)]
+
+
 def test_a_key_with_half_of_the_rows_spreads_over_tasks(spark):
     rows = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, -1, id) key", "id div 100 part")
     with settings(spark, AS_ON_LARGE_TABLES):
