@@ -165,19 +165,29 @@ def _histograms(nodes: Sequence[tuple[Split, Path]], width: int, bins: int, bloc
         class_and_bin = block.labels.astype(int)[:, None] * bins + block.features[:, layout]
         return class_and_bin * width + np.arange(width)
 
-    @cache
-    def rows_at(split: Split, path: Path) -> np.ndarray:
-        if not path:
-            return np.flatnonzero(split.trains(block))
-        rows, (feature, last_left_bin, goes_left) = rows_at(split, path[:-1]), path[-1]
-        return rows[(block.features[rows, split.layout, feature] <= last_left_bin) == goes_left]
-
+    known: dict[tuple[Split, Path], np.ndarray] = {}
     for index, (split, path) in enumerate(nodes):
-        if len(rows := rows_at(split, path)):
+        if len(rows := _rows_at(block, split, path, known)):
             counts = np.bincount(counters(split.layout)[rows].ravel(), minlength=2 * bins * width)
             yield index, counts.astype(np.min_scalar_type(len(rows))).reshape(2, bins, width)
 
 
+def _rows_at(block: Block, split: Split, path: Path, known: dict) -> np.ndarray:
+    """Return the block's training rows that reach a node, and remember them in ``known``.
+
+    A nested function that called itself would keep every block until the next garbage collection.
+    """
+    if (split, path) not in known:
+        if path:
+            feature, last_left_bin, goes_left = path[-1]
+            rows = _rows_at(block, split, path[:-1], known)
+            rows = rows[(block.features[rows, split.layout, feature] <= last_left_bin) == goes_left]
+        else:
+            rows = np.flatnonzero(split.trains(block))
+        known[split, path] = rows
+    return known[split, path]
+
+
 def _best_cuts(
     nodes: Sequence[tuple[Split, Path]],
     rules: Sequence[list],
