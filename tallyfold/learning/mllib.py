@@ -4,6 +4,7 @@ Training rows have a ``label`` and the columns that a given ``with_features`` tu
 ``features`` array. Equal rows are fitted once, with their number as weight, so copies cost nothing.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.ml import Estimator, Model
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from tallyfold.learning.blocks import task_count
 from tallyfold.session import cached
 
+# MLlib caches a task's rows as objects, and boosting reads them several times within one task.
+MAX_TASK_VALUES = 4_000_000
+
 Featuriser = Callable[[DataFrame], DataFrame]
 
 
@@ -48,13 +52,23 @@ def with_probability(
         if count < 2:
             return scored.withColumn("probability", F.lit(float(first.label) if count else 0.5))
         width = len(first.features)
-        examples = with_features(distinct.coalesce(task_count(distinct, count * width)))
-        model = _fit(estimator, examples, width)
+        model = _fit(estimator, with_features(_dealt(distinct, count * width)), width)
     vectors = with_features(scored).withColumn("_vector", array_to_vector("features"))
     probability = vector_to_array("probability")[1].alias("probability")
     return model.transform(vectors).select(*scored.columns, probability)
 
 
+def _dealt(rows: DataFrame, values: int) -> DataFrame:
+    """Give few rows few tasks, and deal many evenly to tasks of bounded size.
+
+    Merging partitions can neither add tasks nor keep them even, so many rows take a shuffle.
+    """
+    tasks, needed = task_count(rows, values), math.ceil(values / MAX_TASK_VALUES)
+    if needed == 1:
+        return rows.coalesce(tasks)
+    return rows.repartition(max(tasks, needed), *rows.columns)
+
+
 def _fit(estimator: Estimator, examples: DataFrame, width: int) -> Model:
     # Declaring the classes spares MLlib a pass to count them, and covers rows of one class only.
     classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
