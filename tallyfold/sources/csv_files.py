@@ -13,6 +13,8 @@ from tallyfold.sources.schemas import Table, ddl
 
 WHOLE_TYPES = ("int", "bigint")
 MAX_BROADCAST_SPLITS = 1_000_000
+# A file whose text may hold line breaks cannot be split, so its size is that of a reading task.
+MAX_FILE_ROWS = 200_000
 
 # Quotes inside a field are doubled, and no other character has a special meaning.
 DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -49,9 +51,14 @@ PLAIN_CSV = CsvFormat()
 
 
 def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
-    """Write a folder of CSV files, each with a header; ``headers`` renames columns."""
+    """Write a folder of CSV files, of bounded rows and each with a header.
+
+    ``headers`` renames columns.
+    """
     renamed = rows.withColumnsRenamed(dict(headers or {}))
-    renamed.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    session_bound = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    file_rows = min(session_bound, MAX_FILE_ROWS) if session_bound > 0 else MAX_FILE_ROWS
+    renamed.write.mode("overwrite").options(**WRITE_OPTIONS, maxRecordsPerFile=file_rows).csv(path)
 
 
 def write_wide_csv(rows: DataFrame, path: str, joined: Mapping[str, Sequence[str]]) -> None:
