@@ -6,6 +6,7 @@ A layer is a matrix with a row per unit. Column 0 holds the bias, the others the
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ from pyspark.sql.types import DoubleType
 from tallyfold.learning.passes import as_matrix
 from tallyfold.operators.metrics import PROBABILITY_MARGIN
 
+# The values of this many rows stay in the processor's cache while all networks work on them.
+CHUNK_ROWS = 2048
+
 Layers = list[np.ndarray]
 
 
@@ -63,29 +67,37 @@ def loss_sums(
 ) -> np.ndarray:
     """Sum over rows: 1, the reported log loss, the right answers, then each layer's gradient.
 
-    The gradient is that of unclipped cross-entropy plus the activation penalties. Each layer's
-    inputs are held with one column per row, under a line of ones for the bias.
+    The gradient is that of unclipped cross-entropy plus the activation penalties.
+    """
+    return LossSummer([(layers, regulariser)])(inputs, labels)[0]
+
+
+class LossSummer:
+    """Gives the ``loss_sums`` of several networks, for any number of blocks in turn.
+
+    Small networks take longer to get fresh memory than to compute, so all networks and blocks share
+    one sheet of working memory per layer.
     """
-    values = [np.ones((layer.shape[1], len(labels))) for layer in layers]
-    values[0][1:] = inputs.T
-    for layer, (below, above) in zip(layers, pairwise(values)):
-        np.maximum(np.matmul(layer, below, out=above[1:]), 0.0, out=above[1:])
-    probability = _sigmoid(layers[-1][0] @ values[-1])
-
-    error, gradients = (probability - labels)[None, :], []
-    for depth in reversed(range(len(layers))):
-        gradients.insert(0, (error @ values[depth].T).ravel())
-        if depth:
-            error, active = np.dot(layers[depth][:, 1:].T, error), values[depth][1:]
-            if regulariser.l1:
-                error += regulariser.l1
-            if regulariser.l2:
-                error += 2 * regulariser.l2 * active
-            error *= active > 0
-
-    clipped = np.clip(probability, PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)
-    loss = -np.log(np.where(labels == 1, clipped, 1 - clipped)).sum()
-    return np.concatenate([[len(labels), loss, np.sum((probability > 0.5) == labels)], *gradients])
+
+    def __init__(self, networks: Sequence[tuple[Layers, Regulariser]]) -> None:
+        self._networks = [(layers, _ways_back(layers, own)) for layers, own in networks]
+        self._sheets: dict[tuple, list[_Sheet]] = {}
+
+    def __call__(self, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        chunks = [slice(at, at + CHUNK_ROWS) for at in range(0, max(len(labels), 1), CHUNK_ROWS)]
+        return sum(self._chunk_sums(inputs[chunk], labels[chunk]) for chunk in chunks)
+
+    def _chunk_sums(self, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        filled, sums = {}, []
+        for layers, ways_back in self._networks:
+            shapes = tuple(layer.shape for layer in layers)
+            if shapes not in self._sheets:
+                self._sheets[shapes] = [_Sheet(*shape) for shape in shapes]
+            if shapes not in filled:
+                filled[shapes] = [sheet.resized(len(labels)) for sheet in self._sheets[shapes]]
+                filled[shapes][0].inputs[:] = inputs.T
+            sums.append(_sheet_sums(layers, ways_back, filled[shapes], labels))
+        return np.array(sums)
 
 
 def network_probability(networks: Sequence[Layers], choice: Column, inputs: Column) -> Column:
@@ -104,6 +116,62 @@ def network_probability(networks: Sequence[Layers], choice: Column, inputs: Colu
     return probability(choice, inputs)
 
 
+class _Sheet:
+    """A layer's working memory, with a column per row.
+
+    Its ``lines`` are the ``errors`` of the units and then the ``values`` that they weigh: ones for
+    the bias, and the ``inputs``.
+    """
+
+    def __init__(self, units: int, weights: int) -> None:
+        self._units, self._height = units, units + weights
+        self._memory = np.empty(self._height * CHUNK_ROWS)
+        self._zeros = np.zeros((weights - 1) * CHUNK_ROWS)
+
+    def resized(self, rows: int) -> Self:
+        """Lay the memory out for up to ``CHUNK_ROWS`` rows, without gaps."""
+        self.lines = self._memory[: self._height * rows].reshape(self._height, rows)
+        self.errors, self.values = self.lines[: self._units], self.lines[self._units :]
+        self.values[0], self.inputs = 1.0, self.values[1:]
+        self.zeros = self._zeros[: self.inputs.size].reshape(self.inputs.shape)
+        return self
+
+
+def _ways_back(layers: Layers, regulariser: Regulariser) -> Layers:
+    """Return, per layer but the first, what turns its sheet into the errors of its inputs.
+
+    The slopes of the activation penalties are part of that one product.
+    """
+    ways = []
+    for layer in layers[1:]:
+        inputs = layer.shape[1] - 1
+        way = np.c_[layer[:, 1:].T, np.full(inputs, regulariser.l1)]
+        ways.append(np.c_[way, 2 * regulariser.l2 * np.eye(inputs)] if regulariser.l2 else way)
+    return ways
+
+
+def _sheet_sums(
+    layers: Layers, ways_back: Layers, sheets: Sequence[_Sheet], labels: np.ndarray
+) -> np.ndarray:
+    """Return the ``loss_sums`` of the rows whose inputs are in the first sheet."""
+    links = list(zip(layers, ways_back, pairwise(sheets)))
+    for layer, _, (below, above) in links:
+        np.matmul(layer, below.values, out=above.inputs)
+        np.maximum(above.inputs, above.zeros, out=above.inputs)
+    probability = _sigmoid(layers[-1][0] @ sheets[-1].values)
+
+    np.subtract(probability, labels, out=sheets[-1].errors[0])
+    for _, way, (below, above) in reversed(links):
+        np.matmul(way, above.lines[: way.shape[1]], out=below.errors)
+        below.errors *= (above.inputs > 0).view(np.uint8)
+    gradients = [(sheet.errors @ sheet.values.T).ravel() for sheet in sheets]
+
+    clipped = probability.clip(PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)
+    loss = -np.log(np.abs(1 - labels - clipped)).sum()
+    correct = np.count_nonzero((probability > 0.5) == labels)
+    return np.concatenate([[len(labels), loss, correct], *gradients])
+
+
 def _forward(layers: Layers, values: np.ndarray) -> np.ndarray:
     """Use one dot product per row and unit, so that equal inputs give equal bits in any batch."""
     for layer in layers[:-1]:

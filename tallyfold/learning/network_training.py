@@ -4,7 +4,7 @@ Executors sum the gradients of their rows; the sums give the same step as one ma
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.learning import passes
 from tallyfold.learning.blocks import Blocks, task_count
-from tallyfold.learning.network import Layers, Regulariser, loss_sums
+from tallyfold.learning.network import Layers, LossSummer, Regulariser
 from tallyfold.operators.sampling import shuffle_key
 from tallyfold.sources.folders import child, exists, temporary_folder
 
@@ -149,7 +149,6 @@ def _step_each(networks: Sequence[Adam], sums: np.ndarray, rate: float) -> list[
     return [network.stepped(own, rate) for network, own in zip(networks, sums, strict=True)]
 
 
-def _loss_summer(networks: Sequence[Adam]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+def _loss_summer(networks: Sequence[Adam]) -> LossSummer:
     """Return a function of inputs and labels that carries no optimiser state to the executors."""
-    lean = [(network.layers, network.regulariser) for network in networks]
-    return lambda inputs, labels: np.array([loss_sums(*entry, inputs, labels) for entry in lean])
+    return LossSummer([(network.layers, network.regulariser) for network in networks])
