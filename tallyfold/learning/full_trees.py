@@ -31,9 +31,11 @@ CELL_BITS = 6
 CELLS = 1 << CELL_BITS
 # The scale has this many quantile bins, each divided into this many equal steps.
 SCALE_BINS, STEPS_PER_BIN = 256, 2.0**44
-MAX_BRANCH_ROWS = 1_000_000
-# Bounds the counters of one pass; further nodes wait for the next.
-MAX_COUNTERS = 4_000_000
+# Bounds the rows that a task holds at once; growing takes several copies of each.
+MAX_BRANCH_ROWS = 150_000
+# Bounds the counters of one pass; further nodes wait for the next. Choosing the cuts takes about
+# ten times their memory.
+MAX_COUNTERS = 250_000
 MAX_CLASSES = 100
 
 TRUNK = -1
@@ -253,7 +255,8 @@ def _leaf_of(trunk: np.ndarray, width: int, among: np.ndarray | None = None) ->
         at = _descend(trunk, as_matrix(features, width))
         return pa.array(at if among is None else np.where(np.isin(at, among), at, TRUNK))
 
-    return leaf("features")
+    # Otherwise a filter on the leaf makes Spark find it twice, in two Python workers per task.
+    return leaf.asNondeterministic()("features")
 
 
 def _as_table(nodes: np.ndarray, branch: np.ndarray | int, node: np.ndarray | int) -> pa.Table:
