@@ -1,17 +1,25 @@
 """Word frequencies per key.
 
-Words are counted where they are read. No key's texts are ever joined or gathered, so a key with a
-third of all rows costs no more than its distinct words.
+No key's texts are ever joined or gathered. A task holds a counter for each key and word that it
+meets, so much text is first dealt to tasks of bounded size, and a busy key to many of them.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.text import is_one_of, words
 
 MAX_WORDS_PER_TEXT = 2**31
+# Up to this much text is counted where it is read. More is dealt out, about this much per task.
+MAX_UNDEALT_BYTES = 16 << 20
+TASK_TEXT_BYTES = 4 << 20
+# Text is weighed by bucket of keys, which takes the same memory however many keys there are.
+KEY_BUCKETS = 1 << 16
+# A stream cannot weigh its keys beforehand, and keeps a key's rows together over this much order.
+RUN_LENGTH = 1_000_000
 
 
 def word_counts(
@@ -22,18 +30,31 @@ def word_counts(
     ``first_seen`` orders a key's words by ``order``, then by position in the text. Texts without
     words and stop words leave a row with a null word and 0 occurrences, so that no key is lost.
     """
-    found = rows.select(key, text, _text_start(order)).select(
-        key, "_start", F.posexplode_outer(words(F.col(text))).alias("_position", "word")
-    )
-    kept = found.withColumn("word", F.when(~is_one_of(F.col("word"), stop_words), F.col("word")))
-    return kept.groupBy(key, "word").agg(F.count("word").alias("occurrences"), _first_seen())
+    bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
+    quiet_bytes, busy_bytes, busy_buckets = _weigh(rows, bucket, text)
+    if quiet_bytes + busy_bytes <= MAX_UNDEALT_BYTES:
+        return _count_words(rows, key, text, order, stop_words)
 
+    def count_dealt(chosen: Column, size: int, *by: str) -> DataFrame:
+        dealt = rows.where(chosen).repartition(max(1, math.ceil(size / TASK_TEXT_BYTES)), *by)
+        return _count_words(dealt, key, text, order, stop_words)
 
-def running_word_counts(rows: DataFrame, key: str, text: str, order: str) -> DataFrame:
+    # A quiet key's counts are complete within its task, so they need no second shuffle.
+    is_busy = bucket.isin(busy_buckets)
+    quiet = count_dealt(~is_busy, quiet_bytes, key)
+    return quiet.unionByName(count_dealt(is_busy, busy_bytes, key, order))
+
+
+def running_word_counts(
+    rows: DataFrame, key: str, text: str, order: str, tasks: int | None = None
+) -> DataFrame:
     """Count like ``word_counts``, and keep each key's total of all words under the empty word.
 
     A stream needs this, as it sees only the counts that a batch changes and cannot add up the rest.
+    Large batches should be dealt to a number of ``tasks`` that suits their size.
     """
+    if tasks:
+        rows = rows.repartition(tasks, key, F.floor(F.col(order) / RUN_LENGTH))
     split = rows.select(key, _text_start(order), words(F.col(text)).alias("_words"))
     found = split.select(
         key,
@@ -73,6 +94,24 @@ def top_words(counts: DataFrame, key: str, count: int) -> DataFrame:
     )
 
 
+def _weigh(rows: DataFrame, bucket: Column, text: str) -> Row:
+    """Return the bytes of text in buckets that fit a task and in the rest, and list the rest."""
+    sizes = rows.groupBy(bucket.alias("bucket")).agg(F.sum(F.octet_length(text)).alias("size"))
+    size, is_busy = F.col("size"), F.col("size") > TASK_TEXT_BYTES
+    totals = [F.coalesce(F.sum(F.when(side, size)), F.lit(0)) for side in (~is_busy, is_busy)]
+    return sizes.agg(*totals, F.collect_list(F.when(is_busy, F.col("bucket")))).first()
+
+
+def _count_words(
+    rows: DataFrame, key: str, text: str, order: str, stop_words: Sequence[str]
+) -> DataFrame:
+    found = rows.select(key, text, _text_start(order)).select(
+        key, "_start", F.posexplode_outer(words(F.col(text))).alias("_position", "word")
+    )
+    kept = found.withColumn("word", F.when(~is_one_of(F.col("word"), stop_words), F.col("word")))
+    return kept.groupBy(key, "word").agg(F.count("word").alias("occurrences"), _first_seen())
+
+
 def _text_start(order: str) -> Column:
     """Place a text on one axis with its words. Spark would have to sort to aggregate a struct."""
     return (F.col(order).cast("decimal(19,0)") * MAX_WORDS_PER_TEXT).alias("_start")
