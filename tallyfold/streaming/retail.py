@@ -5,6 +5,8 @@ stored as the table version of its own number, and reads only earlier versions,
 replayed after a failure writes the same rows again.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from tallyfold.streaming.runner import (
     as_records,
     keep_current,
     keyed_result,
+    largest_batch_bytes,
     read_arrivals,
     run_stream,
 )
@@ -44,6 +47,9 @@ FAVOURITES_SCHEMA = (
     "customer_id bigint, word string, occurrences bigint, total_words bigint, "
     "first_seen decimal(38,0)"
 )
+# The bytes of lines, as text, for one task that counts words and for one partition of the state.
+WORD_TASK_BYTES = 16 << 20
+WORD_STATE_BYTES = 64 << 20
 
 
 @job
@@ -172,8 +178,11 @@ def stream_favourite_words(
     state holds a count per customer and word, and the customer's total under the empty word.
     """
     out = Output(spark, output, "stream_favourite_words")
-    lines = _arriving_lines(spark, inputs, files_per_batch, spread=True)
-    counts = running_word_counts(lines, "customer_id", "description", "line_no")
+    size = largest_batch_bytes(spark, inputs, RETAIL_LINES, files_per_batch)
+    needed = math.ceil(size / WORD_TASK_BYTES)
+    tasks = needed if needed > spark.sparkContext.defaultParallelism else None
+    lines = _arriving_lines(spark, inputs, files_per_batch, spread=not tasks)
+    counts = running_word_counts(lines, "customer_id", "description", "line_no", tasks)
     table = KeyedTable(spark, out.path("favourite_words"), FAVOURITES_SCHEMA, ["customer_id"])
 
     def update(batch: DataFrame, number: int) -> None:
@@ -189,7 +198,8 @@ def stream_favourite_words(
             rivals = leaders.unionByName(table.stored_for(leaders, before=number))
             table.upsert(_leading_words(rivals), number)
 
-    run_stream(counts.writeStream.outputMode("update").foreachBatch(update), out, every)
+    writer = counts.writeStream.outputMode("update").foreachBatch(update)
+    run_stream(writer, out, every, min_partitions=math.ceil(size / WORD_STATE_BYTES))
     return table.read().drop("first_seen")
 
 

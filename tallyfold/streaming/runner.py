@@ -1,5 +1,6 @@
 """Read arriving files as a stream, and run a streaming query against a job's output folder."""
 
+import heapq
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyfold.session import is_local
+from tallyfold.session import is_local, shuffle_partitions
 from tallyfold.sources.csv_files import number_records, read_csv, with_location
 from tallyfold.sources.folders import data_files, is_file
 from tallyfold.sources.keyed_table import KeyedTable
@@ -27,6 +28,8 @@ FILES_PER_BATCH = 10_000
 IDS_PER_BATCH = 10**12
 # By default Spark skips a file that is dated a week before the newest one it has seen.
 NEVER_TOO_OLD = "36500d"
+# Rows take about this many times more room as text than in a Parquet file.
+PARQUET_EXPANSION = 8
 
 # State grows with the keys, so on a cluster it belongs on the executors' disks, not in their heaps.
 DISK_STATE = {
@@ -62,6 +65,15 @@ def read_arrivals(
     return spread_if_small(rows, path) if spread else rows
 
 
+def largest_batch_bytes(
+    spark: SparkSession, inputs: Inputs, table: Table, files_per_batch: int
+) -> int:
+    """Estimate the size as text of the largest batch that a table's present files can make."""
+    path = table_path(spark, inputs, table)
+    sizes = heapq.nlargest(files_per_batch, (size for _, size in data_files(spark, path)))
+    return sum(sizes) * (1 if is_csv(spark, path) else PARQUET_EXPANSION)
+
+
 def as_records(batch: DataFrame, number: int) -> DataFrame:
     """Return a batch as raw records; text lines get ids above those of all earlier batches."""
     if "record_id" in batch.columns:
@@ -70,10 +82,15 @@ def as_records(batch: DataFrame, number: int) -> DataFrame:
     return number_records(batch).withColumn("record_id", record_id)
 
 
-def run_stream(writer: DataStreamWriter, out: Output, every: str | None) -> None:
-    """Process all files that are there, or with ``every`` keep looking for more until stopped."""
+def run_stream(
+    writer: DataStreamWriter, out: Output, every: str | None, min_partitions: int = 1
+) -> None:
+    """Process all files that are there, or with ``every`` keep looking for more until stopped.
+
+    A new stream's state gets at least ``min_partitions`` partitions, and keeps them on a restart.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_on_disk(out.spark):
+    with _state_on_disk(out.spark), _partitions_at_least(out.spark, min_partitions):
         query = writer.trigger(**trigger).start(checkpointLocation=out.path("checkpoint"))
     try:
         query.awaitTermination()
@@ -95,6 +112,19 @@ def keep_current(
     return table.read()
 
 
+@contextmanager
+def _partitions_at_least(spark: SparkSession, count: int) -> Iterator[None]:
+    before = shuffle_partitions(spark)
+    if before >= count:
+        yield
+        return
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", count)
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that a cluster's session leaves open; a started query keeps them."""
