@@ -1,9 +1,10 @@
 """A linear model and boosted trees on one-hot passenger features, compared with a network."""
 
+import math
 from functools import partial, reduce
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.catalog import job
@@ -118,23 +119,42 @@ def _fit_and_score(
     training = usable(passengers.train).select(*INPUT_COLUMNS, F.col("survived").alias("label"))
     with_features = partial(with_one_hot, categories=categories, numeric=CONTINUOUS_COLUMNS)
     if mllib.needs_indicators(estimator):
-        with_features = _indicator_features(usable(passengers.train), categories)
+        thresholds = _thresholds(usable(passengers.train))
+        with_features = _indicator_features(thresholds, categories)
+        training = training.withColumns({n: _rounded_up(n, own) for n, own in thresholds.items()})
     return mllib.with_probability(estimator, with_features, training, usable(passengers.evaluation))
 
 
-def _indicator_features(train: DataFrame, categories: Categories) -> mllib.Featuriser:
-    """Spell each number as whether it exceeds each of its training quantiles.
-
-    A tree that splits on such an indicator cuts the number at that threshold.
-    """
+def _thresholds(train: DataFrame) -> dict[str, list[float]]:
+    """List the training quantiles at which a tree may cut each number, in ascending order."""
     rows = train.select("passenger_id", "survived", assemble(CONTINUOUS_COLUMNS))
     rows = rows.toDF("id", "label", "features")
     with Blocks.pack(rows, len(CONTINUOUS_COLUMNS), rows.count()) as blocks:
         (edges,) = bin_edges(blocks, [Split()], BOOSTING_BINS)
+    by_column = zip(CONTINUOUS_COLUMNS, edges.tolist(), strict=True)
+    return {name: sorted(set(own[:-1])) for name, own in by_column}
+
+
+def _rounded_up(name: str, thresholds: list[float]) -> Column:
+    """Raise a number to the next threshold, which changes none of its indicators.
+
+    Rows that no tree can tell apart become equal, and are fitted once with their number as weight.
+    """
+    reached = [F.when(F.col(name) <= edge, edge) for edge in thresholds]
+    return F.coalesce(*reached, F.lit(math.inf))
+
+
+def _indicator_features(
+    thresholds: dict[str, list[float]], categories: Categories
+) -> mllib.Featuriser:
+    """Spell each number as whether it exceeds each of its thresholds.
+
+    A tree that splits on such an indicator cuts the number at that threshold.
+    """
     above = {
         f"{name}_above_{number}": (F.col(name) > edge).cast("double")
-        for name, own in zip(CONTINUOUS_COLUMNS, edges.tolist(), strict=True)
-        for number, edge in enumerate(sorted(set(own[:-1])))
+        for name, own in thresholds.items()
+        for number, edge in enumerate(own)
     }
     return lambda rows: with_one_hot(rows.withColumns(above), categories, list(above))
 
