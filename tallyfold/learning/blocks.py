@@ -86,6 +86,7 @@ class Blocks:
         expected_rows: int,
         keys: Sequence[Column] = (),
         min_task_values: int = MIN_TASK_VALUES,
+        max_task_values: int = MAX_TASK_VALUES,
     ) -> Self:
         """Pack rows of ``id``, ``label`` and complete ``features``, with whole-number ``keys``.
 
@@ -93,7 +94,7 @@ class Blocks:
         only sizes the tasks and may be a rough figure.
         """
         key_count, values = len(keys), expected_rows * width
-        tasks = task_count(rows, values, min_task_values)
+        tasks = task_count(rows, values, min_task_values, max_task_values)
         selected = rows.select(
             "id",
             "features",
@@ -216,10 +217,15 @@ class Blocks:
         self.held.close()
 
 
-def task_count(rows: DataFrame, values: int, min_task_values: int = MIN_TASK_VALUES) -> int:
+def task_count(
+    rows: DataFrame,
+    values: int,
+    min_task_values: int = MIN_TASK_VALUES,
+    max_task_values: int = MAX_TASK_VALUES,
+) -> int:
     """Choose the tasks of a pass: one per core, but down to two for little data, more for much."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    most = max(cores, math.ceil(values / MAX_TASK_VALUES))
+    most = max(cores, math.ceil(values / max_task_values))
     return max(2, min(most, math.ceil(values / min_task_values)))
 
 

@@ -35,6 +35,8 @@ BOOSTING_STEPS = 10
 BOOSTING_DEPTH = 3
 BOOSTING_RATE = 0.3
 BOOSTING_BINS = 32
+# Every counting pass rereads a task's ages and fares; with ids and labels, this many take 32 MB.
+MAX_THRESHOLD_TASK_VALUES = 2_000_000
 
 
 @job
@@ -128,8 +130,9 @@ def _fit_and_score(
 def _thresholds(train: DataFrame) -> dict[str, list[float]]:
     """List the training quantiles at which a tree may cut each number, in ascending order."""
     rows = train.select("passenger_id", "survived", assemble(CONTINUOUS_COLUMNS))
-    rows = rows.toDF("id", "label", "features")
-    with Blocks.pack(rows, len(CONTINUOUS_COLUMNS), rows.count()) as blocks:
+    rows, width = rows.toDF("id", "label", "features"), len(CONTINUOUS_COLUMNS)
+    blocks = Blocks.pack(rows, width, rows.count(), max_task_values=MAX_THRESHOLD_TASK_VALUES)
+    with blocks:
         (edges,) = bin_edges(blocks, [Split()], BOOSTING_BINS)
     by_column = zip(CONTINUOUS_COLUMNS, edges.tolist(), strict=True)
     return {name: sorted(set(own[:-1])) for name, own in by_column}
